@@ -1,0 +1,33 @@
+"""Feature vectors in the form that MLlib's estimators read."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lintel.workspace import checkpoint, measured_checkpoint
+
+ROWS_PER_PARTITION = 100_000
+
+
+def with_vector(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the ``features`` vector; a null becomes NaN."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+    return assembler.transform(table)
+
+
+def training_set(
+    train: DataFrame, features: Sequence[str], label: str, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The ``features`` and ``label`` of rows without nulls, checkpointed for repeated passes.
+
+    Boosting runs one Spark job per tree level, so the partitions are sized by the row count:
+    too many small ones would multiply the overhead of thousands of jobs.
+    """
+    vectors = with_vector(train, features).select("features", F.col(label).alias("label"), *carry)
+    vectors, counted = measured_checkpoint(vectors, rows=F.count("*"))
+    if not counted["rows"]:
+        raise ValueError("a model needs at least one training row")
+    return checkpoint(vectors.repartition(math.ceil(counted["rows"] / ROWS_PER_PARTITION)))
