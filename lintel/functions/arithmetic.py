@@ -50,5 +50,4 @@ def convert_units(
 
 def squared_distance(x: Column, y: Column, to_x: Column, to_y: Column) -> Column:
     """The squared Euclidean distance between two points in the plane."""
-    across, along = x - to_x, y - to_y
-    return across * across + along * along
+    return (x - to_x) ** 2 + (y - to_y) ** 2

@@ -59,6 +59,20 @@ def column_names(header: Column) -> Column:
     return F.transform(raw_fields(folded), lambda field: F.trim(field_value(field)))
 
 
-def has_unclosed_quote(record: Column) -> Column:
-    """Whether a record ends inside a quoted field."""
-    return record.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+def outline(record: Column) -> Column:
+    """A record without the text of its quoted fields: only its separating commas are left in it.
+
+    A field that is never closed leaves its opening quote behind.
+    """
+    closed, unclosed = rf'"(?<![^,]"){_QUOTED_TEXT}"', rf'(")(?<![^,]"){_QUOTED_TEXT}\z'
+    return F.regexp_replace(record, f"{closed}|{unclosed}", "$1")
+
+
+def field_count(outlined: Column) -> Column:
+    """The number of fields in a record, given its :func:`outline`."""
+    return F.octet_length(outlined) - F.octet_length(F.replace(outlined, F.lit(","))) + 1
+
+
+def has_unclosed_quote(outlined: Column) -> Column:
+    """Whether a record ends inside a quoted field, given its :func:`outline`."""
+    return (outlined == '"') | outlined.endswith(',"')

@@ -5,13 +5,10 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain cast would also accept 'NaN', 'Infinity', '1d' and hexadecimal, none of which is a measure.
-_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_DATE_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-
-
-def _numeral(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER), text).try_cast("double")
+# A plain cast would also accept 'NaN', 'Infinity', '1d' and hexadecimal, which are no measures.
+_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_SHORT_DECIMAL = r"\A-?+\d{1,30}+\.?+\d*+\z"
+_DATE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def finite(value: Column) -> Column:
@@ -21,12 +18,14 @@ def finite(value: Column) -> Column:
 
 def number(text: Column) -> Column:
     """The finite double that ``text`` spells: '3', ' 3.0 ' and '3e0' agree, '$1,500' is null."""
-    return F.when(F.abs(_numeral(text)) < math.inf, text.try_cast("double"))
+    is_finite = text.rlike(_NUMBER) & (F.abs(text.try_cast("double")) < math.inf)
+    # The usual spelling cannot overflow, so it is parsed only once.
+    return F.when(text.rlike(_SHORT_DECIMAL) | is_finite, text).try_cast("double")
 
 
 def whole_number(text: Column) -> Column:
     """The number in ``text`` cut toward zero, or null if that does not fit 32 bits."""
-    return _numeral(text).try_cast("int")
+    return F.when(text.rlike(_NUMBER), text).try_cast("double").try_cast("int")
 
 
 def date_time(text: Column) -> Column:

@@ -11,6 +11,7 @@ from lintel.functions.parsing import valid_date_text, whole_number
 from lintel.layouts import INT, LONG, TEXT, layout
 from lintel.plans.rules import PRICE_FLOOR
 from lintel.sources.versioned import VersionedTable
+from lintel.workspace import checkpoint
 
 _KEYS = ["property_id", "run_date"]
 _DAY = ["property_id", "day"]
@@ -51,7 +52,7 @@ def merge_delivery(history: VersionedTable, number: int, delivery: DataFrame) ->
 
     content = F.struct(*[name for name in SCHEMA.names if name not in _KEYS])
     held = history.read(matching=delivery.select("property_id")).withColumn("stored", content)
-    observations = (
+    observations = checkpoint(
         held.unionByName(arrived, allowMissingColumns=True)
         .groupBy(*_KEYS)
         .agg(F.max(F.struct("update_id", "price")).alias("kept"), F.max("stored").alias("stored"))

@@ -1,5 +1,6 @@
 """Gradient-boosted regression trees on MLlib, and their tuning by cross-validation."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -10,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.errors import variance
-from lintel.models.vectors import training_set, with_vector
+from lintel.models.inputs import Inputs
 from lintel.operators.filters import none_null
 from lintel.operators.splitting import FOLDS
 from lintel.sources import files
-from lintel.workspace import checkpoint, side_by_side
+from lintel.workspace import checkpoint, measured_checkpoint, side_by_side
+
+ROWS_PER_PARTITION = 50_000
 
 
 @dataclass(frozen=True)
@@ -56,19 +59,19 @@ class Booster:
     """Fitted boosted trees, with the columns and settings they were fitted with."""
 
     model: GBTRegressionModel
-    features: Sequence[str]
+    inputs: Inputs
     settings: BoostingSettings
 
     def estimate(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the estimate as ``output``, null if a feature is. ``rows`` may be a stream."""
-        scored = self.model.transform(with_vector(rows, self.features))
-        estimate = F.when(none_null(self.features), F.col("prediction"))
+        scored = self.model.transform(self.inputs.with_vector(rows))
+        estimate = F.when(none_null(self.inputs.columns), F.col("prediction"))
         return scored.select(*rows.columns, estimate.alias(output))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model saved at ``path``."""
         self.model.write().overwrite().save(f"{path}/trees")
-        description = {"features": list(self.features), "settings": asdict(self.settings)}
+        description = {"inputs": asdict(self.inputs), "settings": asdict(self.settings)}
         files.write_json(spark, f"{path}/model.json", description)
 
     @classmethod
@@ -76,7 +79,7 @@ class Booster:
         """Read a model written by :meth:`save`."""
         saved = files.read_json(spark, f"{path}/model.json")
         model = GBTRegressionModel.load(f"{path}/trees")
-        return cls(model, saved["features"], BoostingSettings(**saved["settings"]))
+        return cls(model, Inputs(**saved["inputs"]), BoostingSettings(**saved["settings"]))
 
 
 @dataclass(frozen=True)
@@ -94,16 +97,16 @@ class Trial:
 
 
 def fit_booster(
-    train: DataFrame, features: Sequence[str], label: str, settings: BoostingSettings
+    train: DataFrame, inputs: Inputs, label: str, settings: BoostingSettings
 ) -> Booster:
     """Fit boosted trees to rows without nulls."""
-    model = settings.estimator().fit(training_set(train, features, label))
-    return Booster(model, features, settings)
+    model = settings.estimator().fit(_training_set(train, inputs, label))
+    return Booster(model, inputs, settings)
 
 
 def cross_validate(
     train: DataFrame,
-    features: Sequence[str],
+    inputs: Inputs,
     label: str,
     grid: Sequence[BoostingSettings] = TUNING_GRID,
     parallel_fits: int = 12,
@@ -114,7 +117,7 @@ def cross_validate(
     trees share one fit, which ``CrossValidator`` cannot do. Each of the ``parallel_fits`` caches
     its own binned copy of the rows.
     """
-    vectors = training_set(train, features, label, carry=["fold"])
+    vectors = _training_set(train, inputs, label, carry=["fold"])
     spread = dict(vectors.groupBy("fold").agg(variance(F.col("label"))).collect())
     folds = [fold for fold in spread if spread[fold] > 0 and len(spread) > 1]
     others = {fold: checkpoint(vectors.where(F.col("fold") != fold)) for fold in folds}
@@ -148,3 +151,19 @@ def best_settings(trials: Sequence[Trial]) -> BoostingSettings:
         return -(trial.mean_r2 or 0), settings.learning_rate, settings.max_depth, settings.rounds
 
     return min(trials, key=rank).settings
+
+
+def _training_set(
+    train: DataFrame, inputs: Inputs, label: str, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The ``features`` and ``label`` of each row, checkpointed for repeated passes.
+
+    Boosting runs one Spark job per tree level, so the partitions are sized by the row count:
+    many small ones would multiply the overhead of thousands of jobs.
+    """
+    narrow = train.select(*inputs.columns, F.col(label).alias("label"), *carry)
+    narrow, counted = measured_checkpoint(narrow, rows=F.count("*"))
+    if not counted["rows"]:
+        raise ValueError("boosting needs at least one training row")
+    even = narrow.repartition(math.ceil(counted["rows"] / ROWS_PER_PARTITION))
+    return checkpoint(inputs.with_vector(even).select("features", "label", *carry))

@@ -12,11 +12,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lintel.functions.arithmetic import at_least, at_most
 from lintel.models import subtrees
+from lintel.models.inputs import Inputs
 from lintel.models.subtrees import LEAF, MIN_GAIN
 from lintel.operators.lookup import Lookup, lookup_join, table_bytes
 from lintel.sources import files
@@ -54,8 +57,7 @@ class Forest:
 
     nodes: DataFrame
     node_count: int
-    numeric: Sequence[str]
-    categorical: Sequence[str]
+    inputs: Inputs
     settings: ForestSettings
 
     @classmethod
@@ -63,15 +65,16 @@ class Forest:
         """Open the forest that :func:`fit_forest` saved at ``path``."""
         saved = files.read_json(spark, f"{path}/model.json")
         nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes")
-        return cls(nodes, **{**saved, "settings": ForestSettings(**saved["settings"])})
+        inputs, settings = Inputs(**saved["inputs"]), ForestSettings(**saved["settings"])
+        return cls(nodes, saved["node_count"], inputs, settings)
 
     def estimate(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the mean of the trees' estimates as ``output``; it is null if a feature is.
 
         Each task gets one block of distinct feature vectors and one grove of whole trees.
         """
-        rows = rows.withColumn("x", _feature_array([*self.numeric, *self.categorical]))
-        complete = rows.dropna(subset=[*self.numeric, *self.categorical])
+        rows = rows.withColumn("x", _feature_array(self.inputs.columns))
+        complete = rows.dropna(subset=self.inputs.columns)
         points, counted = measured_checkpoint(complete.select("x").distinct(), rows=F.count("*"))
         blocks = max(math.ceil(counted["rows"] / ROWS_PER_TASK), 1)
         idle_cores = rows.sparkSession.sparkContext.defaultParallelism // blocks
@@ -85,7 +88,7 @@ class Forest:
         nodes = nodes.withColumn("block", _each_of(blocks)).repartition(blocks * groves, *cell)
 
         ship_with_tasks(subtrees)
-        numeric = len(self.numeric)
+        numeric = len(self.inputs.numeric)
         totals = (
             points.groupBy(*cell)
             .cogroup(nodes.groupBy(*cell))
@@ -104,24 +107,20 @@ class Forest:
         share = F.col("gain") / F.sum("gain").over(Window.partitionBy("tree"))
         summed = dict(gains.withColumn("share", share).groupBy("feature").sum("share").collect())
         trees = sum(summed.values()) or 1
-        features = [*self.numeric, *self.categorical]
+        features = self.inputs.columns
         return {name: summed.get(index, 0.0) / trees for index, name in enumerate(features)}
 
 
 def fit_forest(
     train: DataFrame,
-    numeric: Sequence[str],
-    categorical: Sequence[str],
+    inputs: Inputs,
     label: str,
     path: str,
     settings: ForestSettings = ForestSettings(),
 ) -> Forest:
-    """Grow a forest on rows without nulls and save it at ``path``.
-
-    A ``categorical`` column holds integer codes and stands for one indicator per code.
-    """
-    spark = train.sparkSession
-    features = _feature_array([*numeric, *categorical])
+    """Grow a forest on rows without nulls and save it at ``path``."""
+    spark, numeric = train.sparkSession, len(inputs.numeric)
+    features = _feature_array(inputs.columns)
     points, counted = measured_checkpoint(
         train.groupBy(features.alias("x"), F.col(label).cast("double").alias("y")).count(),
         rows=F.count("*"),
@@ -131,11 +130,11 @@ def fit_forest(
     tasks = math.ceil(counted["rows"] * settings.trees / (4 * ROWS_PER_TASK))
     tasks = max(tasks, spark.sparkContext.defaultParallelism)
 
-    binned = _with_cuts(points, len(numeric), len(categorical)).repartition(tasks)
-    crown, branches = _grow_crown(_bootstrap(binned, settings), len(numeric), settings.max_depth)
+    binned = _with_cuts(points, numeric, len(inputs.categories)).repartition(tasks)
+    crown, branches = _grow_crown(_bootstrap(binned, settings), numeric, settings.max_depth)
 
     ship_with_tasks(subtrees)
-    arguments = (len(numeric), settings.max_depth, settings.seed)
+    arguments = (numeric, settings.max_depth, settings.seed)
     lower = (
         branches.select("tree", "node", "fingerprint", "x", "y", "weight")
         .repartition(tasks, "tree", "node")
@@ -146,8 +145,7 @@ def fit_forest(
         lower = lower.unionByName(level.select(*lower.columns))
     description = {
         "node_count": write_table(lower, f"{path}/nodes").row_count,
-        "numeric": list(numeric),
-        "categorical": list(categorical),
+        "inputs": asdict(inputs),
         "settings": asdict(settings),
     }
     files.write_json(spark, f"{path}/model.json", description)
@@ -156,8 +154,8 @@ def fit_forest(
 
 def _feature_array(columns: Sequence[str]) -> Column:
     """The features in single precision, which halves what is shuffled for every tree."""
-    bounded = [F.greatest(F.least(name, F.lit(_MAX_FLOAT)), F.lit(-_MAX_FLOAT)) for name in columns]
-    return F.array(*[value.cast("float") for value in bounded])
+    bounded = [at_least(at_most(F.col(name), _MAX_FLOAT), -_MAX_FLOAT) for name in columns]
+    return F.array(*bounded).cast("array<float>")
 
 
 def _each_of(count: int) -> Column:
@@ -172,7 +170,10 @@ def _with_cuts(points: DataFrame, numeric: int, categorical: int) -> DataFrame:
     quantiles = flat.approxQuantile(names, [(i + 1) / BINS for i in range(BINS)], 1 / (4 * BINS))
     edges = [[-math.inf, *sorted(set(values)), math.inf] for values in quantiles]
     binned = Bucketizer(splitsArray=edges, inputCols=names, outputCols=bins).transform(flat)
-    upper = [F.lit(e[1:])[F.col(name).cast("int")] for e, name in zip(edges, bins, strict=True)]
+    upper = [
+        F.get(F.lit(np.array(bounds[1:])), F.col(name).cast("int"))
+        for bounds, name in zip(edges, bins, strict=True)
+    ]
     codes = [F.col("x")[numeric + index] for index in range(categorical)]
     return binned.select(*points.columns, F.array(*upper, *codes).alias("cuts"))
 

@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.models.vectors import with_vector
+from lintel.models.inputs import Inputs
 
 
 @dataclass(frozen=True)
@@ -15,22 +15,22 @@ class LinearModel:
     """A fitted linear model and the columns that its coefficients belong to."""
 
     model: LinearRegressionModel
-    features: Sequence[str]
+    inputs: Inputs
 
     def estimate(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the fitted value as ``output``."""
-        scored = self.model.transform(with_vector(rows, self.features))
+        scored = self.model.transform(self.inputs.with_vector(rows))
         return scored.select(*rows.columns, F.col("prediction").alias(output))
 
 
-def fit_linear(train: DataFrame, features: Sequence[str], label: str) -> LinearModel:
+def fit_linear(train: DataFrame, inputs: Inputs, label: str) -> LinearModel:
     """Fit an intercept and coefficients, without a penalty, from one pass of normal equations.
 
-    Full sets of indicators make those equations singular. MLlib then solves them iteratively,
+    If inputs are collinear those equations are singular. MLlib then solves them iteratively,
     without reading the rows again, which is what the tight tolerance is for.
     """
     estimator = LinearRegression(labelCol=label, solver="normal", maxIter=10_000, tol=1e-14)
-    return LinearModel(estimator.fit(with_vector(train, features)), features)
+    return LinearModel(estimator.fit(inputs.with_vector(train)), inputs)
 
 
 def fit_lines(table: DataFrame, by: Sequence[str], x: Column, y: Column) -> DataFrame:

@@ -11,17 +11,23 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from lintel.functions.arithmetic import squared_distance
+from lintel.layouts import DOUBLE, layout
 from lintel.operators import seeding
 from lintel.operators.lookup import Lookup, lookup_join, table_bytes
 from lintel.workspace import measured_checkpoint, ship_with_tasks
 
-GRID_SIDE = 512
+# A group's grid is the finest of these that it fills with no more than about GRID_SIDE² cells.
+CELL_SIZES = (1 / 256, 1 / 64, 1 / 16)
+GRID_SIDE = 256
+
 MAX_STEPS = 300
 SEED = 42
 
+_CENTRES = ArrayType(layout(x=DOUBLE, y=DOUBLE))
+
 
 def fit_centres(
     table: DataFrame,
@@ -31,7 +37,7 @@ def fit_centres(
     by: Sequence[str] = (),
     seed: int = SEED,
 ) -> Lookup:
-    """The ``centres``, an array of coordinate pairs, for each group and each ``k`` in ``sizes``.
+    """The ``centres``, an array of ``x`` and ``y``, for each group and each ``k`` in ``sizes``.
 
     A group with fewer than ``k`` distinct points gets one centre per point. Rows with a null key
     or coordinate take no part.
@@ -41,7 +47,7 @@ def fit_centres(
     points = _for_each_size(table.select(*by, x.alias("x"), y.alias("y")).dropna(), sizes)
     centres = Lookup.of(_starting_centres(points, keys, seed), keys)
     for _ in range(MAX_STEPS):
-        assigned = with_nearest(centres.attach(points), ["x", "y"], max(sizes))
+        assigned = _assign(centres.attach(points), ["x", "y"])
         step = _lloyd_step(assigned, keys, tolerance)
         step, measured = measured_checkpoint(
             step, size=table_bytes(step), moving=F.count_if(~F.col("settled"))
@@ -60,49 +66,66 @@ def cluster_points(
     by: Sequence[str] = (),
     seed: int = SEED,
 ) -> DataFrame:
-    """Each row once per ``k``, with the columns of :func:`with_nearest` for that clustering."""
+    """Each row once per ``k``, with its ``cluster``, ``centre`` and ``squared_distance``."""
     centres = fit_centres(table, coordinates, sizes, tolerance, by, seed)
     offered = centres.attach(_for_each_size(table, sizes))
-    return with_nearest(offered, coordinates, max(sizes)).drop("centres")
+    return _assign(offered, coordinates).drop("centres")
+
+
+def centre_array(centres: Sequence[Sequence[float]]) -> Column:
+    """Saved coordinate pairs as the array that :func:`with_cluster` takes."""
+    return F.array(*[F.struct(F.lit(x), F.lit(y)) for x, y in centres]).cast(_CENTRES)
 
 
-def nearest_position(coordinates: Sequence[str], centres: Sequence[Sequence]) -> Column:
-    """The position of the nearest of ``centres``, the lower one on a tie."""
+def with_cluster(
+    table: DataFrame, coordinates: Sequence[str], centres: Column, output: str
+) -> DataFrame:
+    """Add the position of the nearest of ``centres`` as ``output``.
+
+    A tie goes to the lower position, and a row without coordinates gets -1.
+    """
     x, y = (F.col(name) for name in coordinates)
-    distances = F.array(*[squared_distance(x, y, centre[0], centre[1]) for centre in centres])
-    distances = distances.cast("array<double>")
-    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+    distances = F.transform(centres, lambda centre: squared_distance(x, y, centre.x, centre.y))
+    nearest = F.array_position("_distances", F.array_min("_distances")).cast("int") - 1
+    measured = table.withColumn("_distances", distances)
+    return measured.withColumn(output, F.coalesce(nearest, F.lit(-1))).drop("_distances")
 
 
-def with_nearest(table: DataFrame, coordinates: Sequence[str], most: int) -> DataFrame:
+def _assign(table: DataFrame, coordinates: Sequence[str]) -> DataFrame:
     """Pick from each row's ``centres`` its ``cluster``, ``centre`` and ``squared_distance``."""
     x, y = (F.col(name) for name in coordinates)
-    offered = [F.get("centres", position) for position in range(most)]
     centre = F.col("centre")
     return (
-        table.withColumn("cluster", nearest_position(coordinates, offered))
+        with_cluster(table, coordinates, F.col("centres"), "cluster")
         .withColumn("centre", F.get("centres", "cluster"))
-        .withColumn("squared_distance", squared_distance(x, y, centre[0], centre[1]))
+        .withColumn("squared_distance", squared_distance(x, y, centre.x, centre.y))
     )
 
 
+def _point(x: Column, y: Column) -> Column:
+    return F.struct(x.alias("x"), y.alias("y"))
+
+
 def _for_each_size(table: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return table.withColumn("k", F.explode(F.lit(list(sizes))))
 
 
 def _starting_centres(points: DataFrame, keys: list[str], seed: int) -> DataFrame:
-    """Cluster each group's grid, which has at most ``GRID_SIDE + 1`` cells along either axis."""
-    extent = F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
-    boxes = points.groupBy(*keys).agg(
-        F.min("x").alias("x_min"), F.min("y").alias("y_min"), extent.alias("extent")
-    )
-    cell = [
-        F.floor(F.try_divide(F.col(axis) - F.col(f"{axis}_min"), "extent") * GRID_SIDE)
-        for axis in ("x", "y")
+    """Cluster the cells of each group's grid, each weighted by the rows in it."""
+
+    def cell(size: Column | float) -> list[Column]:
+        return [F.rint(F.col(axis) / size).alias(f"{axis}_cell") for axis in ("x", "y")]
+
+    fitting = [
+        F.when(F.approx_count_distinct(F.xxhash64(*cell(size))) <= GRID_SIDE**2, size)
+        for size in CELL_SIZES
     ]
+    extent = F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
+    always_fitting = F.nullif(extent, F.lit(0.0)) / GRID_SIDE
+    sizes = points.groupBy(*keys).agg(F.least(*fitting, always_fitting).alias("cell_size"))
     grid = (
-        lookup_join(points, boxes, keys)
-        .groupBy(*keys, cell[0].alias("x_cell"), cell[1].alias("y_cell"))
+        lookup_join(points, sizes, keys)
+        .groupBy(*keys, *cell(F.col("cell_size")))
         .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("weight"))
     )
 
@@ -110,36 +133,38 @@ def _starting_centres(points: DataFrame, keys: list[str], seed: int) -> DataFram
         centres = seeding.starting_centres(
             cells[["x", "y"]].to_numpy(), cells["weight"].to_numpy(), cells["k"].iat[0], seed
         )
-        return cells[keys].head(1).assign(centres=[centres])
+        return cells[keys].head(1).assign(centres=[[{"x": x, "y": y} for x, y in centres]])
 
     ship_with_tasks(seeding)
-    pairs = StructField("centres", ArrayType(ArrayType(DoubleType())))
-    schema = StructType([*(grid.schema[key] for key in keys), pairs])
+    schema = StructType([*(grid.schema[key] for key in keys), StructField("centres", _CENTRES)])
     return grid.groupBy(*keys).applyInPandas(seed_group, schema)
 
 
 def _lloyd_step(assigned: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
     """Move each group's centres to the means of their rows, unless it has ``settled``.
 
-    A group that is short of clusters gains the outermost points of its widest ones as centres.
+    A group that is short of clusters splits its widest ones, with a new centre at their far edge.
     """
-    has_several_points = (F.min("x") < F.max("x")) | (F.min("y") < F.max("y"))
-    outermost = F.max(F.struct("squared_distance", F.array("x", "y").alias("point")))
+    x, y = F.col("x"), F.col("y")
+    width, height = F.max(x) - F.min(x), F.max(y) - F.min(y)
+    edge = F.when(width > height, _point(F.max(x), F.avg(y))).otherwise(_point(F.avg(x), F.max(y)))
+    extent = F.greatest(width, height)
     clusters = assigned.groupBy(*keys, "cluster").agg(
-        F.first("centres").alias("centres"),
-        F.array(F.avg("x"), F.avg("y")).alias("mean"),
-        F.when(has_several_points, outermost).alias("spare"),
+        _point(F.max("centre.x"), F.max("centre.y")).alias("centre"),
+        F.max(F.size("centres")).alias("offered"),
+        _point(F.avg(x), F.avg(y)).alias("mean"),
+        F.when(extent > 0, F.struct(extent, edge.alias("point"))).alias("spare"),
     )
-    centre, mean = F.get("centres", "cluster"), F.col("mean")
+    centre, mean = F.col("centre"), F.col("mean")
     groups = clusters.groupBy(*keys).agg(
-        F.first("centres").alias("centres"),
+        (F.count("*") == F.max("offered")).alias("none_empty"),
+        F.sort_array(F.collect_list(F.struct("cluster", "centre")))["centre"].alias("centres"),
         F.sort_array(F.collect_list("mean")).alias("means"),
         F.sort_array(F.collect_list("spare"), asc=False).alias("spares"),
-        F.max(squared_distance(centre[0], centre[1], mean[0], mean[1])).alias("shift"),
+        F.max(squared_distance(centre.x, centre.y, mean.x, mean.y)).alias("shift"),
     )
-    none_empty = F.size("means") == F.size("centres")
     none_lacking = (F.size("means") == F.col("k")) | (F.size("spares") == 0)
-    settled = none_empty & none_lacking & (F.col("shift") <= tolerance**2)
+    settled = F.col("none_empty") & none_lacking & (F.col("shift") <= tolerance**2)
     moved = F.slice(F.concat("means", "spares.point"), 1, F.col("k"))
     return groups.select(
         *keys,

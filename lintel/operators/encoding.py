@@ -28,44 +28,50 @@ def learn_levels(
     }
 
 
+def indicator_array(position: Column, size: int) -> Column:
+    """``size`` zeros with a one at ``position``; position -1 gives all zeros."""
+    return F.slice(F.array_insert(F.array_repeat(F.lit(0), size), position + 2, 1), 2, size)
+
+
 @dataclass(frozen=True)
 class OneHot:
-    """The indicators of one column. A null or unseen value sets none of them."""
+    """The indicators of one column. A null or unseen value sets none of them.
+
+    :meth:`locate` turns values into positions among the levels. :meth:`expand` spells positions
+    out as indicator columns, and :meth:`fold` is its inverse.
+    """
 
     column: str
-    prefix: str
     levels: Sequence[str | int]
+    prefix: str | None = None
 
     @property
     def names(self) -> list[str]:
         """The indicator columns, in the order of the levels."""
-        return [f"{self.prefix}_{portable_name(str(level))}" for level in self.levels]
-
-    def position(self) -> Column:
-        """The zero-based position of the column's value among the levels, or -1."""
-        if not self.levels:
-            return F.lit(-1)
-        found = F.array_position(F.lit(list(self.levels)), F.col(self.column))
-        return F.coalesce(found.cast("int"), F.lit(0)) - 1
-
-    def encode(self, table: DataFrame) -> DataFrame:
-        """Replace the column by one 0/1 indicator per level."""
-        located = table.withColumn("_position", self.position())
+        prefix = self.prefix or self.column
+        return [f"{prefix}_{_portable_name(str(level))}" for level in self.levels]
+
+    def locate(self, table: DataFrame) -> DataFrame:
+        """Replace each value by its zero-based position among the levels, or by -1."""
+        levels = F.lit([str(level) for level in self.levels]).cast("array<string>")
+        found = F.array_position(levels, F.col(self.column).cast("string")).cast("int")
+        return table.withColumn(self.column, F.coalesce(found, F.lit(0)) - 1)
+
+    def expand(self, located: DataFrame) -> DataFrame:
+        """Replace the positions by one 0/1 column per level."""
         indicators = {
-            name: F.expr(f"int(_position = {index})") for index, name in enumerate(self.names)
+            name: F.expr(f"int(`{self.column}` <=> {position})")
+            for position, name in enumerate(self.names)
         }
-        return located.withColumns(indicators).drop(self.column, "_position")
-
-    def as_array(self) -> Column:
-        """The indicators of an encoded table as one array."""
-        return F.array(*self.names).cast("array<int>")
+        return located.withColumns(indicators).drop(self.column)
 
-    def set_position(self) -> Column:
-        """Which indicator of an encoded table is set, counting from zero, or -1 for none."""
-        return F.array_position(self.as_array(), 1).cast("int") - 1
+    def fold(self, expanded: DataFrame) -> DataFrame:
+        """Replace the indicator columns by the position of the one that is set."""
+        found = F.array_position(F.array(*self.names).cast("array<int>"), 1).cast("int")
+        return expanded.withColumn(self.column, found - 1).drop(*self.names)
 
 
-def portable_name(value: str) -> str:
+def _portable_name(value: str) -> str:
     """A name for ``value`` that stays unique where case is ignored, as it is in column names."""
     if re.fullmatch(r"[A-Z0-9]+(?:_[A-Z0-9]+)*", value):
         return value

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lintel.functions.arithmetic import at_least, replace_value
 from lintel.layouts import COORDINATES
-from lintel.operators.clustering import fit_centres, nearest_position
+from lintel.models.inputs import Inputs
+from lintel.operators.clustering import centre_array, fit_centres, with_cluster
 from lintel.operators.encoding import OneHot, learn_levels
 from lintel.operators.scaling import apply_caps, learn_caps
 from lintel.plans.rules import usable_land
@@ -16,6 +17,7 @@ from lintel.sources.tables import StoredTable, write_table
 from lintel.workspace import side_by_side
 
 LABEL = "log_price"
+CLUSTER = "neighborhood_cluster"
 
 # The numeric model inputs. The gold ratios and averages derive from the price, so none is here.
 NUMERIC_FEATURES = (
@@ -30,8 +32,8 @@ NUMERIC_FEATURES = (
 
 LOCATION_CLUSTERS = 10
 
-# How many degrees a cluster's centre may lie from the mean of its homes: about a kilometre.
-CENTRE_TOLERANCE = 0.01
+# How many degrees a cluster's centre may lie from the mean of its homes: a few kilometres.
+CENTRE_TOLERANCE = 0.05
 
 _ENCODER_FILE = "_encoder.json"
 
@@ -71,61 +73,63 @@ class CategoryEncoder:
     def fit(cls, homes: DataFrame) -> "CategoryEncoder":
         """Cluster the homes' coordinates and list their types and states."""
         levels = learn_levels(homes, ["property_type", "state"])
-        fitted = fit_centres(homes, COORDINATES, [LOCATION_CLUSTERS], CENTRE_TOLERANCE).table.first()
-        return cls(fitted["centres"] if fitted else [], levels["property_type"], levels["state"])
+        fitted = fit_centres(homes, COORDINATES, [LOCATION_CLUSTERS], CENTRE_TOLERANCE)
+        centres = [list(centre) for centre in fitted.table.select(F.inline("centres")).collect()]
+        return cls(centres, levels["property_type"], levels["state"])
 
     @property
     def groups(self) -> list[OneHot]:
         """The indicators of the property type, the state and the location cluster."""
         return [
-            OneHot("property_type", "property_type", self.property_types),
-            OneHot("state", "state", self.states),
-            OneHot("neighborhood_cluster", "cluster", range(len(self.centres))),
+            OneHot("property_type", self.property_types),
+            OneHot("state", self.states),
+            OneHot(CLUSTER, range(len(self.centres)), prefix="cluster"),
         ]
 
     @property
-    def indicators(self) -> list[str]:
-        """The names of all indicator columns."""
-        return [name for group in self.groups for name in group.names]
+    def inputs(self) -> Inputs:
+        """What the models read."""
+        return Inputs(NUMERIC_FEATURES, {group.column: len(group.levels) for group in self.groups})
 
-    def encode(self, homes: DataFrame) -> DataFrame:
-        """Replace type and state by indicators, and add those of the nearest centre."""
-        homes = homes.withColumn("neighborhood_cluster", nearest_position(COORDINATES, self.centres))
-        for group in self.groups:
-            homes = group.encode(homes)
-        return homes
-
-    def with_positions(self, encoded: DataFrame) -> DataFrame:
-        """Add, under each group's column name, which of its indicators is set."""
-        return encoded.withColumns({group.column: group.set_position() for group in self.groups})
+    def locate(self, homes: DataFrame) -> DataFrame:
+        """Replace type and state by their positions, and add that of the nearest centre."""
+        types, states, _ = self.groups
+        located = states.locate(types.locate(homes))
+        return with_cluster(located, COORDINATES, centre_array(self.centres), CLUSTER)
 
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """Labelled, encoded homes and the encoder that will treat new homes the same way."""
+    """Homes with their label and model inputs, and the encoder that gives new homes the same."""
 
     table: DataFrame
     encoder: CategoryEncoder
 
     @classmethod
     def derive(cls, gold: DataFrame) -> "FeatureTable":
-        """Add the label, features and indicators to gold rows, keeping their other columns."""
+        """Add the label and the model inputs to gold rows, keeping their other columns."""
         labelled, encoder = side_by_side(
             gold.sparkSession, [lambda: with_label(gold), lambda: CategoryEncoder.fit(gold)]
         )
-        return cls(encoder.encode(with_size_features(labelled)), encoder)
+        return cls(encoder.locate(with_size_features(labelled)), encoder)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureTable":
         """Open the table that :func:`build_features` stored."""
         encoder = CategoryEncoder(**files.read_json(spark, f"{path}/{_ENCODER_FILE}"))
-        return cls(spark.read.parquet(path), encoder)
+        table = spark.read.parquet(path)
+        for group in encoder.groups:
+            table = group.fold(table)
+        return cls(table, encoder)
 
 
 def build_features(gold: DataFrame, path: str) -> StoredTable:
-    """Replace the feature table, and store its encoder in the same folder."""
+    """Replace the feature table, with one column per indicator, and store its encoder with it."""
     features = FeatureTable.derive(gold)
-    stored = write_table(features.table, path)
+    table = features.table
+    for group in features.encoder.groups:
+        table = group.expand(table)
+    stored = write_table(table, path)
     files.write_json(gold.sparkSession, f"{path}/{_ENCODER_FILE}", asdict(features.encoder))
     stored.report()
     return stored

@@ -57,14 +57,9 @@ class Preparation:
     encoder: CategoryEncoder
     caps: dict[str, float | None]
 
-    @property
-    def features(self) -> list[str]:
-        """The model's input columns."""
-        return [*NUMERIC_FEATURES, *self.encoder.indicators]
-
     def apply(self, homes: DataFrame) -> DataFrame:
         """Give unpriced homes the features of the model matrix, row by row."""
-        return apply_caps(self.encoder.encode(with_size_features(homes)), self.caps)
+        return apply_caps(self.encoder.locate(with_size_features(homes)), self.caps)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the caps, levels and centres beside the models in ``folder``."""

@@ -18,7 +18,8 @@ from lintel.models.boosting import (
     fit_booster,
 )
 from lintel.models.forest import Forest, ForestSettings, fit_forest
-from lintel.plans.features import LABEL, NUMERIC_FEATURES, FeatureTable
+from lintel.models.inputs import Inputs
+from lintel.plans.features import LABEL, FeatureTable
 from lintel.plans.matrix import ModelMatrix, Preparation
 from lintel.workspace import checkpoint, side_by_side
 
@@ -43,7 +44,7 @@ class Trainer:
 
     spark: SparkSession
     matrix: ModelMatrix
-    preparation: Preparation
+    inputs: Inputs
     folder: str
     settings: TrainingSettings
 
@@ -53,10 +54,9 @@ class Trainer:
     ) -> "Trainer":
         """Build the model matrix and save the caps, levels and centres that went into it."""
         spark = features.table.sparkSession
-        matrix = ModelMatrix.of(features.encoder.with_positions(features.table))
-        preparation = Preparation(features.encoder, matrix.caps)
-        preparation.save(spark, folder)
-        return cls(spark, matrix, preparation, folder, settings)
+        matrix = ModelMatrix.of(features.table)
+        Preparation(features.encoder, matrix.caps).save(spark, folder)
+        return cls(spark, matrix, features.encoder.inputs, folder, settings)
 
     def hist_boosting(self) -> Booster:
         """Fit and save boosted trees with fixed settings."""
@@ -64,15 +64,12 @@ class Trainer:
 
     def random_forest(self) -> Forest:
         """Fit and save the random forest."""
-        categories = [group.column for group in self.preparation.encoder.groups]
         path = f"{self.folder}/{RANDOM_FOREST}"
-        return fit_forest(
-            self.matrix.train, NUMERIC_FEATURES, categories, LABEL, path, self.settings.forest
-        )
+        return fit_forest(self.matrix.train, self.inputs, LABEL, path, self.settings.forest)
 
     def grid_search(self) -> list[Trial]:
         """Cross-validate every boosting setting of the grid on the training rows."""
-        return cross_validate(self.matrix.train, self.preparation.features, LABEL, self.settings.grid)
+        return cross_validate(self.matrix.train, self.inputs, LABEL, self.settings.grid)
 
     def tuned_boosting(self, trials: list[Trial]) -> Booster:
         """Refit the best of ``trials`` to all training rows and save it."""
@@ -81,7 +78,7 @@ class Trainer:
         return self._booster(best, TUNED_BOOSTING)
 
     def _booster(self, settings: BoostingSettings, name: str) -> Booster:
-        booster = fit_booster(self.matrix.train, self.preparation.features, LABEL, settings)
+        booster = fit_booster(self.matrix.train, self.inputs, LABEL, settings)
         booster.save(self.spark, f"{self.folder}/{name}")
         return booster
 

@@ -36,7 +36,7 @@ class Valuer:
 
         A price never depends on other requests. With boosted trees, ``requests`` may be a stream.
         """
-        features = self.preparation.encoder.with_positions(self.preparation.apply(requests))
+        features = self.preparation.apply(requests)
         estimate = F.col("estimate")
         return self.model.estimate(features, "estimate").select(
             "request_id",

@@ -10,6 +10,9 @@ from lintel.sources.tables import read_table
 
 SWEEP_SIZES = (5, 10, 20)
 
+# Clusters inside a state are smaller than nationwide ones, so their centres are held closer.
+LOCAL_CENTRE_TOLERANCE = 0.01
+
 _CLUSTER = ("neighborhood_cluster", "centre_latitude", "centre_longitude")
 
 
@@ -34,7 +37,7 @@ def geo_cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_geo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten clusters inside every state, which come closer to neighborhoods than nationwide ones."""
     return (
-        _clustered(spark, data_dir, by=("state",))
+        _clustered(spark, data_dir, by=("state",), tolerance=LOCAL_CENTRE_TOLERANCE)
         .groupBy("state", *_CLUSTER)
         .agg(F.count("*").alias("home_count"), F.avg("price").alias("avg_price"))
     )
@@ -45,8 +48,9 @@ def _clustered(
     data_dir: str,
     sizes: tuple[int, ...] = (LOCATION_CLUSTERS,),
     by: tuple[str, ...] = (),
+    tolerance: float = CENTRE_TOLERANCE,
 ) -> DataFrame:
     homes = read_table(spark, data_dir, "homes")
-    clustered = cluster_points(homes, COORDINATES, sizes, CENTRE_TOLERANCE, by)
-    parts = [F.col("cluster"), F.col("centre")[0], F.col("centre")[1]]
+    clustered = cluster_points(homes, COORDINATES, sizes, tolerance, by)
+    parts = [F.col("cluster"), F.col("centre.x"), F.col("centre.y")]
     return clustered.withColumns(dict(zip(_CLUSTER, parts, strict=True)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lintel.functions.arithmetic import at_most
 from lintel.operators import splitting
 from lintel.operators.aggregates import named_rows
-from lintel.operators.encoding import OneHot, learn_levels
+from lintel.operators.encoding import OneHot, indicator_array, learn_levels
 from lintel.operators.scaling import learn_caps, learn_spreads, standardize
 from lintel.plans.features import (
     LABEL,
@@ -50,7 +50,7 @@ def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the feature table, and return it with each group of indicators folded to a position."""
     features = stored_features(spark, data_dir, output_folder(spark, output))
-    return features.encoder.with_positions(features.table).select(
+    return features.table.select(
         "property_id",
         "price",
         LABEL,
@@ -125,8 +125,8 @@ def one_hot_requests(spark: SparkSession, data_dir: str, output: str | None = No
     files.write_json(spark, path, learn_levels(read_table(spark, data_dir, "homes"), list(outputs)))
     requests = distinct_requests(spark, data_dir)
     for column, levels in files.read_json(spark, path).items():
-        group = OneHot(column, column, levels)
-        requests = group.encode(requests).withColumn(outputs[column], group.as_array())
+        indicators = indicator_array(F.col(column), len(levels))
+        requests = OneHot(column, levels).locate(requests).withColumn(outputs[column], indicators)
     return requests.select("request_id", *outputs.values())
 
 

@@ -88,9 +88,9 @@ FROM (
     FROM valuation_requests)
 """
 
-_REQUESTS = _with_features("(SELECT DISTINCT * FROM valuation_requests)")
+REQUESTS = _with_features("(SELECT DISTINCT * FROM valuation_requests)")
 
-REQUEST_FEATURE_DRIFT = f"{MATRIX_STEPS}, requests AS {_REQUESTS} " + " UNION ALL ".join(
+REQUEST_FEATURE_DRIFT = f"{MATRIX_STEPS}, requests AS {REQUESTS} " + " UNION ALL ".join(
     f"""
     SELECT *, (request_mean - train_mean) / nullif(train_deviation, 0) AS mean_shift FROM (
         SELECT *,

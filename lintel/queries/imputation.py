@@ -18,22 +18,28 @@ CLEANING_FILLS = (
 )
 
 
+def listing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw listings, with coordinates, sizes and land as numbers that keep their fractions."""
+    untruncated = dict.fromkeys([*COORDINATES, *SIZES, "land_space"], "double")
+    return lenient_cast(read_table(spark, data_dir, "listings"), untruncated)
+
+
 def impute_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place listings without coordinates at the mean position of their postcode."""
-    places = _measures(spark, data_dir).select("property_id", "postcode", *COORDINATES)
+    places = listing_measures(spark, data_dir).select("property_id", "postcode", *COORDINATES)
     return impute_group_mean(places, COORDINATES, ["postcode"])
 
 
 def impute_bedrooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill bedroom counts with the rounded mean for exactly the same living space."""
-    sizes = _measures(spark, data_dir).select("property_id", "living_space", "bedroom_number")
+    sizes = listing_measures(spark, data_dir).select("property_id", "living_space", "bedroom_number")
     filled = impute_group_mean(sizes, ["bedroom_number"], ["living_space"], rounded=True)
     return filled.withColumnRenamed("bedroom_number_filled", "filled")
 
 
 def impute_living_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill living space with the mean for the same bedroom and bathroom counts."""
-    sizes = _measures(spark, data_dir).select("property_id", *SIZES)
+    sizes = listing_measures(spark, data_dir).select("property_id", *SIZES)
     filled = impute_group_mean(sizes, ["living_space"], ROOM_COUNTS)
     return filled.withColumnRenamed("living_space_filled", "filled")
 
@@ -41,7 +47,7 @@ def impute_living_space(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_land_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every listing a land area in square feet, with defaults for missing areas and units."""
     return (
-        with_land_defaults(_measures(spark, data_dir))
+        with_land_defaults(listing_measures(spark, data_dir))
         .select("property_id", "property_type", "land_space", "land_space_unit")
         .withColumn("land_space_sqft", usable_land())
         .withColumn("land_space_sqft_log", F.log1p("land_space_sqft"))
@@ -60,9 +66,4 @@ def impute_land_price_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each group-mean fill misses when it predicts known values from other properties."""
-    return backtest_fills(_measures(spark, data_dir), CLEANING_FILLS, owner="property_id")
-
-
-def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    untruncated = dict.fromkeys([*COORDINATES, *SIZES, "land_space"], "double")
-    return lenient_cast(read_table(spark, data_dir, "listings"), untruncated)
+    return backtest_fills(listing_measures(spark, data_dir), CLEANING_FILLS, owner="property_id")

@@ -5,10 +5,10 @@ from lintel.queries.imputation import CLEANING_FILLS
 from lintel.queries.shared_sql import LAND_SQFT, LAND_UNIT, number
 
 _NUMBERS = ", ".join(f"{number(name)} AS {name}" for name in (*COORDINATES, *SIZES, "land_space"))
-_AS_NUMBERS = f"WITH measures AS (SELECT * REPLACE ({_NUMBERS}) FROM listings)"
+AS_NUMBERS = f"WITH measures AS (SELECT * REPLACE ({_NUMBERS}) FROM listings)"
 
 IMPUTE_COORDINATES = f"""
-{_AS_NUMBERS}
+{AS_NUMBERS}
 SELECT property_id, postcode,
     coalesce(m.latitude, lat) AS latitude, coalesce(m.longitude, lon) AS longitude,
     m.latitude IS NULL AND lat IS NOT NULL AS latitude_filled,
@@ -19,7 +19,7 @@ FROM measures m LEFT JOIN (
 """
 
 IMPUTE_BEDROOMS = f"""
-{_AS_NUMBERS}
+{AS_NUMBERS}
 SELECT property_id, living_space, coalesce(m.bedroom_number, mean) AS bedroom_number,
     m.bedroom_number IS NULL AND mean IS NOT NULL AS filled
 FROM measures m LEFT JOIN (
@@ -28,7 +28,7 @@ FROM measures m LEFT JOIN (
 """
 
 IMPUTE_LIVING_SPACE = f"""
-{_AS_NUMBERS}
+{AS_NUMBERS}
 SELECT property_id, bedroom_number, bathroom_number, coalesce(m.living_space, mean) AS living_space,
     m.living_space IS NULL AND mean IS NOT NULL AS filled
 FROM measures m LEFT JOIN (
@@ -37,7 +37,7 @@ FROM measures m LEFT JOIN (
 """
 
 STANDARDIZE_LAND_AREA = f"""
-{_AS_NUMBERS}
+{AS_NUMBERS}
 SELECT *, {LAND_SQFT} AS land_space_sqft, ln(1 + land_space_sqft) AS land_space_sqft_log FROM (
     SELECT property_id, property_type, coalesce(land_space, 0) AS land_space,
         {LAND_UNIT} AS land_space_unit
@@ -52,7 +52,7 @@ FROM (
     FROM (SELECT *, price / nullif(land_space, 0) AS own FROM homes))
 """
 
-IMPUTATION_BACKTEST = _AS_NUMBERS + " UNION ALL ".join(
+IMPUTATION_BACKTEST = AS_NUMBERS + " UNION ALL ".join(
     f"""
     SELECT '{column}' AS column_name, count(*) AS known_rows, count(miss) AS tested_rows,
         avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.functions.csv_text import has_unclosed_quote, is_blank, raw_fields
+from lintel.functions import csv_text
 from lintel.layouts import BRONZE, LISTING_COLUMNS
 from lintel.sources import files
 from lintel.sources.csv_files import DIALECT
@@ -51,15 +51,17 @@ def restored_export(spark: SparkSession, data_dir: str, folder: str) -> str:
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """The data lines, each with its ``field_count`` and, if it is damaged, the ``reason``."""
-    line, field_count = F.col("line"), F.col("field_count")
+    line, outline, field_count = F.col("line"), F.col("outline"), F.col("field_count")
     reason = (
-        F.when(has_unclosed_quote(line), "unclosed_quote")
+        F.when(csv_text.has_unclosed_quote(outline), "unclosed_quote")
         .when(field_count < len(LISTING_COLUMNS), "too_few_fields")
         .when(field_count > len(LISTING_COLUMNS), "too_many_fields")
     )
     return (
-        lines.where((F.col("line_no") != HEADER_LINE_NO) & ~is_blank(line))
-        .withColumn("field_count", F.size(raw_fields(line)))
+        lines.where((F.col("line_no") != HEADER_LINE_NO) & ~csv_text.is_blank(line))
+        # A generator's output is computed once; a plain column would be again in every filter.
+        .withColumn("outline", F.explode(F.array(csv_text.outline(line))))
+        .withColumn("field_count", csv_text.field_count(outline))
         .select("file_id", "line_no", reason.alias("reason"), "field_count", "line")
     )
 

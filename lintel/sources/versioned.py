@@ -96,7 +96,9 @@ class VersionedTable:
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(VERSION, LongType())])
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{c.name}" for c in commits])
+        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{c.name}" for c in commits])
+        # Told that a new table is empty, the optimizer drops the first batch's joins with it.
+        return rows.where(F.lit(bool(commits)))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         # A key has at most one row in each folder, so these windows stay tiny.
