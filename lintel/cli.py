@@ -33,7 +33,14 @@ def _parser() -> argparse.ArgumentParser:
     extent = refresh.add_mutually_exclusive_group()
     extent.add_argument("--through", choices=STAGES, default=STAGES[-1], help="the last stage")
     extent.add_argument("--only", choices=STAGES, help="run this stage again, and no other")
-    refresh.add_argument("--multi-line", action="store_true", help="allow quoted line breaks")
+    refresh.add_argument(
+        "--csv-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option of Spark's CSV reader, such as: multiLine true",
+    )
     refresh.add_argument("--rank-error", type=float, default=0.0, help="approximate the price cut")
     refresh.set_defaults(run=_refresh)
 
@@ -62,7 +69,7 @@ def _job_named(name: str) -> Callable[..., DataFrame]:
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     rules = CleaningRules(rank_error=arguments.rank_error)
-    refresh = Refresh(spark, arguments.export, arguments.output, arguments.multi_line, rules)
+    refresh = Refresh(spark, arguments.export, arguments.output, dict(arguments.csv_option), rules)
     if arguments.only:
         refresh.run_stage(arguments.only)
     else:

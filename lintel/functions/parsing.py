@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain cast would also accept 'NaN', 'Infinity', '1d' and hexadecimal, which are no measures.
 _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
-_SHORT_DECIMAL = r"\A-?+\d{1,30}+\.?+\d*+\z"
+_SHORT_DECIMAL = r"\A-?+\d{1,30}+\.?+\d{0,30}+\z"
 _DATE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 

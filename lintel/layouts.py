@@ -29,6 +29,11 @@ def all_text(columns: Iterable[str]) -> StructType:
     return layout(**dict.fromkeys(columns, TEXT))
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, as a CSV header may hold dots and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 # The header of the crawler's CSV export.
 LISTING_COLUMNS = (
     "property_id",

@@ -94,10 +94,10 @@ class Forest:
             .cogroup(nodes.groupBy(*cell))
             .applyInArrow(
                 lambda block, grove: subtrees.sum_estimates(block, grove, numeric),
-                "x array<float>, total double",
+                "x array<float>, total double, trees long",
             )
         )
-        means = totals.groupBy("x").agg((F.sum("total") / self.settings.trees).alias(output))
+        means = totals.groupBy("x").agg((F.sum("total") / F.sum("trees")).alias(output))
         return lookup_join(rows, means, ["x"]).drop("x")
 
     def importances(self) -> dict[str, float]:
@@ -253,9 +253,11 @@ def _best_splits(draws: DataFrame, numeric: int, may_split: bool) -> DataFrame:
         }
     )
     choice = F.struct("gain", "feature", "threshold", "value", "left_rows", "right_rows")
+    # Gains that differ only by rounding are equal, and a hash favours none of their features.
+    merit = F.struct(F.col("gain").cast("float"), F.xxhash64("tree", "node", "feature", "threshold"))
     return (
         scored.groupBy("tree", "node")
-        .agg(F.max(choice).alias("best"))
+        .agg(F.max_by(choice, merit).alias("best"))
         .select("tree", "node", "best.*")
         .withColumn("feature", F.when(F.col("gain") > 0, F.col("feature")).otherwise(LEAF))
     )

@@ -88,9 +88,9 @@ def grow_branch(rows: pa.Table, numeric: int, max_depth: int, seed: int) -> pa.T
 
 
 def sum_estimates(rows: pa.Table, nodes: pa.Table, numeric: int) -> pa.Table:
-    """For each of ``rows``, the ``total`` of the estimates of the whole trees in ``nodes``."""
+    """For each of ``rows``, the ``total`` of the estimates of the whole ``trees`` in ``nodes``."""
     if not len(rows):
-        return pa.table({"x": rows["x"], "total": np.zeros(0)})
+        return pa.table({"x": rows["x"], "total": np.zeros(0), "trees": np.zeros(0, np.int64)})
     x, total = feature_matrix(rows), np.zeros(len(rows))
     ids = nodes["node"].to_numpy()
     keys = (nodes["tree"].to_numpy().astype(np.int64) << 32) + ids
@@ -98,11 +98,12 @@ def sum_estimates(rows: pa.Table, nodes: pa.Table, numeric: int) -> pa.Table:
     ids, keys = ids[order], keys[order]
     feature, threshold, value = (nodes[n].to_numpy()[order] for n in ("feature", "threshold", "value"))
     left_child = keys.searchsorted(keys + ids)
-    for root in np.flatnonzero(ids == 1):
+    roots = np.flatnonzero(ids == 1)
+    for root in roots:
         at, walking = np.full(len(x), root), np.arange(len(x))
         while len(walking := walking[feature[at[walking]] != LEAF]):
             here = at[walking]
             left = _goes_left(x[walking, feature[here]], feature[here], threshold[here], numeric)
             at[walking] = left_child[here] + ~left
         total += value[at]
-    return pa.table({"x": rows["x"], "total": total})
+    return pa.table({"x": rows["x"], "total": total, "trees": np.full(len(x), len(roots))})

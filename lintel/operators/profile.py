@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.parsing import number
+from lintel.layouts import quoted
 from lintel.operators.aggregates import named_rows
 
 MAX_NULL_SHARE = 0.25
@@ -38,7 +39,7 @@ def null_profile(table: DataFrame) -> DataFrame:
             "column_no": F.lit(position),
             "data_type": F.lit(field.dataType.simpleString()),
             "nullable": F.lit(field.nullable),
-            "value_count": F.count(table[field.name]),
+            "value_count": F.count(quoted(field.name)),
         }
         for position, field in enumerate(table.schema, start=1)
     }
@@ -56,7 +57,8 @@ def drop_sparse_columns(
     """The table without its columns of too many nulls, and every column's share of nulls."""
     profile = null_profile(table).select("column_name", "null_share").fillna(0.0)
     shares = dict(profile.collect())
-    return table.select(*[name for name in table.columns if shares[name] <= max_null_share]), shares
+    kept = [quoted(name) for name in table.columns if shares[name] <= max_null_share]
+    return table.select(*kept), shares
 
 
 def distinct_profile(table: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def distinct_profile(table: DataFrame) -> DataFrame:
 
     The estimate has a standard error under 1% and ignores repeats, order and partitioning.
     """
-    hashes = [F.when(table[name].isNotNull(), F.xxhash64(table[name])) for name in table.columns]
+    hashes = [F.when(F.isnotnull(name), F.xxhash64(name)) for name in map(quoted, table.columns)]
     # The extra row of nulls keeps every column in the result when the table is empty.
     nulls = F.array_repeat(F.lit(None).cast("long"), len(hashes))
     stacked = table.select(F.posexplode(F.array(*hashes))).union(

@@ -7,14 +7,12 @@ from lintel.sources.csv_files import read_text_csv
 from lintel.sources.tables import StoredTable, write_table
 
 
-def build_bronze(
-    spark: SparkSession, export: str, path: str, multi_line: bool = False
-) -> StoredTable:
+def build_bronze(spark: SparkSession, export: str, path: str, **csv_options: str) -> StoredTable:
     """Replace the bronze table with the CSV files under ``export``, named by their header.
 
     An export without a data row raises ``ValueError`` and leaves the stored table as it was.
     """
-    rows = require_non_empty(read_text_csv(spark, export, multi_line=multi_line), export)
+    rows = require_non_empty(read_text_csv(spark, export, **csv_options), export)
     stored = write_table(rows, path)
     stored.report()
     return stored

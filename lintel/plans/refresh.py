@@ -8,7 +8,7 @@ or a rebuilt earlier stage all cause the stage to run again.
 
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from json import JSONDecodeError
 from typing import Any
 
@@ -37,7 +37,7 @@ class Refresh:
     spark: SparkSession
     export: str
     output: str
-    multi_line: bool = False
+    csv_options: dict[str, str] = field(default_factory=dict)
     rules: CleaningRules = CleaningRules()
     training: TrainingSettings = TrainingSettings()
 
@@ -88,7 +88,7 @@ class Refresh:
         path = self.path(stage)
         match stage:
             case "bronze":
-                stored = build_bronze(self.spark, self.export, path, self.multi_line)
+                stored = build_bronze(self.spark, self.export, path, **self.csv_options)
             case "silver":
                 bronze = self.table("bronze")
                 stored = build_silver(bronze, learn_stats(bronze, self.rules), path)
@@ -104,7 +104,7 @@ class Refresh:
 
     def _source(self, stage: str) -> Record:
         """Identifies the input and the settings that ``stage`` would be built from now."""
-        settings = {"bronze": self.multi_line, "silver": self.rules, "training": self.training}
+        settings = {"bronze": self.csv_options, "silver": self.rules, "training": self.training}
         return {"input": self._input_version(stage), "settings": repr(settings.get(stage))}
 
     def _input_version(self, stage: str) -> str:

@@ -12,7 +12,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store the CSV export as an all-text table; short lines are padded and long ones cut."""
     output = output_folder(spark, output)
     export = exports.restored_export(spark, data_dir, f"{output}/export")
-    return build_bronze(spark, export, f"{output}/bronze").table
+    return build_bronze(spark, export, f"{output}/bronze", **exports.CSV_OPTIONS).table
 
 
 def export_line_quarantine(

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lintel.plans.refresh import Refresh
 from lintel.plans.training import TrainingSettings
-from lintel.sources.exports import restored_export
+from lintel.sources.exports import CSV_OPTIONS, restored_export
 from lintel.workspace import output_folder, summary_table
 
 
 def csv_to_gold_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the bronze, silver and gold tables from the export, and return the gold one."""
     output = output_folder(spark, output)
-    refresh = Refresh(spark, restored_export(spark, data_dir, f"{output}/export"), output)
+    export = restored_export(spark, data_dir, f"{output}/export")
+    refresh = Refresh(spark, export, output, CSV_OPTIONS)
     refresh.run(through="gold")
     return refresh.table("gold")
 
@@ -25,7 +26,7 @@ def csv_to_models_run(
     """Run all five stages, and return each model's accuracy beside the size of every table."""
     output = output_folder(spark, output)
     export = restored_export(spark, data_dir, f"{output}/export")
-    records = Refresh(spark, export, output, training=settings).run()
+    records = Refresh(spark, export, output, CSV_OPTIONS, training=settings).run()
     sizes = [records[stage]["rows"] for stage in ("bronze", "silver", "gold")]
     rows = [
         (row["model"], *sizes, row["train_rows"], row["test_rows"], row["rmse"], row["r2"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.layouts import COORDINATES, MEASURE_TYPES, REGION_LEVELS, ROOM_COUNTS, SIZES, UNUSED_COLUMNS
+from lintel.layouts import COORDINATES, REGION_LEVELS, ROOM_COUNTS, SIZES, UNUSED_COLUMNS
 from lintel.models import evaluation
 from lintel.operators import aggregates, filters, profile
 from lintel.plans import gold
@@ -14,7 +14,7 @@ from lintel.queries.imputation import listing_measures
 from lintel.queries.profiling import typed_listings
 from lintel.queries.scores import measurable_predictions
 from lintel.sources.csv_files import read_text_csv
-from lintel.sources.exports import restored_export
+from lintel.sources.exports import CSV_OPTIONS, restored_export
 from lintel.sources.tables import read_table, write_table
 from lintel.workspace import output_folder
 
@@ -22,7 +22,7 @@ from lintel.workspace import output_folder
 def csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The columns that cleaning uses, as text, straight from the export's CSV files."""
     export = restored_export(spark, data_dir, f"{output_folder(spark, output)}/export")
-    return read_text_csv(spark, export).drop(*UNUSED_COLUMNS)
+    return read_text_csv(spark, export, **CSV_OPTIONS).drop(*UNUSED_COLUMNS)
 
 
 def verify_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

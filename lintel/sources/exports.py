@@ -1,6 +1,6 @@
 """The crawler's CSV export when it is archived as a table of ``(file_id, line_no, line)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions import csv_text
@@ -12,6 +12,20 @@ from lintel.sources.tables import read_table, table_path
 HEADER_LINE_NO = 1
 LINES_PER_PIECE = 100_000
 
+# Restored files end their lines with LF alone, so a carriage return inside one is just text.
+CSV_OPTIONS = {"lineSep": "\n"}
+
+
+def _unambiguous(line: Column) -> Column:
+    """Respell, with the same values, the two kinds of line that Spark's CSV reader gets wrong.
+
+    It skips a line of nothing but tabs and the like, and it takes an opening quote at the very end
+    of a line for text.
+    """
+    ends_on_opening = line.endswith('"') & (F.element_at(csv_text.raw_fields(line), -1) == '"')
+    quoted_if_blank = F.regexp_replace(line, r"\A *+[\x00-\x1f][\x00-\x20]*+\z", '"$0"')
+    return F.when(ends_on_opening, F.concat(line, F.lit('"'))).otherwise(quoted_if_blank)
+
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write archived lines out as CSV files under ``folder/file_id=N/``.
@@ -20,7 +34,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     write a whole file.
     """
     piece = F.floor((F.col("line_no") - HEADER_LINE_NO) / lines_per_piece)
-    placed = lines.withColumn("piece", piece)
+    placed = lines.withColumns({"piece": piece, "line": _unambiguous(F.col("line"))})
     later_pieces = placed.where(F.col("piece") > 0).select("file_id", "piece").distinct()
     headers = lines.where(F.col("line_no") == HEADER_LINE_NO).join(later_pieces, "file_id")
     (
@@ -74,5 +88,5 @@ def damaged_lines(lines: DataFrame) -> DataFrame:
 def sound_records(lines: DataFrame) -> DataFrame:
     """The undamaged lines, parsed into the all-text bronze layout."""
     sound = inspect_lines(lines).where(F.col("reason").isNull())
-    record = F.from_csv("line", BRONZE.simpleString(), DIALECT)
+    record = F.from_csv("line", BRONZE.simpleString(), DIALECT | CSV_OPTIONS)
     return sound.select(record.alias("record")).select("record.*")

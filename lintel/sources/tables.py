@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.layouts import TABLES
+from lintel.layouts import TABLES, quoted
 from lintel.workspace import observed
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     watched, observation = observed(
         table,
         rows=F.count("*"),
-        values=F.array(*[F.count(table[name]) for name in table.columns]),
+        values=F.array(*[F.count(quoted(name)) for name in table.columns]),
     )
     writer = watched.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)

@@ -10,11 +10,12 @@ from lintel.streaming.runtime import BATCH_BYTES
 _FILE_ID = r".*/(?:file_id=(?=-?[0-9]+/)|(?=-?[0-9]+\.csv\z))(-?[0-9]+)"
 
 
-def stream_export(spark: SparkSession, inbox: str) -> DataFrame:
+def stream_export(spark: SparkSession, inbox: str, **csv_options: str) -> DataFrame:
     """The all-text rows of the CSV files that arrive under ``inbox``, led by their ``file_id``.
 
     The id is taken from a name like ``17.csv`` or a folder like ``file_id=17``, or else is null.
     """
-    reader = spark.readStream.schema(BRONZE).options(**READ_OPTIONS, maxBytesPerTrigger=BATCH_BYTES)
+    options = {**READ_OPTIONS, "maxBytesPerTrigger": BATCH_BYTES, **csv_options}
+    reader = spark.readStream.schema(BRONZE).options(**options)
     file_id = F.regexp_extract("_metadata.file_path", _FILE_ID, 1).try_cast("long")
     return reader.csv(inbox).select(file_id.alias("file_id"), *BRONZE.names)

@@ -5,6 +5,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from lintel.layouts import TABLES
+from tests import odd_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -35,6 +38,22 @@ def tiny_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in odd_tables.build().items():
+        odd_tables.write(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        odd_tables.write(folder, name, [])
+    return str(folder)
+
+
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
 def either_ansi_mode(request, spark):
     spark.conf.set("spark.sql.ansi.enabled", request.param)

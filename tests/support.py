@@ -10,8 +10,18 @@ import duckdb
 
 import lintel.queries
 from lintel.layouts import TABLES
+from lintel.models.boosting import BoostingSettings
+from lintel.models.forest import ForestSettings
+from lintel.plans.training import TrainingSettings
 from lintel.workspace import summary_table
 
+# Models small enough to be fitted many times over.
+QUICK = TrainingSettings(
+    hist_boosting=BoostingSettings(rounds=6, max_depth=4, learning_rate=0.5, min_leaf_rows=5),
+    forest=ForestSettings(trees=8, max_depth=10),
+    grid=(BoostingSettings(2, 3, 0.5), BoostingSettings(6, 3, 0.5)),
+)
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
