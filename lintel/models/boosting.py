@@ -15,9 +15,10 @@ from lintel.models.inputs import Inputs
 from lintel.operators.filters import none_null
 from lintel.operators.splitting import FOLDS
 from lintel.sources import files
-from lintel.workspace import checkpoint, measured_checkpoint, side_by_side
+from lintel.workspace import checkpoint, side_by_side
 
-ROWS_PER_PARTITION = 50_000
+MIN_PARTITION_ROWS = 8_000
+MAX_PARTITION_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -117,17 +118,16 @@ def cross_validate(
     trees share one fit, which ``CrossValidator`` cannot do. Each of the ``parallel_fits`` caches
     its own binned copy of the rows.
     """
-    vectors = _training_set(train, inputs, label, carry=["fold"])
+    vectors = _training_set(train, inputs, label, ["fold"], parallel_fits)
     spread = dict(vectors.groupBy("fold").agg(variance(F.col("label"))).collect())
     folds = [fold for fold in spread if spread[fold] > 0 and len(spread) > 1]
-    others = {fold: checkpoint(vectors.where(F.col("fold") != fold)) for fold in folds}
 
     def longest(settings: BoostingSettings) -> BoostingSettings:
         alike = [other for other in grid if replace(other, rounds=settings.rounds) == settings]
         return max(alike, key=lambda other: other.rounds)
 
     def errors_by_length(settings: BoostingSettings, fold: int) -> list[float]:
-        model = settings.estimator().fit(others[fold])
+        model = settings.estimator().fit(vectors.where(F.col("fold") != fold))
         return model.evaluateEachIteration(vectors.where(F.col("fold") == fold), "squared")
 
     runs = sorted({longest(settings) for settings in grid}, key=lambda s: -s.rounds * s.max_depth)
@@ -154,16 +154,17 @@ def best_settings(trials: Sequence[Trial]) -> BoostingSettings:
 
 
 def _training_set(
-    train: DataFrame, inputs: Inputs, label: str, carry: Sequence[str] = ()
+    train: DataFrame, inputs: Inputs, label: str, carry: Sequence[str] = (), parallel_fits: int = 1
 ) -> DataFrame:
     """The ``features`` and ``label`` of each row, checkpointed for repeated passes.
 
-    Boosting runs one Spark job per tree level, so the partitions are sized by the row count:
-    many small ones would multiply the overhead of thousands of jobs.
+    Boosting runs one Spark job per tree level. Needless partitions would multiply the overhead of
+    thousands of jobs, so there are only enough to keep the cores busy and each partition in memory.
     """
     narrow = train.select(*inputs.columns, F.col(label).alias("label"), *carry)
-    narrow, counted = measured_checkpoint(narrow, rows=F.count("*"))
-    if not counted["rows"]:
+    if not (rows := narrow.count()):
         raise ValueError("boosting needs at least one training row")
-    even = narrow.repartition(math.ceil(counted["rows"] / ROWS_PER_PARTITION))
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(rows / (MIN_PARTITION_ROWS * parallel_fits), cores)
+    even = narrow.repartition(math.ceil(max(worthwhile, rows / MAX_PARTITION_ROWS)))
     return checkpoint(inputs.with_vector(even).select("features", "label", *carry))

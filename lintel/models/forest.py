@@ -1,10 +1,10 @@
 """A random forest of deep regression trees that is grown, stored and scored as a table.
 
 Two hundred trees of depth 20 have tens of millions of nodes. MLlib keeps them all in one process
-and pays for a histogram per node, so it cannot fit a forest of that size. This one follows PLANET
-(Panda et al., 2009): the root and every other large node are split by aggregating binned rows, and
-a branch is handed to a task only once its rows are known to fit. Nodes are the rows of a Parquet
-table, which no single process ever holds.
+and shuffles a histogram for each, which puts a forest of that size out of its reach. This one
+follows PLANET (Panda et al., 2009): large nodes are split by aggregation (see ``crown``), and a
+branch is handed to a task only once its rows are known to fit (see ``subtrees``). The nodes are
+the rows of a Parquet table, which no single process ever holds.
 """
 
 import math
@@ -12,30 +12,31 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 
-import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.functions.arithmetic import at_least, at_most
 from lintel.models import subtrees
+from lintel.models.crown import grow_crown, with_cuts
 from lintel.models.inputs import Inputs
-from lintel.models.subtrees import LEAF, MIN_GAIN
-from lintel.operators.lookup import Lookup, lookup_join, table_bytes
+from lintel.operators.lookup import lookup_join
 from lintel.sources import files
 from lintel.sources.tables import write_table
-from lintel.workspace import checkpoint, measured_checkpoint, ship_with_tasks
-
-MAX_BRANCH_ROWS = 250_000
-MAX_NODES_PER_TASK = 4_000_000
-ROWS_PER_TASK = 250_000
-BINS = 128
+from lintel.workspace import measured_checkpoint, ship_with_tasks
 
 NODE_SCHEMA = "tree int, node int, feature int, threshold double, value double, gain double"
 
-_MAX_DEPTH = 30
+# Scoring holds whole trees in a task; this depth bounds one to eight million nodes.
+MAX_DEPTH = 22
+
+DRAWS_PER_TASK = 1_000_000
+TASKS_PER_CORE = 50
+BLOCK_ROWS = 250_000
+GROVE_NODES = 4_000_000
+
+POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
+
 _MAX_FLOAT = 3e38
-_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
 
 
 @dataclass(frozen=True)
@@ -47,8 +48,8 @@ class ForestSettings:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if self.trees < 1 or not 0 <= self.max_depth <= _MAX_DEPTH:
-            raise ValueError(f"a forest needs a tree, and a depth from 0 to {_MAX_DEPTH}")
+        if self.trees < 1 or not 0 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"a forest needs a tree, and a depth from 0 to {MAX_DEPTH}")
 
 
 @dataclass(frozen=True)
@@ -64,28 +65,33 @@ class Forest:
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Open the forest that :func:`fit_forest` saved at ``path``."""
         saved = files.read_json(spark, f"{path}/model.json")
-        nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes")
-        inputs, settings = Inputs(**saved["inputs"]), ForestSettings(**saved["settings"])
-        return cls(nodes, saved["node_count"], inputs, settings)
+        parts = [f"{path}/{part}" for part in saved["node_counts"]]
+        return cls(
+            spark.read.schema(NODE_SCHEMA).parquet(*parts),
+            sum(saved["node_counts"].values()),
+            Inputs(**saved["inputs"]),
+            ForestSettings(**saved["settings"]),
+        )
 
     def estimate(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the mean of the trees' estimates as ``output``; it is null if a feature is.
 
-        Each task gets one block of distinct feature vectors and one grove of whole trees.
+        Each task takes a bounded block of distinct feature vectors through a bounded grove of
+        whole trees, so neither the rows nor the forest need to fit anywhere.
         """
         rows = rows.withColumn("x", _feature_array(self.inputs.columns))
         complete = rows.dropna(subset=self.inputs.columns)
         points, counted = measured_checkpoint(complete.select("x").distinct(), rows=F.count("*"))
-        blocks = max(math.ceil(counted["rows"] / ROWS_PER_TASK), 1)
-        idle_cores = rows.sparkSession.sparkContext.defaultParallelism // blocks
-        groves = max(math.ceil(self.node_count / MAX_NODES_PER_TASK), idle_cores)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        blocks = max(math.ceil(counted["rows"] / BLOCK_ROWS), 1)
+        groves = max(math.ceil(self.node_count / GROVE_NODES), cores // blocks)
         groves = min(groves, self.settings.trees)
+        tasks, cell = min(blocks * groves, cores * TASKS_PER_CORE), ["block", "grove"]
 
-        cell = ["block", "grove"]
         points = points.withColumn("block", F.pmod(F.hash("x"), F.lit(blocks)))
-        points = points.withColumn("grove", _each_of(groves)).repartition(blocks * groves, *cell)
+        points = points.withColumn("grove", _each_of(range(groves))).repartition(tasks, *cell)
         nodes = self.nodes.drop("gain").withColumn("grove", F.col("tree") % groves)
-        nodes = nodes.withColumn("block", _each_of(blocks)).repartition(blocks * groves, *cell)
+        nodes = nodes.withColumn("block", _each_of(range(blocks))).repartition(tasks, *cell)
 
         ship_with_tasks(subtrees)
         numeric = len(self.inputs.numeric)
@@ -102,13 +108,12 @@ class Forest:
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's error reduction, averaged over the trees that split."""
-        splits = self.nodes.where(F.col("feature") != LEAF)
+        splits = self.nodes.where(F.col("feature") != subtrees.LEAF)
         gains = splits.groupBy("tree", "feature").agg(F.sum("gain").alias("gain"))
         share = F.col("gain") / F.sum("gain").over(Window.partitionBy("tree"))
         summed = dict(gains.withColumn("share", share).groupBy("feature").sum("share").collect())
         trees = sum(summed.values()) or 1
-        features = self.inputs.columns
-        return {name: summed.get(index, 0.0) / trees for index, name in enumerate(features)}
+        return {name: summed.get(i, 0.0) / trees for i, name in enumerate(self.inputs.columns)}
 
 
 def fit_forest(
@@ -118,37 +123,30 @@ def fit_forest(
     path: str,
     settings: ForestSettings = ForestSettings(),
 ) -> Forest:
-    """Grow a forest on rows without nulls and save it at ``path``."""
-    spark, numeric = train.sparkSession, len(inputs.numeric)
-    features = _feature_array(inputs.columns)
-    points, counted = measured_checkpoint(
-        train.groupBy(features.alias("x"), F.col(label).cast("double").alias("y")).count(),
-        rows=F.count("*"),
-    )
-    if not counted["rows"]:
-        raise ValueError("a forest needs at least one training row")
-    tasks = math.ceil(counted["rows"] * settings.trees / (4 * ROWS_PER_TASK))
-    tasks = max(tasks, spark.sparkContext.defaultParallelism)
-
-    binned = _with_cuts(points, numeric, len(inputs.categories)).repartition(tasks)
-    crown, branches = _grow_crown(_bootstrap(binned, settings), numeric, settings.max_depth)
+    """Grow a forest on rows without nulls and save it at ``path``.
 
-    ship_with_tasks(subtrees)
-    arguments = (numeric, settings.max_depth, settings.seed)
-    lower = (
-        branches.select("tree", "node", "fingerprint", "x", "y", "weight")
-        .repartition(tasks, "tree", "node")
-        .groupBy("tree", "node")
-        .applyInArrow(lambda branch: subtrees.grow_branch(branch, *arguments), NODE_SCHEMA)
-    )
-    for level in crown:
-        lower = lower.unionByName(level.select(*lower.columns))
-    description = {
-        "node_count": write_table(lower, f"{path}/nodes").row_count,
-        "inputs": asdict(inputs),
-        "settings": asdict(settings),
-    }
-    files.write_json(spark, f"{path}/model.json", description)
+    Every tree shuffles its own sample. So that this never swamps the cluster's disks, the trees of
+    a large table are grown a few at a time.
+    """
+    spark = train.sparkSession
+    x, y = _feature_array(inputs.columns).alias("x"), F.col(label).cast("double").alias("y")
+    points, counted = measured_checkpoint(train.groupBy(x, y).count(), rows=F.count("*"))
+    if not (rows := counted["rows"]):
+        raise ValueError("a forest needs at least one training row")
+    points = with_cuts(points, inputs)
+
+    cores = spark.sparkContext.defaultParallelism
+    at_a_time = max(cores * TASKS_PER_CORE * DRAWS_PER_TASK // rows, 1)
+    node_counts = {}
+    for first in range(0, settings.trees, at_a_time):
+        trees = range(settings.trees)[first : first + at_a_time]
+        tasks = max(math.ceil(rows * len(trees) / DRAWS_PER_TASK), cores)
+        draws = _bootstrap(points.repartition(tasks), trees, settings.seed)
+        nodes = _grow(draws, len(inputs.numeric), settings, tasks)
+        node_counts[f"nodes_{first}"] = write_table(nodes, f"{path}/nodes_{first}").row_count
+
+    saved = {"node_counts": node_counts, "inputs": asdict(inputs), "settings": asdict(settings)}
+    files.write_json(spark, f"{path}/model.json", saved)
     return Forest.load(spark, path)
 
 
@@ -158,106 +156,39 @@ def _feature_array(columns: Sequence[str]) -> Column:
     return F.array(*bounded).cast("array<float>")
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
-def _with_cuts(points: DataFrame, numeric: int, categorical: int) -> DataFrame:
-    """Add ``cuts``: per feature, the upper edge of the row's quantile bin, or its category code."""
-    names = [f"x_{index}" for index in range(numeric)]
-    bins = [f"bin_{index}" for index in range(numeric)]
-    flat = points.withColumns({name: F.col("x")[i].cast("double") for i, name in enumerate(names)})
-    quantiles = flat.approxQuantile(names, [(i + 1) / BINS for i in range(BINS)], 1 / (4 * BINS))
-    edges = [[-math.inf, *sorted(set(values)), math.inf] for values in quantiles]
-    binned = Bucketizer(splitsArray=edges, inputCols=names, outputCols=bins).transform(flat)
-    upper = [
-        F.get(F.lit(np.array(bounds[1:])), F.col(name).cast("int"))
-        for bounds, name in zip(edges, bins, strict=True)
-    ]
-    codes = [F.col("x")[numeric + index] for index in range(categorical)]
-    return binned.select(*points.columns, F.array(*upper, *codes).alias("cuts"))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
 
 
-def _bootstrap(points: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Every tree's sample, with all rows at the root.
+def _bootstrap(points: DataFrame, trees: range, seed: int) -> DataFrame:
+    """Each ``tree``'s sample of the points, with the ``weight`` that a point has in it.
 
-    A row is drawn a Poisson(1) number of times, decided by a hash, so a retried task draws the
+    A point is drawn a Poisson(1) number of times, decided by a hash, so a retried task draws the
     same sample. Exact copies are drawn together.
     """
-    uniform = F.xxhash64("fingerprint", "tree") / 2.0**64 + 0.5
-    times = sum((F.col("uniform") > bound).cast("int") for bound in _POISSON_CDF)
+    uniform = F.col("uniform")
+    times = sum((uniform > bound).cast("int") for bound in POISSON_CDF)
     return (
-        points.withColumn("fingerprint", F.xxhash64("x", "y", F.lit(settings.seed)))
-        .withColumn("tree", _each_of(settings.trees))
-        .withColumn("uniform", uniform)
-        .where(F.col("uniform") > _POISSON_CDF[0])
-        .withColumns({"weight": F.col("count") * times, "node": F.lit(1), "is_large": F.lit(True)})
+        points.withColumn("fingerprint", F.xxhash64("x", "y", F.lit(seed)))
+        .withColumn("tree", _each_of(trees))
+        .withColumn("uniform", F.xxhash64("fingerprint", "tree") / 2.0**64 + 0.5)
+        .where(uniform > POISSON_CDF[0])
+        .withColumn("weight", F.col("count") * times)
         .drop("count", "uniform")
     )
 
 
-def _grow_crown(draws: DataFrame, numeric: int, max_depth: int) -> tuple[list[DataFrame], DataFrame]:
-    """Split large nodes level by level; return their nodes and the rows of the small branches."""
-    crown = []
-    feature, value = F.col("feature"), F.get("x", "feature")
-    left = F.when(feature < numeric, value < F.col("threshold")).otherwise(value == F.col("threshold"))
-    child_rows = F.when(left, F.col("left_rows")).otherwise(F.col("right_rows"))
-    for depth in range(max_depth + 1):
-        splits = _best_splits(draws.where("is_large"), numeric, may_split=depth < max_depth)
-        largest = F.max(F.when(feature != LEAF, F.greatest("left_rows", "right_rows")))
-        splits, measured = measured_checkpoint(splits, size=table_bytes(splits), largest=largest)
-        crown.append(splits)
-        lookup = Lookup(splits, ["tree", "node"], measured["size"])
-        child = F.when(F.col("is_large"), 2 * F.col("node") + (~left).cast("int"))
-        moved = {
-            "node": F.coalesce(child, "node"),
-            "is_large": F.col("is_large") & (child_rows > MAX_BRANCH_ROWS),
-        }
-        draws = (
-            lookup.attach(draws)
-            .where(~feature.eqNullSafe(LEAF))
-            .withColumns(moved)
-            .select(*draws.columns)
-        )
-        if (measured["largest"] or 0) <= MAX_BRANCH_ROWS:
-            break
-        if not lookup.is_small:
-            # Replaying broadcast joins is cheap, but a shuffle must not be repeated at each level.
-            draws = checkpoint(draws)
-    return crown, draws
-
-
-def _best_splits(draws: DataFrame, numeric: int, may_split: bool) -> DataFrame:
-    """One row per node: its mean ``value``, best split and the rows that would go either way."""
-    sums = {"rows": F.count("*"), "weight": F.sum("weight"), "y": F.sum(F.col("weight") * F.col("y"))}
-    bins = (
-        draws.select("tree", "node", "weight", "y", F.posexplode("cuts").alias("feature", "threshold"))
-        .groupBy("tree", "node", "feature", "threshold")
-        .agg(*[total.alias(name) for name, total in sums.items()])
-    )
-    in_order = Window.partitionBy("tree", "node", "feature").orderBy("threshold")
-    up_to_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_bins = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sides = {}
-    for name in sums:
-        left = F.when(F.col("feature") < numeric, F.sum(name).over(up_to_here)).otherwise(F.col(name))
-        sides |= {f"left_{name}": left, f"right_{name}": F.sum(name).over(all_bins) - left}
-
-    weight = F.col("left_weight") + F.col("right_weight")
-    step = F.try_divide("left_y", "left_weight") - F.try_divide("right_y", "right_weight")
-    gain = step * step * F.col("left_weight") * F.col("right_weight") / weight
-    scored = bins.withColumns(sides).withColumns(
-        {
-            "value": (F.col("left_y") + F.col("right_y")) / weight,
-            "gain": F.when(F.lit(may_split) & (gain > MIN_GAIN * weight), gain).otherwise(0.0),
-        }
-    )
-    choice = F.struct("gain", "feature", "threshold", "value", "left_rows", "right_rows")
-    # Gains that differ only by rounding are equal, and a hash favours none of their features.
-    merit = F.struct(F.col("gain").cast("float"), F.xxhash64("tree", "node", "feature", "threshold"))
-    return (
-        scored.groupBy("tree", "node")
-        .agg(F.max_by(choice, merit).alias("best"))
-        .select("tree", "node", "best.*")
-        .withColumn("feature", F.when(F.col("gain") > 0, F.col("feature")).otherwise(LEAF))
+def _grow(draws: DataFrame, numeric: int, settings: ForestSettings, tasks: int) -> DataFrame:
+    """All nodes of the trees in ``draws``."""
+    levels, branches = grow_crown(draws, numeric, settings.max_depth)
+    ship_with_tasks(subtrees)
+    arguments = (numeric, settings.max_depth, settings.seed)
+    nodes = (
+        branches.select("tree", "node", "fingerprint", "x", "y", "weight")
+        .repartition(tasks, "tree", "node")
+        .groupBy("tree", "node")
+        .applyInArrow(lambda branch: subtrees.grow_branch(branch, *arguments), NODE_SCHEMA)
     )
+    for level in levels:
+        nodes = nodes.union(level.select(*nodes.columns))
+    return nodes

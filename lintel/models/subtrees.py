@@ -16,32 +16,47 @@ MIN_GAIN = 1e-12
 
 def feature_matrix(rows: pa.Table) -> np.ndarray:
     """The ``x`` arrays of ``rows`` as a matrix."""
-    return rows["x"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).astype(float)
+    return rows["x"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
 def _goes_left(value, feature, threshold, numeric: int) -> np.ndarray:
     return np.where(feature < numeric, value < threshold, value == threshold)
 
 
-def _best_thresholds(value, node, weight, excess, totals, is_numeric: bool):
-    """Each node's best gain and threshold on one feature, for rows sorted by node and value."""
-    ends = np.flatnonzero(np.append((value[1:] != value[:-1]) | (node[1:] != node[:-1]), True))
-    value, node = value[ends], node[ends]
-    left_weight, left_excess = weight.cumsum()[ends], excess.cumsum()[ends]
-    if is_numeric:
-        # Excesses over a node's mean sum to zero, so only the weights carry over between nodes.
-        left_weight -= (totals.cumsum() - totals)[node]
-        threshold = (value + np.append(value[1:], 0)) / 2
-    else:
-        left_weight, left_excess = np.diff(left_weight, prepend=0), np.diff(left_excess, prepend=0)
-        threshold = value
-    balance = left_weight * (1 - left_weight / totals[node])
-    gain = np.divide(left_excess**2, balance, out=np.zeros(len(ends)), where=balance > 0)
-    best = np.maximum.reduceat(gain, np.flatnonzero(np.append(True, node[1:] != node[:-1])))
-    winners = np.flatnonzero(gain == best[node])
-    chosen = np.empty(len(totals))
-    chosen[node[winners]] = threshold[winners]
-    return best, chosen
+def _best_splits(value, weight, excess, sizes, numeric: int, random: np.random.Generator):
+    """Each node's best feature, threshold and gain.
+
+    The arrays have one row per feature, sorted by node and then by that feature's ``value``, and
+    ``sizes`` gives the nodes' lengths. ``excess`` is the weighted label less its node's mean.
+    Both it and ``weight`` are overwritten, as fresh arrays of this size cost more than the sums.
+    """
+    starts, node = sizes.cumsum() - sizes, np.arange(len(sizes)).repeat(sizes)
+    totals, place = np.add.reduceat(weight[0], starts), np.arange(len(node))
+    ends_run = np.ones(value.shape, bool)
+    ends_run[:, :-1] = value[:, 1:] != value[:, :-1]
+    ends_run[:, starts - 1] = True
+
+    # What goes left is everything so far in the node for a number, and one run for a category.
+    left_weight, left_excess = weight.cumsum(axis=1, out=weight), excess.cumsum(axis=1, out=excess)
+    left_weight[:numeric] -= (totals.cumsum() - totals)[node]
+    for category in range(numeric, len(value)):
+        ends = np.flatnonzero(ends_run[category])
+        for running in (left_weight[category], left_excess[category]):
+            running[ends[1:]] -= running[ends[:-1]]
+    balance = np.multiply(left_weight, totals[node] - left_weight, out=left_weight)
+    gain = np.square(left_excess, out=left_excess)
+    gain *= ends_run & (balance > 0)
+    gain /= np.maximum(balance, 1, out=balance)
+
+    # Small nodes split equally well on many features; a random choice favours none of them.
+    best = np.maximum.reduceat(gain, starts, axis=1)
+    feature = (best + MIN_GAIN * random.random(best.shape)).argmax(axis=0).astype(np.int32)
+    best = best[feature, np.arange(len(sizes))]
+    at = np.maximum.reduceat(place * (gain[feature[node], place] == best[node]), starts)
+    here, following = value[feature, at], value[feature, np.minimum(at + 1, place[-1])]
+    threshold = np.where(feature < numeric, (here.astype(float) + following) / 2, here)
+    useful = best > MIN_GAIN
+    return np.where(useful, feature, LEAF), threshold * useful, best * totals * useful
 
 
 def grow_branch(rows: pa.Table, numeric: int, max_depth: int, seed: int) -> pa.Table:
@@ -52,35 +67,27 @@ def grow_branch(rows: pa.Table, numeric: int, max_depth: int, seed: int) -> pa.T
     weight = rows["weight"].to_numpy().astype(float)
     random = np.random.default_rng([seed, tree, root])
 
-    orders = list(np.argsort(x, axis=1, kind="stable"))
-    ids, node, levels = np.array([root], np.int32), np.zeros(len(y), np.intp), []
+    order, offsets = x.argsort(axis=1, kind="stable"), np.arange(len(x))[:, None] * len(y)
+    excess, side = np.empty(len(y)), np.empty(len(y), np.int8)
+    ids, sizes, levels = np.array([root], np.int32), np.array([len(y)]), []
     while len(ids):
-        live = orders[0]
-        totals = np.bincount(node[live], weight[live])
-        mean = np.bincount(node[live], weight[live] * y[live]) / totals
-        excess = weight * (y - mean.take(node, mode="clip"))
-        feature = np.full(len(ids), LEAF, np.int32)
-        threshold, gain = np.zeros(len(ids)), np.zeros(len(ids))
-        # Small nodes split equally well on many features; a random order favours none of them.
-        for index in random.permutation(len(x)) if ids[0] < 2**max_depth else ():
-            by = orders[index]
-            offer, at = _best_thresholds(
-                x[index][by], node[by], weight[by], excess[by], totals, index < numeric
-            )
-            wins = offer > gain + MIN_GAIN * totals
-            feature[wins], threshold[wins], gain[wins] = index, at[wins], offer[wins]
+        live, node = order[0], np.arange(len(ids)).repeat(sizes)
+        mean = np.bincount(node, weight[live] * y[live]) / np.bincount(node, weight[live])
+        # At the deepest level there is nothing left to explain, which makes every node a leaf.
+        excess[live] = weight[live] * (y[live] - mean[node]) if ids[0] < 2**max_depth else 0
+        feature, threshold, gain = _best_splits(
+            x.take(order + offsets), weight.take(order), excess.take(order), sizes, numeric, random
+        )
         levels.append((ids, feature, threshold, mean, gain))
 
-        # Left children go first, then right ones, so every order stays sorted by node and value.
+        # All left children come first, then all right ones, so nothing has to be sorted again.
         splits = feature != LEAF
-        live = live[splits[node[live]]]
-        parent = node[live]
-        left = _goes_left(x[feature[parent], live], feature[parent], threshold[parent], numeric)
-        side = np.full(len(y), -1, np.int8)
-        side[live] = ~left
-        orders = [np.append(by[side[by] == 0], by[side[by] == 1]) for by in orders]
-        node[live] = splits.cumsum()[parent] - 1 + ~left * splits.sum()
-        ids = np.append(2 * ids[splits], 2 * ids[splits] + 1)
+        left = _goes_left(x[feature[node], live], feature[node], threshold[node], numeric)
+        side[live] = np.where(splits[node], ~left, LEAF)
+        sides = side.take(order).ravel()
+        order = np.hstack([order.compress(sides == way).reshape(len(x), -1) for way in (0, 1)])
+        sizes = np.hstack([np.bincount(node, way)[splits] for way in (left, ~left)]).astype(int)
+        ids = np.hstack([2 * ids[splits], 2 * ids[splits] + 1])
 
     columns = [np.concatenate(column) for column in zip(*levels, strict=True)]
     trees = np.full(len(columns[0]), tree, np.int32)

@@ -67,7 +67,7 @@ class CleaningStats:
         saved = {"rules": asdict(self.rules), "price_cut": self.price_cut, "quartiles": self.quartiles}
         for name in _MEAN_TABLES:
             means = getattr(self, name)
-            means.table.write.parquet(f"{folder}/{name}", mode="overwrite")
+            write_table(means.table, f"{folder}/{name}")
             saved[name] = {"keys": list(means.keys), "size_bytes": means.size_bytes}
         files.write_json(spark, f"{folder}/stats.json", saved)
 

@@ -53,10 +53,11 @@ class Trainer:
         cls, features: FeatureTable, folder: str, settings: TrainingSettings = TrainingSettings()
     ) -> "Trainer":
         """Build the model matrix and save the caps, levels and centres that went into it."""
-        spark = features.table.sparkSession
-        matrix = ModelMatrix.of(features.table)
+        spark, inputs = features.table.sparkSession, features.encoder.inputs
+        needed = features.table.select("property_id", "price", LABEL, *inputs.columns)
+        matrix = ModelMatrix.of(checkpoint(needed))
         Preparation(features.encoder, matrix.caps).save(spark, folder)
-        return cls(spark, matrix, features.encoder.inputs, folder, settings)
+        return cls(spark, matrix, inputs, folder, settings)
 
     def hist_boosting(self) -> Booster:
         """Fit and save boosted trees with fixed settings."""

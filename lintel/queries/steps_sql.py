@@ -1,6 +1,7 @@
 """The results of the single steps in plain DuckDB SQL."""
 
 from lintel.layouts import LISTING_COLUMNS, SILVER_COLUMNS, UNUSED_COLUMNS
+from lintel.models.evaluation import MODEL_NAMES
 from lintel.queries.features_sql import REQUESTS
 from lintel.queries.imputation_sql import AS_NUMBERS
 from lintel.queries.ingest_sql import BRONZE_INGEST
@@ -72,9 +73,10 @@ SELECT request_id, bedroom_number, living_space, land_space_sqft, living_space_l
 FROM {REQUESTS}
 """
 
-METRICS_REPORT = f"""
-{SCORES}
-SELECT model AS "Model", {rmse("actual_price", "predicted")} AS "RMSE",
-    {r2("actual_price", "predicted")} AS "R2"
-FROM by_model GROUP BY model
-"""
+METRICS_REPORT = SCORES + " UNION ALL ".join(
+    f"""
+    SELECT '{model}' AS "Model", {rmse("actual_price", column)} AS "RMSE",
+        {r2("actual_price", column)} AS "R2"
+    FROM scores"""
+    for column, model in MODEL_NAMES.items()
+)

@@ -33,6 +33,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     A long file comes out as several pieces that each start with its header, so no task has to
     write a whole file.
     """
+    files.require_replaceable(lines.sparkSession, folder)
     piece = F.floor((F.col("line_no") - HEADER_LINE_NO) / lines_per_piece)
     placed = lines.withColumns({"piece": piece, "line": _unambiguous(F.col("line"))})
     later_pieces = placed.where(F.col("piece") > 0).select("file_id", "piece").distinct()
@@ -56,7 +57,7 @@ def restored_export(spark: SparkSession, data_dir: str, folder: str) -> str:
     take them for a new export.
     """
     version = files.version(spark, table_path(data_dir, "export_lines"))
-    marker = f"{folder}/_restored_{version}"
+    marker = f"{folder}/_restored_{version}.json"
     if not files.exists(spark, marker):
         restore_files(read_table(spark, data_dir, "export_lines"), folder)
         files.write_json(spark, marker, {})

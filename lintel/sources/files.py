@@ -1,11 +1,15 @@
 """Small state files, kept on whichever file system Spark reads the tables from."""
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+# What Spark's writers leave in a table's folder, even when they are stopped half way.
+_TABLE_ENTRY = re.compile(r"part-.*|\w+=.*|_temporary|_\w+\.json|\..*\.crc|\.spark-staging-.*")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,6 +30,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to let a table replace anything but an earlier table, finished or not."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return
+    for name in list_names(spark, path):
+        if not _TABLE_ENTRY.fullmatch(name):
+            raise FileExistsError(f"{path} holds {name}, which is not part of a table")
+
+
 def version(spark: SparkSession, path: str) -> str:
     """A token that changes when a data file under ``path`` does. No file content is read."""
     listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)

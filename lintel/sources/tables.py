@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.layouts import TABLES, quoted
+from lintel.sources import files
 from lintel.workspace import observed
 
 log = logging.getLogger(__name__)
@@ -54,6 +55,7 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     neither costs a pass over the data. With ``partition_by`` each value gets a folder; Spark
     spreads a large value over several tasks and packs the small ones together.
     """
+    files.require_replaceable(table.sparkSession, path)
     if partition_by:
         table = table.hint("rebalance", *partition_by)
     watched, observation = observed(

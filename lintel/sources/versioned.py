@@ -3,9 +3,10 @@
 Every batch is written to a folder of its own and counts only when its marker exists, so a write
 that stops half way is invisible and is simply done again. A batch holds just the rows that
 changed; now and then a full snapshot is written, which keeps reads to a bounded number of folders.
-One job writes to a table at a time.
+Nothing is ever overwritten or removed. One job writes to a table at a time.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,16 +24,17 @@ _SNAPSHOT, _CHANGES = "snapshot", "changes"
 class _Commit(NamedTuple):
     version: int
     kind: str
+    attempt: str
     batch: int
 
     @property
     def name(self) -> str:
-        return f"{self.version:08d}_{self.kind}_{self.batch}"
+        return f"{self.version:08d}_{self.kind}_{self.attempt}_{self.batch}"
 
     @classmethod
     def named(cls, name: str) -> "_Commit":
-        version, kind, batch = name.split("_")
-        return cls(int(version), kind, int(batch))
+        version, kind, attempt, batch = name.split("_")
+        return cls(int(version), kind, attempt, int(batch))
 
 
 @dataclass(frozen=True)
@@ -113,6 +115,6 @@ class VersionedTable:
     def _commit(self, commits: list[_Commit], kind: str, batch: int, rows: DataFrame) -> None:
         if any(commit.batch == batch for commit in commits):
             raise ValueError(f"batch {batch} is already in {self.path}")
-        commit = _Commit(len(commits), kind, batch)
-        rows.write.parquet(f"{self.path}/{commit.name}", mode="overwrite")
+        commit = _Commit(len(commits), kind, uuid.uuid4().hex[:8], batch)
+        rows.write.parquet(f"{self.path}/{commit.name}")
         files.write_json(self.spark, f"{self.path}/commits/{commit.name}", commit._asdict())

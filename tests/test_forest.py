@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lintel.models import forest, subtrees
+from lintel.models import crown, forest, subtrees
 from lintel.models.forest import Forest, ForestSettings, fit_forest
 from lintel.models.inputs import Inputs
 from tests.support import assert_same_rows, table, values_of
@@ -65,9 +65,10 @@ def test_a_branch_is_the_greedy_tree(depth):
 
 @pytest.mark.parametrize(("branch_rows", "depth"), [(10_000, 5), (40, 5), (1, 2)])
 def test_trees_are_greedy_wherever_they_are_grown(spark, tmp_path, monkeypatch, branch_rows, depth):
-    monkeypatch.setattr(forest, "MAX_BRANCH_ROWS", branch_rows)
+    monkeypatch.setattr(crown, "MAX_BRANCH_ROWS", branch_rows)
+    monkeypatch.setattr(crown, "LEVELS_PER_CHECKPOINT", 2)
     # Every row is drawn exactly once, so the sample is known; a third of it is one row.
-    monkeypatch.setattr(forest, "_POISSON_CDF", [-1.0])
+    monkeypatch.setattr(forest, "POISSON_CDF", [-1.0])
     x, y = (np.concatenate([values, values[[0] * 100]]) for values in sample(200))
     fitted = fit_forest(as_table(spark, x, y), INPUTS, "y", str(tmp_path), ForestSettings(2, depth))
     expected = exhaustive_fit(x, y, np.ones(len(y)), depth)
@@ -84,7 +85,7 @@ def saved(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("block_rows", [10_000, 50])
 def test_an_estimate_is_the_mean_of_the_trees(spark, saved, monkeypatch, block_rows):
-    monkeypatch.setattr(forest, "ROWS_PER_TASK", block_rows)
+    monkeypatch.setattr(forest, "BLOCK_ROWS", block_rows)
     scored = saved.estimate(as_table(spark, *sample(200, seed=1)), "estimate").toPandas()
     trees = trees_of(saved)
     expected = [np.mean([walk(nodes, point) for nodes in trees]) for point in scored.to_numpy()]
@@ -105,9 +106,12 @@ def test_importance_goes_to_the_inputs_that_matter(saved):
     assert shares["a"] > shares["kind"] > 5 * shares["b"]
 
 
-def test_partitioning_does_not_change_the_forest(spark, saved, tmp_path):
+def test_how_the_work_is_divided_does_not_change_the_forest(spark, saved, tmp_path, monkeypatch):
+    monkeypatch.setattr(forest, "TASKS_PER_CORE", 1)
+    monkeypatch.setattr(forest, "DRAWS_PER_TASK", 4500 // spark.sparkContext.defaultParallelism)
     shuffled = as_table(spark, *sample(600)).repartition(3)
     again = fit_forest(shuffled, INPUTS, "y", str(tmp_path), saved.settings)
+    assert len(list(tmp_path.glob("nodes_*"))) == 2
     assert_same_rows(again.nodes.collect(), saved.nodes.collect())
 
 

@@ -1,45 +1,43 @@
-"""Every job whose result SQL can state gives that result."""
+"""Every job whose result SQL can state gives that result, on supplied, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql, plan_of, stated_jobs
 
 JOBS = stated_jobs()
-
-# Reports that have a fixed set of rows, or that learn statistics, even when there is no data.
-DEFINED_WITHOUT_ROWS = [
-    "cast_failure_profile",
-    "cleaning_funnel",
-    "drop_sparse_columns",
-    "error_by_price_band",
-    "exact_quantiles",
-    "gold_publish_by_state",
-    "imputation_backtest",
-    "incremental_regional_averages",
-    "null_profile",
-    "outlier_fences",
-    "regional_baseline_metrics",
-    "request_feature_drift",
-    "stream_listing_tracker",
-]
+NEED_AN_EXPORT = ("bronze_ingest", "csv_scan", "csv_to_gold_refresh")
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_the_supplied_tables(spark, data_dir, name):
+def check(spark, name, folder):
     job, sql = JOBS[name]
-    result = job(spark, data_dir)
-    assert_matches_sql(result, sql, data_dir)
+    result = job(spark, folder)
+    assert_matches_sql(result, sql, folder)
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan_of(result)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_odd_rows(spark, odd_dir, name):
-    job, sql = JOBS[name]
-    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected checks, run several at a time, as one job on small tables leaves cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            check, spark, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEFINED_WITHOUT_ROWS)
-def test_on_empty_tables(spark, empty_dir, name):
-    job, sql = JOBS[name]
-    assert_matches_sql(job(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
+def test_job_matches_its_sql(outcomes, name, tables):
+    outcome = outcomes[name, tables]
+    if tables == "empty_dir" and name in NEED_AN_EXPORT:
+        with pytest.raises(ValueError, match="no data rows"):
+            outcome.result()
+    else:
+        outcome.result()

@@ -30,6 +30,14 @@ def test_a_partitioned_write_leaves_nothing_of_the_old_table(spark, tmp_path):
     assert rows_of(stored.table) == [(3, "007")]
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_a_table_replaces_nothing_but_a_table(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 @pytest.mark.parametrize(("rows", "columns"), [(2, ["id", "text"]), (1, ["id"])])
 def test_a_different_shape_is_refused(spark, rows, columns):
     with pytest.raises(WriteMismatch):
