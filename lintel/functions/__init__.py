@@ -1 +1 @@
-"""Column expressions built from Spark's own functions; they behave alike in and out of ANSI mode."""
+"""Column expressions made of Spark's own functions, with the same results in any ANSI mode."""

@@ -40,5 +40,6 @@ def merge_delivery(table: VersionedTable, number: int, delivery: DataFrame) -> N
 
     version = F.struct(*PRECEDENCE.names)
     held = table.read(matching=delivery.select("property_id"))
-    compared = offered.join(held.select("property_id", version.alias("replaced")), "property_id", "left")
+    held = held.select("property_id", version.alias("replaced"))
+    compared = offered.join(held, "property_id", "left")
     table.upsert(number, compared.where(F.col("replaced").isNull() | (version > F.col("replaced"))))

@@ -36,7 +36,9 @@ def spells(history: VersionedTable) -> DataFrame:
     """One row for each run of equal prices; the current one has no ``valid_to``."""
     opening = history.read().where(F.col("spell_no").isNotNull())
     valid_from = F.col("run_date").alias("valid_from")
-    return opening.select("property_id", "spell_no", "price", valid_from, "valid_to", "price_change")
+    return opening.select(
+        "property_id", "spell_no", "price", valid_from, "valid_to", "price_change"
+    )
 
 
 def merge_delivery(history: VersionedTable, number: int, delivery: DataFrame) -> None:

@@ -81,7 +81,7 @@ def _candidate_splits(draws: DataFrame, numeric: int) -> DataFrame:
     weight = F.col("weight")
     sums = {"rows": F.count("*"), "weight": F.sum(weight), "y": F.sum(weight * F.col("y"))}
     bins = (
-        draws.select("tree", "node", weight, "y", F.posexplode("cuts").alias("feature", "threshold"))
+        draws.select("*", F.posexplode("cuts").alias("feature", "threshold"))
         .groupBy("tree", "node", "feature", "threshold")
         .agg(*[total.alias(name) for name, total in sums.items()])
     )

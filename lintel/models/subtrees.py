@@ -103,7 +103,9 @@ def sum_estimates(rows: pa.Table, nodes: pa.Table, numeric: int) -> pa.Table:
     keys = (nodes["tree"].to_numpy().astype(np.int64) << 32) + ids
     order = keys.argsort()
     ids, keys = ids[order], keys[order]
-    feature, threshold, value = (nodes[n].to_numpy()[order] for n in ("feature", "threshold", "value"))
+    feature, threshold, value = (
+        nodes[name].to_numpy()[order] for name in ("feature", "threshold", "value")
+    )
     left_child = keys.searchsorted(keys + ids)
     roots = np.flatnonzero(ids == 1)
     for root in roots:

@@ -98,7 +98,8 @@ def cast_profile(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
     tallies = (
         table.select(named_rows("column_name", {name: {"text": F.col(name)} for name in types}))
         .withColumn("value", number(text))
-        .groupBy("column_name", outcome.alias("outcome"), F.when(value.isNull(), text).alias("junk"))
+        .withColumns({"outcome": outcome, "junk": F.when(value.isNull(), text)})
+        .groupBy("column_name", "outcome", "junk")
         .count()
     )
     every_column = table.sparkSession.range(1, numPartitions=1).select(

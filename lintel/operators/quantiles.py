@@ -110,7 +110,8 @@ def group_quantiles(
 
     def pick(column: str, p: float) -> Column:
         is_column = F.col("_column") == columns.index(column)
-        return F.max(F.when(is_column & (F.col("_rank") == rank(p, F.col("_count"))), F.col("_low")))
+        is_rank = F.col("_rank") == rank(p, F.col("_count"))
+        return F.max(F.when(is_column & is_rank, F.col("_low")))
 
     grouped = table.where(all_of(F.col(key).isNotNull() for key in by))
     found = _values_at_ranks(
@@ -159,7 +160,8 @@ def _histogram(values: DataFrame, groups: list[str], cell: Column) -> DataFrame:
 def _holding_rank(cells: DataFrame) -> DataFrame:
     """Keep the cell that holds the ``_within``-th value, and count that rank from its start."""
     within = F.col("_within") - F.col("_before")
-    return cells.where(within.between(1, F.col("_rows"))).withColumn("_within", within).drop("_before")
+    holding = cells.where(within.between(1, F.col("_rows")))
+    return holding.withColumn("_within", within).drop("_before")
 
 
 def _values_at_ranks(values: DataFrame, groups: list[str], ranks: _Ranks) -> DataFrame:

@@ -18,6 +18,8 @@ def top_per_group(
     return table.withColumn("place", place).where(F.col("place") <= count)
 
 
-def first_per_group(table: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_group(
+    table: DataFrame, by: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """The first row of each group."""
     return top_per_group(table, by, order, 1).drop("place")

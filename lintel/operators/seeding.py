@@ -34,7 +34,9 @@ def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.n
     return centres
 
 
-def starting_centres(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[list[float]]:
+def starting_centres(
+    cells: np.ndarray, weights: np.ndarray, k: int, seed: int
+) -> list[list[float]]:
     """The tightest of a few clusterings of ``cells``, whatever order they come in."""
     order = np.lexsort(cells.T)
     cells, weights = cells[order], weights[order].astype(float)

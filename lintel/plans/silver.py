@@ -64,7 +64,11 @@ class CleaningStats:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the means as Parquet tables and the thresholds as JSON."""
-        saved = {"rules": asdict(self.rules), "price_cut": self.price_cut, "quartiles": self.quartiles}
+        saved = {
+            "rules": asdict(self.rules),
+            "price_cut": self.price_cut,
+            "quartiles": self.quartiles,
+        }
         for name in _MEAN_TABLES:
             means = getattr(self, name)
             write_table(means.table, f"{folder}/{name}")
@@ -104,7 +108,9 @@ def learn_stats(listings: DataFrame, rules: CleaningRules = CleaningRules()) ->
         .groupBy(*SIZES, "has_postcode_number", "failed_step")
         .count()
     )
-    bedrooms = learn_means(sizes, ["bedroom_number"], ["living_space"], rounded=True, weight="count")
+    bedrooms = learn_means(
+        sizes, ["bedroom_number"], ["living_space"], rounded=True, weight="count"
+    )
     sizes = _fill_bedrooms(sizes, bedrooms).where(passed())
     living_space = learn_means(sizes, ["living_space"], ROOM_COUNTS, weight="count")
     sizes = _truncate_sizes(_fill_living_space(sizes, living_space)).where(passed())

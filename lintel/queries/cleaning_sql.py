@@ -24,7 +24,8 @@ _STEP_NAMES = (
 
 
 def _inside_fences(name: str) -> str:
-    q1, q3 = (f"(quantile_disc({name}::DOUBLE, {p}) FILTER (teaches) OVER ())" for p in (0.25, 0.75))
+    quartile = "(quantile_disc({}::DOUBLE, {}) FILTER (teaches) OVER ())"
+    q1, q3 = quartile.format(name, 0.25), quartile.format(name, 0.75)
     return f"{name} BETWEEN {q1} - 1.5 * ({q3} - {q1}) AND {q3} + 1.5 * ({q3} - {q1})"
 
 

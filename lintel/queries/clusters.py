@@ -22,7 +22,7 @@ def geo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size, tightness and price level of 5, 10 and 20 clusters, to judge the choice of ten."""
+    """The size, tightness and price level of 5, 10 and 20 clusters, to see if ten is right."""
     return (
         _clustered(spark, data_dir, sizes=SWEEP_SIZES)
         .groupBy("k", *_CLUSTER)

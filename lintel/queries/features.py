@@ -136,7 +136,8 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     spreads = learn_spreads(matrix.train, NUMERIC_FEATURES)
 
     def compare(name: str) -> dict[str, Column]:
-        cap, mean, deviation = (F.lit(v).cast("double") for v in (matrix.caps[name], *spreads[name]))
+        learned = (matrix.caps[name], *spreads[name])
+        cap, mean, deviation = (F.lit(figure).cast("double") for figure in learned)
         value = F.col(name)
         request_mean = F.avg(at_most(value, matrix.caps[name]))
         return {
@@ -151,4 +152,5 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         }
 
     requests = with_size_features(distinct_requests(spark, data_dir))
-    return requests.select(named_rows("feature", {name: compare(name) for name in NUMERIC_FEATURES}))
+    comparisons = {name: compare(name) for name in NUMERIC_FEATURES}
+    return requests.select(named_rows("feature", comparisons))

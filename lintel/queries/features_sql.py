@@ -38,7 +38,8 @@ def _z_score(name: str) -> str:
 MATRIX_STEPS = f"""
 WITH gold AS (
     SELECT *, quantile_cont(price::DOUBLE, 0.95) OVER () AS price_cap,
-        least(price, price_cap) AS actual_price, ln(1 + actual_price) AS log_price, {_SPLIT} AS split
+        least(price, price_cap) AS actual_price, ln(1 + actual_price) AS log_price,
+        {_SPLIT} AS split
     FROM homes WHERE bedroom_number <> 0
 ), labelled AS {_with_features("gold")},
 complete AS (SELECT * FROM labelled WHERE land_space_sqft IS NOT NULL),
@@ -71,7 +72,8 @@ STANDARD_SCALE = f"""
 
 PRICE_CAP_EFFECT = f"""
 {MATRIX_STEPS}
-SELECT state, price_cap, count(*) AS home_count, count(*) FILTER (price > price_cap) AS capped_count,
+SELECT state, price_cap, count(*) AS home_count,
+    count(*) FILTER (price > price_cap) AS capped_count,
     avg(price) AS avg_price, avg(actual_price) AS avg_capped_price
 FROM gold GROUP BY ALL
 """

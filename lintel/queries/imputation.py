@@ -32,7 +32,8 @@ def impute_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_bedrooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill bedroom counts with the rounded mean for exactly the same living space."""
-    sizes = listing_measures(spark, data_dir).select("property_id", "living_space", "bedroom_number")
+    listings = listing_measures(spark, data_dir)
+    sizes = listings.select("property_id", "living_space", "bedroom_number")
     filled = impute_group_mean(sizes, ["bedroom_number"], ["living_space"], rounded=True)
     return filled.withColumnRenamed("bedroom_number_filled", "filled")
 

@@ -44,10 +44,12 @@ WITH split AS (
     FROM feed_files
 ), named AS (
     SELECT file_id, records[2:] AS records,
-        coalesce(list_transform({_values("records[1]")}, lambda n: lower(trim(n, ' '))), []) AS names
+        coalesce(list_transform({_values("records[1]")}, lambda n: lower(trim(n, ' '))), [])
+            AS names
     FROM split
 ), feeds AS (
-    SELECT *, list_filter({list(REQUIRED_COLUMNS)}, lambda n: NOT list_contains(names, n)) AS missing
+    SELECT *,
+        list_filter({list(REQUIRED_COLUMNS)}, lambda n: NOT list_contains(names, n)) AS missing
     FROM named
 )
 """

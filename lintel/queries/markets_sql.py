@@ -51,7 +51,8 @@ SELECT state, property_type, count(*) AS home_count,
         AS median_price_per_bedroom,
     quantile_disc(price / land, 0.5) FILTER (land > 0) AS median_price_per_land_sqft
 FROM (
-    SELECT *, land_space * CASE land_space_unit WHEN 'acres' THEN 43560 WHEN 'sqft' THEN 1 END AS land
+    SELECT *,
+        land_space * CASE land_space_unit WHEN 'acres' THEN 43560 WHEN 'sqft' THEN 1 END AS land
     FROM homes)
 GROUP BY ALL
 """
@@ -81,6 +82,7 @@ FROM (
         count(DISTINCT y) AS prices, avg(x) AS mean_x, avg(y) AS mean_y,
         var_pop(x) AS xx, var_pop(y) AS yy, covar_pop(x, y) AS xy
     FROM (
-        SELECT *, ln(1.0 + living_space) AS x, ln(1.0 + price) AS y FROM homes WHERE living_space > 0)
+        SELECT *, ln(1.0 + living_space) AS x, ln(1.0 + price) AS y
+        FROM homes WHERE living_space > 0)
     GROUP BY ALL)
 """

@@ -65,7 +65,8 @@ def segment_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misplaced_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings over a degree from their postcode's median point, which would distort fills."""
-    listings = read_table(spark, data_dir, "listings").select("property_id", "postcode", *COORDINATES)
+    listings = read_table(spark, data_dir, "listings")
+    listings = listings.select("property_id", "postcode", *COORDINATES)
     places = require_not_null(
         lenient_cast(listings, dict.fromkeys(COORDINATES, "double")), ["postcode", *COORDINATES]
     )

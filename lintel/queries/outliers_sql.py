@@ -4,20 +4,23 @@ from lintel.queries.shared_sql import number, typed
 
 SIZES_AND_FENCES = f"""
 WITH sizes AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_id, property_id, bedroom_number, bathroom_number, living_space
+    SELECT row_number() OVER () AS row_id, property_id,
+        bedroom_number, bathroom_number, living_space
     FROM {typed("listings")}
     WHERE bedroom_number IS NOT NULL AND bathroom_number IS NOT NULL AND living_space IS NOT NULL
 ), stacked AS (
     UNPIVOT sizes ON bedroom_number, bathroom_number, living_space INTO NAME column_name VALUE size
 ), fenced AS (
-    SELECT *, q1 - 1.5 * (q3::DOUBLE - q1) AS lower_fence, q3 + 1.5 * (q3::DOUBLE - q1) AS upper_fence
+    SELECT *, q1 - 1.5 * (q3::DOUBLE - q1) AS lower_fence,
+        q3 + 1.5 * (q3::DOUBLE - q1) AS upper_fence
     FROM stacked JOIN (
         SELECT column_name, quantile_disc(size, 0.25) AS q1, quantile_disc(size, 0.75) AS q3
         FROM stacked GROUP BY ALL
     ) USING (column_name)
 ), kept AS (
     SELECT * FROM sizes
-    WHERE row_id NOT IN (SELECT row_id FROM fenced WHERE size NOT BETWEEN lower_fence AND upper_fence)
+    WHERE row_id NOT IN (
+        SELECT row_id FROM fenced WHERE size NOT BETWEEN lower_fence AND upper_fence)
 )
 """
 
@@ -56,6 +59,7 @@ WITH places AS (
     FROM places WHERE postcode IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
     WINDOW w AS (PARTITION BY postcode))
 SELECT *,
-    sqrt((latitude - median_latitude) ** 2 + (longitude - median_longitude) ** 2) AS distance_degrees
+    sqrt((latitude - median_latitude) ** 2 + (longitude - median_longitude) ** 2)
+        AS distance_degrees
 FROM centred WHERE distance_degrees > 1
 """

@@ -38,7 +38,8 @@ NULL_PROFILE = " UNION ALL ".join(
 DROP_SPARSE_COLUMNS = f"""
 SELECT column_name, share AS null_share, share <= 0.25 AS kept,
     CASE WHEN share <= 0.25
-         THEN count(*) FILTER (share <= 0.25) OVER (ORDER BY column_no) END::INTEGER AS new_column_no
+         THEN count(*) FILTER (share <= 0.25) OVER (ORDER BY column_no)
+    END::INTEGER AS new_column_no
 FROM (SELECT *, coalesce(null_share, 0) AS share FROM ({NULL_PROFILE}))
 WHERE table_name = 'listings'
 """

@@ -22,7 +22,8 @@ def logged_predictions(spark: SparkSession, data_dir: str, *columns: str) -> Dat
     """Each logged score once, as prices, with only the other ``columns`` that the caller needs."""
     log = read_table(spark, data_dir, "score_log")
     once = log.select("score_id", "actual_price", *evaluation.PRICE_OF_SCORE, *columns).distinct()
-    return evaluation.with_predictions(once.withColumn("actual_price", finite(F.col("actual_price"))))
+    priced = once.withColumn("actual_price", finite(F.col("actual_price")))
+    return evaluation.with_predictions(priced)
 
 
 def measurable_predictions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -69,7 +70,7 @@ def error_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = checkpoint(measurable_predictions(spark, data_dir).select(actual, predicted))
     shares = [band / PRICE_BANDS for band in range(1, PRICE_BANDS)]
     deciles = observed_quantiles(scores, ["actual_price"], shares)["actual_price"]
-    # Counting the deciles below a price ranks it without sorting the table, and keeps ties together.
+    # Counting the deciles below a price ranks it without a sort, and keeps equal prices together.
     band = 1 + sum((actual > F.lit(decile)).cast("int") for decile in deciles)
     return scores.groupBy(band.alias("band")).agg(
         F.count("*").alias("score_count"),

@@ -46,7 +46,8 @@ FROM scores GROUP BY ALL
 
 ERROR_BY_PRICE_BAND = f"""
 {SCORES}
-SELECT band, count(*) AS score_count, min(actual_price) AS min_price, max(actual_price) AS max_price,
+SELECT band, count(*) AS score_count,
+    min(actual_price) AS min_price, max(actual_price) AS max_price,
     avg(actual_price) AS avg_price, avg(predicted_ensemble) AS avg_predicted, {BLEND_RMSE} AS rmse
 FROM (
     SELECT *,

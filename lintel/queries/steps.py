@@ -27,7 +27,8 @@ def csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> D
 
 def verify_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a copy of the homes, and report the rows written beside the shape read back."""
-    stored = write_table(read_table(spark, data_dir, "homes"), f"{output_folder(spark, output)}/homes")
+    homes = read_table(spark, data_dir, "homes")
+    stored = write_table(homes, f"{output_folder(spark, output)}/homes")
     shape = profile.table_shape(stored.table)
     return shape.withColumn("rows_written", F.lit(stored.row_count).cast("long"))
 

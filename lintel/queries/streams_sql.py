@@ -34,7 +34,8 @@ SELECT property_id, count(*) AS update_count,
 FROM {typed(MESSAGES)} WHERE price >= 5000 AND run_at IS NOT NULL GROUP BY property_id
 """
 
-_COUNTED = "(SELECT *, postcode AS postcode_text, count(*) AS copies FROM listing_updates GROUP BY ALL)"
+_COUNTED = """(
+    SELECT *, postcode AS postcode_text, count(*) AS copies FROM listing_updates GROUP BY ALL)"""
 
 STREAM_DELIVERY_QUALITY = f"""
 SELECT arrived_at::DATE AS arrival_day, sum(copies)::BIGINT AS row_count, count(*) AS message_count,

@@ -81,7 +81,7 @@ def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, as the ids seen outgrow memory, unless a store is chosen."""
+    """Unless a state store is chosen, start queries with RocksDB: the ids seen outgrow memory."""
     if spark.conf.get(_STATE_STORE, None):
         yield
         return

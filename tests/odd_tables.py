@@ -85,7 +85,8 @@ def _moment(draw):
 
 def _update(draw, number):
     delivery = draw.choice([1, 2, 5])
-    return {**_listing(draw), "update_id": number, "delivery_no": delivery, "arrived_at": _moment(draw)}
+    message = {"update_id": number, "delivery_no": delivery}
+    return {**_listing(draw), **message, "arrived_at": _moment(draw)}
 
 
 def csv_line(values):
@@ -100,9 +101,11 @@ def _export(draw):
         texts = [",".join(LISTING_COLUMNS)]
         for _ in range(count):
             text = csv_line(map(_listing(draw).get, LISTING_COLUMNS)).replace("\n", " ")
-            damaged = ["", "  ", text[: draw.randrange(len(text))], text[:9], text + ",x", texts[-1]]
+            cut_off = text[: draw.randrange(len(text))]
+            damaged = ["", "  ", cut_off, text[:9], text + ",x", texts[-1]]
             texts.append(_mostly(draw, [text], damaged))
-        lines += [{"file_id": file_id, "line_no": n, "line": t} for n, t in enumerate(texts, start=1)]
+        for number, text in enumerate(texts, start=1):
+            lines.append({"file_id": file_id, "line_no": number, "line": text})
     return draw.sample(lines, len(lines))
 
 

@@ -93,6 +93,7 @@ def test_cleaning_reports_the_thresholds_it_applied(spark, folder):
     )
     with_that_cut = f"""
         {steps.replace("quantile_disc(price, 0.95)", f"max({cut or 0})")}
-        SELECT {quartiles}, (SELECT count(*) FROM step8), (SELECT coalesce(sum(price), 0) FROM step8)
+        SELECT {quartiles},
+            (SELECT count(*) FROM step8), (SELECT coalesce(sum(price), 0) FROM step8)
         FROM step7"""
     assert [tuple(report)] == database(folder).sql(with_that_cut).fetchall()

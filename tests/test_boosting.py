@@ -45,7 +45,8 @@ def test_a_reloaded_model_predicts_the_same(spark, homes, tmp_path):
     booster = fit_booster(homes, INPUTS, "y", BoostingSettings(3, 2, 0.5))
     booster.save(spark, str(tmp_path))
     reloaded = Booster.load(spark, str(tmp_path))
-    assert rows_of(reloaded.estimate(homes, "estimate")) == rows_of(booster.estimate(homes, "estimate"))
+    expected = rows_of(booster.estimate(homes, "estimate"))
+    assert rows_of(reloaded.estimate(homes, "estimate")) == expected
     assert reloaded.settings == booster.settings
 
 

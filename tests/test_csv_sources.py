@@ -40,7 +40,8 @@ def texts():
     draw = random.Random(3)
     lines = ['"', '""', '"""', 'a,"b""', "#note", "NA", ",", "\t", '"' + 'x""' * 20000]
     for _ in range(3000):
-        fields = [random_text(draw, 'a ,"\\é\t\r#') for _ in range(draw.choice([3, WIDTH, WIDTH, 30]))]
+        width = draw.choice([3, WIDTH, WIDTH, 30])
+        fields = [random_text(draw, 'a ,"\\é\t\r#') for _ in range(width)]
         line = ",".join(csv_line([field]) or draw.choice(["", '""']) for field in fields)
         lines.append(draw.choice([line, line[: draw.randrange(len(line) + 1)]]))
     return lines
@@ -106,7 +107,8 @@ def test_feed_records_survive_any_column_order_and_line_ending(spark):
         alphabet = ["a", " ", ",", '"', "\\", "\n", "\r\n", "\ufeff", "\u2028"]
         records = [{name: random_text(draw, alphabet) for name in names} for _ in range(8)]
         lines = [csv_line(names).upper(), *[csv_line(record.values()) for record in records]]
-        files.append((file_id, "f.csv", "\ufeff" + draw.choice(["\n", "\r\n", "\n \n"]).join(lines)))
+        line_end = draw.choice(["\n", "\r\n", "\n \n"])
+        files.append((file_id, "f.csv", "\ufeff" + line_end.join(lines)))
         expected += [[file_id, *[r[name] or None for name in feeds.FEED_COLUMNS]] for r in records]
     records = feeds.accepted_records(table(spark, FILES, files))
     assert_same_rows(records.collect(), expected)

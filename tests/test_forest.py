@@ -20,7 +20,8 @@ def sample(count, seed=0):
 
 
 def as_table(spark, x, y):
-    return table(spark, SCHEMA, [(a, b, int(kind), v) for (a, b, kind), v in zip(x, y, strict=True)])
+    rows = [(a, b, int(kind), label) for (a, b, kind), label in zip(x, y, strict=True)]
+    return table(spark, SCHEMA, rows)
 
 
 def exhaustive_fit(x, y, weight, depth):
@@ -30,7 +31,8 @@ def exhaustive_fit(x, y, weight, depth):
         return weight[rows] @ (y[rows] - np.average(y[rows], weights=weight[rows])) ** 2
 
     sides = [x[:, feature] < value for feature in (0, 1) for value in np.unique(x[:, feature])]
-    sides = [left for left in sides + [x[:, 2] == kind for kind in range(4)] if 0 < left.sum() < len(y)]
+    sides += [x[:, 2] == kind for kind in range(4)]
+    sides = [left for left in sides if 0 < left.sum() < len(y)]
     fitted = np.full(len(y), np.average(y, weights=weight))
     if depth and sides:
         best = min(sides, key=lambda left: error(left) + error(~left))
@@ -96,7 +98,8 @@ def test_an_estimate_is_the_mean_of_the_trees(spark, saved, monkeypatch, block_r
 
 def test_only_a_missing_number_prevents_an_estimate(spark, saved):
     rows = table(spark, SCHEMA, [(None, 1.0, 0, None), (1e300, -1e300, -1, None)])
-    assert [v is None for v in values_of(saved.estimate(rows, "estimate"), "estimate")] == [True, False]
+    incomplete, extreme = values_of(saved.estimate(rows, "estimate"), "estimate")
+    assert incomplete is None and np.isfinite(extreme)
     assert saved.estimate(rows.where("kind > 9"), "estimate").isEmpty()
 
 

@@ -72,7 +72,8 @@ def test_units_match_exactly(spark):
 def test_r2_is_not_a_squared_correlation(spark):
     actual, predicted = F.col("actual"), F.col("actual") + 1
     metrics = [errors.rmse(actual, predicted), errors.r2(actual, predicted)]
-    assert table(spark, "actual double", [1, 2, 3]).agg(*metrics).first() == (1, pytest.approx(-0.5))
+    measured = table(spark, "actual double", [1, 2, 3]).agg(*metrics).first()
+    assert measured == (1, pytest.approx(-0.5))
 
 
 def test_r2_of_equal_values_is_null(spark):

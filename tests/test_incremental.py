@@ -31,7 +31,7 @@ def test_order_and_repeats_do_not_matter(spark, odd_dir, tmp_path, module, folde
     assert stored.batches() == [5, 2, 1, 0, 99]
 
 
-def test_a_stop_just_before_a_commit_loses_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_stop_before_a_commit_loses_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch):
     write_json, stopped = files.write_json, set()
 
     def stop_once_per_table(session, path, content):

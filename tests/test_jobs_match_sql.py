@@ -21,7 +21,8 @@ def check(spark, name, folder):
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
     """The selected checks, run several at a time, as one job on small tables leaves cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in items]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(

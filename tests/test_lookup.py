@@ -47,7 +47,8 @@ def test_a_large_lookup_loses_no_row(skewed, names, how, salted_keys, monkeypatc
 def test_busy_keys_are_spread_over_tasks(spark, skewed, names):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        joined = lookup.lookup_join(skewed, names, ["key"]).withColumn("task", F.spark_partition_id())
+        joined = lookup.lookup_join(skewed, names, ["key"])
+        joined = joined.withColumn("task", F.spark_partition_id())
         tasks = dict(joined.groupBy("key").agg(F.count_distinct("task")).collect())
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -48,7 +48,8 @@ def test_groups(spark):
     rows = [(name, value) for name, values in SAMPLES.items() for value in values]
     grouped = table(spark, "name string, value double", [*rows, (None, 1.0), ("no values", None)])
     wanted = {f"q{index}": ("value", p) for index, p in enumerate(PROBABILITIES)}
-    found = {name: row for name, *row in quantiles.group_quantiles(grouped, ["name"], wanted).collect()}
+    rows = quantiles.group_quantiles(grouped, ["name"], wanted).collect()
+    found = {name: values for name, *values in rows}
     assert found == {name: [observed(v, p) for p in PROBABILITIES] for name, v in SAMPLES.items()}
 
 

@@ -1,6 +1,7 @@
 """The staged run: what it repeats, what it skips, and the command line around it."""
 
 import logging
+from dataclasses import replace
 
 import pytest
 
@@ -35,11 +36,12 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, refresh, odd_dir,
     assert [refresh.record(stage) for stage in ("bronze", "silver")] == finished
 
 
-def test_changed_rules_repeat_only_the_stages_they_touch(spark, refresh, caplog):
+def test_changed_rules_repeat_only_the_stages_they_touch(refresh, caplog):
     caplog.set_level(logging.INFO, "lintel")
     first = refresh.run(through="silver")
-    assert f"read {first['bronze']['rows']} listings" in caplog.text and "sample rows" in caplog.text
-    stricter = Refresh(spark, refresh.export, refresh.output, rules=CleaningRules(price_floor=200000))
+    assert f"read {first['bronze']['rows']} listings" in caplog.text
+    assert "sample rows" in caplog.text
+    stricter = replace(refresh, rules=CleaningRules(price_floor=200000))
     second = stricter.run(through="silver")
     assert second["bronze"] == first["bronze"]
     assert 0 < second["silver"]["rows"] < first["silver"]["rows"]
@@ -70,7 +72,7 @@ def test_a_stage_needs_the_one_before_it(refresh):
 def test_the_whole_run_and_the_command_line(spark, odd_dir, tmp_path):
     output = str(tmp_path)
     metrics = csv_to_models_run(spark, odd_dir, output, QUICK).collect()
-    counts = [spark.read.parquet(f"{output}/{name}").count() for name in ("bronze", "silver", "gold")]
+    counts = [spark.read.parquet(f"{output}/{name}").count() for name in stages.STAGES[:3]]
     assert len(metrics) == 4
     for row in metrics:
         assert [row.bronze_rows, row.silver_rows, row.gold_rows] == counts
@@ -88,7 +90,8 @@ def test_the_whole_run_and_the_command_line(spark, odd_dir, tmp_path):
 
 def test_the_command_line_runs_a_job_by_name(spark, odd_dir, tmp_path):
     cli.main(["job", "markets.regional_price_averages", odd_dir, str(tmp_path)])
-    stored, result = (spark.read.parquet(f"{tmp_path}/{n}") for n in ("regional_averages", "result"))
+    stored = spark.read.parquet(f"{tmp_path}/regional_averages")
+    result = spark.read.parquet(f"{tmp_path}/result")
     assert rows_of(result) == rows_of(stored)
     with pytest.raises(SystemExit):
         cli.main(["job", "markets.no_such_job", odd_dir, str(tmp_path)])

@@ -9,7 +9,7 @@ from lintel.layouts import INT, TEXT, layout
 from lintel.sources.tables import WriteMismatch, verify_shape, write_table
 from lintel.sources.versioned import VersionedTable
 from lintel.workspace import output_folder, shared_folder
-from tests.support import rows_of, table
+from tests.support import assert_same_rows, rows_of, table
 
 PAIRS = "id int, text string"
 
@@ -57,7 +57,7 @@ def test_later_batches_win_across_snapshots(spark, versioned):
         versioned.upsert(batch, table(spark, PAIRS, list(changes.items())))
         expected |= changes
         assert dict(versioned.written_by(batch).collect()) == changes
-        assert sorted(map(tuple, versioned.read().collect()), key=str) == sorted(expected.items(), key=str)
+        assert_same_rows(versioned.read().collect(), expected.items())
     assert versioned.batches() == [5, 3, 9, 1, 7]
     assert len({path.rsplit("/", 1)[0] for path in versioned.read().inputFiles()}) == 2
 

@@ -46,7 +46,7 @@ def test_a_restart_continues_with_the_new_files(spark, inbox, tmp_path, odd_dir,
     assert len(list(tmp_path.glob("out/_checkpoints/*/commits/[0-9]"))) == 3
 
 
-def test_a_batch_stored_just_before_a_stop_counts_once(spark, inbox, tmp_path, odd_dir, monkeypatch):
+def test_a_batch_stored_before_a_stop_counts_once(spark, inbox, tmp_path, odd_dir, monkeypatch):
     upsert = VersionedTable.upsert
 
     def store_then_stop(table, batch, rows):
@@ -67,7 +67,8 @@ def test_requests_are_valued_once_by_the_model_saved_first(spark, inbox, tmp_pat
     output = f"{tmp_path}/out"
     arrive(inbox, "valuation_requests", 1)
     streams.stream_score_requests(spark, str(inbox), output, QUICK)
-    expected = rows_of(Valuer.load(spark, f"{output}/models").value(distinct_requests(spark, odd_dir)))
+    valuer = Valuer.load(spark, f"{output}/models")
+    expected = rows_of(valuer.value(distinct_requests(spark, odd_dir)))
     odd_tables.write(inbox, "homes", [])
     arrive(inbox, "valuation_requests", 0, 2)
     assert rows_of(streams.stream_score_requests(spark, str(inbox), output, QUICK)) == expected
