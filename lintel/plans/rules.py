@@ -24,7 +24,11 @@ PRICE_FLOOR = 5000
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """The thresholds of the cleaning stage. A ``rank_error`` of 0 asks for exact quantiles."""
+    """The thresholds of the cleaning stage.
+
+    A ``rank_error`` above 0 lets the price cut be approximate, which saves a scan. The size
+    quartiles cost no scan of their own and are always exact.
+    """
 
     price_floor: int = PRICE_FLOOR
     price_quantile: float = 0.95

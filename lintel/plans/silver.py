@@ -151,10 +151,13 @@ def build_silver(
 
 def rejected_listings(listings: DataFrame, stats: CleaningStats) -> DataFrame:
     """The raw rows that cleaning drops, with the ``step_no`` and ``reason`` that drop them."""
-    screened = screen(listings.withColumn("raw", F.struct("*")), stats)
+    raw = {f"raw_{name}": name for name in listings.columns}
+    screened = screen(listings.withColumns({copy: F.col(raw[copy]) for copy in raw}), stats)
     reason = F.element_at(F.lit([step.name.lower() for step in Step]), F.col("failed_step"))
-    return screened.where(~passed()).select(
-        F.col("failed_step").alias("step_no"), reason.alias("reason"), "raw.*"
+    return (
+        screened.where(~passed())
+        .select(F.col("failed_step").alias("step_no"), reason.alias("reason"), *raw)
+        .withColumnsRenamed(raw)
     )
 
 

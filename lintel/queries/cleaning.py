@@ -23,14 +23,22 @@ APPROXIMATE_RULES = CleaningRules(rank_error=0.01)
 
 
 def silver_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the listings of single homes with a plausible price and size, typed and filled."""
+    """Store the listings of single homes with a plausible price and size, typed and filled.
+
+    The steps and their order are those of :class:`lintel.plans.silver.Step`. Repeated listings
+    count in every statistic and stay in the table.
+    """
     listings = read_table(spark, data_dir, "listings")
     path = f"{output_folder(spark, output)}/silver"
     return build_silver(listings, learn_stats(listings), path).table
 
 
 def silver_clean_approx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean with thresholds that may be 1% of rank off, which saves a scan, and report them."""
+    """Clean with thresholds that may be 1% of rank off, which saves a scan, and report them.
+
+    The one row returned holds the thresholds that filtered the stored table, and that table's row
+    count and price total.
+    """
     listings = read_table(spark, data_dir, "listings")
     stats = learn_stats(listings, APPROXIMATE_RULES)
     silver = build_silver(listings, stats, f"{output_folder(spark, output)}/silver").table
@@ -49,7 +57,11 @@ def silver_clean_approx(spark: SparkSession, data_dir: str, output: str | None =
 def clean_updates_with_saved_stats(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Clean each update with the first crawl's saved statistics, so all batches fare alike."""
+    """Clean each update with the first crawl's saved statistics, so all batches fare alike.
+
+    A small delivery would give unsteady thresholds of its own. A message counts once, and a gap
+    whose group the first crawl never saw drops the row.
+    """
     output = output_folder(spark, output)
     learn_stats(read_table(spark, data_dir, "listings")).save(spark, f"{output}/cleaning_stats")
     stats = CleaningStats.load(spark, f"{output}/cleaning_stats")
@@ -58,7 +70,10 @@ def clean_updates_with_saved_stats(
 
 
 def silver_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine every listing that cleaning drops, unchanged and with the first rule it broke."""
+    """Quarantine every listing that cleaning drops, unchanged and with the first rule it broke.
+
+    Together with the silver table, the quarantine accounts for every raw row.
+    """
     listings = read_table(spark, data_dir, "listings")
     judged = ["property_type", "price", "city", "state", "postcode", *COORDINATES, *SIZES]
     rejects = rejected_listings(listings, learn_stats(listings))
@@ -67,7 +82,10 @@ def silver_rejects(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings left and lost at each cleaning step, and the mean price of those left."""
+    """The listings left and lost at each cleaning step, and the mean price of those left.
+
+    There are always nine rows: the input as step 0, then the eight checks.
+    """
     outcomes = (
         _screened(spark, data_dir)
         .groupBy("failed_step")
@@ -94,7 +112,10 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_effect_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, how many listings survive and how many of those carry a filled-in value."""
+    """Per state, how many listings survive and how many of those carry a filled-in value.
+
+    The thresholds are nationwide, so an expensive state can lose far more than its share.
+    """
     fills = {
         "filled_coordinates": F.col("latitude_filled") | F.col("longitude_filled"),
         "filled_bedrooms": F.col("bedroom_number_filled"),
@@ -114,7 +135,10 @@ def cleaning_effect_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plausible_price_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean asking price per state straight from raw listings, implausible prices left out."""
+    """The mean asking price per state straight from raw listings, implausible prices left out.
+
+    This applies the first three cleaning steps only, for a quick figure that needs no fills.
+    """
     rules = CleaningRules()
     homes = exclude_values(read_table(spark, data_dir, "listings"), "property_type", EXCLUDED_TYPES)
     priced = lenient_cast(homes, {"price": "int"})

@@ -17,7 +17,10 @@ _CLUSTER = ("neighborhood_cluster", "centre_latitude", "centre_longitude")
 
 
 def geo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every home with the nearest of ten nationwide location clusters."""
+    """Every home with the nearest of ten nationwide location clusters.
+
+    Distances are Euclidean in raw degrees, and repeated rows weigh as often as they occur.
+    """
     return _clustered(spark, data_dir).select("property_id", *COORDINATES, *_CLUSTER)
 
 
@@ -35,7 +38,10 @@ def geo_cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_geo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten clusters inside every state, which come closer to neighborhoods than nationwide ones."""
+    """Ten clusters inside every state, which come closer to neighborhoods than nationwide ones.
+
+    A state with fewer than ten distinct positions gets one cluster for each.
+    """
     return (
         _clustered(spark, data_dir, by=("state",), tolerance=LOCAL_CENTRE_TOLERANCE)
         .groupBy("state", *_CLUSTER)

@@ -12,7 +12,11 @@ from lintel.workspace import output_folder
 
 
 def listing_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge all deliveries into one row per property, never letting an older version win."""
+    """Merge all deliveries into one row per property, never letting an older version win.
+
+    Versions are ordered by crawl time, with an invalid one as oldest, and then by message id. The
+    winner replaces the whole row. The stored table has all listing columns.
+    """
     listings = _merged_listings(spark, data_dir, output_folder(spark, output))
     return listings.read().select("property_id", "update_id", "run_date", *current_listings.DETAILS)
 
@@ -20,7 +24,11 @@ def listing_upsert(spark: SparkSession, data_dir: str, output: str | None = None
 def incremental_regional_averages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The regional mean prices after each delivery, as listings are added, repriced and moved."""
+    """The regional mean prices after each delivery, as listings are added, repriced and moved.
+
+    A property counts with its newest version, if that has a plausible price; one that moves or
+    loses its price leaves its old regions. Delivery 0 is the first crawl.
+    """
     output = output_folder(spark, output)
     totals = regional_totals.open_table(spark, f"{output}/regional_totals")
     regional_totals.catch_up(totals, _merged_listings(spark, data_dir, output))
@@ -30,7 +38,11 @@ def incremental_regional_averages(
 def listing_price_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each property's asking prices as dated spells, with late rows put in their place."""
+    """Each property's asking prices as dated spells, with late rows put in their place.
+
+    A spell runs from the first crawl that shows a price to the first that shows another. Rows
+    without a valid crawl time or a plausible price are ignored.
+    """
     history = price_history.open_table(spark, f"{output_folder(spark, output)}/price_history")
     for number, delivery in _deliveries(spark, data_dir):
         price_history.merge_delivery(history, number, delivery)
@@ -40,7 +52,10 @@ def listing_price_history(
 def approx_running_price_cut(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The 95th-percentile price after each delivery, without reading earlier ones again."""
+    """The 95th-percentile price after each delivery, without reading earlier ones again.
+
+    Every version of a single home adds its price. The cut is an observed price within 1% of rank.
+    """
     sketches = price_cut.open_table(spark, f"{output_folder(spark, output)}/price_sketches")
     for number, delivery in _deliveries(spark, data_dir):
         price_cut.add_delivery(sketches, number, delivery)

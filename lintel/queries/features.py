@@ -48,7 +48,11 @@ def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the feature table, and return it with each group of indicators folded to a position."""
+    """Store the feature table, and return it with each group of indicators folded to a position.
+
+    The stored table keeps the gold columns and has one 0/1 column for each type, state and cluster.
+    Types and states are numbered in code point order.
+    """
     features = stored_features(spark, data_dir, output_folder(spark, output))
     return features.table.select(
         "property_id",
@@ -70,19 +74,29 @@ def feature_table(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every home to the test set or to one of three training folds, by its property."""
+    """Assign every home to the test set or to one of three training folds, by its property.
+
+    About a fifth are held out. All rows of a property fall on one side, so none is tested on
+    itself.
+    """
     homes = read_table(spark, data_dir, "homes").select("property_id", "price")
     return splitting.train_test_split(homes, "property_id")
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete rows that all models share, with features capped by the training set."""
+    """The complete rows that all models share, with features capped by the training set.
+
+    ``actual_price`` is the price capped at the 95th percentile, and ``log_price`` is the label.
+    """
     matrix = ModelMatrix.of(labelled_homes(spark, data_dir))
     return matrix.table.select("property_id", "split", "actual_price", LABEL, *NUMERIC_FEATURES)
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model matrix as z-scores of the training set's mean and deviation."""
+    """The model matrix as z-scores of the training set's mean and deviation.
+
+    Trees do not need this; it serves models that are sensitive to scale. The label is not scaled.
+    """
     matrix = ModelMatrix.of(labelled_homes(spark, data_dir))
     scaled = standardize(matrix.table, learn_spreads(matrix.train, NUMERIC_FEATURES))
     return scaled.select("property_id", "split", *NUMERIC_FEATURES)
@@ -106,7 +120,11 @@ def approx_feature_caps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_cap_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, how much of the price the cap on the label hides from the models."""
+    """Per state, how much of the price the cap on the label hides from the models.
+
+    Accuracy is measured against the capped price, so it flatters the states where many homes are
+    cut.
+    """
     homes = gold_homes(spark, data_dir)
     price, cap = F.col("price"), learn_caps(homes, ["price"])["price"]
     return homes.groupBy("state").agg(
@@ -119,7 +137,10 @@ def price_cap_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Encode requests with type and state levels that were learned from the homes and saved."""
+    """Encode requests with type and state levels that were learned from the homes and saved.
+
+    Every request gets lists of the same length. A null or unseen value gives all zeros.
+    """
     path = f"{output_folder(spark, output)}/levels.json"
     outputs = {"property_type": "type_indicators", "state": "state_indicators"}
     files.write_json(spark, path, learn_levels(read_table(spark, data_dir, "homes"), list(outputs)))
@@ -131,7 +152,11 @@ def one_hot_requests(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How requests differ from the training set: gaps, values beyond the caps, shifted means."""
+    """How requests differ from the training set: gaps, values beyond the caps, shifted means.
+
+    ``mean_shift`` is in training deviations. A large one warns that the model is being asked about
+    homes unlike those it learned from.
+    """
     matrix = ModelMatrix.of(with_size_features(gold_homes(spark, data_dir)))
     spreads = learn_spreads(matrix.train, NUMERIC_FEATURES)
 

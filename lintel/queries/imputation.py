@@ -25,7 +25,11 @@ def listing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place listings without coordinates at the mean position of their postcode."""
+    """Place listings without coordinates at the mean position of their postcode.
+
+    Each coordinate is filled and marked separately. Postcodes match as text, so '00417' is not
+    '417'.
+    """
     places = listing_measures(spark, data_dir).select("property_id", "postcode", *COORDINATES)
     return impute_group_mean(places, COORDINATES, ["postcode"])
 
@@ -56,7 +60,10 @@ def standardize_land_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_land_price_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give homes without a land area their type's median price per land unit, rather than 0."""
+    """Give homes without a land area their type's median price per land unit, rather than 0.
+
+    The median is an observed ratio, the lower of two middle ones, in the rows' own mixed units.
+    """
     ratio = "price_per_land_space_unit"
     homes = read_table(spark, data_dir, "homes").select(
         "property_id", "property_type", F.try_divide("price", "land_space").alias(ratio)
@@ -66,5 +73,8 @@ def impute_land_price_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each group-mean fill misses when it predicts known values from other properties."""
+    """How far each group-mean fill misses when it predicts known values from other properties.
+
+    There is one row per filled column. Values whose group has no other property go untested.
+    """
     return backtest_fills(listing_measures(spark, data_dir), CLEANING_FILLS, owner="property_id")

@@ -9,7 +9,11 @@ from lintel.workspace import output_folder
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the CSV export as an all-text table; short lines are padded and long ones cut."""
+    """Store the CSV export as an all-text table; short lines are padded and long ones cut.
+
+    Nothing is trimmed or converted, so later stages can change their minds about any value. Headers
+    and blank lines give no row, and an export without data raises ``ValueError``.
+    """
     output = output_folder(spark, output)
     export = exports.restored_export(spark, data_dir, f"{output}/export")
     return build_bronze(spark, export, f"{output}/bronze", **exports.CSV_OPTIONS).table
@@ -18,7 +22,11 @@ def bronze_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
 def export_line_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store only the export's sound lines as bronze, and return the damaged ones with a reason."""
+    """Store only the export's sound lines as bronze, and return the damaged ones with a reason.
+
+    A line is damaged if it ends inside quotes or has other than 28 fields. Padding or cutting it
+    would hide that its values may sit in the wrong columns.
+    """
     output = output_folder(spark, output)
     lines = read_table(spark, data_dir, "export_lines")
     write_table(exports.sound_records(lines), f"{output}/bronze")
@@ -26,7 +34,11 @@ def export_line_quarantine(
 
 
 def feed_files_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the records of all usable feed files in one table, and list the refused files."""
+    """Store the records of all usable feed files in one table, and list the refused files.
+
+    Each agency orders and spells its header in its own way, so columns are matched by name,
+    ignoring case and padding. A file is usable if it has all the columns of the silver layout.
+    """
     output = output_folder(spark, output)
     files = read_table(spark, data_dir, "feed_files")
     write_table(feeds.refused_files(files), f"{output}/refused")
@@ -34,5 +46,9 @@ def feed_files_ingest(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def feed_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every feed file what it holds and whether it can be loaded."""
+    """Tell for every feed file what it holds and whether it can be loaded.
+
+    The verdict is 'empty', 'missing_columns', 'no_rows' or 'ok'. Ragged records, whose fields do
+    not number the header's, are counted but do not fail a file.
+    """
     return feeds.audit_files(read_table(spark, data_dir, "feed_files"))

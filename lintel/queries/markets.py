@@ -17,7 +17,10 @@ BARGAINS_PER_STATE = 10
 
 
 def gold_enrich(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the homes with three unit prices and the mean price of their three regions."""
+    """Store the homes with three unit prices and the mean price of their three regions.
+
+    Homes without bedrooms count toward the means but have no price per bedroom, and are left out.
+    """
     homes = read_table(spark, data_dir, "homes")
     return gold.build_gold(homes, f"{output_folder(spark, output)}/gold").table
 
@@ -25,7 +28,10 @@ def gold_enrich(spark: SparkSession, data_dir: str, output: str | None = None) -
 def gold_publish_by_state(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the gold table in one folder per state, and summarise each state as read back."""
+    """Store the gold table in one folder per state, and summarise each state as read back.
+
+    Readers of one state then skip all the others. Publishing again leaves no old folder behind.
+    """
     path = f"{output_folder(spark, output)}/gold_by_state"
     published = gold.publish_by_state(read_table(spark, data_dir, "homes"), path).table
     return published.groupBy("state").agg(
@@ -45,7 +51,11 @@ def regional_price_averages(
 
 
 def pooled_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where several states share a city name, how far the pooled average is from each one's own."""
+    """Where several states share a city name, how far the pooled average is from each one's own.
+
+    The gold table averages by city name alone; a ``pooled_ratio`` far from 1 shows where that
+    misleads.
+    """
     homes = read_table(spark, data_dir, "homes").where(F.col("city").isNotNull())
     places = homes.groupBy("city", "state").agg(
         F.count("*").alias("home_count"), F.sum(F.col("price").cast("double")).alias("total")
@@ -63,7 +73,10 @@ def pooled_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_price_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state and type's median price per square foot, bedroom and square foot of land."""
+    """Each state and type's median price per square foot, bedroom and square foot of land.
+
+    Each median is exact, and uses only the homes whose own divisor is known and above zero.
+    """
     market = ["state", "property_type"]
     divisors = {
         "price_per_sqft": F.col("living_space"),
@@ -92,7 +105,11 @@ def approx_land_price_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def underpriced_homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's ten properties that are cheapest per square foot for their postcode."""
+    """Each state's ten properties that are cheapest per square foot for their postcode.
+
+    A postcode's rate is its total price over its total living space. A property that is listed
+    several times competes once, with its cheapest row.
+    """
     homes = read_table(spark, data_dir, "homes").where(F.col("living_space") > 0)
     going_rate = F.sum(F.col("price").cast("double")) / F.sum(F.col("living_space").cast("double"))
     postcodes = homes.groupBy("postcode").agg(going_rate.alias("postcode_price_per_sqft"))
@@ -109,7 +126,10 @@ def underpriced_homes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_price_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each city, the line of log price on log living space: how much size is worth there."""
+    """For each city, the line of log price on log living space: how much size is worth there.
+
+    A slope of 0.8 means that 1% more space costs 0.8% more. A city with a single size has no line.
+    """
     homes = read_table(spark, data_dir, "homes").where(F.col("living_space") > 0)
     lines = fit_lines(homes, ["state", "city"], x=F.log1p("living_space"), y=F.log1p("price"))
     return lines.withColumnRenamed("row_count", "home_count")

@@ -22,7 +22,10 @@ MAX_DEGREES_FROM_POSTCODE = 1.0
 
 
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quartiles and fences of each size, and the listings that each fence would remove."""
+    """The quartiles and fences of each size, and the listings that each fence would remove.
+
+    Only listings with all three sizes count. ``rows_kept`` is those inside all the fences at once.
+    """
     typed = lenient_cast(read_table(spark, data_dir, "listings"), MEASURE_TYPES)
     sizes = require_not_null(typed, SIZES)
     quartiles = observed_quantiles(sizes, SIZES, QUARTILES)
@@ -44,7 +47,10 @@ def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Homes whose price per square foot lies outside the fences of their own state and type."""
+    """Homes whose price per square foot lies outside the fences of their own state and type.
+
+    The nationwide price cut cannot see a home that is merely wrong for its own market.
+    """
     price = F.col("price_per_sqft")
     homes = (
         read_table(spark, data_dir, "homes")
@@ -64,7 +70,10 @@ def segment_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def misplaced_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings over a degree from their postcode's median point, which would distort fills."""
+    """Listings over a degree from their postcode's median point, which would distort fills.
+
+    The median, unlike the mean, is not itself dragged away by 0/0 or mirrored coordinates.
+    """
     listings = read_table(spark, data_dir, "listings")
     listings = listings.select("property_id", "postcode", *COORDINATES)
     places = require_not_null(

@@ -23,12 +23,18 @@ def typed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each measure the values that conversion would lose or truncate."""
+    """Count for each measure the values that conversion would lose or truncate.
+
+    Lenient conversion never fails, so this is where a change in the portal's formats shows up.
+    """
     return profile.cast_profile(read_table(spark, data_dir, "listings"), MEASURE_TYPES)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The position, type and nulls of every column of the raw and the typed table."""
+    """The position, type and nulls of every column of the raw and the typed table.
+
+    Only true nulls count: NaN, blank text and words such as 'NA' are values.
+    """
     raw, typed = (
         profile.null_profile(read_table(spark, data_dir, name)).select(
             F.lit(name).alias("table_name"), "*"
@@ -56,7 +62,10 @@ def approx_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quartiles and 95th percentile of price and sizes, observed and interpolated."""
+    """The quartiles and 95th percentile of price and sizes, observed and interpolated.
+
+    Cleaning cuts at observed values and feature caps interpolate, so both are shown side by side.
+    """
     found = quantiles.exact_quantiles(
         typed_listings(spark, data_dir), QUANTILE_COLUMNS, [percent / 100 for percent in PERCENTS]
     )

@@ -32,7 +32,10 @@ def measurable_predictions(spark: SparkSession, data_dir: str, *columns: str) ->
 
 
 def blend_logged_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export every logged score as three prices and their blend, and return the file's rows."""
+    """Export every logged score as three prices and their blend, and return the file's rows.
+
+    A score or price that is not finite becomes null, and so does a blend that would need it.
+    """
     predictions = logged_predictions(spark, data_dir, "property_id")
     path = f"{output_folder(spark, output)}/predictions"
     return evaluation.write_predictions(predictions, path, keys=["score_id", "property_id"])
@@ -41,14 +44,20 @@ def blend_logged_scores(spark: SparkSession, data_dir: str, output: str | None =
 def logged_score_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export the RMSE and R² of the three models and their blend for every release."""
+    """Export the RMSE and R² of the three models and their blend for every release.
+
+    Only scores that all models gave count, so that the models are compared on the same homes.
+    """
     predictions = measurable_predictions(spark, data_dir, "model_version")
     metrics = evaluation.model_metrics(predictions, ["model_version"])
     return write_csv(metrics, f"{output_folder(spark, output)}/metrics")
 
 
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blend's bias and errors for each state and property type."""
+    """The blend's bias and errors for each state and property type.
+
+    A positive ``mean_error`` means overpricing. All releases are pooled, and null is a segment too.
+    """
     segment = ["state", "property_type"]
     actual, predicted = F.col("actual_price"), F.col("predicted_ensemble")
     return (
@@ -65,7 +74,10 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the blend overprices cheap homes and underprices dear ones, by price decile."""
+    """Whether the blend overprices cheap homes and underprices dear ones, by price decile.
+
+    Equal prices share a band, so bands can be uneven or absent.
+    """
     actual, predicted = F.col("actual_price"), F.col("predicted_ensemble")
     scores = checkpoint(measurable_predictions(spark, data_dir).select(actual, predicted))
     shares = [band / PRICE_BANDS for band in range(1, PRICE_BANDS)]

@@ -30,7 +30,11 @@ def stream_bronze_ingest(
 def stream_enrich_updates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Give arriving listings their unit prices and the home stock's stored regional averages."""
+    """Give arriving listings their unit prices and the home stock's stored regional averages.
+
+    Each message about a single home with a plausible price is appended once. A region that the
+    stock lacks has no average.
+    """
     output = output_folder(spark, output)
     averages = regional_price_averages(spark, data_dir, output)
     enriched = updates.enriched_updates(stream_table(spark, data_dir, "listing_updates"), averages)
@@ -48,7 +52,10 @@ def stream_daily_state_prices(
 def stream_listing_tracker(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Follow each property's first, latest and lowest price and its current status."""
+    """Follow each property's first, latest and lowest price and its current status.
+
+    A late, older message can change the first and lowest price, but never the latest values.
+    """
     tracked = updates.tracked_listings(stream_table(spark, data_dir, "listing_updates"))
     return _upsert(tracked, ["property_id"], output, "tracked_listings")
 
@@ -56,7 +63,10 @@ def stream_listing_tracker(
 def stream_delivery_quality(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Count each arrival day's repeats, late rows and unusable prices or locations."""
+    """Count each arrival day's repeats, late rows and unusable prices or locations.
+
+    A message is late if it arrives more than 24 hours after its crawl.
+    """
     quality = updates.delivery_quality(stream_table(spark, data_dir, "listing_updates"))
     return _upsert(quality, ["arrival_day"], output, "delivery_quality")
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from lintel.operators.lookup import Lookup
 from lintel.sources import files
 
 VERSION = "table_version"
@@ -55,8 +56,8 @@ class VersionedTable:
         """The current rows, or only those whose key columns occur in ``matching``."""
         commits = self._since_snapshot(self._commits())
         rows = self._scan(commits)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if matching is not None and commits:
+            rows = Lookup.of(matching.distinct(), matching.columns).attach(rows, "inner")
         if len(commits) > 1:
             rows = self._latest(rows)
         return rows.select(*self.schema.names)

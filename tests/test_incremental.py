@@ -35,8 +35,9 @@ def test_a_stop_before_a_commit_loses_and_repeats_nothing(spark, odd_dir, tmp_pa
     write_json, stopped = files.write_json, set()
 
     def stop_once_per_table(session, path, content):
-        if path.endswith("_2") and path not in stopped:
-            stopped.add(path)
+        folder, _ = path.rsplit("/", 1)
+        if content["batch"] == 2 and folder not in stopped:
+            stopped.add(folder)
             raise InterruptedError
         write_json(session, path, content)
 

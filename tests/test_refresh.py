@@ -11,13 +11,14 @@ from lintel.plans.refresh import Refresh
 from lintel.plans.rules import CleaningRules
 from lintel.queries.refresh import csv_to_gold_refresh, csv_to_models_run
 from lintel.queries.refresh_sql import CSV_TO_GOLD_REFRESH
-from lintel.sources.exports import restored_export
+from lintel.sources.exports import CSV_OPTIONS, restored_export
 from tests.support import QUICK, assert_matches_sql, rows_of
 
 
 @pytest.fixture
 def refresh(spark, odd_dir, tmp_path):
-    return Refresh(spark, restored_export(spark, odd_dir, f"{tmp_path}/export"), str(tmp_path))
+    export = restored_export(spark, odd_dir, f"{tmp_path}/export")
+    return Refresh(spark, export, str(tmp_path), CSV_OPTIONS)
 
 
 def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, refresh, odd_dir, monkeypatch):
