@@ -20,6 +20,9 @@ from lintel.workspace import checkpoint, side_by_side
 MIN_PARTITION_ROWS = 8_000
 MAX_PARTITION_ROWS = 1_000_000
 
+# Every task carries the lineage of the residuals, so cutting it often is quicker than not.
+TREES_PER_CHECKPOINT = 5
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -42,6 +45,7 @@ class BoostingSettings:
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.bins,
             seed=self.seed,
+            checkpointInterval=TREES_PER_CHECKPOINT,
         )
 
 

@@ -97,11 +97,12 @@ def train_models(
 ) -> TrainingResult:
     """Write ``models``, ``predictions`` and ``metrics`` under ``folder``."""
     trainer = Trainer.prepare(features, f"{folder}/models", settings)
-    trials = trainer.grid_search()
-    models = side_by_side(
-        trainer.spark,
-        [trainer.hist_boosting, trainer.random_forest, lambda: trainer.tuned_boosting(trials)],
-    )
+    fits = [
+        trainer.hist_boosting,
+        trainer.random_forest,
+        lambda: trainer.tuned_boosting(trainer.grid_search()),
+    ]
+    models = side_by_side(trainer.spark, fits)
     scored = trainer.matrix.test
     for model, score in zip(models, evaluation.PRICE_OF_SCORE, strict=True):
         scored = model.estimate(scored, score)
