@@ -62,7 +62,7 @@ class Preparation:
         return apply_caps(self.encoder.locate(with_size_features(homes)), self.caps)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the caps, levels and centres beside the models in ``folder``."""
+        """Store the caps, levels and centres beside the model in ``folder``."""
         files.write_json(spark, f"{folder}/preparation.json", asdict(self))
 
     @classmethod

@@ -40,11 +40,11 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class Trainer:
-    """Fits models to one model matrix and saves each in ``folder``, beside their preparation."""
+    """Fits models to one model matrix and saves each under ``folder``, with its preparation."""
 
     spark: SparkSession
     matrix: ModelMatrix
-    inputs: Inputs
+    preparation: Preparation
     folder: str
     settings: TrainingSettings
 
@@ -52,12 +52,16 @@ class Trainer:
     def prepare(
         cls, features: FeatureTable, folder: str, settings: TrainingSettings = TrainingSettings()
     ) -> "Trainer":
-        """Build the model matrix and save the caps, levels and centres that went into it."""
+        """Build the model matrix from a narrow copy of the features, which every fit reads."""
         spark, inputs = features.table.sparkSession, features.encoder.inputs
         needed = features.table.select("property_id", "price", LABEL, *inputs.columns)
         matrix = ModelMatrix.of(checkpoint(needed))
-        Preparation(features.encoder, matrix.caps).save(spark, folder)
-        return cls(spark, matrix, inputs, folder, settings)
+        return cls(spark, matrix, Preparation(features.encoder, matrix.caps), folder, settings)
+
+    @property
+    def inputs(self) -> Inputs:
+        """What the models read."""
+        return self.preparation.encoder.inputs
 
     def hist_boosting(self) -> Booster:
         """Fit and save boosted trees with fixed settings."""
@@ -65,7 +69,7 @@ class Trainer:
 
     def random_forest(self) -> Forest:
         """Fit and save the random forest."""
-        path = f"{self.folder}/{RANDOM_FOREST}"
+        path = self._model_folder(RANDOM_FOREST)
         return fit_forest(self.matrix.train, self.inputs, LABEL, path, self.settings.forest)
 
     def grid_search(self) -> list[Trial]:
@@ -80,9 +84,15 @@ class Trainer:
 
     def _booster(self, settings: BoostingSettings, name: str) -> Booster:
         booster = fit_booster(self.matrix.train, self.inputs, LABEL, settings)
-        booster.save(self.spark, f"{self.folder}/{name}")
+        booster.save(self.spark, self._model_folder(name))
         return booster
 
+    def _model_folder(self, name: str) -> str:
+        """Each model gets its own copy of the preparation, so retraining one spoils no other."""
+        path = f"{self.folder}/{name}"
+        self.preparation.save(self.spark, path)
+        return path
+
 
 @dataclass(frozen=True)
 class TrainingResult:

@@ -29,8 +29,8 @@ class Valuer:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, model: str = HIST_BOOSTING) -> "Valuer":
         """Open one of the models saved in ``folder``. Nothing is fitted again."""
-        fitted = MODEL_KINDS[model].load(spark, f"{folder}/{model}")
-        return cls(Preparation.load(spark, folder), fitted)
+        path = f"{folder}/{model}"
+        return cls(Preparation.load(spark, path), MODEL_KINDS[model].load(spark, path))
 
     def value(self, requests: DataFrame) -> DataFrame:
         """Price each request, or mark it 'incomplete' if it lacks a measure that the model needs.

@@ -18,7 +18,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from lintel.operators.lookup import Lookup
 from lintel.sources import files
 
+SNAPSHOT_EVERY = 16
 VERSION = "table_version"
+
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
@@ -46,7 +48,6 @@ class VersionedTable:
     path: str
     schema: StructType
     keys: Sequence[str]
-    snapshot_every: int = 16
 
     def batches(self) -> list[int]:
         """The numbers of the batches written so far, in the order they were written."""
@@ -77,7 +78,7 @@ class VersionedTable:
         commits = self._commits()
         live = self._since_snapshot(commits)
         rows = self._stamped(rows, commits)
-        if len(live) >= self.snapshot_every:
+        if len(live) >= SNAPSHOT_EVERY:
             merged = self._latest(self._scan(live).unionByName(rows))
             self._commit(commits, _SNAPSHOT, batch, merged)
         else:

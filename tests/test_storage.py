@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lintel.layouts import INT, TEXT, layout
 from lintel.sources.tables import WriteMismatch, verify_shape, write_table
 from lintel.sources.versioned import VersionedTable
-from lintel.workspace import output_folder, shared_folder
+from lintel.workspace import checkpoint, output_folder, shared_folder
 from tests.support import assert_same_rows, rows_of, table
 
 PAIRS = "id int, text string"
@@ -45,8 +45,9 @@ def test_a_different_shape_is_refused(spark, rows, columns):
 
 
 @pytest.fixture
-def versioned(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path), layout(id=INT, text=TEXT), ["id"], snapshot_every=3)
+def versioned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lintel.sources.versioned.SNAPSHOT_EVERY", 3)
+    return VersionedTable(spark, str(tmp_path), layout(id=INT, text=TEXT), ["id"])
 
 
 def test_later_batches_win_across_snapshots(spark, versioned):
@@ -79,6 +80,14 @@ def test_default_outputs_are_new_folders_in_the_shared_one(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_a_checkpoint_needs_neither_its_source_nor_an_executor(spark, tmp_path):
+    saved = checkpoint(write_table(spark.range(3), f"{tmp_path}/table").table)
+    write_table(spark.range(0), f"{tmp_path}/table")
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert rows_of(saved) == [(0,), (1,), (2,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -24,6 +24,7 @@ def arrive(folder, name, *thirds):
 @pytest.fixture
 def inbox(tmp_path, monkeypatch):
     monkeypatch.setattr(runtime, "BATCH_BYTES", 1)
+    monkeypatch.setattr("lintel.sources.versioned.SNAPSHOT_EVERY", 2)
     odd_tables.write(tmp_path / "inbox", "homes", ROWS["homes"])
     return tmp_path / "inbox"
 
