@@ -11,7 +11,7 @@ from lintel.operators.scaling import apply_caps, learn_caps
 from lintel.operators.splitting import held_out_rows, train_rows, train_test_split
 from lintel.plans.features import NUMERIC_FEATURES, CategoryEncoder, with_size_features
 from lintel.sources import files
-from lintel.workspace import observed
+from lintel.workspace import Measured
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +32,10 @@ class ModelMatrix:
     @classmethod
     def of(cls, homes: DataFrame) -> "ModelMatrix":
         """Drop incomplete rows, split the rest and cap each feature at its training quantile."""
-        watched, before = observed(homes, rows=F.count("*"))
-        after = complete_cases(watched).count()
-        log.info("%d rows before and %d after dropping incomplete ones", before.get["rows"], after)
+        counted = Measured(homes, rows=F.count("*"))
+        after = complete_cases(counted.table).count()
+        before = counted.figures()["rows"]
+        log.info("%d rows before and %d after dropping incomplete ones", before, after)
         rows = complete_cases(homes)
         caps = learn_caps(train_rows(rows), NUMERIC_FEATURES)
         return cls(apply_caps(rows, caps), caps)

@@ -31,7 +31,7 @@ from lintel.operators.quantiles import exact_quantiles, observed_quantiles
 from lintel.plans.rules import CleaningRules, is_single_home, with_land_defaults
 from lintel.sources import files
 from lintel.sources.tables import StoredTable, write_table
-from lintel.workspace import checkpoint, observed
+from lintel.workspace import Measured, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -140,11 +140,11 @@ def build_silver(
     listings: DataFrame, stats: CleaningStats, path: str, keep: tuple[str, ...] = ()
 ) -> StoredTable:
     """Replace the silver table with the rows that pass every step, led by the ``keep`` columns."""
-    screened, counts = observed(
+    screened = Measured(
         screen(listings, stats), read=F.count("*"), homes=F.count_if(passed(Step.TYPE))
     )
-    stored = write_table(screened.where(passed()).select(*keep, *SILVER_COLUMNS), path)
-    log.info("read %(read)d listings, %(homes)d of them single homes", counts.get)
+    stored = write_table(screened.table.where(passed()).select(*keep, *SILVER_COLUMNS), path)
+    log.info("read %(read)d listings, %(homes)d of them single homes", screened.figures())
     stored.report()
     return stored
 

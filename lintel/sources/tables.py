@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lintel.layouts import TABLES, quoted
 from lintel.sources import files
-from lintel.workspace import observed
+from lintel.workspace import Measured
 
 log = logging.getLogger(__name__)
 
@@ -58,14 +58,15 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     files.require_replaceable(table.sparkSession, path)
     if partition_by:
         table = table.hint("rebalance", *partition_by)
-    watched, observation = observed(
+    measured = Measured(
         table,
         rows=F.count("*"),
         values=F.array(*[F.count(quoted(name)) for name in table.columns]),
     )
-    writer = watched.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = measured.table.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
-    rows, values = observation.get["rows"], observation.get["values"]
+    figures = measured.figures()
+    rows, values = figures["rows"], figures["values"]
 
     reader = table.sparkSession.read
     if partition_by:

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from threading import Thread
 from types import ModuleType
 from typing import Any
 
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+OBSERVATION_WAIT_SECONDS = 30
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; only a local session may do without naming one."""
@@ -42,17 +45,32 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def observed(table: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Have the next action on ``table`` compute the named aggregates along the way."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return table.observe(observation, *named), observation
+class Measured:
+    """A ``table`` whose first action also computes the named aggregates, at no extra pass."""
+
+    def __init__(self, table: DataFrame, **metrics: Column) -> None:
+        self._source = table
+        self._metrics = [metric.alias(name) for name, metric in metrics.items()]
+        self._observation = Observation()
+        self.table = table.observe(self._observation, *self._metrics)
+
+    def figures(self) -> dict[str, Any]:
+        """The aggregates, once that action has finished.
+
+        They arrive as an event, which a busy cluster may drop. Rather than wait forever, they are
+        then computed again.
+        """
+        arrived = []
+        waiting = Thread(target=lambda: arrived.append(self._observation.get), daemon=True)
+        waiting.start()
+        waiting.join(OBSERVATION_WAIT_SECONDS)
+        return arrived[0] if arrived else self._source.agg(*self._metrics).first().asDict()
 
 
 def measured_checkpoint(table: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``table`` and compute the named aggregates in the same pass."""
-    watched, observation = observed(table, **metrics)
-    return checkpoint(watched), observation.get
+    measured = Measured(table, **metrics)
+    return checkpoint(measured.table), measured.figures()
 
 
 def summary_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lintel.layouts import INT, TEXT, layout
 from lintel.sources.tables import WriteMismatch, verify_shape, write_table
 from lintel.sources.versioned import VersionedTable
-from lintel.workspace import checkpoint, output_folder, shared_folder
+from lintel.workspace import Measured, checkpoint, output_folder, shared_folder
 from tests.support import assert_same_rows, rows_of, table
 
 PAIRS = "id int, text string"
@@ -88,6 +88,13 @@ def test_a_checkpoint_needs_neither_its_source_nor_an_executor(spark, tmp_path):
     assert rows_of(saved) == [(0,), (1,), (2,)]
 
 
+def test_figures_that_never_arrive_are_computed_again(spark, monkeypatch):
+    monkeypatch.setattr("lintel.workspace.OBSERVATION_WAIT_SECONDS", 0.1)
+    measured = Measured(spark.range(4), total=F.sum("id"))
+    assert measured.figures() == {"total": 6}
+    assert measured.table.count() == 4
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
