@@ -11,7 +11,8 @@ from lintel.plans.training import TrainingSettings
 from lintel.plans.valuation import Valuer
 from lintel.queries.markets import regional_price_averages
 from lintel.queries.training import FULL_SIZE, trainer_for
-from lintel.sources.exports import CSV_OPTIONS, restored_export
+from lintel.sources.exports import CSV_OPTIONS, restore_new_files
+from lintel.sources.tables import read_table
 from lintel.streaming import scoring, updates
 from lintel.streaming.exports import stream_export
 from lintel.streaming.runtime import append_to_table, stream_table, upsert_to_table
@@ -23,8 +24,9 @@ def stream_bronze_ingest(
 ) -> DataFrame:
     """Append each export file's rows to the bronze table exactly once."""
     output = output_folder(spark, output)
-    inbox = restored_export(spark, data_dir, f"{output}/export")
-    return _append(stream_export(spark, inbox, **CSV_OPTIONS), output, "bronze")
+    inbox = f"{output}/inbox"
+    restore_new_files(read_table(spark, data_dir, "export_lines"), inbox)
+    return _append(stream_export(spark, inbox, **CSV_OPTIONS), output, "streamed_bronze")
 
 
 def stream_enrich_updates(

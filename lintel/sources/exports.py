@@ -15,6 +15,8 @@ LINES_PER_PIECE = 100_000
 # Restored files end their lines with LF alone, so a carriage return inside one is just text.
 CSV_OPTIONS = {"lineSep": "\n"}
 
+_PIECE = ["file_id", "piece"]
+
 
 def _unambiguous(line: Column) -> Column:
     """Respell, with the same values, the two kinds of line that Spark's CSV reader gets wrong.
@@ -27,29 +29,47 @@ def _unambiguous(line: Column) -> Column:
     return F.when(ends_on_opening, F.concat(line, F.lit('"'))).otherwise(quoted_if_blank)
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write archived lines out as CSV files under ``folder/file_id=N/``.
-
-    A long file comes out as several pieces that each start with its header, so no task has to
-    write a whole file.
-    """
-    files.require_replaceable(lines.sparkSession, folder)
+def _in_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
+    """Assign each line to a ``piece`` of its file, and give every piece the file's header."""
     piece = F.floor((F.col("line_no") - HEADER_LINE_NO) / lines_per_piece)
     placed = lines.withColumns({"piece": piece, "line": _unambiguous(F.col("line"))})
-    later_pieces = placed.where(F.col("piece") > 0).select("file_id", "piece").distinct()
+    later_pieces = placed.where(F.col("piece") > 0).select(*_PIECE).distinct()
     headers = lines.where(F.col("line_no") == HEADER_LINE_NO).join(later_pieces, "file_id")
+    return placed.unionByName(headers)
+
+
+def _write_pieces(pieces: DataFrame, folder: str, mode: str) -> None:
     (
-        placed.unionByName(headers)
-        .repartition("file_id", "piece")
-        .sortWithinPartitions("file_id", "piece", "line_no")
-        .select("file_id", "piece", "line")
-        .write.mode("overwrite")
+        pieces.repartition(*_PIECE)
+        .sortWithinPartitions(*_PIECE, "line_no")
+        .select(*_PIECE, "line")
+        .write.mode(mode)
         .option("partitionOverwriteMode", "static")
-        .partitionBy("file_id", "piece")
+        .partitionBy(*_PIECE)
         .text(folder)
     )
 
 
+def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+    """Replace ``folder`` with the archived lines as CSV files, under ``file_id=N/``.
+
+    A long file comes out as several pieces that each start with its header, so no task has to
+    write a whole file.
+    """
+    files.require_replaceable(lines.sparkSession, folder)
+    _write_pieces(_in_pieces(lines, lines_per_piece), folder, "overwrite")
+
+
+def restore_new_files(lines: DataFrame, inbox: str) -> None:
+    """Add only the pieces that ``inbox`` lacks, so that a stream reading it sees each one once."""
+    spark, pieces = lines.sparkSession, _in_pieces(lines, LINES_PER_PIECE)
+    if files.exists(spark, inbox):
+        numbers = [F.regexp_extract("path", rf".*/{key}=(-?\d+)/", 1) for key in _PIECE]
+        present = files.listing(spark, inbox).select(*[n.try_cast("long") for n in numbers])
+        pieces = pieces.join(present.toDF(*_PIECE), _PIECE, "left_anti")
+    _write_pieces(pieces, inbox, "append")
+
+
 def restored_export(spark: SparkSession, data_dir: str, folder: str) -> str:
     """``folder``, holding the archive's CSV files.
 

@@ -4,7 +4,7 @@ import json
 import re
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # What Spark's writers leave in a table's folder, even when they are stopped half way.
@@ -39,11 +39,15 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} holds {name}, which is not part of a table")
 
 
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, length and age of each data file under a folder. No content is read."""
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).drop("content")
+
+
 def version(spark: SparkSession, path: str) -> str:
-    """A token that changes when a data file under ``path`` does. No file content is read."""
-    listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    """A token that changes when a data file under ``path`` does."""
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listed.agg(F.hex(digest)).first()[0] or "empty"
+    return listing(spark, path).agg(F.hex(digest)).first()[0] or "empty"
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

@@ -75,6 +75,14 @@ def test_requests_are_valued_once_by_the_model_saved_first(spark, inbox, tmp_pat
     assert rows_of(streams.stream_score_requests(spark, str(inbox), output, QUICK)) == expected
 
 
+def test_a_growing_archive_adds_only_its_new_files(spark, inbox, tmp_path, odd_dir):
+    for part, file_ids in enumerate([{2}, {0, 1}]):
+        lines = [row for row in ROWS["export_lines"] if row["file_id"] in file_ids]
+        odd_tables.write(inbox, "export_lines", lines, part)
+        bronze = streams.stream_bronze_ingest(spark, str(inbox), f"{tmp_path}/out")
+    assert_matches_sql(bronze, streams_sql.STREAM_BRONZE_INGEST, odd_dir)
+
+
 def test_each_export_file_is_ingested_once(spark, tmp_path):
     def ingest(files):
         for name, lines in files.items():
