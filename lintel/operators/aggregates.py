@@ -78,5 +78,9 @@ def attach_level_means(
             F.col("region").try_cast(rows.schema[level].dataType).alias(level),
             F.col("mean").alias(f"{prefix}{level}"),
         )
-        rows = Lookup(of_level, [level], measured.size_bytes).attach(rows)
+        lookup = Lookup(of_level, [level], measured.size_bytes)
+        if not lookup.is_small:
+            # One level with very many regions must not cost the others their broadcast.
+            lookup = Lookup.of(of_level, [level])
+        rows = lookup.attach(rows)
     return rows

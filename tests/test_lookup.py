@@ -4,9 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lintel.operators import lookup
-from lintel.queries.cleaning import silver_clean
-from lintel.queries.cleaning_sql import SILVER_CLEAN
-from tests.support import assert_matches_sql, plan_of, rows_of, table
+from tests.support import assert_matches_sql, plan_of, rows_of, stated_jobs, table
 
 
 @pytest.fixture
@@ -61,5 +59,9 @@ def test_size_counts_the_length_of_text_and_arrays(spark):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_cleaning_is_the_same_without_broadcasts(spark, odd_dir):
-    assert_matches_sql(silver_clean(spark, odd_dir), SILVER_CLEAN, odd_dir)
+@pytest.mark.parametrize(
+    "name", ["silver_clean", "gold_enrich", "misplaced_coordinates", "stream_enrich_updates"]
+)
+def test_jobs_give_the_same_rows_without_broadcasts(spark, odd_dir, name):
+    job, sql = stated_jobs()[name]
+    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
