@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from json import JSONDecodeError
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,7 +72,8 @@ class Refresh:
             return {}
         try:
             return files.read_json(self.spark, self._record_path(stage))
-        except JSONDecodeError:
+        except (JSONDecodeError, Py4JJavaError):
+            # A record that was cut short fails to parse, or fails its file system's checksum.
             return {}
 
     def _record_path(self, stage: str) -> str:

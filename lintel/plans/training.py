@@ -130,4 +130,6 @@ def train_models(
         )
     )
     evaluation.write_metrics_report(metrics, f"{folder}/metrics")
+    for row in metrics.collect():
+        log.info("%s on held-out homes: RMSE %s, R2 %s", row.model, row.rmse, row.r2)
     return TrainingResult(predictions, metrics)

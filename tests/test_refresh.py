@@ -61,8 +61,10 @@ def test_a_new_file_a_damaged_table_and_a_torn_record_each_cause_a_rebuild(spark
     repaired = refresh.run(through="bronze")
     assert rows_of(refresh.table("bronze")) == [("1", "2"), ("3", "4")]
 
-    (tmp_path / "_stages/bronze.json").write_text("")
-    assert refresh.run(through="bronze") != repaired
+    for torn in ("", '{"rows": '):
+        (tmp_path / "_stages/bronze.json").write_text(torn)
+        assert not refresh.record("bronze")
+        assert refresh.run(through="bronze") != repaired
 
 
 def test_a_stage_needs_the_one_before_it(refresh):
