@@ -65,7 +65,7 @@ class Lookup:
             # A stream's busy keys are not known in advance; its batch size bounds each task.
             joined = rows.join(self.table, keys, how)
         else:
-            joined = _salted_join(rows, self.table, keys, how)
+            joined = salted_join(rows, self.table, keys, how)
         added = [name for name in self.table.columns if name not in keys]
         return joined.select(*rows.columns, *added)
 
@@ -75,7 +75,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     return Lookup.of(lookup, keys).attach(rows)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that deals each busy key, null included, over as many tasks as it needs."""
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     busy = checkpoint(
