@@ -1 +1,8 @@
 """Spark jobs that clean property listings and train and serve price models."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the library code that they call, so executors need not install it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
