@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lintel.llm.pstable import HashTables
@@ -89,7 +89,8 @@ def nearest_neighbours(
     """The ``count`` nearest ``vectors`` found for each query: ``query_id, rank, vec_id, score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The score is the exact
-    cosine in double precision, and ties go to the smaller id. A query never finds its own id.
+    cosine in double precision, and ties go to the smaller id. A query never finds its own id, and
+    gets fewer than ``count`` neighbours only if there are no more.
 
     Rows take no part if their id or vector is null, or the vector is zero, holds a null or a
     non-finite number, or is not of the commonest length. Rows with one id are one item, with the
@@ -110,17 +111,42 @@ def nearest_neighbours(
         numbered.where(F.col("number") <= count + 1).drop("number").distinct(), rows=F.count("*")
     )
     tables, probes = _fit_index(indexed, measured["rows"], dimension, count, settings)
-    asked = checkpoint(_probe(_usable(queries).where(fits).distinct(), tables, probes))
+    asking = _usable(queries).where(fits).distinct()
+    found = checkpoint(_search(asking, indexed, tables, probes, count, settings.tile_rows))
 
+    # A query far from everything may find its buckets empty. It then tries a table of one bucket.
+    satisfied = found.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"))
+    lonely, measured = measured_checkpoint(
+        asking.join(satisfied, "vec_id", "left_anti"), rows=F.count("*")
+    )
+    if not measured["rows"]:
+        return found
+    one_bucket = HashTables.draw(dimension, tables=1, hashes=0, width=1.0, seed=settings.seed)
+    return _best(
+        found.union(_search(lonely, indexed, one_bucket, 1, count, settings.tile_rows)), count
+    )
+
+
+def _search(
+    queries: DataFrame,
+    indexed: DataFrame,
+    tables: HashTables,
+    probes: int,
+    count: int,
+    tile_rows: int,
+) -> DataFrame:
     def rank_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return _shortlist(_rank_buckets(visitors, residents, dimension, count), count)
+        return _shortlist(_rank_buckets(visitors, residents, tables.dimension, count), count)
 
-    visitors, residents = _tiles(asked, _locate(indexed, tables), settings.tile_rows)
+    asked = checkpoint(_probe(queries, tables, probes))
+    visitors, residents = _tiles(asked, _locate(indexed, tables), tile_rows)
     return _best(visitors.cogroup(residents).applyInArrow(rank_tile, _MATCH_COLUMNS), count)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
+    is_finite = F.forall(
+        "embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False))
+    )
     has_length = F.exists("embedding", lambda value: value != 0)
     usable = rows.where(F.col("vec_id").isNotNull() & is_finite & has_length)
     return usable.select(F.col("vec_id").cast("long"), "embedding")
@@ -137,7 +163,9 @@ def _fit_index(
     width = _SLOT_WIDTH * max(np.quantile(distances, 0.9), _MIN_DISTANCE)
 
     # How much one more hash shrinks a bucket: the chance that two unrelated rows share a slot.
-    slots = np.floor(HashTables.draw(dimension, 1, _MAX_HASHES, width, settings.seed).places(0, sample.units()))
+    slots = np.floor(
+        HashTables.draw(dimension, 1, _MAX_HASHES, width, settings.seed).places(0, sample.units())
+    )
     shrink = np.clip(np.mean(slots == np.roll(slots, 1, 0)), 0.01, 0.95)
 
     def hashes_for(group_rows: int) -> int:
@@ -163,8 +191,8 @@ def _true_pairs(sample: _Vectors, indexed: DataFrame, count: int) -> tuple[np.nd
         yield from _shortlist((matches for each in found for matches in each), count).to_batches()
 
     nearest = _best(indexed.mapInArrow(scan, _MATCH_COLUMNS), count)
-    with_vectors = indexed.join(F.broadcast(nearest), "vec_id")
-    pairs = with_vectors.groupBy("query_id", "vec_id").agg(F.min("embedding").alias("embedding")).toArrow()
+    with_vectors = indexed.join(F.broadcast(nearest), "vec_id").groupBy("query_id", "vec_id")
+    pairs = with_vectors.agg(F.min("embedding").alias("embedding")).toArrow()
     if not len(pairs):
         return sample.units(), sample.units()
     origins = np.asarray(pc.index_in(pairs["query_id"], pa.array(sample.ids)))
@@ -176,28 +204,34 @@ def _locate(indexed: DataFrame, tables: HashTables) -> DataFrame:
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = _Vectors.of(batch, tables.directions.shape[2]).units()
+            units = _Vectors.of(batch, tables.dimension).units()
             for table in range(len(tables)):
                 added = [np.full(len(batch), table), *tables.locate(table, units)]
-                yield pa.record_batch([*batch.columns, *added], [*batch.column_names, "table", "cell", "bucket"])
+                yield pa.record_batch(
+                    [*batch.columns, *added], [*batch.column_names, "table", "cell", "bucket"]
+                )
 
-    return indexed.mapInArrow(locate, f"{indexed.schema.toDDL()}, table long, cell long, bucket long")
+    return indexed.mapInArrow(
+        locate, f"{indexed.schema.toDDL()}, table long, cell long, bucket long"
+    )
 
 
 def _probe(queries: DataFrame, tables: HashTables, probes: int) -> DataFrame:
     """Each query once per ``table`` and ``cell`` that it probes, with its ``buckets`` there."""
 
     def visits(batch: pa.RecordBatch, table: int) -> pa.RecordBatch:
-        units = _Vectors.of(batch, tables.directions.shape[2]).units()
+        units = _Vectors.of(batch, tables.dimension).units()
         cells, buckets = tables.probe(table, units, probes)
         by_cell = cells.argsort(1, kind="stable")
-        cells, buckets = np.take_along_axis(cells, by_cell, 1), np.take_along_axis(buckets, by_cell, 1)
+        cells, buckets = (np.take_along_axis(keys, by_cell, 1) for keys in (cells, buckets))
         opens_cell = np.ones(cells.shape, bool)
         opens_cell[:, 1:] = cells[:, 1:] != cells[:, :-1]
         query, _ = opens_cell.nonzero()
         lists = as_lists(buckets.ravel(), np.diff(np.flatnonzero(opens_cell), append=cells.size))
         added = [np.full(len(query), table), cells[opens_cell], lists]
-        return pa.record_batch([*batch.take(query).columns, *added], [*batch.column_names, "table", "cell", "buckets"])
+        return pa.record_batch(
+            [*batch.take(query).columns, *added], [*batch.column_names, "table", "cell", "buckets"]
+        )
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,10 +239,14 @@ def _probe(queries: DataFrame, tables: HashTables, probes: int) -> DataFrame:
                 for table in range(len(tables)):
                     yield visits(batch[first : first + _QUERIES_AT_ONCE], table)
 
-    return queries.mapInArrow(probe, f"{queries.schema.toDDL()}, table long, cell long, buckets array<long>")
+    return queries.mapInArrow(
+        probe, f"{queries.schema.toDDL()}, table long, cell long, buckets array<long>"
+    )
 
 
-def _tiles(visitors: DataFrame, residents: DataFrame, tile_rows: int):
+def _tiles(
+    visitors: DataFrame, residents: DataFrame, tile_rows: int
+) -> tuple[GroupedData, GroupedData]:
     """Both sides grouped by tile: each block of a cell's queries with each block of its vectors."""
     cell, tile = ["table", "cell"], ["table", "cell", "visitor_block", "resident_block"]
 
@@ -221,13 +259,19 @@ def _tiles(visitors: DataFrame, residents: DataFrame, tile_rows: int):
     def every(name: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(name) - 1))
 
-    def group(rows: DataFrame, split: str, copied: str):
-        placed = sizes.attach(rows, "inner").withColumn(split, own(split)).withColumn(copied, every(copied))
+    def group(rows: DataFrame, split: str, copied: str) -> GroupedData:
+        placed = sizes.attach(rows, "inner").withColumn(split, own(split)).withColumn(
+            copied, every(copied)
+        )
         # A tile's work is the product of its sides, so tasks must not be merged by their bytes.
         return placed.repartition(shuffle_partitions(rows.sparkSession), *tile).groupBy(*tile)
 
-    sizes = Lookup.of(blocks(visitors, "visitor_block").join(blocks(residents, "resident_block"), cell), cell)
-    return group(visitors, "visitor_block", "resident_block"), group(residents, "resident_block", "visitor_block")
+    sizes = Lookup.of(
+        blocks(visitors, "visitor_block").join(blocks(residents, "resident_block"), cell), cell
+    )
+    return group(visitors, "visitor_block", "resident_block"), group(
+        residents, "resident_block", "visitor_block"
+    )
 
 
 def _rank_buckets(
@@ -246,7 +290,9 @@ def _rank_buckets(
         return slice(ordered.searchsorted(bucket), ordered.searchsorted(bucket, "right"))
 
     for bucket in np.intersect1d(homes, probed):
-        yield from _rank(queries[asker[run_of(bucket, probed)]], vectors[run_of(bucket, homes)], count)
+        yield from _rank(
+            queries[asker[run_of(bucket, probed)]], vectors[run_of(bucket, homes)], count
+        )
 
 
 def _rank(queries: _Vectors, vectors: _Vectors, count: int) -> Iterator[pa.RecordBatch]:
@@ -268,9 +314,13 @@ def _shortlist(matches: Iterable[pa.RecordBatch], count: int) -> pa.Table:
     """Each query's ``count`` best of a stream of matches, pruned as the stream goes by."""
 
     def prune(batches: list[pa.RecordBatch]) -> pa.Table:
-        pairs = pa.Table.from_batches(batches, _MATCH_SCHEMA).group_by(["query_id", "vec_id"], use_threads=False)
+        pairs = pa.Table.from_batches(batches, _MATCH_SCHEMA).group_by(
+            ["query_id", "vec_id"], use_threads=False
+        )
         best = pairs.aggregate([("score", "max")]).rename_columns({"score_max": "score"})
-        best = best.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+        best = best.sort_by(
+            [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+        )
         query = np.asarray(best["query_id"])
         return best.filter(np.arange(len(query)) - query.searchsorted(query) < count)
 

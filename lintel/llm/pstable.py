@@ -28,7 +28,9 @@ class HashTables:
     cell_hashes: int = 0
 
     @classmethod
-    def draw(cls, dimension: int, tables: int, hashes: int, width: float, seed: int) -> "HashTables":
+    def draw(
+        cls, dimension: int, tables: int, hashes: int, width: float, seed: int
+    ) -> "HashTables":
         """Random tables whose slots are ``width`` wide."""
         random = np.random.default_rng(seed)
         return cls(
@@ -37,6 +39,11 @@ class HashTables:
             random.integers(-(2**63), 2**63, (tables, hashes)) | 1,
         )
 
+    @property
+    def dimension(self) -> int:
+        """The length of the vectors."""
+        return self.directions.shape[2]
+
     def __len__(self) -> int:
         return len(self.offsets)
 
@@ -70,10 +77,12 @@ class HashTables:
         return cells, buckets
 
     def probes_to_reach(self, queries: np.ndarray, targets: np.ndarray, most: int) -> np.ndarray:
-        """The probes per table after which each query has met its target; infinite beyond ``most``."""
+        """The probes per table until each query meets its target; infinite beyond ``most``."""
         distinct, query = np.unique(queries, axis=0, return_inverse=True)
         needed = np.full(len(queries), np.inf)
         for table in range(len(self)):
-            met = self.probe(table, distinct, most)[1][query] == self.locate(table, targets)[1][:, None]
+            _, probed = self.probe(table, distinct, most)
+            _, homes = self.locate(table, targets)
+            met = probed[query] == homes[:, None]
             needed = np.minimum(needed, np.where(met.any(1), met.argmax(1) + 1, np.inf))
         return needed
