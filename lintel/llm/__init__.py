@@ -2,9 +2,3 @@
 
 Nothing else in the library depends on this package.
 """
-
-import sys
-
-from lintel.workspace import ship_with_tasks
-
-ship_with_tasks(sys.modules[__name__])

@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 No step adds edges, and a long chain settles in a logarithmic number of them. A node's smallest
-neighbour comes from a map-side aggregate and is joined back, where adaptive execution splits a hub's
-edges over several tasks. So no task ever has to hold a whole neighbourhood.
+neighbour comes from a map-side aggregate and is joined back, where adaptive execution splits a
+hub's edges over several tasks. So no task ever has to hold a whole neighbourhood.
 """
 
 from pyspark.sql import DataFrame
@@ -33,7 +33,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
         if not measured["unsettled"]:
             return downward.withColumnRenamed("other", "root")
 
-        large_star = upward.join(neighbourhoods, "node").select(other.alias("node"), lowest.alias("other"))
+        large_star = upward.join(neighbourhoods, "node").select(
+            other.alias("node"), lowest.alias("other")
+        )
         lowest_of = large_star.groupBy("node").agg(F.min(other).alias("lowest"))
         downward = large_star.join(lowest_of, "node").select(
             F.when(other == lowest, node).otherwise(other).alias("node"), lowest.alias("other")

@@ -51,7 +51,9 @@ def source_sizes(documents: DataFrame, size: Column) -> DataFrame:
 def schedules_in_turn(sources: DataFrame, schedules: Sequence[Column]) -> DataFrame:
     """Deal a ``schedule`` to each source in turn, in code point order with the null source last."""
     order = F.col("source").asc_nulls_last()
-    ranged = checkpoint(sources.repartitionByRange(order)).withColumn("bucket", F.spark_partition_id())
+    ranged = checkpoint(sources.repartitionByRange(order)).withColumn(
+        "bucket", F.spark_partition_id()
+    )
     ranked = _total_before(ranged.withColumn("size", F.lit(1)), [], [order])
     turn = (F.col("before") % len(schedules)).cast("int")
     return ranked.select(*sources.columns, F.array(*schedules)[turn].alias("schedule"))
@@ -81,8 +83,10 @@ def share_budget(sources: DataFrame, epochs: float, max_epochs: float) -> DataFr
         level, full_sources = max(level, budget / open_weight), full
 
 
-def plan_curriculum(documents: DataFrame, targets: DataFrame, size: Column, order: Column) -> DataFrame:
-    """Append each document's ``size``, its ``positions`` in training and the words ``taken`` by them.
+def plan_curriculum(
+    documents: DataFrame, targets: DataFrame, size: Column, order: Column
+) -> DataFrame:
+    """Append each document's ``size``, its ``positions`` in training and the words ``taken``.
 
     ``targets`` comes from :func:`share_budget`; the source's ``source_size`` and ``target`` are
     appended too. ``order`` is a hash, such as :func:`shuffle_key`. Documents are taken whole, so a

@@ -57,7 +57,9 @@ class Grams:
             keys[at] = keys[at] & (2 ** (8 * own_bytes) - 1) | padding
 
         known = self._languages
-        numbers = np.array([known.setdefault(language, len(known)) for language in languages.to_pylist()])
+        numbers = np.array(
+            [known.setdefault(language, len(known)) for language in languages.to_pylist()]
+        )
         keys |= np.repeat(numbers << _LANGUAGE_SHIFT | 1 << 8 * order, lengths)
         return keys, lengths
 
@@ -78,16 +80,20 @@ def context_of(gram: Column) -> Column:
 
 
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
-    """The ``count`` of each ``gram`` in each ``language``, from rows of ``language`` and ``text``."""
+    """The ``count`` of each ``gram`` in each language, from rows of ``language`` and ``text``."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {MAX_ORDER}, not {order}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[rows] for batch in batches for rows in slices(pc.binary_length(batch["text"])))
+        parts = (
+            batch[rows] for batch in batches for rows in slices(pc.binary_length(batch["text"]))
+        )
         while len(counted := _count_until_full(parts, order)):
             yield counted
 
-    partial = texts.select("language", "text").mapInArrow(count, "language long, gram long, count long")
+    partial = texts.select("language", "text").mapInArrow(
+        count, "language long, gram long, count long"
+    )
     return partial.groupBy("language", "gram").agg(F.sum("count").alias("count"))
 
 
@@ -118,7 +124,11 @@ def smooth(counts: DataFrame, order: int) -> DataFrame:
     discounted = checkpoint(
         Lookup.of(_discounts(adjusted), ["language", "length"])
         .attach(adjusted)
-        .select(*adjusted.columns, context_of(F.col("gram")).alias("context"), discount.alias("discount"))
+        .select(
+            *adjusted.columns,
+            context_of(F.col("gram")).alias("context"),
+            discount.alias("discount"),
+        )
         .select(
             *adjusted.columns,
             ((F.col("count") - F.col("discount")) / total).alias("own"),

@@ -2,9 +2,9 @@
 
 The whole model is cut by hash into shards, each a file of two arrays: sorted 64-bit hashes and the
 costs that go with them. The commonest n-grams are also in a head of bounded size, which every
-worker holds. That settles nearly all bytes where the text lies. The rest are sent, once per distinct
-n-gram, to the shards, where they back off to shorter n-grams if need be. Costs are whole numbers,
-so a text's perplexity does not depend on which way its bytes went.
+worker holds. That settles nearly all bytes where the text lies. The rest are sent, once per
+distinct n-gram, to the shards, where they back off to shorter n-grams if need be. Costs are whole
+numbers, so a text's perplexity does not depend on which way its bytes went.
 """
 
 import math
@@ -64,10 +64,12 @@ class HashArray:
         """The arrays of a manifest entry; a shard that was never written is empty."""
         content = read_file(folder, entry) if entry else b""
         count = len(content) // 12
-        return cls(np.frombuffer(content, "<i8", count), np.frombuffer(content, "<i4", count, 8 * count))
+        return cls(
+            np.frombuffer(content, "<i8", count), np.frombuffer(content, "<i4", count, 8 * count)
+        )
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The cost of each hash, or ``_ABSENT``. Searching in order keeps to the processor's cache."""
+        """The cost of each hash, or ``_ABSENT``. Searching in order saves cache misses."""
         costs = np.full(len(hashes), _ABSENT)
         if len(self.hashes):
             order = hashes.argsort()
@@ -90,7 +92,7 @@ class LanguageModel:
         return cls(folder, shards.read_manifest(folder))
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Replace each whole ``text`` by its ``perplexity`` per byte under the model of its ``lang``.
+        """Replace each whole ``text`` by its ``perplexity`` per byte in its ``lang``.
 
         The end of a text counts as a byte, so a null or empty text has a perplexity too. The null
         language is a language like any other; in one that the model lacks, all 256 bytes are
@@ -98,15 +100,21 @@ class LanguageModel:
         pass through.
         """
         language = F.xxhash64("lang")
-        from_head = set_aside(documents, language=language, head=self._search_head(documents.sparkSession, language))
-        narrow = from_head.select(F.col("row").dropFields("text").alias("row"), "language", "head.*")
+        from_head = set_aside(
+            documents, language=language, head=self._search_head(documents.sparkSession, language)
+        )
+        narrow = from_head.select(
+            F.col("row").dropFields("text").alias("row"), "language", "head.*"
+        )
         stored, measured = measured_checkpoint(narrow, misses=F.sum(F.size("missed")))
         cost = F.col("cost")
         if measured["misses"]:
             stored = stored.withColumn("number", F.monotonically_increasing_id())
             missed = stored.select("number", "language", F.inline("missed"))
             rest = (
-                missed.join(self.costs(missed.select("language", "gram").distinct()), ["language", "gram"])
+                missed.join(
+                    self.costs(missed.select("language", "gram").distinct()), ["language", "gram"]
+                )
                 .groupBy("number")
                 .agg(F.sum(F.col("times") * F.col("cost")).alias("rest"))
             )
@@ -120,21 +128,25 @@ class LanguageModel:
         lengths = range(1, self.manifest["order"] + 1)
         suffixes = [last_bytes(F.col("gram"), length) for length in lengths]
         hashes = [*map(_gram_hash, suffixes), *map(_context_hash, suffixes)]
-        probes = grams.select("language", "gram", F.posexplode(F.array(*hashes)).alias("probe", "hash"))
+        probes = grams.select(
+            "language", "gram", F.posexplode(F.array(*hashes)).alias("probe", "hash")
+        )
 
         def answer(probe: int) -> Column:
             return F.max(F.when(F.col("probe") == probe, F.col("cost")))
 
         cost = _cost(F.lit(1 / ALPHABET_SIZE))
         for probe in range(len(lengths)):
-            cost = F.coalesce(answer(probe), F.coalesce(answer(len(lengths) + probe), F.lit(0)) + cost)
+            cost = F.coalesce(
+                answer(probe), F.coalesce(answer(len(lengths) + probe), F.lit(0)) + cost
+            )
         return self._search_shards(probes).groupBy("language", "gram").agg(cost.alias("cost"))
 
     def _entries(self) -> dict[int, dict[str, Any]]:
         return {entry["shard"]: entry for entry in self.manifest["files"]}
 
     def _search_head(self, spark: SparkSession, language: Column) -> Column:
-        """Each text's ``symbols``, the ``cost`` of those in the head, and the n-grams it ``missed``."""
+        """Each text's ``symbols``, the ``cost`` of those in the head, and those ``missed``."""
         order = self.manifest["order"]
         head = PerWorker(spark, HashArray.read, self.folder, self._entries().get(_HEAD))
 
@@ -182,13 +194,14 @@ def fit_language_model(
     """
     folder = shards.unused_folder(documents.sparkSession, output)
     texts = documents.select(F.xxhash64("lang").alias("language"), or_empty("text").alias("text"))
+    commonness = F.when(F.col("length") == settings.order, F.floor(8 * F.log2("count")))
     model, measured = measured_checkpoint(
         smooth(count_grams(texts, settings.order), settings.order).select(
             _gram_hash(F.col("gram")).alias("hash"),
             _cost(F.col("probability")).alias("cost"),
             _context_hash(F.col("gram")).alias("context"),
             _cost(F.col("backoff")).alias("backoff"),
-            F.when(F.col("length") == settings.order, F.floor(8 * F.log2("count"))).alias("commonness"),
+            commonness.alias("commonness"),
         ),
         grams=F.count("*"),
     )
@@ -210,7 +223,9 @@ def fit_language_model(
         .groupBy("shard")
         .applyInArrow(write, f"{shards.FILE_COLUMNS}, shard long")
     )
-    manifest = {"order": settings.order, "shards": shard_count, "files": shards.file_entries(written)}
+    manifest = {
+        "order": settings.order, "shards": shard_count, "files": shards.file_entries(written)
+    }
     shards.commit_manifest(folder, manifest)
     return LanguageModel(folder, manifest)
 
@@ -241,7 +256,9 @@ def _search_texts(head: HashArray, grams: Grams, texts: pa.Array, languages: pa.
 
     absent = np.flatnonzero(costs == _ABSENT)
     costs[absent] = 0
-    cells, times = np.unique(ends.searchsorted(absent, "right") << 32 | index[absent], return_counts=True)
+    cells, times = np.unique(
+        ends.searchsorted(absent, "right") << 32 | index[absent], return_counts=True
+    )
     missed = pa.StructArray.from_arrays([gram[cells & 0xFFFFFFFF], times], ["gram", "times"])
     by_text = as_lists(missed, np.bincount(cells >> 32, minlength=len(texts)))
     columns = [lengths, np.add.reduceat(costs, ends - lengths), by_text]

@@ -61,7 +61,9 @@ def fit_cumulative_link(
         loss = np.sum(np.logaddexp(0, -above) + np.logaddexp(0, below) - np.log(width))
         by_above = -_logistic(-above) - (1 - width) / width
         by_below = _logistic(below) + (1 - width) / width
-        by_edge = np.bincount(grades + 1, by_above, cuts + 2) + np.bincount(grades, by_below, cuts + 2)
+        by_edge = np.bincount(grades + 1, by_above, cuts + 2) + np.bincount(
+            grades, by_below, cuts + 2
+        )
         by_threshold = by_edge[1:-1] + _THRESHOLD_RIDGE * thresholds
         by_weight = lasso + ridge * weights - features.column_sums(by_above + by_below)
         loss += lasso * weights.sum() + ridge / 2 * weights @ weights

@@ -6,7 +6,8 @@ differs in at most ``n * distance / segments`` bits (Qin and Xiao, 2018). So no
 trying each segment as the start of such a chain:
 
 1. The first segment has no budget and the first two have one bit, which lies in one of the second
-   segment's parts. Fingerprints are shuffled by the first segment and all other parts of the second.
+   segment's parts. Fingerprints are shuffled by the first segment and all other parts of the
+   second.
 2. Within a bucket, the longer chains drop candidates one segment at a time.
 3. Only what is left has its full Hamming distance taken.
 
@@ -60,7 +61,7 @@ class Ring:
         return list(accumulate(_mask(segment) for segment in around))
 
     def bucket_masks(self) -> list[tuple[int, int]]:
-        """Each start, with each set of bits on which a pair within its first two budgets may agree."""
+        """Each start, with each set of bits on which a viable pair may agree."""
         following = self.segments[1:] + self.segments[:1]
         return [
             (start, self.chain_masks(start)[1] - _mask(part))
@@ -69,7 +70,7 @@ class Ring:
         ]
 
     def viable(self, start: int, differences: np.ndarray) -> np.ndarray:
-        """The places of the ``differences`` in a bucket whose longer chains all keep their budgets."""
+        """The places of the ``differences`` in a bucket whose longer chains keep their budgets."""
         places = np.arange(len(differences))
         for length, mask in list(enumerate(self.chain_masks(start), 1))[2:-1]:
             within = np.bitwise_count(differences & np.uint64(mask)) <= self.budget(length)
@@ -111,7 +112,9 @@ def spanning_links(
     def link(tiles: pa.Table) -> pa.Table:
         start, _ = masks[tiles["mask"][0].as_py()]
         tiles = tiles.sort_by("tile")
-        node, other = _spanning_forest(ring, start, tiles["tile"].to_numpy(), tiles["fingerprint"].to_numpy())
+        node, other = _spanning_forest(
+            ring, start, tiles["tile"].to_numpy(), tiles["fingerprint"].to_numpy()
+        )
         return pa.table({"node": node, "other": other})
 
     at_least = 4 * shuffle_partitions(fingerprints.sparkSession) / len(masks)

@@ -1,10 +1,10 @@
 """Score the quality of documents with a kernel classifier over statistics of their text.
 
-Random Fourier features (Rahimi and Recht, 2007) turn the statistics into a vector whose dot products
-approximate a Gaussian kernel, so kernel ridge regression becomes a linear system of fixed size.
-Each partition sums its share of the normal equations, and no labelled row is left out. Isotonic
-regression then maps scores to probabilities. It is fitted on leave-one-out scores, which ridge
-regression has in closed form, so that it is not misled by examples the model has seen.
+Random Fourier features (Rahimi and Recht, 2007) turn the statistics into a vector whose dot
+products approximate a Gaussian kernel, so kernel ridge regression becomes a linear system of fixed
+size. Each partition sums its share of the normal equations, and no labelled row is left out.
+Isotonic regression then maps scores to probabilities. It is fitted on leave-one-out scores, which
+ridge regression has in closed form, so that it is not misled by examples the model has seen.
 """
 
 import string
@@ -66,12 +66,16 @@ class FourierMap:
     phases: np.ndarray
 
     @classmethod
-    def draw(cls, centre: np.ndarray, spread: np.ndarray, settings: QualitySettings) -> "FourierMap":
+    def draw(
+        cls, centre: np.ndarray, spread: np.ndarray, settings: QualitySettings
+    ) -> "FourierMap":
         """Random features of the Gaussian kernel on statistics scaled by ``spread``."""
         random = np.random.default_rng(settings.seed)
         directions = random.standard_normal((len(centre), settings.features))
         width = settings.bandwidth * np.where(spread > 1e-9, spread, 1.0)
-        return cls(centre, directions / width[:, None], random.uniform(0, 2 * np.pi, settings.features))
+        return cls(
+            centre, directions / width[:, None], random.uniform(0, 2 * np.pi, settings.features)
+        )
 
     def __call__(self, statistics: pa.Array) -> np.ndarray:
         angles = (as_matrix(statistics, len(self.centre)) - self.centre) @ self.frequencies
@@ -121,7 +125,9 @@ def fit_quality(
     Null ids and labels are ignored. Several labels of one id count as their mean, and repeated
     documents count each time. If nothing is labelled, every document scores 0.5 and so passes.
     """
-    known = labels.where(F.col("label").between(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
+    known = labels.where(F.col("label").between(0, 1)).groupBy("doc_id").agg(
+        F.avg("label").alias("label")
+    )
     columns = [F.col("statistics")[index] for index in range(len(STATISTICS))]
     examples, measured = measured_checkpoint(
         described.select("doc_id", "statistics").join(known, "doc_id").drop("doc_id"),

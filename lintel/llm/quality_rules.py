@@ -56,13 +56,13 @@ def apply_quality_rules(
     * ``base_failed``, if the words are too few or too many of them are repeats;
     * ``kept``, if not, and ``perplexity`` is from ``min_perplexity`` through ``max_perplexity``.
 
-    Whole texts are read. A null or empty text counts 0 of everything and so fails. The null language
-    has its own band, and a language without a passing document has none. Repeated rows stay repeated
-    and count each time, other columns are ignored, and an empty table gives no rows.
+    Whole texts are read. A null or empty text counts 0 of everything and so fails. The null
+    language has its own band, and a language without a passing document has none. Repeated rows
+    stay repeated and count each time, other columns are ignored, and an empty table gives no rows.
     """
     text = or_empty("text")
     symbols = F.regexp_count(text, F.lit(f"[{SYMBOLS}]"))
-    is_prose = 100 * symbols.cast("long") <= rules.max_symbol_percent * F.octet_length(text).cast("long")
+    is_prose = symbols <= rules.max_symbol_percent / 100 * F.octet_length(text)
     model = model or fit_language_model(documents.where(is_prose))
     counts = over_texts(_count, "text", ", ".join(f"{name} long" for name in COUNTS))
     words, perplexity = F.col("n_words"), F.col("perplexity")
@@ -95,7 +95,9 @@ def _bands(passing: DataFrame, rules: QualityRules) -> DataFrame:
         is_meant = F.col("language.lang").eqNullSafe(language)
         lowest = F.when(is_meant, float(low)).otherwise(lowest)
         highest = F.when(is_meant, float(high)).otherwise(highest)
-    return quartiles.select("language", lowest.alias("min_perplexity"), highest.alias("max_perplexity"))
+    return quartiles.select(
+        "language", lowest.alias("min_perplexity"), highest.alias("max_perplexity")
+    )
 
 
 def _count(texts: pa.Array) -> pa.Array:

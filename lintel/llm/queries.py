@@ -77,8 +77,10 @@ def mix_targets(documents: DataFrame, size: Column) -> DataFrame:
 def token_store_round_trip(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Store all documents as entropy-coded ids, and report each one's place and checksum as read."""
-    encoder = library_encoder(spark, tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_dir), by_word=True)
+    """Store all documents as entropy-coded ids, and read back each one's place and checksum."""
+    encoder = library_encoder(
+        spark, tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_dir), by_word=True
+    )
     store = write_tokens(_documents(spark, data_dir), encoder, END_OF_DOCUMENT_ID, output)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return store.read(packed=True).select("doc_id", "start", "n_tokens", checksum)
@@ -155,9 +157,13 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is good, by a model that saw no held-out label."""
-    described = checkpoint(with_statistics(_documents(spark, data_dir)).select("doc_id", "statistics"))
+    described = checkpoint(
+        with_statistics(_documents(spark, data_dir)).select("doc_id", "statistics")
+    )
     model = fit_quality(described, quality_labels(spark, data_dir))
-    return model.score(described).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+    return model.score(described).select(
+        "doc_id", is_held_out().alias("held_out"), "score", "predicted"
+    )
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lintel.sources import files
+from lintel.sources.task_files import locate_in_task
 from lintel.workspace import output_folder
 
 MANIFEST = "manifest.json"
@@ -36,7 +36,7 @@ class CorruptFile(ValueError):
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """``count`` consecutive ranges of a key; ``bounds`` holds the first key of all but the first."""
+    """``count`` consecutive ranges of a key; ``bounds`` lists the keys that open a new one."""
 
     count: int
     bounds: Column
@@ -76,7 +76,7 @@ class PendingFile:
     """A file that gets its real name only once it is complete."""
 
     def __init__(self, folder: str, name: str) -> None:
-        self._file_system, root = FileSystem.from_uri(folder)
+        self._file_system, root = locate_in_task(folder)
         self._file_system.create_dir(root)
         self._temporary = f"{root}/_{name}.{uuid.uuid4().hex}.tmp"
         self._final = f"{root}/{name}"
@@ -107,7 +107,7 @@ def write_file(folder: str, name: str, content: bytes) -> dict[str, Any]:
 
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """A stored file, for reading at any offset."""
-    file_system, root = FileSystem.from_uri(folder)
+    file_system, root = locate_in_task(folder)
     return file_system.open_input_file(f"{root}/{name}")
 
 

@@ -64,7 +64,9 @@ def near_duplicate_groups(
     and rows that share only their id are not linked. A null id is never the smallest unless its
     whole group has no other. Other columns are ignored, and an empty table gives no rows.
     """
-    prints = checkpoint(documents.select("doc_id", fingerprint("text", settings).alias("fingerprint")))
+    prints = checkpoint(
+        documents.select("doc_id", fingerprint("text", settings).alias("fingerprint"))
+    )
     return group_fingerprints(prints, "doc_id", settings).select(
         "doc_id", "fingerprint", F.col("first").alias("component_id")
     )
@@ -77,11 +79,17 @@ def drop_near_duplicates(
 
     It is the row with the smallest id. A hash of their content decides among rows that share it.
     """
-    identity = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", F.xxhash64("text").alias("digest"))
+    identity = F.struct(
+        F.isnull("doc_id").alias("has_no_id"), "doc_id", F.xxhash64("text").alias("digest")
+    )
     prints = checkpoint(
-        documents.select(identity.alias("identity"), fingerprint("text", settings).alias("fingerprint"))
+        documents.select(
+            identity.alias("identity"), fingerprint("text", settings).alias("fingerprint")
+        )
+    )
+    keepers = _first_of_groups(_rooted(prints, "identity", settings)).select(
+        F.col("first").alias("identity")
     )
-    keepers = _first_of_groups(_rooted(prints, "identity", settings)).select(F.col("first").alias("identity"))
 
     others = F.to_json(F.col("row").dropFields("text"))
     among_repeats = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(others)))
@@ -103,9 +111,13 @@ def _rooted(prints: DataFrame, identity: str, settings: SimHashSettings) -> Data
     )
     if not settings.max_distance:
         return distinct.withColumn("root", F.col("fingerprint"))
-    links = spanning_links(distinct, measured["count"], Ring(settings.max_distance), settings.block_rows)
+    links = spanning_links(
+        distinct, measured["count"], Ring(settings.max_distance), settings.block_rows
+    )
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
-    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return distinct.join(roots, "fingerprint", "left").withColumn(
+        "root", F.coalesce("root", "fingerprint")
+    )
 
 
 def _first_of_groups(rooted: DataFrame) -> DataFrame:

@@ -85,9 +85,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``documents`` whose ``doc_id`` has a ``grade``: 0 if harmless, else 1 and up.
 
-    Null ids, and null or negative grades, are ignored. Copies of a text count once, with the highest
-    grade given to any. Of different texts with one id, the first by code point is used. Without
-    examples of both kinds the lexicon is empty, and the model calls nothing toxic.
+    Null ids, and null or negative grades, are ignored. Copies of a text count once, with the
+    highest grade given to any. Of different texts with one id, the first by code point is used.
+    Without examples of both kinds the lexicon is empty, and the model calls nothing toxic.
     """
     examples, counted = measured_checkpoint(
         _examples(documents, grades, settings.max_examples),
@@ -140,10 +140,14 @@ def _telling_terms(examples: DataFrame, toxic: int, harmless: int, limit: int) -
                 words = Words(batch["text"][rows])
                 sources, terms = _terms_of(words.distinct)
                 terms = terms.dictionary_encode()
-                held = _count_terms(words, sources, np.asarray(terms.indices), len(terms.dictionary))
+                held = _count_terms(
+                    words, sources, np.asarray(terms.indices), len(terms.dictionary)
+                )
                 held = replace(held, values=np.ones(len(held.values)))
                 is_toxic = np.asarray(batch["grade"][rows]) > 0
-                sums = {"toxic": held.column_sums(is_toxic), "harmless": held.column_sums(~is_toxic)}
+                sums = {
+                    "toxic": held.column_sums(is_toxic), "harmless": held.column_sums(~is_toxic)
+                }
                 totals = {name: column.astype(np.int32) for name, column in sums.items()}
                 yield pa.record_batch({"term": terms.dictionary, **totals})
 
@@ -169,7 +173,9 @@ def _gather(examples: DataFrame, terms: list[str]) -> tuple[SparseFeatures, np.n
         return as_lists(pairs.ravel(), 2 * np.bincount(counts.rows, minlength=len(texts)))
 
     narrow = examples.select(
-        F.xxhash64("text").alias("order"), "grade", over_texts(cells, "text", "array<int>").alias("cells")
+        F.xxhash64("text").alias("order"),
+        "grade",
+        over_texts(cells, "text", "array<int>").alias("cells"),
     )
     gathered = narrow.toArrow().sort_by("order")
     lists = gathered["cells"].combine_chunks()
@@ -198,9 +204,13 @@ def _count_known_terms(texts: pa.Array, known: pa.Array) -> SparseFeatures:
     return _count_terms(words, sources[columns >= 0], columns[columns >= 0], len(known))
 
 
-def _count_terms(words: Words, sources: np.ndarray, columns: np.ndarray, width: int) -> SparseFeatures:
-    """Term counts by text, where the distinct word ``sources[i]`` yields the term ``columns[i]``."""
-    by_word = as_lists(columns[sources.argsort()], np.bincount(sources, minlength=len(words.distinct)))
+def _count_terms(
+    words: Words, sources: np.ndarray, columns: np.ndarray, width: int
+) -> SparseFeatures:
+    """Term counts by text, where distinct word ``sources[i]`` yields the term ``columns[i]``."""
+    by_word = as_lists(
+        columns[sources.argsort()], np.bincount(sources, minlength=len(words.distinct))
+    )
     found = by_word.take(words.index)
     owner = np.repeat(words.owner, found.value_lengths())
     cells, counts = np.unique(owner << 32 | np.asarray(found.flatten()), return_counts=True)

@@ -83,7 +83,7 @@ def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _compile(rules: DataFrame) -> DataFrame:
-    """Each rule with its regular ``expression``, once for every ``token`` it could be filed under."""
+    """Each rule with its regular ``expression``, once per ``token`` it could be filed under."""
     pattern, action = F.col("pattern"), F.col("action")
     body = F.regexp_replace(pattern, r"\$\z", "")
     host = _lower_ascii(F.regexp_extract(body, "^[^/]*", 0))
@@ -92,7 +92,9 @@ def _compile(rules: DataFrame) -> DataFrame:
 
     expression = F.concat(
         F.lit("(?s)^"),
-        F.when(host == "", "[^/]*").otherwise(F.concat(F.lit(r"(?:[^/]*\.)?"), _quote(host, "[^/]*"))),
+        F.when(host == "", "[^/]*").otherwise(
+            F.concat(F.lit(r"(?:[^/]*\.)?"), _quote(host, "[^/]*"))
+        ),
         _quote(path, ".*"),
         F.when(is_closed, r"\z").when(path == "", r"(?:/|\z)").otherwise(""),
     )

@@ -37,12 +37,14 @@ def info_record(file_name: str, date: str) -> bytes:
 
 
 def page_record(page: dict[str, Any], date: str) -> bytes:
-    """A ``response`` with the page's payload, or a ``revisit`` if the page names an ``original``."""
+    """A ``response`` with the page's payload, or a ``revisit`` if it names an ``original``."""
     original = page["original"]
     block = _HTTP_HEAD % page["payload_bytes"] + _BLANK_LINE
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page["page_id"], page["url"], page["sha1"], page["copy"], date),
+        "WARC-Record-ID": _record_id(
+            page["page_id"], page["url"], page["sha1"], page["copy"], date
+        ),
         "WARC-Date": date,
         "WARC-Target-URI": _target(page["url"]),
         "WARC-Payload-Digest": _labelled(page["sha1"]),
