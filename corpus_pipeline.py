@@ -43,7 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     size = curriculum.word_count("text")
     targets = queries.mix_targets(docs, size)
     keyed = set_aside(
-        docs, doc_id=F.col("doc_id"), source=F.col("source"), size=size, draw=curriculum.shuffle_key()
+        docs,
+        doc_id=F.col("doc_id"),
+        source=F.col("source"),
+        size=size,
+        draw=curriculum.shuffle_key(),
     )
     planned = curriculum.plan_curriculum(keyed, targets, F.col("size"), F.col("draw"))
     return restore(curriculum.in_training_order(planned))
@@ -56,12 +60,15 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     # Spark reads the largest files first, which would undo the curriculum.
     file = F.input_file_name()
-    place = F.struct(F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())
+    place = F.struct(
+        F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()
+    )
     ordered = restore(set_aside(docs, place=place).orderBy("place"))
 
     codec = BytePairCodec.load(spark, queries.tokenizer_file(queries.BYTE_RANKS_FILE))
     is_exact = F.col("decoded") == or_empty("text").cast("binary")
-    return encode_and_decode(ordered, codec).withColumn("round_trip", is_exact).drop("text", "decoded")
+    coded = encode_and_decode(ordered, codec)
+    return coded.withColumn("round_trip", is_exact).drop("text", "decoded")
 
 
 STAGES = [
