@@ -1,117 +1,170 @@
 """The upper levels of a forest's trees, whose nodes hold too many rows for any one task.
 
-All trees advance together, a level at a time: rows are aggregated by tree, node, feature and bin,
-a window over the bins finds each node's best split, and a join moves the rows on to the children.
+The training rows stay where they are, once for all trees. For each level, a task derives each
+tree's sample of its block of rows, walks it down the splits found so far and sums a histogram for
+every node that is still open. Only those sums are shuffled. Rows move just once, when the finished
+crown hands them to its branches as packed bin codes.
 """
 
-import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.models.inputs import Inputs
-from lintel.models.subtrees import LEAF, MIN_GAIN
-from lintel.operators.lookup import Lookup, table_bytes
-from lintel.workspace import checkpoint, measured_checkpoint
+from lintel.models.binning import LEAF, goes_left, in_blocks, value_matrix
+from lintel.models.bootstrap import Bootstrap
+from lintel.models.subtrees import NODE_SCHEMA, SplitRule, walk
 
-BINS = 128
+# This decides only where a node is grown, never how it is split.
 MAX_BRANCH_ROWS = 250_000
-LEVELS_PER_CHECKPOINT = 6
-
-
-def with_cuts(points: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add ``cuts``: for each entry of ``x``, the upper edge of its quantile bin or its category."""
-    numbers = {f"x_{i}": F.col("x")[i].cast("double") for i in range(len(inputs.numeric))}
-    bins = [f"bin_of_{name}" for name in numbers]
-    flat = points.withColumns(numbers)
-    shares = [(position + 1) / BINS for position in range(BINS)]
-    quantiles = flat.approxQuantile(list(numbers), shares, relativeError=0.25 / BINS)
-    edges = [[-math.inf, *sorted(set(values)), math.inf] for values in quantiles]
-    binned = Bucketizer(splitsArray=edges, inputCols=list(numbers), outputCols=bins).transform(flat)
-    upper_edges = [
-        F.get(F.lit(np.array(bounds[1:])), F.col(name).cast("int"))
-        for bounds, name in zip(edges, bins, strict=True)
-    ]
-    categories = [F.col("x")[i] for i in range(len(numbers), len(inputs.columns))]
-    return binned.select(*points.columns, F.array(*upper_edges, *categories).alias("cuts"))
+
+BLOCK_ROWS = 500_000
+
+
+@dataclass(frozen=True)
+class _Tip:
+    """A node of the crown: a split, or an end, which may be open to the next pass over the rows."""
+
+    feature: int = LEAF
+    code: int = 0
+    is_open: bool = False
 
 
-def grow_crown(draws: DataFrame, numeric: int, max_depth: int) -> tuple[list[DataFrame], DataFrame]:
-    """Split the roots, then every node with over ``MAX_BRANCH_ROWS`` rows.
+# Each tree's nodes by number.
+_Crowns = dict[int, dict[int, _Tip]]
 
-    Returns the nodes of each level, and the rows of the branches that remain to be grown with the
-    ``node`` at which each starts.
+
+def grow_trees(points: DataFrame, trees: range, rule: SplitRule, tasks: int) -> DataFrame:
+    """All nodes of some trees, from distinct ``points``: inputs, ``label, count, fingerprint``.
+
+    The roots and every node with over ``MAX_BRANCH_ROWS`` rows are split by aggregation. A level
+    has at most one such node for that many draws, which bounds what is gathered and broadcast.
     """
-    draws = draws.withColumns({"node": F.lit(1), "is_large": F.lit(True)})
-    largest = F.max(F.when(F.col("feature") != LEAF, F.greatest("left_rows", "right_rows")))
-    levels = []
-    while True:
-        splits = _best_splits(draws.where("is_large"), numeric, len(levels) < max_depth)
-        splits, measured = measured_checkpoint(splits, size=table_bytes(splits), largest=largest)
-        levels.append(splits)
-        lookup = Lookup(splits, ["tree", "node"], measured["size"])
-        draws = _descend(lookup.attach(draws), numeric).select(*draws.columns)
-        if (measured["largest"] or 0) <= MAX_BRANCH_ROWS:
-            return levels, draws
-        # A few broadcast joins are cheaper to replay than the rows are to store. Regrouping them
-        # leaves few nodes in a partition, which keeps the map-side aggregation effective.
-        if len(levels) % LEVELS_PER_CHECKPOINT == 0 or not lookup.is_small:
-            draws = checkpoint(draws.hint("rebalance", "tree", "node"))
-
-
-def _descend(joined: DataFrame, numeric: int) -> DataFrame:
-    """Move the rows of each split node to a child; the rows of a leaf have done their work."""
-    feature, threshold, is_large = F.col("feature"), F.col("threshold"), F.col("is_large")
-    value = F.get("x", feature)
-    left = F.when(feature < numeric, value < threshold).otherwise(value == threshold)
-    child = 2 * F.col("node") + (~left).cast("int")
-    child_rows = F.when(left, F.col("left_rows")).otherwise(F.col("right_rows"))
-    return joined.where(~feature.eqNullSafe(LEAF)).withColumns(
-        {
-            "node": F.when(is_large, child).otherwise(F.col("node")),
-            "is_large": is_large & (child_rows > MAX_BRANCH_ROWS),
+    crowns: _Crowns = {tree: {} for tree in trees}
+    large, branches, levels = [(tree, 1) for tree in trees], [], []
+    while large:
+        level = _split_level(points, rule, _opened(crowns, large))
+        levels.append(level.drop_columns(["code", "left_rows", "right_rows"]))
+        large = []
+        for split in level.to_pylist():
+            tree, node = split["tree"], split["node"]
+            crowns[tree][node] = _Tip(split["feature"], split["code"])
+            if split["feature"] != LEAF:
+                for child, rows in enumerate([split["left_rows"], split["right_rows"]], 2 * node):
+                    crowns[tree][child] = _Tip()
+                    (large if rows > MAX_BRANCH_ROWS else branches).append((tree, child))
+
+    upper = points.sparkSession.createDataFrame(pa.concat_tables(levels))
+    return _grow_branches(points, rule, _opened(crowns, branches), tasks).unionByName(upper)
+
+
+def _opened(crowns: _Crowns, ends: list[tuple[int, int]]) -> _Crowns:
+    """The trees that have any of these ends, with just those ends open."""
+    opened = {tree: dict(crowns[tree]) for tree in {tree for tree, _ in ends}}
+    for tree, node in ends:
+        opened[tree][node] = _Tip(is_open=True)
+    return opened
+
+
+class _Sampler:
+    """Runs in the tasks, and yields the draws of each block and tree that reach an open end."""
+
+    def __init__(self, points: DataFrame, rule: SplitRule, crowns: _Crowns) -> None:
+        arrays = {
+            tree: np.array(
+                [(node, tip.feature, tip.code, tip.is_open) for node, tip in sorted(tips.items())]
+            ).T
+            for tree, tips in crowns.items()
         }
+        self._crowns = points.sparkSession.sparkContext.broadcast(arrays)
+        self._rule = rule
+
+    def __call__(
+        self, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        rule = self._rule
+        for block in in_blocks(batches, BLOCK_ROWS):
+            codes = rule.bins.codes(value_matrix(block.columns[: len(rule.bins.thresholds)]))
+            labels = np.rint((block["label"].to_numpy() - rule.lowest_label) / rule.label_step)
+            bootstrap = Bootstrap(block["fingerprint"].to_numpy(), block["count"].to_numpy())
+            for tree, (nodes, feature, code, is_open) in self._crowns.value.items():
+                weights, place = bootstrap.weights(tree), walk(
+                    codes, nodes, feature, code, rule.bins.numeric
+                )
+                (rows,) = (weights * is_open[place]).nonzero()
+                draws = np.empty(len(rows), rule.draw_type)
+                draws["codes"], draws["weight"] = codes.T[rows], weights[rows]
+                draws["total"] = weights[rows] * labels[rows].astype(np.int64)
+                if len(rows):
+                    yield tree, nodes[place[rows]], draws
+
+
+def _split_level(points: DataFrame, rule: SplitRule, crowns: _Crowns) -> pa.Table:
+    """Each open end as a node, with its split's ``code`` and the rows that go either way."""
+    sampler = _Sampler(points, rule, crowns)
+
+    def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tree, nodes, draws in sampler(batches):
+            yield _histogram(rule, tree, nodes, draws)
+
+    def choose(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by([("feature", "ascending"), ("code", "ascending")])
+        tree, node, feature, code, rows, weight, total = (
+            column.to_numpy() for column in cells.columns
+        )
+        best = rule.best_splits(int(tree[0]), node[:1], np.bincount(feature), code, weight, total)
+        left, own = goes_left(code, feature, best.code, rule.bins.numeric), feature == best.feature
+        chosen = rule.node_rows(tree[0], best).append_column("code", [best.code])
+        chosen = chosen.append_column("left_rows", [[rows[own & left].sum()]])
+        return chosen.append_column("right_rows", [[rows[own & ~left].sum()]])
+
+    keys, sums = ["tree", "node", "feature", "code"], ["rows", "weight", "total"]
+    return (
+        points.mapInArrow(histograms, ", ".join(f"{name} long" for name in keys + sums))
+        .groupBy(*keys)
+        .agg(*[F.sum(name).alias(name) for name in sums])
+        .groupBy("tree", "node")
+        .applyInArrow(choose, f"{NODE_SCHEMA}, code long, left_rows long, right_rows long")
+        .toArrow()
     )
 
 
-def _candidate_splits(draws: DataFrame, numeric: int) -> DataFrame:
-    """For each node, feature and threshold: the rows, weight and label sum on either side."""
-    weight = F.col("weight")
-    sums = {"rows": F.count("*"), "weight": F.sum(weight), "y": F.sum(weight * F.col("y"))}
-    bins = (
-        draws.select("*", F.posexplode("cuts").alias("feature", "threshold"))
-        .groupBy("tree", "node", "feature", "threshold")
-        .agg(*[total.alias(name) for name, total in sums.items()])
-    )
-    in_order = Window.partitionBy("tree", "node", "feature").orderBy("threshold")
-    up_to_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_bins = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_number, sides = F.col("feature") < numeric, {}
-    for name in sums:
-        left = F.when(is_number, F.sum(name).over(up_to_here)).otherwise(F.col(name))
-        sides |= {f"left_{name}": left, f"right_{name}": F.sum(name).over(all_bins) - left}
-    return bins.withColumns(sides)
-
-
-def _best_splits(draws: DataFrame, numeric: int, may_split: bool) -> DataFrame:
-    """One row per node: its mean ``value``, best split and the rows that would go either way."""
-    weight = F.col("left_weight") + F.col("right_weight")
-    step = F.try_divide("left_y", "left_weight") - F.try_divide("right_y", "right_weight")
-    gain = step**2 * F.col("left_weight") * F.col("right_weight") / weight
-    scored = _candidate_splits(draws, numeric).withColumns(
-        {
-            "value": (F.col("left_y") + F.col("right_y")) / weight,
-            "gain": F.when(F.lit(may_split) & (gain > MIN_GAIN * weight), gain).otherwise(0.0),
-        }
-    )
-    choice = F.struct("gain", "feature", "threshold", "value", "left_rows", "right_rows")
-    # Gains that differ only by rounding are equal, and a hash favours none of their features.
-    lot = F.xxhash64("tree", "node", "feature", "threshold")
+def _histogram(rule: SplitRule, tree: int, nodes: np.ndarray, draws: np.ndarray) -> pa.RecordBatch:
+    """The rows, weight and label total in each occupied bin of each node."""
+    shape = int(nodes.max()) + 1, len(rule.bins.thresholds), max(map(len, rule.bins.thresholds))
+    cells = (nodes[:, None] * shape[1] + np.arange(shape[1])) * shape[2] + draws["codes"]
+    amounts = {name: draws[name].repeat(shape[1]) for name in ("weight", "total")}
+    by_cell = pa.table({"cell": cells.ravel(), **amounts}).group_by("cell", use_threads=False)
+    summed = by_cell.aggregate([([], "count_all"), ("weight", "sum"), ("total", "sum")])
+    columns = [
+        np.full(len(summed), tree),
+        *np.unravel_index(summed["cell"].to_numpy(), shape),
+        *[summed[name].to_numpy() for name in ("count_all", "weight_sum", "total_sum")],
+    ]
+    return pa.record_batch(columns, ["tree", "node", "feature", "code", "rows", "weight", "total"])
+
+
+def _grow_branches(points: DataFrame, rule: SplitRule, crowns: _Crowns, tasks: int) -> DataFrame:
+    """All nodes from the open ends down. Each end's draws meet in one task."""
+    sampler = _Sampler(points, rule, crowns)
+
+    def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tree, nodes, draws in sampler(batches):
+            order = nodes.argsort()
+            ends, firsts = np.unique(nodes[order], return_index=True)
+            packed = [part.tobytes() for part in np.split(draws.take(order), firsts[1:])]
+            yield pa.record_batch({"tree": np.full(len(ends), tree), "node": ends, "draws": packed})
+
+    def grow(parts: pa.Table) -> pa.Table:
+        draws = np.frombuffer(b"".join(parts["draws"].to_pylist()), rule.draw_type)
+        return rule.grow_branch(parts["tree"][0].as_py(), parts["node"][0].as_py(), draws)
+
     return (
-        scored.groupBy("tree", "node")
-        .agg(F.max_by(choice, F.struct(F.col("gain").cast("float"), lot)).alias("best"))
-        .select("tree", "node", "best.*")
-        .withColumn("feature", F.when(F.col("gain") > 0, F.col("feature")).otherwise(LEAF))
+        points.mapInArrow(hand_over, "tree long, node long, draws binary")
+        .repartition(tasks, "tree", "node")
+        .groupBy("tree", "node")
+        .applyInArrow(grow, NODE_SCHEMA)
     )

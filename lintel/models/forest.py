@@ -1,51 +1,56 @@
-"""A random forest of deep regression trees that is grown, stored and scored as a table.
+"""A random forest of deep regression trees that is grown and stored as a table.
 
 Two hundred trees of depth 20 have tens of millions of nodes. MLlib keeps them all in one process
 and shuffles a histogram for each, which puts a forest of that size out of its reach. This one
 follows PLANET (Panda et al., 2009): large nodes are split by aggregation (see ``crown``), and a
-branch is handed to a task only once its rows are known to fit (see ``subtrees``). The nodes are
-the rows of a Parquet table, which no single process ever holds.
+branch is handed to a task only once its rows are known to fit (see ``subtrees``). Both use one
+rule, so the forest depends on the rows and the seed alone. The nodes are the rows of a Parquet
+table, which no single process ever holds.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import accumulate
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lintel.functions.arithmetic import at_least, at_most
-from lintel.models import subtrees
-from lintel.models.crown import grow_crown, with_cuts
+from lintel.models.binning import LEAF, in_blocks, learn_bins, value_matrix
+from lintel.models.crown import grow_trees
 from lintel.models.inputs import Inputs
-from lintel.operators.lookup import lookup_join
+from lintel.models.subtrees import NODE_SCHEMA, SplitRule, walk
 from lintel.sources import files
 from lintel.sources.tables import write_table
-from lintel.workspace import measured_checkpoint, ship_with_tasks
+from lintel.sources.task_files import locate_in_task
+from lintel.workspace import measured_checkpoint
 
-NODE_SCHEMA = "tree int, node int, feature int, threshold double, value double, gain double"
-
-# Scoring holds whole trees in a task; this depth bounds one to eight million nodes.
+# Scoring holds one whole tree in a task; this depth bounds it to eight million nodes.
 MAX_DEPTH = 22
 
 DRAWS_PER_TASK = 1_000_000
 TASKS_PER_CORE = 50
-BLOCK_ROWS = 250_000
-GROVE_NODES = 4_000_000
 
-POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
+# Walking this many rows down a tree costs more than reading even the largest tree does.
+SCORING_BLOCK_ROWS = 1_000_000
 
-_MAX_FLOAT = 3e38
+# Labels are rounded to this many bits of their range, or fewer if their sum could overflow.
+_LABEL_BITS = 36
+_SUM_BITS = 60
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. Every split considers every feature."""
+    """The size of a forest. Every split considers every feature, at the edges of its ``bins``."""
 
     trees: int = 200
     max_depth: int = 20
     seed: int = 42
+    bins: int = 1024
 
     def __post_init__(self) -> None:
         if self.trees < 1 or not 0 <= self.max_depth <= MAX_DEPTH:
@@ -76,39 +81,28 @@ class Forest:
     def estimate(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the mean of the trees' estimates as ``output``; it is null if a feature is.
 
-        Each task takes a bounded block of distinct feature vectors through a bounded grove of
-        whole trees, so neither the rows nor the forest need to fit anywhere.
+        Each task streams the stored trees past a large block of its own rows. Neither rows nor
+        nodes are shuffled, and ``rows`` may be a stream.
         """
-        rows = rows.withColumn("x", _feature_array(self.inputs.columns))
-        complete = rows.dropna(subset=self.inputs.columns)
-        points, counted = measured_checkpoint(complete.select("x").distinct(), rows=F.count("*"))
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        blocks = max(math.ceil(counted["rows"] / BLOCK_ROWS), 1)
-        groves = max(math.ceil(self.node_count / GROVE_NODES), cores // blocks)
-        groves = min(groves, self.settings.trees)
-        tasks, cell = min(blocks * groves, cores * TASKS_PER_CORE), ["block", "grove"]
-
-        points = points.withColumn("block", F.pmod(F.hash("x"), F.lit(blocks)))
-        points = points.withColumn("grove", _each_of(range(groves))).repartition(tasks, *cell)
-        nodes = self.nodes.drop("gain").withColumn("grove", F.col("tree") % groves)
-        nodes = nodes.withColumn("block", _each_of(range(blocks))).repartition(tasks, *cell)
-
-        ship_with_tasks(subtrees)
-        numeric = len(self.inputs.numeric)
-        totals = (
-            points.groupBy(*cell)
-            .cogroup(nodes.groupBy(*cell))
-            .applyInArrow(
-                lambda block, grove: subtrees.sum_estimates(block, grove, numeric),
-                "x array<float>, total double, trees long",
-            )
-        )
-        means = totals.groupBy("x").agg((F.sum("total") / F.sum("trees")).alias(output))
-        return lookup_join(rows, means, ["x"]).drop("x")
+        paths, numeric = sorted(self.nodes.inputFiles()), len(self.inputs.numeric)
+
+        def mean_of_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for block in in_blocks(
+                map(pa.RecordBatch.from_struct_array, batches), SCORING_BLOCK_ROWS
+            ):
+                values, total, trees = value_matrix(block.columns), np.zeros(len(block)), 0
+                for nodes, feature, threshold, value in _stored_trees(paths):
+                    total += value[walk(values, nodes, feature, threshold, numeric)]
+                    trees += 1
+                yield pa.array(total / trees, mask=np.isnan(values).any(axis=0))
+
+        # The mark keeps the optimizer from repeating the call in each filter that uses it.
+        estimate = F.arrow_udf(mean_of_trees, "double").asNondeterministic()
+        return rows.withColumn(output, estimate(F.struct(*self.inputs.columns)))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's error reduction, averaged over the trees that split."""
-        splits = self.nodes.where(F.col("feature") != subtrees.LEAF)
+        splits = self.nodes.where(F.col("feature") != LEAF)
         gains = splits.groupBy("tree", "feature").agg(F.sum("gain").alias("gain"))
         share = F.col("gain") / F.sum("gain").over(Window.partitionBy("tree"))
         summed = dict(gains.withColumn("share", share).groupBy("feature").sum("share").collect())
@@ -125,70 +119,60 @@ def fit_forest(
 ) -> Forest:
     """Grow a forest on rows without nulls and save it at ``path``.
 
-    Every tree shuffles its own sample. So that this never swamps the cluster's disks, the trees of
-    a large table are grown a few at a time.
+    Every tree hands its own sample to its branches. So that this never swamps the cluster's disks,
+    the trees of a large table are grown a few at a time.
     """
     spark = train.sparkSession
-    x, y = _feature_array(inputs.columns).alias("x"), F.col(label).cast("double").alias("y")
-    points, counted = measured_checkpoint(train.groupBy(x, y).count(), rows=F.count("*"))
-    if not (rows := counted["rows"]):
+    points, counted = measured_checkpoint(
+        train.groupBy(*inputs.columns, F.col(label).cast("double").alias("label"))
+        .count()
+        .withColumn("fingerprint", F.xxhash64(*inputs.columns, "label", F.lit(settings.seed))),
+        points=F.count("*"),
+        rows=F.sum("count"),
+        lowest=F.min("label"),
+        highest=F.max("label"),
+    )
+    if not counted["points"]:
         raise ValueError("a forest needs at least one training row")
-    points = with_cuts(points, inputs)
+    steps = 2 ** min(_LABEL_BITS, _SUM_BITS - counted["rows"].bit_length())
+    rule = SplitRule(
+        learn_bins(train, inputs, settings.bins),
+        settings.max_depth,
+        settings.seed,
+        counted["lowest"],
+        (counted["highest"] - counted["lowest"]) / steps or 1.0,
+    )
 
     cores = spark.sparkContext.defaultParallelism
-    at_a_time = max(cores * TASKS_PER_CORE * DRAWS_PER_TASK // rows, 1)
+    at_a_time = max(cores * TASKS_PER_CORE * DRAWS_PER_TASK // counted["points"], 1)
     node_counts = {}
     for first in range(0, settings.trees, at_a_time):
         trees = range(settings.trees)[first : first + at_a_time]
-        tasks = max(math.ceil(rows * len(trees) / DRAWS_PER_TASK), cores)
-        draws = _bootstrap(points.repartition(tasks), trees, settings.seed)
-        nodes = _grow(draws, len(inputs.numeric), settings, tasks)
-        node_counts[f"nodes_{first}"] = write_table(nodes, f"{path}/nodes_{first}").row_count
+        tasks = max(math.ceil(counted["points"] * len(trees) / DRAWS_PER_TASK), cores)
+        nodes = grow_trees(points, trees, rule, tasks)
+        by_tree = nodes.repartitionById(min(tasks, len(trees)), "tree")
+        whole = by_tree.sortWithinPartitions("tree", "node")
+        node_counts[f"nodes_{first}"] = write_table(whole, f"{path}/nodes_{first}").row_count
 
     saved = {"node_counts": node_counts, "inputs": asdict(inputs), "settings": asdict(settings)}
     files.write_json(spark, f"{path}/model.json", saved)
     return Forest.load(spark, path)
 
 
-def _feature_array(columns: Sequence[str]) -> Column:
-    """The features in single precision, which halves what is shuffled for every tree."""
-    bounded = [at_least(at_most(F.col(name), _MAX_FLOAT), -_MAX_FLOAT) for name in columns]
-    return F.array(*bounded).cast("array<float>")
-
-
-def _each_of(numbers: range) -> Column:
-    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+def _stored_trees(paths: Sequence[str]) -> Iterator[list[np.ndarray]]:
+    """The nodes, features, thresholds and values of one tree after another."""
+    columns = ["node", "feature", "threshold", "value"]
 
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for path in paths:
+            file_system, location = locate_in_task(path)
+            with file_system.open_input_file(location) as stream:
+                for batch in pq.ParquetFile(stream).iter_batches(
+                    columns=["tree", *columns], use_threads=False
+                ):
+                    for tree in pc.unique(batch["tree"]):
+                        yield batch.filter(pc.equal(batch["tree"], tree))
 
-def _bootstrap(points: DataFrame, trees: range, seed: int) -> DataFrame:
-    """Each ``tree``'s sample of the points, with the ``weight`` that a point has in it.
-
-    A point is drawn a Poisson(1) number of times, decided by a hash, so a retried task draws the
-    same sample. Exact copies are drawn together.
-    """
-    uniform = F.col("uniform")
-    times = sum((uniform > bound).cast("int") for bound in POISSON_CDF)
-    return (
-        points.withColumn("fingerprint", F.xxhash64("x", "y", F.lit(seed)))
-        .withColumn("tree", _each_of(trees))
-        .withColumn("uniform", F.xxhash64("fingerprint", "tree") / 2.0**64 + 0.5)
-        .where(uniform > POISSON_CDF[0])
-        .withColumn("weight", F.col("count") * times)
-        .drop("count", "uniform")
-    )
-
-
-def _grow(draws: DataFrame, numeric: int, settings: ForestSettings, tasks: int) -> DataFrame:
-    """All nodes of the trees in ``draws``."""
-    levels, branches = grow_crown(draws, numeric, settings.max_depth)
-    ship_with_tasks(subtrees)
-    arguments = (numeric, settings.max_depth, settings.seed)
-    nodes = (
-        branches.select("tree", "node", "fingerprint", "x", "y", "weight")
-        .repartition(tasks, "tree", "node")
-        .groupBy("tree", "node")
-        .applyInArrow(lambda branch: subtrees.grow_branch(branch, *arguments), NODE_SCHEMA)
-    )
-    for level in levels:
-        nodes = nodes.union(level.select(*nodes.columns))
-    return nodes
+    for _, parts in groupby(pieces(), lambda piece: piece["tree"][0].as_py()):
+        tree = pa.concat_batches(parts)
+        yield [tree[name].to_numpy() for name in columns]

@@ -1,118 +1,159 @@
-"""The per-task steps of the forest: finish one bounded branch, and walk rows down finished trees.
+"""The forest's one split rule, and the growing of a branch whose rows fit in a task.
 
 Nodes are numbered like a heap: the root is 1 and the children of ``n`` are ``2n`` and ``2n + 1``.
-The first ``numeric`` features send a row left when it is below the threshold. The others are
-category codes and send it left when it equals the threshold, which is a split on one indicator.
+Labels are whole numbers here, so every sum is exact. A node therefore gets the same split whether
+it is given row by row or as a histogram, and however those were added up.
 """
 
+from dataclasses import dataclass
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
-LEAF = -1
-
-# Splits that lower a node's mean squared error by less than this only chase rounding noise.
-MIN_GAIN = 1e-12
-
-
-def feature_matrix(rows: pa.Table) -> np.ndarray:
-    """The ``x`` arrays of ``rows`` as a matrix."""
-    return rows["x"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
-
-def _goes_left(value, feature, threshold, numeric: int) -> np.ndarray:
-    return np.where(feature < numeric, value < threshold, value == threshold)
-
-
-def _best_splits(value, weight, excess, sizes, numeric: int, random: np.random.Generator):
-    """Each node's best feature, threshold and gain.
-
-    The arrays have one row per feature, sorted by node and then by that feature's ``value``, and
-    ``sizes`` gives the nodes' lengths. ``excess`` is the weighted label less its node's mean.
-    Both it and ``weight`` are overwritten, as fresh arrays of this size cost more than the sums.
-    """
-    starts, node = sizes.cumsum() - sizes, np.arange(len(sizes)).repeat(sizes)
-    totals, place = np.add.reduceat(weight[0], starts), np.arange(len(node))
-    ends_run = np.ones(value.shape, bool)
-    ends_run[:, :-1] = value[:, 1:] != value[:, :-1]
-    ends_run[:, starts - 1] = True
-
-    # What goes left is everything so far in the node for a number, and one run for a category.
-    left_weight, left_excess = weight.cumsum(axis=1, out=weight), excess.cumsum(axis=1, out=excess)
-    left_weight[:numeric] -= (totals.cumsum() - totals)[node]
-    for category in range(numeric, len(value)):
-        ends = np.flatnonzero(ends_run[category])
-        for running in (left_weight[category], left_excess[category]):
-            running[ends[1:]] -= running[ends[:-1]]
-    balance = np.multiply(left_weight, totals[node] - left_weight, out=left_weight)
-    gain = np.square(left_excess, out=left_excess)
-    gain *= ends_run & (balance > 0)
-    gain /= np.maximum(balance, 1, out=balance)
-
-    # Small nodes split equally well on many features; a random choice favours none of them.
-    best = np.maximum.reduceat(gain, starts, axis=1)
-    feature = (best + MIN_GAIN * random.random(best.shape)).argmax(axis=0).astype(np.int32)
-    best = best[feature, np.arange(len(sizes))]
-    at = np.maximum.reduceat(place * (gain[feature[node], place] == best[node]), starts)
-    here, following = value[feature, at], value[feature, np.minimum(at + 1, place[-1])]
-    threshold = np.where(feature < numeric, (here.astype(float) + following) / 2, here)
-    useful = best > MIN_GAIN
-    return np.where(useful, feature, LEAF), threshold * useful, best * totals * useful
-
-
-def grow_branch(rows: pa.Table, numeric: int, max_depth: int, seed: int) -> pa.Table:
-    """All nodes under the ``tree`` and ``node`` that ``rows`` share, one level at a time."""
-    rows = rows.sort_by("fingerprint")
-    tree, root = rows["tree"][0].as_py(), rows["node"][0].as_py()
-    x, y = feature_matrix(rows).T.copy(), rows["y"].to_numpy()
-    weight = rows["weight"].to_numpy().astype(float)
-    random = np.random.default_rng([seed, tree, root])
-
-    order, offsets = x.argsort(axis=1, kind="stable"), np.arange(len(x))[:, None] * len(y)
-    excess, side = np.empty(len(y)), np.empty(len(y), np.int8)
-    ids, sizes, levels = np.array([root], np.int32), np.array([len(y)]), []
-    while len(ids):
-        live, node = order[0], np.arange(len(ids)).repeat(sizes)
-        mean = np.bincount(node, weight[live] * y[live]) / np.bincount(node, weight[live])
-        # At the deepest level there is nothing left to explain, which makes every node a leaf.
-        excess[live] = weight[live] * (y[live] - mean[node]) if ids[0] < 2**max_depth else 0
-        feature, threshold, gain = _best_splits(
-            x.take(order + offsets), weight.take(order), excess.take(order), sizes, numeric, random
+from lintel.models.binning import LEAF, Bins, goes_left
+
+NODE_SCHEMA = "tree int, node int, feature int, threshold double, value double, gain double"
+
+
+class Splits(NamedTuple):
+    """Some nodes, with the best ``feature`` and ``code`` to split each and its mean label."""
+
+    node: np.ndarray
+    feature: np.ndarray
+    code: np.ndarray
+    mean: np.ndarray
+    gain: np.ndarray
+
+
+def scramble(keys: np.ndarray, salt: int) -> np.ndarray:
+    """A hash of 64-bit keys for each ``salt``. The constants are those of SplitMix64."""
+    bits = keys.astype(np.uint64) + (salt + 1) * 0x9E3779B97F4A7C15 % 2**64
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return bits ^ bits >> 31
+
+
+@dataclass(frozen=True)
+class SplitRule:
+    """What all nodes share. A label is a whole number of ``label_step`` above the lowest."""
+
+    bins: Bins
+    max_depth: int
+    seed: int
+    lowest_label: float
+    label_step: float
+
+    @property
+    def draw_type(self) -> np.dtype:
+        """A sampled row as it is shuffled: its codes, its weight and its weighted label."""
+        return np.dtype(
+            [("codes", "<u2", (len(self.bins.thresholds),)), ("weight", "<i8"), ("total", "<i8")]
+        )
+
+    def best_splits(
+        self,
+        tree: int,
+        nodes: np.ndarray,
+        sizes: np.ndarray,
+        code: np.ndarray,
+        weight: np.ndarray,
+        total: np.ndarray,
+    ) -> Splits:
+        """The split that lowers each node's squared error most.
+
+        The three arrays hold a run for each feature and node, in that order and sorted by ``code``
+        within; ``sizes`` gives the runs' lengths. A hash decides between equally good features, and
+        a number is cut half way between the bins on either side.
+        """
+        numeric, count = self.bins.numeric, len(nodes)
+        is_candidate = np.ones(len(code), bool)
+        is_candidate[:-1] = code[1:] != code[:-1]
+        is_candidate[sizes.cumsum() - 1] = True
+        (at,) = is_candidate.nonzero()
+        ends = at.searchsorted(sizes.cumsum())
+        lengths = np.diff(ends, prepend=0)
+        categories = slice(ends[numeric * count - 1], None)
+
+        def sides(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            running = amounts.cumsum()[at]
+            whole = np.diff(running[ends - 1], prepend=0)
+            left = running - (running[ends - 1] - whole).repeat(lengths)
+            left[categories] = np.diff(running[categories.start - 1 :])
+            return left.astype(float), (whole.repeat(lengths) - left).astype(float), whole[:count]
+
+        left_weight, right_weight, node_weight = sides(weight)
+        left_total, right_total, node_total = sides(total)
+        step = left_total / left_weight - right_total / np.maximum(right_weight, 1)
+        merit = step * step * (left_weight * right_weight)
+
+        best = np.maximum.reduceat(merit, ends - lengths)
+        by_feature = best.reshape(-1, count)
+        keys = np.arange(len(by_feature))[:, None] << 32 | nodes
+        lots = scramble(keys, self.seed << 32 | tree) | 1
+        feature = (lots * (by_feature == by_feature.max(axis=0))).argmax(axis=0)
+        run = feature * count + np.arange(count)
+        (winners,) = (merit == best.repeat(lengths)).nonzero()
+        cut = at[winners[winners.searchsorted((ends - lengths)[run])]]
+        here, following = code[cut].astype(int), code.take(cut + 1, mode="clip")
+
+        splits = (best[run] > 0) & (nodes < 2**self.max_depth)
+        return Splits(
+            nodes,
+            np.where(splits, feature, LEAF),
+            np.where(feature < numeric, (here + following - 1) // 2, here) * splits,
+            node_total / node_weight,
+            best[run] / node_weight * splits,
+        )
+
+    def node_rows(self, tree: int, splits: Splits) -> pa.Table:
+        """Splits as rows of :data:`NODE_SCHEMA`, in the units of the inputs and the label."""
+        return pa.table(
+            {
+                "tree": np.full(len(splits.node), tree, np.int32),
+                "node": splits.node.astype(np.int32),
+                "feature": splits.feature.astype(np.int32),
+                "threshold": self.bins.threshold(splits.feature, splits.code),
+                "value": self.lowest_label + splits.mean * self.label_step,
+                "gain": splits.gain * self.label_step**2,
+            }
         )
-        levels.append((ids, feature, threshold, mean, gain))
-
-        # All left children come first, then all right ones, so nothing has to be sorted again.
-        splits = feature != LEAF
-        left = _goes_left(x[feature[node], live], feature[node], threshold[node], numeric)
-        side[live] = np.where(splits[node], ~left, LEAF)
-        sides = side.take(order).ravel()
-        order = np.hstack([order.compress(sides == way).reshape(len(x), -1) for way in (0, 1)])
-        sizes = np.hstack([np.bincount(node, way)[splits] for way in (left, ~left)]).astype(int)
-        ids = np.hstack([2 * ids[splits], 2 * ids[splits] + 1])
-
-    columns = [np.concatenate(column) for column in zip(*levels, strict=True)]
-    trees = np.full(len(columns[0]), tree, np.int32)
-    return pa.table([trees, *columns], ["tree", "node", "feature", "threshold", "value", "gain"])
-
-
-def sum_estimates(rows: pa.Table, nodes: pa.Table, numeric: int) -> pa.Table:
-    """For each of ``rows``, the ``total`` of the estimates of the whole ``trees`` in ``nodes``."""
-    if not len(rows):
-        return pa.table({"x": rows["x"], "total": np.zeros(0), "trees": np.zeros(0, np.int64)})
-    x, total = feature_matrix(rows), np.zeros(len(rows))
-    ids = nodes["node"].to_numpy()
-    keys = (nodes["tree"].to_numpy().astype(np.int64) << 32) + ids
-    order = keys.argsort()
-    ids, keys = ids[order], keys[order]
-    feature, threshold, value = (
-        nodes[name].to_numpy()[order] for name in ("feature", "threshold", "value")
-    )
-    left_child = keys.searchsorted(keys + ids)
-    roots = np.flatnonzero(ids == 1)
-    for root in roots:
-        at, walking = np.full(len(x), root), np.arange(len(x))
-        while len(walking := walking[feature[at[walking]] != LEAF]):
-            here = at[walking]
-            left = _goes_left(x[walking, feature[here]], feature[here], threshold[here], numeric)
-            at[walking] = left_child[here] + ~left
-        total += value[at]
-    return pa.table({"x": rows["x"], "total": total, "trees": np.full(len(x), len(roots))})
+
+    def grow_branch(self, tree: int, root: int, draws: np.ndarray) -> pa.Table:
+        """All nodes from ``root`` down, grown level by level from the ``draws`` that reach it."""
+        codes, weight, total = (draws[name].T.copy() for name in ("codes", "weight", "total"))
+        order = codes.argsort(axis=1, kind="stable")
+        offsets = np.arange(len(codes))[:, None] * len(draws)
+        side = np.empty(len(draws), np.int8)
+        nodes, sizes, levels = np.array([root]), np.array([len(draws)]), []
+        while len(nodes):
+            runs = map(np.ravel, [codes.take(order + offsets), weight[order], total[order]])
+            level = self.best_splits(tree, nodes, np.tile(sizes, len(codes)), *runs)
+            levels.append(level)
+
+            # All left children come first, then all right ones, so nothing has to be sorted again.
+            live, place = order[0], np.arange(len(nodes)).repeat(sizes)
+            feature, is_split = level.feature[place], level.feature != LEAF
+            left = goes_left(codes[feature, live], feature, level.code[place], self.bins.numeric)
+            side[live] = np.where(is_split[place], ~left, LEAF)
+            sides = side.take(order).ravel()
+            order = np.hstack(
+                [order.compress(sides == way).reshape(len(codes), -1) for way in (0, 1)]
+            )
+            halves = [np.bincount(place, way)[is_split] for way in (left, ~left)]
+            sizes = np.hstack(halves).astype(int)
+            nodes = np.hstack([2 * nodes[is_split], 2 * nodes[is_split] + 1])
+        return self.node_rows(tree, Splits(*map(np.concatenate, zip(*levels, strict=True))))
+
+
+def walk(
+    values: np.ndarray, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray, numeric: int
+) -> np.ndarray:
+    """For each column of ``values``, the place of its leaf among one tree's rising ``nodes``."""
+    left_child = nodes.searchsorted(2 * nodes)
+    at, walking = np.zeros(values.shape[1], int), np.arange(values.shape[1])
+    while len(walking := walking[feature[at[walking]] != LEAF]):
+        here = at[walking]
+        left = goes_left(values[feature[here], walking], feature[here], threshold[here], numeric)
+        at[walking] = left_child[here] + ~left
+    return at

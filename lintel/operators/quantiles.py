@@ -28,7 +28,8 @@ BUCKETS = 4096
 # A bucket with more rows than this is subdivided before its values are ranked.
 MAX_ROWS_TO_RANK = 1_000_000
 
-_Ranks = Callable[[Column], list[Column]]
+# Gives the array of wanted ranks for a group's number of values.
+_Ranks = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -55,10 +56,11 @@ def exact_quantiles(
     """Exact quantiles of several columns in shared passes; a row counts ``weight`` times."""
     shares = [_share(p) for p in probabilities]
 
-    def ranks(count: Column) -> list[Column]:
+    def ranks(count: Column) -> Column:
+        listed = F.expr(f"array({', '.join(f'{share:f}BD' for share in shares)})")
+        below = F.transform(listed, lambda share: F.floor(share * (count - 1)).cast("long"))
         # The observed quantile is always one of the two values around the interpolated one.
-        below = [F.floor(F.lit(share) * (count - 1)).cast("long") for share in shares]
-        return [position + step for position in below for step in (1, 2)]
+        return F.flatten(F.transform(below, lambda position: F.array(position + 1, position + 2)))
 
     found = _values_at_ranks(_stack(table, columns, [], weight), ["_column"], ranks).collect()
     counts = {row["_column"]: row["_count"] for row in found}
@@ -117,7 +119,7 @@ def group_quantiles(
     found = _values_at_ranks(
         _stack(grouped, columns, by, None),
         [*by, "_column"],
-        lambda count: [rank(p, count) for p in probabilities],
+        lambda count: F.array(*[rank(p, count) for p in probabilities]),
     )
     return found.groupBy(*by).agg(*[pick(*source).alias(name) for name, source in wanted.items()])
 
@@ -170,7 +172,7 @@ def _values_at_ranks(values: DataFrame, groups: list[str], ranks: _Ranks) -> Dat
     brackets = _holding_rank(
         _histogram(values, groups, F.col("_bucket"))
         .withColumn("_count", F.sum("_rows").over(Window.partitionBy(*groups)))
-        .withColumn("_rank", F.explode(F.array_distinct(F.array(*ranks(F.col("_count"))))))
+        .withColumn("_rank", F.explode(F.array_distinct(ranks(F.col("_count")))))
         .withColumn("_within", F.col("_rank"))
     )
     while True:

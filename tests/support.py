@@ -5,6 +5,7 @@ import inspect
 import math
 import os
 import pkgutil
+from contextlib import contextmanager
 
 import duckdb
 
@@ -24,6 +25,7 @@ QUICK = TrainingSettings(
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
+    "BIGINT[]": "array<bigint>",
     "BOOLEAN": "boolean",
     "DATE": "date",
     "DOUBLE": "double",
@@ -53,6 +55,19 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def settings_of(spark, changed):
+    """The session with some settings changed for a while."""
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def database(data_dir):
     """A DuckDB connection with a view for each input table in the folder."""
     connection = duckdb.connect()

@@ -1,13 +1,15 @@
 """The forest against a tree that tries every split of every node."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from lintel.models import crown, forest, subtrees
+from lintel.models import crown, forest
+from lintel.models.binning import LEAF, Bins
+from lintel.models.bootstrap import Bootstrap
 from lintel.models.forest import Forest, ForestSettings, fit_forest
 from lintel.models.inputs import Inputs
-from tests.support import assert_same_rows, table, values_of
+from lintel.models.subtrees import SplitRule
+from tests.support import assert_same_rows, plan_of, rows_of, settings_of, table, values_of
 
 INPUTS = Inputs(["a", "b"], {"kind": 4})
 SCHEMA = "a double, b double, kind int, y double"
@@ -43,9 +45,9 @@ def exhaustive_fit(x, y, weight, depth):
 
 def walk(nodes, point):
     node = 1
-    while (feature := nodes[node]["feature"]) != subtrees.LEAF:
+    while (feature := nodes[node]["feature"]) != LEAF:
         threshold = nodes[node]["threshold"]
-        left = point[feature] < threshold if feature < 2 else point[feature] == threshold
+        left = point[feature] <= threshold if feature < 2 else point[feature] == threshold
         node = 2 * node + (not left)
     return nodes[node]["value"]
 
@@ -59,18 +61,20 @@ def trees_of(fitted):
 def test_a_branch_is_the_greedy_tree(depth):
     x, y = sample(150)
     weight = np.arange(150) % 3 + 1
-    keys = {"tree": [0] * 150, "node": [1] * 150, "fingerprint": range(150)}
-    rows = pa.table({**keys, "x": list(x.astype("float32")), "y": y, "weight": weight})
-    nodes = {node["node"]: node for node in subtrees.grow_branch(rows, 2, depth, 1).to_pylist()}
+    bins = Bins([np.arange(30.0), np.arange(30.0), np.arange(-1.0, 4)], numeric=2)
+    rule = SplitRule(bins, depth, seed=1, lowest_label=y.min(), label_step=2.0**-40)
+    draws = np.empty(150, rule.draw_type)
+    draws["codes"], draws["weight"] = bins.codes(x.T).T, weight
+    draws["total"] = weight * np.rint((y - y.min()) * 2**40)
+    nodes = {node["node"]: node for node in rule.grow_branch(0, 1, draws).to_pylist()}
     assert [walk(nodes, point) for point in x] == pytest.approx(exhaustive_fit(x, y, weight, depth))
 
 
 @pytest.mark.parametrize(("branch_rows", "depth"), [(10_000, 5), (40, 5), (1, 2)])
 def test_trees_are_greedy_wherever_they_are_grown(spark, tmp_path, monkeypatch, branch_rows, depth):
     monkeypatch.setattr(crown, "MAX_BRANCH_ROWS", branch_rows)
-    monkeypatch.setattr(crown, "LEVELS_PER_CHECKPOINT", 2)
     # Every row is drawn exactly once, so the sample is known; a third of it is one row.
-    monkeypatch.setattr(forest, "POISSON_CDF", [-1.0])
+    monkeypatch.setattr("lintel.models.bootstrap._poisson", lambda n: (np.array([n]), np.ones(1)))
     x, y = (np.concatenate([values, values[[0] * 100]]) for values in sample(200))
     fitted = fit_forest(as_table(spark, x, y), INPUTS, "y", str(tmp_path), ForestSettings(2, depth))
     expected = exhaustive_fit(x, y, np.ones(len(y)), depth)
@@ -85,10 +89,13 @@ def saved(spark, tmp_path_factory):
     return Forest.load(spark, path)
 
 
-@pytest.mark.parametrize("block_rows", [10_000, 50])
+@pytest.mark.parametrize("block_rows", [10_000, 10])
 def test_an_estimate_is_the_mean_of_the_trees(spark, saved, monkeypatch, block_rows):
-    monkeypatch.setattr(forest, "BLOCK_ROWS", block_rows)
-    scored = saved.estimate(as_table(spark, *sample(200, seed=1)), "estimate").toPandas()
+    monkeypatch.setattr(forest, "SCORING_BLOCK_ROWS", block_rows)
+    estimated = saved.estimate(as_table(spark, *sample(200, seed=1)), "estimate")
+    assert "Exchange" not in plan_of(estimated)
+    with settings_of(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        scored = estimated.toPandas()
     trees = trees_of(saved)
     expected = [np.mean([walk(nodes, point) for nodes in trees]) for point in scored.to_numpy()]
     assert list(scored.estimate) == pytest.approx(expected)
@@ -118,6 +125,43 @@ def test_how_the_work_is_divided_does_not_change_the_forest(spark, saved, tmp_pa
     assert_same_rows(again.nodes.collect(), saved.nodes.collect())
 
 
+def test_continuous_inputs_split_alike_at_any_node_size_and_partitioning(
+    spark, tmp_path, monkeypatch
+):
+    x, y = sample(4000)
+    x[:, :2] += np.random.default_rng(1).random((4000, 2))
+    train, held_out = as_table(spark, x[:3000], y[:3000]), as_table(spark, x[3000:], y[3000:])
+    in_tasks = fit_forest(train.coalesce(1), INPUTS, "y", f"{tmp_path}/a", ForestSettings(trees=3))
+
+    monkeypatch.setattr(crown, "MAX_BRANCH_ROWS", 150)
+    apart = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.enabled": "false"}
+    with settings_of(spark, apart):
+        summed = fit_forest(train.repartition(13), INPUTS, "y", f"{tmp_path}/b", in_tasks.settings)
+    assert rows_of(summed.nodes) == rows_of(in_tasks.nodes)
+    first, second = (values_of(each.estimate(held_out, "e"), "e") for each in (in_tasks, summed))
+    assert first == second and y[:3000].min() <= min(first) < max(first) <= y[:3000].max()
+
+
+def test_copies_are_drawn_each_on_its_own():
+    counts = np.array([1000, 10**9, *[1] * 500, *[3] * 500])
+    bootstrap = Bootstrap(np.arange(len(counts)), counts)
+    weights = np.array([bootstrap.weights(tree) for tree in range(200)])
+    assert 850 < weights[:, 0].min() and weights[:, 0].max() < 1150
+    for count in (1, 3, 1000, 10**9):
+        drawn = weights[:, counts == count]
+        assert drawn.mean() == pytest.approx(count, rel=0.01)
+        assert drawn.var() == pytest.approx(count, rel=0.25)
+        assert (drawn == 0).mean() == pytest.approx(np.exp(-count), abs=0.01)
+
+
+def test_a_much_repeated_row_is_in_all_two_hundred_trees(spark, tmp_path):
+    rows = [*[(0.0, 0.0, 0, 10.0)] * 1000, *[(float(n), 1.0, 0, 20.0) for n in range(30)]]
+    fitted = fit_forest(table(spark, SCHEMA, rows), INPUTS, "y", str(tmp_path))
+    roots = values_of(fitted.nodes.where("node = 1"), "value")
+    assert len(roots) == 200 and 10 < min(roots) < max(roots) < 10.6
+    assert values_of(fitted.estimate(table(spark, SCHEMA, rows[:1]), "e"), "e") == [10]
+
+
 def test_equal_labels_give_single_leaves(spark, tmp_path):
     flat = as_table(spark, sample(50)[0], [12.3] * 50)
     fitted = fit_forest(flat, INPUTS, "y", str(tmp_path), ForestSettings(trees=3))
