@@ -1,52 +1,46 @@
-"""Gradient-boosted regression trees on MLlib, and their tuning by cross-validation."""
+"""Histogram gradient boosting with squared error, and its tuning by cross-validation.
 
-import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import partial
+A model starts from the mean label, and every tree, the first included, is shrunk by the learning
+rate. Any number of models advance together: one pass over the binned rows sums the histograms for
+the next level of all their trees. A whole tuning grid thus takes as many passes as its largest fit.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
+from dataclasses import asdict, dataclass, field, replace
 from statistics import fmean
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.errors import variance
+from lintel.models.binning import Bins, learn_bins, value_matrix
+from lintel.models.boosting_rows import BoostingRows
+from lintel.models.histograms import Grower, Request, Tree
 from lintel.models.inputs import Inputs
-from lintel.operators.filters import none_null
 from lintel.operators.splitting import FOLDS
 from lintel.sources import files
-from lintel.workspace import checkpoint, side_by_side
-
-MIN_PARTITION_ROWS = 8_000
-MAX_PARTITION_ROWS = 1_000_000
+from lintel.workspace import shared_folder
 
-# Every task carries the lineage of the residuals, so cutting it often is quicker than not.
-TREES_PER_CHECKPOINT = 5
+# A level's histograms, two for each bin of each node, are gathered in one place.
+MAX_DEPTH = 10
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """One configuration of squared-error boosting on binned features."""
+    """One configuration of boosting. Nothing in the fit is random, so it needs no seed."""
 
     rounds: int
     max_depth: int
     learning_rate: float
     min_leaf_rows: int = 1
     bins: int = 255
-    seed: int = 42
-
-    def estimator(self) -> GBTRegressor:
-        """MLlib fits trees to twice the residual, so its step is half the usual learning rate."""
-        return GBTRegressor(
-            lossType="squared",
-            maxIter=self.rounds,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate / 2,
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.bins,
-            seed=self.seed,
-            checkpointInterval=TREES_PER_CHECKPOINT,
-        )
+
+    def __post_init__(self) -> None:
+        if self.rounds < 1 or not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"boosting needs a round, and a depth from 1 to {MAX_DEPTH}")
 
 
 HISTOGRAM_BOOSTING = BoostingSettings(rounds=100, max_depth=5, learning_rate=0.1, min_leaf_rows=20)
@@ -61,30 +55,79 @@ TUNING_GRID = tuple(
 
 @dataclass(frozen=True)
 class Booster:
-    """Fitted boosted trees, with the columns and settings they were fitted with."""
+    """An estimate is ``base`` plus what each of the ``trees`` adds."""
 
-    model: GBTRegressionModel
+    base: float
+    trees: Sequence[Tree]
     inputs: Inputs
     settings: BoostingSettings
 
+    @property
+    def mean_estimate(self) -> float:
+        """The mean estimate over the rows that the model learned from."""
+        return self.base + float(sum(tree.value[1] for tree in self.trees))
+
     def estimate(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the estimate as ``output``, null if a feature is. ``rows`` may be a stream."""
-        scored = self.model.transform(self.inputs.with_vector(rows))
-        estimate = F.when(none_null(self.inputs.columns), F.col("prediction"))
-        return scored.select(*rows.columns, estimate.alias(output))
+        base, trees, numeric = self.base, self.trees, len(self.inputs.numeric)
+
+        def total(values: np.ndarray, is_incomplete: np.ndarray) -> pa.Array:
+            added = sum(tree.value.take(tree.leaves(values, numeric)) for tree in trees)
+            return pa.array(base + added, mask=is_incomplete)
+
+        return rows.withColumn(output, self._of_inputs(total, "double"))
+
+    def explain(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add a map from each input to how far it moves the estimate from :attr:`mean_estimate`.
+
+        Each split on a row's path credits its input with the child's value less the parent's. The
+        map is null if a feature is.
+        """
+        trees, numeric = self.trees, len(self.inputs.numeric)
+        depth = self.settings.max_depth
+
+        def credit(values: np.ndarray, is_incomplete: np.ndarray) -> pa.Array:
+            credits, each = np.zeros(values.T.shape), np.arange(values.shape[1])
+            for tree in trees:
+                nodes = np.ones(len(each), int)
+                for _ in range(depth):
+                    children = tree.step(values, nodes, numeric)
+                    credits[each, tree.feature[nodes]] += tree.value[children] - tree.value[nodes]
+                    nodes = children
+            offsets = np.arange(len(each) + 1) * len(values)
+            return pa.ListArray.from_arrays(offsets, credits.ravel(), mask=pa.array(is_incomplete))
+
+        credits = self._of_inputs(credit, "array<double>")
+        return rows.withColumn(output, F.map_from_arrays(F.lit(self.inputs.columns), credits))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the model saved at ``path``."""
-        self.model.write().overwrite().save(f"{path}/trees")
-        description = {"inputs": asdict(self.inputs), "settings": asdict(self.settings)}
-        files.write_json(spark, f"{path}/model.json", description)
+        """Store the model as one JSON file in the folder ``path``."""
+        saved = asdict(self)
+        saved["trees"] = [
+            {name: part.tolist() for name, part in tree.items()} for tree in saved["trees"]
+        ]
+        files.write_json(spark, f"{path}/model.json", saved)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Booster":
         """Read a model written by :meth:`save`."""
         saved = files.read_json(spark, f"{path}/model.json")
-        model = GBTRegressionModel.load(f"{path}/trees")
-        return cls(model, Inputs(**saved["inputs"]), BoostingSettings(**saved["settings"]))
+        trees = [
+            Tree(**{name: np.array(part) for name, part in tree.items()}) for tree in saved["trees"]
+        ]
+        return cls(
+            saved["base"], trees, Inputs(**saved["inputs"]), BoostingSettings(**saved["settings"])
+        )
+
+    def _of_inputs(
+        self, compute: Callable[[np.ndarray, np.ndarray], pa.Array], result: str
+    ) -> Column:
+        def of_batch(features: pa.Array) -> pa.Array:
+            values = value_matrix(features.flatten())
+            return compute(values, np.isnan(values).any(axis=0))
+
+        # The mark keeps the optimizer from repeating the call in each filter that uses it.
+        return F.arrow_udf(of_batch, result).asNondeterministic()(F.struct(*self.inputs.columns))
 
 
 @dataclass(frozen=True)
@@ -101,50 +144,93 @@ class Trial:
         return fmean(measured) if measured else None
 
 
+@dataclass(frozen=True)
+class Progress:
+    """Half the mean squared error after a round, on the rows learned from and those held back."""
+
+    round_no: int
+    fit_rows: int
+    validation_rows: int
+    fit_loss: float | None
+    validation_loss: float | None
+
+
 def fit_booster(
     train: DataFrame, inputs: Inputs, label: str, settings: BoostingSettings
 ) -> Booster:
     """Fit boosted trees to rows without nulls."""
-    model = settings.estimator().fit(_training_set(train, inputs, label))
-    return Booster(model, inputs, settings)
+    data = _TrainingSet(train, inputs, label, F.lit(0))
+    run = data.run(settings)
+    data.fit([run])
+    return run.booster(inputs)
 
 
-def cross_validate(
+def fit_with_folds(
+    train: DataFrame, inputs: Inputs, label: str, settings: BoostingSettings
+) -> tuple[Booster, dict[int, Booster]]:
+    """A model of all rows and, from the same passes, one without each ``fold`` that has others."""
+    data = _TrainingSet(train, inputs, label, F.col("fold"))
+    whole, *partial = runs = [data.run(settings, fold) for fold in (None, *data.separable_folds)]
+    data.fit(runs)
+    return whole.booster(inputs), {run.held_fold: run.booster(inputs) for run in partial}
+
+
+def fit_until_no_better(
     train: DataFrame,
     inputs: Inputs,
     label: str,
-    grid: Sequence[BoostingSettings] = TUNING_GRID,
-    parallel_fits: int = 12,
+    settings: BoostingSettings,
+    held_back: Column,
+    patience: int = 10,
+    tolerance: float = 1e-7,
+) -> tuple[Booster, list[Progress]]:
+    """Fit to the rows that are not ``held_back``, and report the losses from round 0 on.
+
+    Training ends early once ``patience`` rounds have all failed to bring the held-back rows' loss
+    more than ``tolerance`` below what it was before them.
+    """
+    data = _TrainingSet(train, inputs, label, held_back.cast("int"))
+    run, counts, history = data.run(settings, held_fold=1), data.counts[:2], []
+    for round_no, rows in data.rounds([run]):
+        (errors,) = rows.squared_errors(2).tolist()
+        losses = [
+            error / count / 2 if count else None
+            for error, count in zip(errors, counts, strict=True)
+        ]
+        history.append(Progress(round_no, *counts, *losses))
+        before, *since = [each.validation_loss for each in history[-patience - 1 :]]
+        if counts[1] and len(since) == patience and before - min(since) <= tolerance:
+            run.rounds = round_no
+    return run.booster(inputs), history
+
+
+def cross_validate(
+    train: DataFrame, inputs: Inputs, label: str, grid: Sequence[BoostingSettings] = TUNING_GRID
 ) -> list[Trial]:
     """Measure every setting on each ``fold`` of ``train`` after fitting it to the other folds.
 
-    A shorter run is the start of a longer one, so settings that differ only in their number of
-    trees share one fit, which ``CrossValidator`` cannot do. Each of the ``parallel_fits`` caches
-    its own binned copy of the rows.
+    All fits share their passes, so the settings must agree on ``bins``. A shorter run is the start
+    of a longer one, so settings that differ only in their rounds share one fit.
     """
-    vectors = _training_set(train, inputs, label, ["fold"], parallel_fits)
-    spread = dict(vectors.groupBy("fold").agg(variance(F.col("label"))).collect())
-    folds = [fold for fold in spread if spread[fold] > 0 and len(spread) > 1]
+    data = _TrainingSet(train, inputs, label, F.col("fold"))
+    folds = [fold for fold in data.separable_folds if data.variances[fold] > 0]
 
     def longest(settings: BoostingSettings) -> BoostingSettings:
         alike = [other for other in grid if replace(other, rounds=settings.rounds) == settings]
         return max(alike, key=lambda other: other.rounds)
 
-    def errors_by_length(settings: BoostingSettings, fold: int) -> list[float]:
-        model = settings.estimator().fit(vectors.where(F.col("fold") != fold))
-        return model.evaluateEachIteration(vectors.where(F.col("fold") == fold), "squared")
-
-    runs = sorted({longest(settings) for settings in grid}, key=lambda s: -s.rounds * s.max_depth)
-    fits = [(settings, fold) for settings in runs for fold in folds]
-    jobs = [partial(errors_by_length, *fit) for fit in fits]
-    errors = dict(zip(fits, side_by_side(train.sparkSession, jobs, parallel_fits), strict=True))
-
-    def r2(settings: BoostingSettings, fold: int) -> float | None:
-        if fold not in folds:
-            return None
-        return 1 - errors[longest(settings), fold][settings.rounds - 1] / spread[fold]
-
-    return [Trial(settings, [r2(settings, fold) for fold in range(FOLDS)]) for settings in grid]
+    fits = list(dict.fromkeys((longest(settings), fold) for settings in grid for fold in folds))
+    r2 = {}
+    for round_no, rows in data.rounds([data.run(*fit) for fit in fits]) if fits else ():
+        if ending := [settings for settings in grid if settings.rounds == round_no]:
+            errors = rows.squared_errors(FOLDS).tolist()
+            for settings in ending:
+                for fold in folds:
+                    error = errors[fits.index((longest(settings), fold))][fold]
+                    r2[settings, fold] = 1 - error / (data.counts[fold] * data.variances[fold])
+    return [
+        Trial(settings, [r2.get((settings, fold)) for fold in range(FOLDS)]) for settings in grid
+    ]
 
 
 def best_settings(trials: Sequence[Trial]) -> BoostingSettings:
@@ -157,18 +243,75 @@ def best_settings(trials: Sequence[Trial]) -> BoostingSettings:
     return min(trials, key=rank).settings
 
 
-def _training_set(
-    train: DataFrame, inputs: Inputs, label: str, carry: Sequence[str] = (), parallel_fits: int = 1
-) -> DataFrame:
-    """The ``features`` and ``label`` of each row, checkpointed for repeated passes.
+@dataclass
+class _Run:
+    """A model in the making, which learns from all folds but ``held_fold``."""
 
-    Boosting runs one Spark job per tree level. Needless partitions would multiply the overhead of
-    thousands of jobs, so there are only enough to keep the cores busy and each partition in memory.
-    """
-    narrow = train.select(*inputs.columns, F.col(label).alias("label"), *carry)
-    if not (rows := narrow.count()):
-        raise ValueError("boosting needs at least one training row")
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(rows / (MIN_PARTITION_ROWS * parallel_fits), cores)
-    even = narrow.repartition(math.ceil(max(worthwhile, rows / MAX_PARTITION_ROWS)))
-    return checkpoint(inputs.with_vector(even).select("features", "label", *carry))
+    settings: BoostingSettings
+    held_fold: int | None
+    base: float
+    rounds: int
+    trees: list[Tree] = field(default_factory=list)
+
+    def grower(self, bins: Bins) -> Grower:
+        settings = self.settings
+        return Grower(bins, settings.max_depth, settings.min_leaf_rows, settings.learning_rate)
+
+    def booster(self, inputs: Inputs) -> Booster:
+        return Booster(self.base, self.trees, inputs, self.settings)
+
+
+class _TrainingSet:
+    """Training rows in up to ``FOLDS`` folds, with the count, sum and variance of each's labels."""
+
+    def __init__(self, train: DataFrame, inputs: Inputs, label: str, fold: Column) -> None:
+        self._inputs = inputs
+        self._rows = train.select(*inputs.columns, fold.alias("fold"), F.col(label).alias("label"))
+        figures = self._rows.groupBy("fold").agg(
+            F.count("*"), F.sum("label"), variance(F.col("label"))
+        )
+        found = {row[0]: row[1:] for row in figures.collect()}
+        by_fold = [found.get(number, (0, 0.0, 0.0)) for number in range(FOLDS)]
+        self.counts, self._sums, self.variances = zip(*by_fold, strict=True)
+        self.separable_folds = sorted(found) if len(found) > 1 else []
+
+    def run(self, settings: BoostingSettings, held_fold: int | None = None) -> _Run:
+        """A model that so far only knows the mean of its rows."""
+        used = [fold for fold in range(FOLDS) if fold != held_fold]
+        if not (count := sum(self.counts[fold] for fold in used)):
+            raise ValueError("boosting needs at least one training row")
+        return _Run(
+            settings, held_fold, sum(self._sums[fold] for fold in used) / count, settings.rounds
+        )
+
+    def fit(self, runs: Sequence[_Run]) -> None:
+        """Give each run all its trees."""
+        for _ in self.rounds(runs):
+            pass
+
+    def rounds(self, runs: Sequence[_Run]) -> Iterator[tuple[int, BoostingRows]]:
+        """Add a tree to each unfinished run per round, pausing before the first and after each."""
+        if len({run.settings.bins for run in runs}) > 1:
+            raise ValueError("models that share their passes must have the same number of bins")
+        shared_folder(self._rows.sparkSession)
+        bins = learn_bins(self._rows, self._inputs, runs[0].settings.bins)
+        bases, round_no = [run.base for run in runs], 0
+        with closing(BoostingRows(self._rows, sum(self.counts), bins, bases)) as rows:
+            yield round_no, rows
+            while growers := {
+                n: run.grower(bins) for n, run in enumerate(runs) if run.rounds > round_no
+            }:
+                while requests := [
+                    Request(n, runs[n].held_fold, grower.tree, grower.wanted)
+                    for n, grower in growers.items()
+                    if len(grower.wanted)
+                ]:
+                    for request, histograms in zip(
+                        requests, rows.histograms(requests), strict=True
+                    ):
+                        growers[request.run].grow(histograms)
+                rows.subtract({n: grower.tree for n, grower in growers.items()})
+                for n, grower in growers.items():
+                    runs[n].trees.append(grower.finished())
+                round_no += 1
+                yield round_no, rows

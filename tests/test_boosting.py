@@ -1,17 +1,25 @@
-"""Boosting and its tuning against separate fits."""
+"""Boosting and its tuning against hand-worked cases, exhaustive trees and separate fits."""
+
+from dataclasses import astuple, replace
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lintel.models import boosting_rows
 from lintel.models.boosting import (
+    TUNING_GRID,
     Booster,
     BoostingSettings,
     Trial,
     best_settings,
     cross_validate,
     fit_booster,
+    fit_until_no_better,
 )
 from lintel.models.inputs import Inputs
+from lintel.plans.training import TrainingSettings
 from tests.support import rows_of, table, values_of
 
 INPUTS = Inputs(["size"], {"kind": 3})
@@ -33,12 +41,86 @@ def test_shared_fits_score_like_separate_ones(homes):
         assert trial.fold_r2[fold] == pytest.approx(r2)
 
 
-def test_a_later_tree_removes_the_learning_rate_of_the_residual(spark):
+@pytest.mark.parametrize(
+    ("rounds", "expected"), [(1, [5.5, 5.5, 6.5, 6.5]), (2, [5.05, 5.05, 6.95, 6.95])]
+)
+def test_every_tree_removes_the_learning_rate_of_the_residual(spark, rounds, expected):
     rows = [(size, kind, 10.0 * size + 2 * kind) for size in (0, 1) for kind in (0, 1)]
     square = table(spark, "size double, kind int, y double", rows)
-    booster = fit_booster(square, INPUTS, "y", BoostingSettings(2, 1, learning_rate=0.1))
-    estimates = values_of(booster.estimate(square, "estimate"), "estimate")
-    assert estimates == pytest.approx([0.9, 1.1, 10.9, 11.1])
+    booster = fit_booster(square, INPUTS, "y", BoostingSettings(rounds, 1, learning_rate=0.1))
+    assert values_of(booster.estimate(square, "estimate"), "estimate") == pytest.approx(expected)
+
+
+def greedy_tree(rows, residuals, depth, min_rows):
+    """Each row's estimate by the tree that tries every split."""
+    sides = [rows["size"] <= size for size in rows["size"]] + [rows.kind == k for k in range(-1, 3)]
+    sides = [left.to_numpy() for left in sides if min_rows <= left.sum() <= len(rows) - min_rows]
+    fitted = np.full(len(rows), residuals.mean())
+    if depth and sides:
+        best = max(sides, key=lambda s: sum(residuals[r].sum() ** 2 / r.sum() for r in (s, ~s)))
+        for side in (best, ~best):
+            fitted[side] = greedy_tree(rows[side], residuals[side], depth - 1, min_rows)
+    return fitted
+
+
+def test_trees_are_greedy_over_many_blocks_even_if_the_cache_is_lost(spark, homes, monkeypatch):
+    subtract = boosting_rows.BoostingRows.subtract
+
+    def lose_the_cache_first(rows, trees):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        subtract(rows, trees)
+
+    monkeypatch.setattr(boosting_rows.BoostingRows, "subtract", lose_the_cache_first)
+    monkeypatch.setattr(boosting_rows, "MAX_BLOCK_RESIDUALS", 35)
+    monkeypatch.setattr(boosting_rows, "ROUNDS_PER_CHECKPOINT", 2)
+    booster = fit_booster(homes, INPUTS, "y", BoostingSettings(4, 3, 0.3, min_leaf_rows=25))
+    scored = booster.estimate(homes, "estimate").toPandas()
+    expected = np.full(len(scored), scored.y.mean())
+    for _ in range(4):
+        expected += 0.3 * greedy_tree(scored, scored.y.to_numpy() - expected, 3, 25)
+    assert list(scored.estimate) == pytest.approx(expected)
+
+
+def test_a_grid_takes_the_passes_of_its_largest_fit(homes, monkeypatch):
+    histograms, passes = boosting_rows.BoostingRows.histograms, []
+
+    def count(rows, requests):
+        passes.append(len(requests))
+        return histograms(rows, requests)
+
+    monkeypatch.setattr(boosting_rows.BoostingRows, "histograms", count)
+    grid = [replace(settings, rounds=settings.rounds // 100) for settings in TUNING_GRID]
+    assert all(None not in trial.fold_r2 for trial in cross_validate(homes, INPUTS, "y", grid))
+    assert passes == [12, 12, 12, 6, 6, 6] * 2
+
+
+def test_the_full_size_settings():
+    expected = list(product((100, 200), (3, 6), (0.01, 0.1), [1], [255]))
+    assert [astuple(settings) for settings in TrainingSettings().grid] == expected
+    assert astuple(TrainingSettings().hist_boosting) == (100, 5, 0.1, 20, 255)
+
+
+def test_training_stops_once_held_back_rows_gain_nothing(spark):
+    rows = [(0.0, 0, 0.0, False), (1.0, 0, 8.0, False), (1.0, 0, 7.0, True)]
+    train = table(spark, "size double, kind int, y double, held boolean", rows)
+    settings = BoostingSettings(9, 1, 0.5)
+    booster, history = fit_until_no_better(train, INPUTS, "y", settings, F.col("held"), patience=2)
+    assert [each.fit_loss for each in history] == [8, 2, 1 / 2, 1 / 8, 1 / 32]
+    assert [each.validation_loss for each in history] == [9 / 2, 1 / 2, 0, 1 / 8, 9 / 32]
+    assert astuple(history[-1])[:3] == (len(booster.trees), 2, 1)
+
+    _, history = fit_until_no_better(train, INPUTS, "y", settings, F.lit(False), patience=2)
+    assert [each.validation_loss for each in history] == [None] * 10
+
+
+def test_contributions_worked_out_by_hand(spark):
+    rows = [(size, kind, 10.0 * size + 2 * kind) for size in (0, 1) for kind in (0, 1)]
+    square = table(spark, "size double, kind int, y double", [*rows, (None, 0, None)])
+    booster = fit_booster(square.dropna(), INPUTS, "y", BoostingSettings(1, 2, learning_rate=0.5))
+    expected = [{"size": size, "kind": kind} for size in (-2.5, 2.5) for kind in (-0.5, 0.5)]
+    assert values_of(booster.explain(square, "parts"), "parts") == [*expected, None]
+    assert booster.mean_estimate == 6
 
 
 def test_a_reloaded_model_predicts_the_same(spark, homes, tmp_path):
