@@ -15,13 +15,12 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from lintel.functions.arithmetic import squared_distance
 from lintel.layouts import DOUBLE, layout
-from lintel.operators import seeding
 from lintel.operators.lookup import Lookup, lookup_join, table_bytes
-from lintel.workspace import measured_checkpoint, ship_with_tasks
+from lintel.operators.seeding import starting_centres
+from lintel.workspace import measured_checkpoint
 
-# A group's grid is the finest of these that it fills with no more than about GRID_SIDE² cells.
-CELL_SIZES = (1 / 256, 1 / 64, 1 / 16)
-GRID_SIDE = 256
+# A group's grid has this many cells along the longer side of its extent, however many rows it has.
+GRID_SIDE = 1024
 
 MAX_STEPS = 300
 SEED = 42
@@ -112,30 +111,21 @@ def _for_each_size(table: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 def _starting_centres(points: DataFrame, keys: list[str], seed: int) -> DataFrame:
     """Cluster the cells of each group's grid, each weighted by the rows in it."""
-
-    def cell(size: Column | float) -> list[Column]:
-        return [F.rint(F.col(axis) / size).alias(f"{axis}_cell") for axis in ("x", "y")]
-
-    fitting = [
-        F.when(F.approx_count_distinct(F.xxhash64(*cell(size))) <= GRID_SIDE**2, size)
-        for size in CELL_SIZES
-    ]
     extent = F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
-    always_fitting = F.nullif(extent, F.lit(0.0)) / GRID_SIDE
-    sizes = points.groupBy(*keys).agg(F.least(*fitting, always_fitting).alias("cell_size"))
+    sizes = points.groupBy(*keys).agg((extent / GRID_SIDE).alias("cell_size"))
+    cell = [F.rint(F.try_divide(axis, "cell_size")).alias(f"{axis}_cell") for axis in ("x", "y")]
     grid = (
         lookup_join(points, sizes, keys)
-        .groupBy(*keys, *cell(F.col("cell_size")))
+        .groupBy(*keys, *cell)
         .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("weight"))
     )
 
     def seed_group(cells: pd.DataFrame) -> pd.DataFrame:
-        centres = seeding.starting_centres(
+        centres = starting_centres(
             cells[["x", "y"]].to_numpy(), cells["weight"].to_numpy(), cells["k"].iat[0], seed
         )
         return cells[keys].head(1).assign(centres=[[{"x": x, "y": y} for x, y in centres]])
 
-    ship_with_tasks(seeding)
     schema = StructType([*(grid.schema[key] for key in keys), StructField("centres", _CENTRES)])
     return grid.groupBy(*keys).applyInPandas(seed_group, schema)
 

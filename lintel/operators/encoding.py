@@ -16,16 +16,20 @@ def learn_levels(
 ) -> dict[str, list[str]]:
     """The distinct values of each text column in code point order, found in one pass.
 
-    Every level becomes a column, so more than ``max_levels`` of them raise ``ValueError``: that
-    is an identifier, not a category.
+    Every level becomes a column, so more than ``max_levels`` in one of them raise ``ValueError``:
+    that is an identifier, not a category.
     """
-    pairs = table.select(F.posexplode(F.array(*columns))).dropna().distinct().take(max_levels + 1)
-    if len(pairs) > max_levels:
-        raise ValueError(f"{list(columns)} have more than {max_levels} levels to encode")
-    return {
+    distinct = table.select(F.posexplode(F.array(*columns))).dropna().distinct()
+    # Any more pairs than these would already hold too many of some column.
+    pairs = distinct.take(len(columns) * max_levels + 1)
+    levels = {
         name: sorted(level for position, level in pairs if position == index)
         for index, name in enumerate(columns)
     }
+    for name, found in levels.items():
+        if len(found) > max_levels:
+            raise ValueError(f"{name} has more than {max_levels} levels to encode")
+    return levels
 
 
 def indicator_array(position: Column, size: int) -> Column:

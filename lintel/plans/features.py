@@ -1,6 +1,8 @@
 """Features: gold rows with a capped log price, log areas, location clusters and indicators."""
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +11,12 @@ from lintel.functions.arithmetic import at_least, replace_value
 from lintel.layouts import COORDINATES
 from lintel.models.inputs import Inputs
 from lintel.operators.clustering import centre_array, fit_centres, with_cluster
-from lintel.operators.encoding import OneHot, learn_levels
+from lintel.operators.encoding import MAX_LEVELS, OneHot, learn_levels
 from lintel.operators.scaling import apply_caps, learn_caps
 from lintel.plans.rules import usable_land
 from lintel.sources import files
 from lintel.sources.tables import StoredTable, write_table
-from lintel.workspace import side_by_side
+from lintel.workspace import checkpoint, side_by_side
 
 LABEL = "log_price"
 CLUSTER = "neighborhood_cluster"
@@ -56,9 +58,10 @@ def with_size_features(homes: DataFrame) -> DataFrame:
     )
 
 
-def with_label(homes: DataFrame) -> DataFrame:
-    """Cap ``price`` at the table's 95th percentile and add its logarithm, which models learn."""
-    return apply_caps(homes, learn_caps(homes, ["price"])).withColumn(LABEL, F.log1p("price"))
+def with_label(homes: DataFrame, caps: Mapping[str, float | None] | None = None) -> DataFrame:
+    """Cap ``price``, by default at its 95th percentile, and add its logarithm as the label."""
+    capped = apply_caps(homes, caps or learn_caps(homes, ["price"]))
+    return capped.withColumn(LABEL, F.log1p("price"))
 
 
 @dataclass(frozen=True)
@@ -70,9 +73,9 @@ class CategoryEncoder:
     states: list[str]
 
     @classmethod
-    def fit(cls, homes: DataFrame) -> "CategoryEncoder":
-        """Cluster the homes' coordinates and list their types and states."""
-        levels = learn_levels(homes, ["property_type", "state"])
+    def fit(cls, homes: DataFrame, max_levels: int = MAX_LEVELS) -> "CategoryEncoder":
+        """Cluster the homes' coordinates, and list up to ``max_levels`` types and states."""
+        levels = learn_levels(homes, ["property_type", "state"], max_levels)
         fitted = fit_centres(homes, COORDINATES, [LOCATION_CLUSTERS], CENTRE_TOLERANCE)
         centres = [list(centre) for centre in fitted.table.select(F.inline("centres")).collect()]
         return cls(centres, levels["property_type"], levels["state"])
@@ -106,12 +109,21 @@ class FeatureTable:
     encoder: CategoryEncoder
 
     @classmethod
-    def derive(cls, gold: DataFrame) -> "FeatureTable":
-        """Add the label and the model inputs to gold rows, keeping their other columns."""
-        labelled, encoder = side_by_side(
-            gold.sparkSession, [lambda: with_label(gold), lambda: CategoryEncoder.fit(gold)]
+    def derive(cls, gold: DataFrame, max_levels: int = MAX_LEVELS) -> "FeatureTable":
+        """Add the label and the model inputs to gold rows, keeping their other columns.
+
+        All statistics come from one narrow copy, so the plan behind ``gold`` is not run for each.
+        More than ``max_levels`` types or states raise ``ValueError``.
+        """
+        narrow = checkpoint(gold.select("price", "property_type", "state", *COORDINATES))
+        caps, encoder = side_by_side(
+            gold.sparkSession,
+            [
+                partial(learn_caps, narrow, ["price"]),
+                partial(CategoryEncoder.fit, narrow, max_levels),
+            ],
         )
-        return cls(encoder.locate(with_size_features(labelled)), encoder)
+        return cls(encoder.locate(with_size_features(with_label(gold, caps))), encoder)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureTable":
@@ -123,9 +135,9 @@ class FeatureTable:
         return cls(table, encoder)
 
 
-def build_features(gold: DataFrame, path: str) -> StoredTable:
+def build_features(gold: DataFrame, path: str, max_levels: int = MAX_LEVELS) -> StoredTable:
     """Replace the feature table, with one column per indicator, and store its encoder with it."""
-    features = FeatureTable.derive(gold)
+    features = FeatureTable.derive(gold, max_levels)
     table = features.table
     for group in features.encoder.groups:
         table = group.expand(table)

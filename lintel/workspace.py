@@ -9,11 +9,10 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from threading import Thread
-from types import ModuleType
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -64,7 +63,7 @@ class Measured:
         waiting = Thread(target=lambda: arrived.append(self._observation.get), daemon=True)
         waiting.start()
         waiting.join(OBSERVATION_WAIT_SECONDS)
-        return arrived[0] if arrived else self._source.agg(*self._metrics).first().asDict()
+        return arrived[0] if any(arrived) else self._source.agg(*self._metrics).first().asDict()
 
 
 def measured_checkpoint(table: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -80,11 +79,6 @@ def summary_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def ship_with_tasks(module: ModuleType) -> None:
-    """Send a helper module inside the tasks that call it, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(module)
-
-
 def side_by_side(
     spark: SparkSession, jobs: Sequence[Callable[[], Any]], at_once: int | None = None
 ) -> list[Any]:

@@ -85,6 +85,13 @@ def test_an_identifier_is_not_encoded(spark):
         learn_levels(spark.range(11).select(F.col("id").cast("string")), ["id"], max_levels=10)
 
 
+def test_the_limit_on_levels_is_for_each_column(spark):
+    pairs = spark.range(10).selectExpr("string(id) AS a", "string(-id) AS b", "'same' AS c")
+    assert [*map(len, learn_levels(pairs, ["a", "b"], max_levels=10).values())] == [10, 10]
+    with pytest.raises(ValueError, match="a has more than 9 levels"):
+        learn_levels(pairs, ["c", "a"], max_levels=9)
+
+
 def test_the_split_depends_on_the_key_alone(spark):
     keys = spark.range(2000)
     split = splitting.train_test_split(keys, "id")
