@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lintel.functions.parsing import valid_date_text
+from lintel.incremental.deliveries import Delivery
 from lintel.layouts import LISTING_COLUMNS, LONG, TABLES, TEXT, layout
 from lintel.operators.ranking import first_per_group
 from lintel.sources.versioned import VersionedTable
@@ -24,22 +25,27 @@ def open_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, SCHEMA, ["property_id"])
 
 
-def merge_delivery(table: VersionedTable, number: int, delivery: DataFrame) -> None:
-    """Insert new properties and replace older versions, unless this delivery is already merged.
+def newest_versions(listings: DataFrame) -> DataFrame:
+    """Each property's newest row, with null for an invalid ``run_date``.
+
+    Between rows of equal precedence, the greater text in the other columns decides.
+    """
+    dated = listings.withColumn("run_date", valid_date_text(F.col("run_date")))
+    deciding = dict.fromkeys([*PRECEDENCE.names, *listings.columns])
+    return first_per_group(dated, ["property_id"], [F.desc_nulls_last(name) for name in deciding])
+
+
+def merge_delivery(table: VersionedTable, delivery: Delivery) -> None:
+    """Insert new properties and replace older versions, unless all these rows are already merged.
 
     Only the winning rows are written, and of the stored rows only the deciding columns are read.
     """
-    if number in table.batches():
+    if table.holds(delivery.number, delivery.edition):
         return
-    dated = delivery.select("update_id", *LISTING_COLUMNS).withColumn(
-        "run_date", valid_date_text(F.col("run_date"))
-    )
-    # The hash decides between versions that differ only in other columns, the same way every time.
-    order = [*[F.desc_nulls_last(name) for name in PRECEDENCE.names], F.xxhash64(*LISTING_COLUMNS)]
-    offered = first_per_group(dated, ["property_id"], order)
-
+    offered = newest_versions(delivery.rows.select("update_id", *LISTING_COLUMNS))
     version = F.struct(*PRECEDENCE.names)
-    held = table.read(matching=delivery.select("property_id"))
+    held = table.read(matching=delivery.rows.select("property_id"))
     held = held.select("property_id", version.alias("replaced"))
-    compared = offered.join(held, "property_id", "left")
-    table.upsert(number, compared.where(F.col("replaced").isNull() | (version > F.col("replaced"))))
+    is_newer = F.col("replaced").isNull() | (version > F.col("replaced"))
+    winners = offered.join(held, "property_id", "left").where(is_newer)
+    table.upsert(delivery.number, winners, delivery.edition)

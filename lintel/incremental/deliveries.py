@@ -1,6 +1,6 @@
 """The first crawl and the later updates, seen as one numbered series of deliveries."""
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +8,31 @@ from pyspark.sql import functions as F
 FIRST_CRAWL = 0
 
 
-def deliveries(listings: DataFrame, updates: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each delivery's number and rows, in rising order. First-crawl rows have no ``update_id``.
+class Delivery(NamedTuple):
+    """The ``rows`` that have arrived under a ``number``. The ``edition`` changes as more do."""
 
-    There is one delivery a week, so the list of numbers is short. A delivery's filter reaches the
-    scan, which skips the files and row groups of the others.
+    number: int
+    rows: DataFrame
+    edition: int = 0
+
+
+def deliveries(listings: DataFrame, updates: DataFrame) -> list[Delivery]:
+    """All deliveries in rising order. First-crawl rows have no ``update_id``.
+
+    A delivery is never taken as complete: its edition is a digest of its ids, so a table that has
+    merged only part of it can tell. There is one delivery a week, so the list is short. A
+    delivery's filter reaches the scan, which skips the files and row groups of the others.
     """
-    yield FIRST_CRAWL, listings.withColumn("update_id", F.lit(None).cast("long"))
-    for (number,) in sorted(updates.select("delivery_no").distinct().collect()):
-        yield number, updates.where(F.col("delivery_no") == number)
+    ids = updates.select("delivery_no", "update_id").union(
+        listings.select(F.lit(FIRST_CRAWL), "property_id")
+    )
+    digest = F.xxhash64(F.sum(F.xxhash64("update_id").cast("decimal(38, 0)")))
+    editions = dict(ids.groupBy("delivery_no").agg(digest).collect())
+
+    crawled = listings.withColumn("update_id", F.lit(None).cast("long"))
+    first = Delivery(FIRST_CRAWL, crawled, editions.pop(FIRST_CRAWL, 0))
+    later = [
+        Delivery(number, updates.where(F.col("delivery_no") == number), edition)
+        for number, edition in sorted(editions.items())
+    ]
+    return [first, *later]

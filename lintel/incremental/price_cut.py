@@ -1,11 +1,11 @@
-"""The cleaning stage's price cut, kept current from a stored sketch of a few kilobytes."""
+"""The cleaning stage's price cut, kept current from stored sketches of a few kilobytes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from lintel.functions.parsing import whole_number
-from lintel.incremental.deliveries import FIRST_CRAWL
+from lintel.incremental.deliveries import FIRST_CRAWL, Delivery
 from lintel.layouts import INT, layout
 from lintel.plans.rules import CleaningRules, is_single_home
 from lintel.sources.versioned import VersionedTable
@@ -17,32 +17,39 @@ SCHEMA = layout(delivery_no=INT, sketch=BinaryType())
 
 
 def open_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored sketches: for each delivery, one that covers it and all before it."""
+    """The stored sketches, one for the prices of each delivery."""
     return VersionedTable(spark, path, SCHEMA, ["delivery_no"])
 
 
-def add_delivery(sketches: VersionedTable, number: int, delivery: DataFrame) -> None:
-    """Extend the latest sketch with a new delivery's prices, counting each message once."""
-    if number in sketches.batches():
+def add_delivery(sketches: VersionedTable, delivery: Delivery) -> None:
+    """Sketch a delivery's prices, counting each message once; again if more of it has arrived."""
+    if sketches.holds(delivery.number, delivery.edition):
         return
     price = whole_number(F.col("price")).cast("long")
-    prices = delivery.where(is_single_home()).select("update_id", price.alias("price"))
-    if number != FIRST_CRAWL:
+    prices = delivery.rows.where(is_single_home()).select("update_id", price.alias("price"))
+    if delivery.number != FIRST_CRAWL:
         prices = prices.distinct()
-    extended = (
-        prices.agg(F.kll_sketch_agg_bigint("price", SKETCH_SIZE).alias("sketch"))
-        .union(sketches.read().select("sketch"))
-        .agg(F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch"))
+    sketch = prices.agg(
+        F.lit(delivery.number).alias("delivery_no"),
+        F.kll_sketch_agg_bigint("price", SKETCH_SIZE).alias("sketch"),
     )
-    sketches.replace(number, extended.withColumn("delivery_no", F.lit(number)))
+    sketches.upsert(delivery.number, sketch, delivery.edition)
 
 
 def price_cuts(sketches: VersionedTable, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """The exact ``price_count`` and approximate ``price_cut`` after each delivery."""
+    """The exact ``price_count`` and approximate ``price_cut`` of all deliveries up to each."""
+    numbers = F.lit(sorted(set(sketches.batches())))
+    from_then_on = F.explode(F.filter(numbers, lambda number: number >= F.col("delivery_no")))
     count = F.kll_sketch_get_n_bigint("sketch")
     cut = F.kll_sketch_get_quantile_bigint("sketch", F.lit(rules.price_quantile))
-    return sketches.snapshots().select(
-        "delivery_no",
-        count.alias("price_count"),
-        F.when(count > 0, cut).cast("int").alias("price_cut"),
+    return (
+        sketches.read()
+        .withColumn("delivery_no", from_then_on)
+        .groupBy("delivery_no")
+        .agg(F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch"))
+        .select(
+            "delivery_no",
+            count.alias("price_count"),
+            F.when(count > 0, cut).cast("int").alias("price_cut"),
+        )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lintel.functions.parsing import valid_date_text, whole_number
+from lintel.incremental.deliveries import Delivery
 from lintel.layouts import INT, LONG, TEXT, layout
 from lintel.plans.rules import PRICE_FLOOR
 from lintel.sources.versioned import VersionedTable
@@ -41,11 +42,11 @@ def spells(history: VersionedTable) -> DataFrame:
     )
 
 
-def merge_delivery(history: VersionedTable, number: int, delivery: DataFrame) -> None:
+def merge_delivery(history: VersionedTable, delivery: Delivery) -> None:
     """Work out the spells of the properties in a new delivery again, and store what changed."""
-    if number in history.batches():
+    if history.holds(delivery.number, delivery.edition):
         return
-    arrived = delivery.select(
+    arrived = delivery.rows.select(
         "property_id",
         valid_date_text(F.col("run_date")).alias("run_date"),
         "update_id",
@@ -53,14 +54,15 @@ def merge_delivery(history: VersionedTable, number: int, delivery: DataFrame) ->
     ).where(F.col("run_date").isNotNull() & (F.col("price") >= PRICE_FLOOR))
 
     content = F.struct(*[name for name in SCHEMA.names if name not in _KEYS])
-    held = history.read(matching=delivery.select("property_id")).withColumn("stored", content)
+    held = history.read(matching=delivery.rows.select("property_id")).withColumn("stored", content)
     observations = checkpoint(
         held.unionByName(arrived, allowMissingColumns=True)
         .groupBy(*_KEYS)
         .agg(F.max(F.struct("update_id", "price")).alias("kept"), F.max("stored").alias("stored"))
         .select(*_KEYS, "kept.*", "stored")
     )
-    history.upsert(number, _mark_spells(observations).where(~content.eqNullSafe(F.col("stored"))))
+    changed = _mark_spells(observations).where(~content.eqNullSafe(F.col("stored")))
+    history.upsert(delivery.number, changed, delivery.edition)
 
 
 def _before(window: WindowSpec, order: Column | str) -> WindowSpec:

@@ -1,61 +1,102 @@
-"""Mean prices per region that follow the current listings without reading them all again."""
+"""Mean prices per region after each delivery, kept current without reading the listings again.
 
-from pyspark.sql import DataFrame, SparkSession
+Rows of an early delivery may arrive after later ones, and then change the figures of all deliveries
+in between. So each property keeps its timeline: the deliveries that brought a newer version of it.
+A merge stores the timelines that it changes beside what they were, and their difference corrects
+the net change of each delivery and region.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import ArrayType, DecimalType
 
-from lintel.incremental.current_listings import PRECEDENCE
+from lintel.incremental.current_listings import PRECEDENCE, newest_versions
+from lintel.incremental.deliveries import Delivery
 from lintel.layouts import INT, LONG, REGION_LEVELS, TEXT, layout
-from lintel.operators.aggregates import named_rows, roll_up_levels
+from lintel.operators.aggregates import roll_up_levels
 from lintel.operators.filters import lenient_cast
 from lintel.plans.rules import PRICE_FLOOR
 from lintel.sources.versioned import VersionedTable
 
 # Totals are exact, so that taking a price out again leaves no rounding behind.
 _EXACT = DecimalType(28, 0)
-_REGION = ["region_level", "region"]
+_KEYS = ["delivery_no", "region_level", "region"]
+_FIGURES = ["property_count", "price_total"]
+_TIMELINE = ArrayType(layout(since=INT, version=PRECEDENCE))
 
 SCHEMA = layout(
     delivery_no=INT, region_level=TEXT, region=TEXT, property_count=LONG, price_total=_EXACT
 )
 
 
+def open_timelines(spark: SparkSession, path: str) -> VersionedTable:
+    """Each property's ``timeline``, one entry per delivery at most, and the one it replaced."""
+    schema = layout(property_id=LONG, timeline=_TIMELINE, replaced=_TIMELINE)
+    return VersionedTable(spark, path, schema, ["property_id"])
+
+
 def open_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored totals: one snapshot of all regions for each delivery."""
-    return VersionedTable(spark, path, SCHEMA, _REGION)
+    """The stored totals: what each delivery adds to each region, or takes away from it."""
+    return VersionedTable(spark, path, SCHEMA, _KEYS)
 
 
-def catch_up(totals: VersionedTable, listings: VersionedTable) -> None:
-    """Apply the changes of every delivery that ``listings`` has merged and ``totals`` has not."""
-    done = totals.batches()
-    for number in listings.batches():
-        if number not in done:
-            _apply_changes(totals, number, listings.written_by(number))
+def merge_delivery(timelines: VersionedTable, delivery: Delivery) -> None:
+    """Enter each version that is newer than all its property had up to this delivery."""
+    if timelines.holds(delivery.number, delivery.edition):
+        return
+    offered = newest_versions(delivery.rows.select("property_id", *PRECEDENCE.names))
+    held = timelines.read(matching=delivery.rows.select("property_id"))
+    number, version = F.lit(delivery.number), F.struct(*PRECEDENCE.names)
+    known = F.coalesce("timeline", F.array())
+    is_stale = F.exists(known, lambda entry: (entry.since <= number) & (entry.version >= version))
+    timeline = F.concat(
+        F.filter(known, lambda entry: entry.since < number),
+        F.array(F.struct(number.alias("since"), version.alias("version"))),
+        F.filter(known, lambda entry: entry.version > version),
+    )
+    changed = offered.join(held.drop("replaced"), "property_id", "left").where(~is_stale)
+    changed = changed.select("property_id", timeline.alias("timeline"), known.alias("replaced"))
+    timelines.upsert(delivery.number, changed, delivery.edition)
+
+
+def catch_up(totals: VersionedTable, timelines: VersionedTable) -> None:
+    """Apply the changes of every merge that ``timelines`` holds and ``totals`` does not."""
+    for commit in timelines.commits()[len(totals.commits()) :]:
+        moves = F.concat(_moves(F.col("timeline"), 1), _moves(F.col("replaced"), -1))
+        signed = timelines.written_by(commit).select(F.inline(moves)).select("*", "version.*")
+        typed = lenient_cast(signed, {"price": "int", "postcode": "int"})
+        changes = roll_up_levels(
+            typed.where(F.col("price") >= PRICE_FLOOR),
+            REGION_LEVELS,
+            by=["delivery_no"],
+            property_count=F.col("sign"),
+            price_total=(F.col("sign") * F.col("price")).cast(_EXACT),
+        )
+        totals.replace(commit.batch, _summed(changes.unionByName(totals.read())), commit.edition)
 
 
 def averages_by_delivery(totals: VersionedTable) -> DataFrame:
     """Every region's ``property_count`` and ``avg_price`` as they stood after each delivery."""
+    numbers = F.lit(sorted(set(totals.batches())))
+    from_then_on = F.explode(F.filter(numbers, lambda number: number >= F.col("delivery_no")))
+    standing = _summed(totals.read().withColumn("delivery_no", from_then_on))
     avg_price = F.col("price_total").cast("double") / F.col("property_count")
-    return totals.snapshots().withColumn("avg_price", avg_price).drop("price_total")
+    counted = standing.where(F.col("property_count") > 0)
+    return counted.withColumn("avg_price", avg_price).drop("price_total")
 
 
-def _apply_changes(totals: VersionedTable, number: int, changed: DataFrame) -> None:
-    """Add each new version to its regions and take the version it replaced out of its own."""
-    sides = {1: {"version": F.struct(*PRECEDENCE.names)}, -1: {"version": F.col("replaced")}}
-    signed = changed.select(named_rows("sign", sides)).select("sign", "version.*")
-    counted = lenient_cast(signed, {"price": "int", "postcode": "int"}).where(
-        F.col("price") >= PRICE_FLOOR
-    )
-    changes = roll_up_levels(
-        counted,
-        REGION_LEVELS,
-        property_count=F.col("sign"),
-        price_total=(F.col("sign") * F.col("price")).cast(_EXACT),
-    )
-    updated = (
-        changes.unionByName(totals.read().drop("delivery_no"))
-        .groupBy(*_REGION)
-        .agg(*[F.sum(name).alias(name) for name in ("property_count", "price_total")])
-        .where(F.col("property_count") > 0)
-    )
-    totals.replace(number, updated.withColumn("delivery_no", F.lit(number)))
+def _moves(timeline: Column, sign: int) -> Column:
+    """Each version entering its regions with its delivery, and leaving them with the next one's."""
+
+    def both_ways(entry: Column, index: Column) -> Column:
+        number, earlier = entry.since.alias("delivery_no"), F.get(timeline, index - 1)
+        return F.array(
+            F.struct(number, F.lit(sign).alias("sign"), entry.version.alias("version")),
+            F.struct(number, F.lit(-sign).alias("sign"), earlier.version.alias("version")),
+        )
+
+    return F.flatten(F.transform(timeline, both_ways))
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_KEYS).agg(*[F.sum(name).alias(name) for name in _FIGURES])

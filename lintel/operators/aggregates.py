@@ -45,18 +45,21 @@ def group_means(
     return table.where(all_of(F.col(key).isNotNull() for key in by)).groupBy(*by).agg(*named)
 
 
-def roll_up_levels(table: DataFrame, levels: Sequence[str], **amounts: Column) -> DataFrame:
+def roll_up_levels(
+    table: DataFrame, levels: Sequence[str], by: Sequence[str] = (), **amounts: Column
+) -> DataFrame:
     """Sum the named ``amounts`` for each ``region_level`` and ``region``, in one scan.
 
     Each of the ``levels`` columns is a grouping of its own, and ``region`` is its value as text.
-    A null leaves a row out of that level only.
+    A null leaves a row out of that level only. The columns ``by`` subdivide every region.
     """
-    finest = table.groupBy(*levels).agg(*[F.sum(v).alias(name) for name, v in amounts.items()])
+    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    finest = table.groupBy(*by, *levels).agg(*sums)
     regions = {level: {"region": F.col(level).cast("string")} for level in levels}
     return (
-        finest.select(named_rows("region_level", regions), *amounts)
+        finest.select(*by, named_rows("region_level", regions), *amounts)
         .where(F.col("region").isNotNull())
-        .groupBy("region_level", "region")
+        .groupBy(*by, "region_level", "region")
         .agg(*[F.sum(name).alias(name) for name in amounts])
     )
 

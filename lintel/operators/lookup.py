@@ -16,6 +16,9 @@ ROWS_PER_SALT = 500_000
 # in the ordinary way.
 MAX_SALTED_KEYS = 10_000
 
+# A stream's busy keys are not known in advance, so each of its keys is dealt over this many tasks.
+STREAM_SALTS = 16
+
 _SLOT_BYTES = 8
 
 
@@ -28,9 +31,10 @@ def _value_bytes(value: Column, data_type: DataType) -> Column | int:
     return _SLOT_BYTES
 
 
-def table_bytes(table: DataFrame) -> Column:
-    """An aggregate that gives the size of ``table`` in memory."""
-    sizes = [_value_bytes(table[field.name], field.dataType) for field in table.schema]
+def table_bytes(table: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """An aggregate that gives the size in memory of ``table``, or of some of its ``columns``."""
+    schema = table.schema
+    sizes = [_value_bytes(table[name], schema[name].dataType) for name in columns or schema.names]
     return F.coalesce(F.sum(F.lit(sum(sizes, _SLOT_BYTES))), F.lit(0))
 
 
@@ -62,8 +66,7 @@ class Lookup:
         if self.is_small:
             joined = rows.join(F.broadcast(self.table), keys, how)
         elif rows.isStreaming:
-            # A stream's busy keys are not known in advance; its batch size bounds each task.
-            joined = rows.join(self.table, keys, how)
+            joined = _evenly_salted_join(rows, self.table, keys, how)
         else:
             joined = salted_join(rows, self.table, keys, how)
         added = [name for name in self.table.columns if name not in keys]
@@ -96,3 +99,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     left = with_salts(rows).withColumn("_salt", salt).drop("_key_hash", "_salts")
     right = with_salts(lookup).withColumn("_salt", every_salt).drop("_key_hash", "_salts")
     return left.join(right.hint("merge"), [*keys, "_salt"], how)
+
+
+def _evenly_salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    left = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(STREAM_SALTS)))
+    right = lookup.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+    return left.join(right, [*keys, "_salt"], how)

@@ -1,11 +1,9 @@
-"""Keep stored tables current. Given the same ``output`` again, they take only new deliveries."""
-
-from collections.abc import Iterator
+"""Keep stored tables current. Given the same ``output`` again, they merge only what is new."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.incremental import current_listings, price_cut, price_history, regional_totals
-from lintel.incremental.deliveries import deliveries
+from lintel.incremental.deliveries import Delivery, deliveries
 from lintel.sources.tables import read_table
 from lintel.sources.versioned import VersionedTable
 from lintel.workspace import output_folder
@@ -17,7 +15,7 @@ def listing_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     Versions are ordered by crawl time, with an invalid one as oldest, and then by message id. The
     winner replaces the whole row. The stored table has all listing columns.
     """
-    listings = _merged_listings(spark, data_dir, output_folder(spark, output))
+    listings = merged_listings(spark, data_dir, output_folder(spark, output))
     return listings.read().select("property_id", "update_id", "run_date", *current_listings.DETAILS)
 
 
@@ -30,8 +28,11 @@ def incremental_regional_averages(
     loses its price leaves its old regions. Delivery 0 is the first crawl.
     """
     output = output_folder(spark, output)
-    totals = regional_totals.open_table(spark, f"{output}/regional_totals")
-    regional_totals.catch_up(totals, _merged_listings(spark, data_dir, output))
+    timelines = regional_totals.open_timelines(spark, f"{output}/property_timelines")
+    for delivery in _deliveries(spark, data_dir):
+        regional_totals.merge_delivery(timelines, delivery)
+    totals = regional_totals.open_table(spark, f"{output}/regional_changes")
+    regional_totals.catch_up(totals, timelines)
     return regional_totals.averages_by_delivery(totals)
 
 
@@ -44,8 +45,8 @@ def listing_price_history(
     without a valid crawl time or a plausible price are ignored.
     """
     history = price_history.open_table(spark, f"{output_folder(spark, output)}/price_history")
-    for number, delivery in _deliveries(spark, data_dir):
-        price_history.merge_delivery(history, number, delivery)
+    for delivery in _deliveries(spark, data_dir):
+        price_history.merge_delivery(history, delivery)
     return price_history.spells(history)
 
 
@@ -57,18 +58,19 @@ def approx_running_price_cut(
     Every version of a single home adds its price. The cut is an observed price within 1% of rank.
     """
     sketches = price_cut.open_table(spark, f"{output_folder(spark, output)}/price_sketches")
-    for number, delivery in _deliveries(spark, data_dir):
-        price_cut.add_delivery(sketches, number, delivery)
+    for delivery in _deliveries(spark, data_dir):
+        price_cut.add_delivery(sketches, delivery)
     return price_cut.price_cuts(sketches)
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> Iterator[tuple[int, DataFrame]]:
+def _deliveries(spark: SparkSession, data_dir: str) -> list[Delivery]:
     listings = read_table(spark, data_dir, "listings")
     return deliveries(listings, read_table(spark, data_dir, "listing_updates"))
 
 
-def _merged_listings(spark: SparkSession, data_dir: str, output: str) -> VersionedTable:
+def merged_listings(spark: SparkSession, data_dir: str, output: str) -> VersionedTable:
+    """The table of current listings in ``output``, with all deliveries merged into it."""
     listings = current_listings.open_table(spark, f"{output}/current_listings")
-    for number, delivery in _deliveries(spark, data_dir):
-        current_listings.merge_delivery(listings, number, delivery)
+    for delivery in _deliveries(spark, data_dir):
+        current_listings.merge_delivery(listings, delivery)
     return listings

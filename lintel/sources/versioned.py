@@ -3,7 +3,8 @@
 Every batch is written to a folder of its own and counts only when its marker exists, so a write
 that stops half way is invisible and is simply done again. A batch holds just the rows that
 changed; now and then a full snapshot is written, which keeps reads to a bounded number of folders.
-Nothing is ever overwritten or removed. One job writes to a table at a time.
+Files are sorted by key, so a read of some keys skips the parts outside their range. Nothing is ever
+overwritten or removed. One job writes to a table at a time.
 """
 
 import uuid
@@ -11,12 +12,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lintel.operators.lookup import Lookup
+from lintel.functions.arithmetic import all_of
+from lintel.operators.lookup import Lookup, table_bytes
+from lintel.operators.ranking import first_per_group
 from lintel.sources import files
+from lintel.workspace import Measured, measured_checkpoint
 
 SNAPSHOT_EVERY = 16
 VERSION = "table_version"
@@ -24,20 +28,32 @@ VERSION = "table_version"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
-class _Commit(NamedTuple):
+class Commit(NamedTuple):
+    """A stored batch. ``edition`` tells apart the batches that were offered under one number."""
+
     version: int
     kind: str
     attempt: str
     batch: int
+    edition: int = 0
+    # Markers from before sizes were recorded count as too large to broadcast.
+    key_bytes: int = 2**62
+
+    @classmethod
+    def named(cls, name: str) -> "Commit":
+        """The commit that a marker's name spells out."""
+        version, kind, attempt, *numbers = name.split("_")
+        return cls(int(version), kind, attempt, *map(int, numbers))
 
     @property
-    def name(self) -> str:
+    def folder(self) -> str:
+        """The name of the folder with the batch's rows."""
         return f"{self.version:08d}_{self.kind}_{self.attempt}_{self.batch}"
 
-    @classmethod
-    def named(cls, name: str) -> "_Commit":
-        version, kind, attempt, batch = name.split("_")
-        return cls(int(version), kind, attempt, int(batch))
+    @property
+    def name(self) -> str:
+        """The name of the marker."""
+        return f"{self.folder}_{self.edition}_{self.key_bytes}"
 
 
 @dataclass(frozen=True)
@@ -49,74 +65,97 @@ class VersionedTable:
     schema: StructType
     keys: Sequence[str]
 
+    def commits(self) -> list[Commit]:
+        """The batches written so far, in the order they were written."""
+        return [Commit.named(name) for name in files.list_names(self.spark, f"{self.path}/commits")]
+
     def batches(self) -> list[int]:
-        """The numbers of the batches written so far, in the order they were written."""
-        return [commit.batch for commit in self._commits()]
+        """The numbers of those batches."""
+        return [commit.batch for commit in self.commits()]
+
+    def holds(self, batch: int, edition: int = 0) -> bool:
+        """Whether this edition is the last one that was written under the number ``batch``."""
+        return {commit.batch: commit.edition for commit in self.commits()}.get(batch) == edition
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns occur in ``matching``."""
-        commits = self._since_snapshot(self._commits())
-        rows = self._scan(commits)
-        if matching is not None and commits:
-            rows = Lookup.of(matching.distinct(), matching.columns).attach(rows, "inner")
-        if len(commits) > 1:
-            rows = self._latest(rows)
-        return rows.select(*self.schema.names)
-
-    def written_by(self, batch: int) -> DataFrame:
-        """The rows that one batch inserted or changed."""
-        (commit,) = [commit for commit in self._commits() if commit.batch == batch]
+        """The current rows, or only those whose first key is in the one column of ``matching``."""
+        live = self._since_snapshot(self.commits())
+        snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
+        if matching is not None and live:
+            key, distinct = self.keys[0], matching.distinct()
+            distinct, found = measured_checkpoint(
+                distinct, size=table_bytes(distinct), low=F.min(key), high=F.max(key)
+            )
+            wanted = Lookup(distinct, [key], found["size"])
+            in_range = F.col(key).between(F.lit(found["low"]), F.lit(found["high"]))
+            snapshot = wanted.attach(snapshot.where(in_range), "inner")
+            changes = wanted.attach(changes.where(in_range), "inner")
+        if len(live) > 1:
+            snapshot = self._overlay(snapshot, changes, sum(each.key_bytes for each in live[1:]))
+        return snapshot.select(*self.schema.names)
+
+    def written_by(self, batch: int | Commit) -> DataFrame:
+        """The rows that a commit, or the last one of a batch number, inserted or changed."""
+        *_, commit = [commit for commit in self.commits() if batch in (commit, commit.batch)]
         return self._scan([commit]).where(F.col(VERSION) == commit.version).drop(VERSION)
 
-    def snapshots(self) -> DataFrame:
-        """The rows of all full snapshots, past and present."""
-        commits = [commit for commit in self._commits() if commit.kind == _SNAPSHOT]
-        return self._scan(commits).drop(VERSION)
+    def superseded(self) -> list[str]:
+        """The folders from before the last snapshot, which may be expired between finished runs."""
+        live = self._since_snapshot(self.commits())
+        first_needed = f"{live[0].version:08d}" if live else ""
+        names = files.list_names(self.spark, self.path)
+        return [
+            f"{self.path}/{name}" for name in names if name[0].isdigit() and name < first_needed
+        ]
 
-    def upsert(self, batch: int, rows: DataFrame) -> None:
+    def upsert(self, batch: int, rows: DataFrame, edition: int = 0) -> None:
         """Insert ``rows``, which hold each key at most once, over any stored rows of those keys."""
-        commits = self._commits()
+        commits = self.commits()
         live = self._since_snapshot(commits)
-        rows = self._stamped(rows, commits)
+        rows, kind = self._stamped(rows, len(commits)), _CHANGES if live else _SNAPSHOT
         if len(live) >= SNAPSHOT_EVERY:
-            merged = self._latest(self._scan(live).unionByName(rows))
-            self._commit(commits, _SNAPSHOT, batch, merged)
-        else:
-            self._commit(commits, _CHANGES if live else _SNAPSHOT, batch, rows)
+            rows, measured = measured_checkpoint(rows, size=table_bytes(rows, self.keys))
+            key_bytes = measured["size"] + sum(commit.key_bytes for commit in live[1:])
+            changes = self._scan(live[1:]).unionByName(rows)
+            rows, kind = self._overlay(self._scan(live[:1]), changes, key_bytes), _SNAPSHOT
+        self._commit(len(commits), kind, batch, edition, rows)
 
-    def replace(self, batch: int, rows: DataFrame) -> None:
+    def replace(self, batch: int, rows: DataFrame, edition: int = 0) -> None:
         """Make ``rows`` the whole current table."""
-        commits = self._commits()
-        self._commit(commits, _SNAPSHOT, batch, self._stamped(rows, commits))
-
-    def _commits(self) -> list[_Commit]:
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        return [_Commit.named(name) for name in names]
+        version = len(self.commits())
+        self._commit(version, _SNAPSHOT, batch, edition, self._stamped(rows, version))
 
     @staticmethod
-    def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
+    def _since_snapshot(commits: list[Commit]) -> list[Commit]:
         start = max((c.version for c in commits if c.kind == _SNAPSHOT), default=0)
         return commits[start:]
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def _scan(self, commits: list[Commit]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(VERSION, LongType())])
-        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{c.name}" for c in commits])
+        folders = [f"{self.path}/{commit.folder}" for commit in commits]
         # Told that a new table is empty, the optimizer drops the first batch's joins with it.
-        return rows.where(F.lit(bool(commits)))
+        return self.spark.read.schema(schema).parquet(*folders).where(F.lit(bool(commits)))
+
+    def _overlay(self, snapshot: DataFrame, changes: DataFrame, key_bytes: int) -> DataFrame:
+        """The newest change of each key, and the snapshot's rows of all other keys.
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        # A key has at most one row in each folder, so these windows stay tiny.
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION))
-        ranked = rows.withColumn("age", F.row_number().over(newest_first))
-        return ranked.where(F.col("age") == 1).drop("age")
+        Only the changes are ranked. While their keys fit a broadcast, the snapshot just streams by.
+        """
+        changed = Lookup(changes.select(*self.keys), self.keys, key_bytes)
+        keys = F.broadcast(changed.table) if changed.is_small else changed.table
+        same_key = all_of(snapshot[key].eqNullSafe(keys[key]) for key in self.keys)
+        newest = first_per_group(changes, self.keys, [F.desc(VERSION)])
+        return snapshot.join(keys, same_key, "left_anti").unionByName(newest)
 
-    def _stamped(self, rows: DataFrame, commits: list[_Commit]) -> DataFrame:
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        return rows.select(*columns, F.lit(len(commits)).cast("long").alias(VERSION))
+        return rows.select(*columns, F.lit(version).cast("long").alias(VERSION))
 
-    def _commit(self, commits: list[_Commit], kind: str, batch: int, rows: DataFrame) -> None:
-        if any(commit.batch == batch for commit in commits):
+    def _commit(self, version: int, kind: str, batch: int, edition: int, rows: DataFrame) -> None:
+        if self.holds(batch, edition):
             raise ValueError(f"batch {batch} is already in {self.path}")
-        commit = _Commit(len(commits), kind, uuid.uuid4().hex[:8], batch)
-        rows.write.parquet(f"{self.path}/{commit.name}")
+        commit = Commit(version, kind, uuid.uuid4().hex[:8], batch, edition)
+        ordered = Measured(rows.sortWithinPartitions(*self.keys), size=table_bytes(rows, self.keys))
+        ordered.table.write.parquet(f"{self.path}/{commit.folder}")
+        commit = commit._replace(key_bytes=ordered.figures()["size"])
         files.write_json(self.spark, f"{self.path}/commits/{commit.name}", commit._asdict())

@@ -3,12 +3,13 @@
 import pytest
 
 from lintel.incremental import current_listings, price_history
-from lintel.incremental.deliveries import deliveries
+from lintel.incremental.deliveries import Delivery, deliveries
 from lintel.queries import deliveries as jobs
 from lintel.queries import deliveries_sql
 from lintel.sources import files
 from lintel.sources.tables import read_table
-from tests.support import assert_matches_sql
+from tests import odd_tables
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 @pytest.mark.parametrize(
@@ -21,9 +22,9 @@ from tests.support import assert_matches_sql
 def test_order_and_repeats_do_not_matter(spark, odd_dir, tmp_path, module, folder, job):
     stored = module.open_table(spark, f"{tmp_path}/{folder}")
     tables = [read_table(spark, odd_dir, name) for name in ("listings", "listing_updates")]
-    for number, delivery in reversed(list(deliveries(*tables))):
-        module.merge_delivery(stored, number, delivery)
-    module.merge_delivery(stored, 99, tables[1])
+    for delivery in reversed(deliveries(*tables)):
+        module.merge_delivery(stored, delivery)
+    module.merge_delivery(stored, Delivery(99, tables[1]))
     assert stored.written_by(99).isEmpty()
 
     expected = getattr(deliveries_sql, job.__name__.upper())
@@ -31,6 +32,37 @@ def test_order_and_repeats_do_not_matter(spark, odd_dir, tmp_path, module, folde
     assert stored.batches() == [5, 2, 1, 0, 99]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.listing_upsert,
+        jobs.incremental_regional_averages,
+        jobs.listing_price_history,
+        jobs.approx_running_price_cut,
+    ],
+)
+def test_late_rows_and_a_late_lower_number_give_what_a_fresh_run_gives(
+    spark, odd_dir, tmp_path, job
+):
+    rows, inbox, output = odd_tables.build(), tmp_path / "inbox", tmp_path / "out"
+
+    def is_late(update):
+        return update["delivery_no"] == 2 or (
+            update["delivery_no"] == 1 and update["update_id"] % 2
+        )
+
+    for part in (0, 1):
+        updates = [row for row in rows["listing_updates"] if is_late(row) == part]
+        odd_tables.write(inbox, "listings", rows["listings"][part::2], part)
+        odd_tables.write(inbox, "listing_updates", updates, part)
+        resumed = job(spark, str(inbox), str(output))
+    assert_same_rows(resumed.collect(), job(spark, odd_dir).collect())
+
+    commits = set(output.glob("*/commits/*"))
+    job(spark, odd_dir, str(output))
+    assert set(output.glob("*/commits/*")) == commits
+
+
 def test_a_stop_before_a_commit_loses_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch):
     write_json, stopped = files.write_json, set()
 

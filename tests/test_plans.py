@@ -43,4 +43,4 @@ def test_gold_and_features_move_no_rows(spark, odd_dir, explained):
 
 def test_a_delivery_is_filtered_in_the_scan(spark, odd_dir, explained):
     tables = [read_table(spark, odd_dir, name) for name in ("listings", "listing_updates")]
-    assert "EqualTo(delivery_no,5)" in explained(dict(deliveries(*tables))[5])
+    assert "EqualTo(delivery_no,5)" in explained(deliveries(*tables)[-1].rows)
