@@ -6,6 +6,7 @@ where it left off. No job sets a watermark, because a row must count however lat
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ BATCH_BYTES = 64 * 2**30
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,7 +62,7 @@ def upsert_to_table(
     table = VersionedTable(spark, path, aggregates.schema, keys)
 
     def store(changed: DataFrame, batch: int) -> None:
-        if batch in table.batches():
+        if table.holds(batch):
             # The batch was stored just before a stop. It must still run, to rebuild its state.
             changed.write.format("noop").mode("append").save()
         else:
@@ -81,12 +83,17 @@ def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless a state store is chosen, start queries with RocksDB: the ids seen outgrow memory."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    """Unless a state store is chosen, start queries with RocksDB: the ids seen outgrow memory.
+
+    A query copies the session's settings as it starts, so the choice is taken back at once. Queries
+    start one at a time, or one could take it back from under another.
+    """
+    with _STARTING:
+        if spark.conf.get(_STATE_STORE, None):
+            yield
+            return
+        spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_STATE_STORE)

@@ -1,5 +1,8 @@
 """Streams give the batch result across restarts, replays and any arrival order."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lintel.layouts import LISTING_COLUMNS
@@ -64,6 +67,16 @@ def test_a_batch_stored_before_a_stop_counts_once(spark, inbox, tmp_path, odd_di
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_streams_that_start_together_all_keep_their_state_on_disk(spark):
+    def start(seconds):
+        with runtime._state_on_disk(spark):
+            time.sleep(seconds)
+            return spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+    with ThreadPoolExecutor(3) as pool:
+        assert all("RocksDB" in store for store in pool.map(start, [0.05, 0.1, 0.15]))
+
+
 def test_requests_are_valued_once_by_the_model_saved_first(spark, inbox, tmp_path, odd_dir):
     output = f"{tmp_path}/out"
     arrive(inbox, "valuation_requests", 1)
