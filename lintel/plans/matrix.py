@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from lintel.operators.filters import drop_missing
 from lintel.operators.scaling import apply_caps, learn_caps
 from lintel.operators.splitting import held_out_rows, train_rows, train_test_split
-from lintel.plans.features import NUMERIC_FEATURES, CategoryEncoder, with_size_features
+from lintel.plans.features import LABEL, NUMERIC_FEATURES, CategoryEncoder, with_size_features
 from lintel.sources import files
-from lintel.workspace import Measured
+from lintel.workspace import Measured, measured_checkpoint
 
 log = logging.getLogger(__name__)
 
+MATRIX_COLUMNS = ("property_id", "split", "actual_price", LABEL, *NUMERIC_FEATURES)
+
 
 def complete_cases(homes: DataFrame) -> DataFrame:
     """The rows that have a price and every feature, each assigned to a ``split`` and ``fold``."""
@@ -28,17 +30,21 @@ class ModelMatrix:
 
     table: DataFrame
     caps: dict[str, float | None]
+    train_count: int
 
     @classmethod
     def of(cls, homes: DataFrame) -> "ModelMatrix":
         """Drop incomplete rows, split the rest and cap each feature at its training quantile."""
-        counted = Measured(homes, rows=F.count("*"))
-        after = complete_cases(counted.table).count()
-        before = counted.figures()["rows"]
-        log.info("%d rows before and %d after dropping incomplete ones", before, after)
-        rows = complete_cases(homes)
-        caps = learn_caps(train_rows(rows), NUMERIC_FEATURES)
-        return cls(apply_caps(rows, caps), caps)
+        before = Measured(homes, rows=F.count("*"))
+        after = Measured(complete_cases(before.table), rows=F.count("*"))
+        # Exact quantiles take several passes, which read this narrow copy.
+        features, train = measured_checkpoint(
+            train_rows(after.table).select(*NUMERIC_FEATURES), rows=F.count("*")
+        )
+        counts = before.figures()["rows"], after.figures()["rows"]
+        log.info("%d rows before and %d after dropping incomplete ones", *counts)
+        caps = learn_caps(features, NUMERIC_FEATURES)
+        return cls(apply_caps(complete_cases(homes), caps), caps, train["rows"])
 
     @property
     def train(self) -> DataFrame:
@@ -57,6 +63,7 @@ class Preparation:
 
     encoder: CategoryEncoder
     caps: dict[str, float | None]
+    train_rows: int
 
     def apply(self, homes: DataFrame) -> DataFrame:
         """Give unpriced homes the features of the model matrix, row by row."""
@@ -70,4 +77,4 @@ class Preparation:
     def load(cls, spark: SparkSession, folder: str) -> "Preparation":
         """Read what :meth:`save` stored."""
         saved = files.read_json(spark, f"{folder}/preparation.json")
-        return cls(CategoryEncoder(**saved["encoder"]), saved["caps"])
+        return cls(CategoryEncoder(**saved["encoder"]), saved["caps"], saved["train_rows"])

@@ -23,6 +23,7 @@ from lintel.plans.rules import CleaningRules
 from lintel.plans.silver import build_silver, learn_stats
 from lintel.plans.training import TrainingSettings, train_models
 from lintel.sources import files
+from lintel.sources.tables import read_report
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +51,10 @@ class Refresh:
         """The stored table of one of the first four stages."""
         return self.spark.read.parquet(self.path(stage))
 
+    def report(self, stage: str) -> Record:
+        """The shape, schema, nulls and sample rows that were stored with that table."""
+        return read_report(self.spark, self.path(stage))
+
     def run(self, through: str = STAGES[-1]) -> dict[str, Record]:
         """Bring all stages up to ``through`` up to date and return their records."""
         records = {}
@@ -97,11 +102,13 @@ class Refresh:
             case "gold":
                 stored = build_gold(self.table("silver"), path)
             case "features":
-                stored = build_features(self.table("gold"), path)
+                stored = build_features(self.table("gold"), path, self.training.max_levels)
             case _:
                 features = FeatureTable.load(self.spark, self.path("features"))
                 metrics = train_models(features, path, self.training).metrics
                 return {"metrics": [row.asDict() for row in metrics.collect()]}
+        before = STAGES[: STAGES.index(stage)]
+        stored.store_report(self.record(before[-1])["rows"] if before else stored.row_count)
         return {"rows": stored.row_count}
 
     def _source(self, stage: str) -> Record:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lintel.functions.arithmetic import at_most
 from lintel.operators import splitting
 from lintel.operators.aggregates import named_rows
-from lintel.operators.encoding import OneHot, indicator_array, learn_levels
+from lintel.operators.encoding import MAX_LEVELS, OneHot, indicator_array, learn_levels
 from lintel.operators.scaling import learn_caps, learn_spreads, standardize
 from lintel.plans.features import (
     LABEL,
@@ -17,7 +17,7 @@ from lintel.plans.features import (
     with_size_features,
 )
 from lintel.plans.gold import enrich
-from lintel.plans.matrix import ModelMatrix, complete_cases
+from lintel.plans.matrix import MATRIX_COLUMNS, ModelMatrix, complete_cases
 from lintel.plans.rules import has_bedrooms
 from lintel.sources import files
 from lintel.sources.tables import read_table
@@ -36,9 +36,12 @@ def labelled_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_size_features(with_label(gold_homes(spark, data_dir)))
 
 
-def stored_features(spark: SparkSession, data_dir: str, output: str) -> FeatureTable:
+def stored_features(
+    spark: SparkSession, data_dir: str, output: str, max_levels: int = MAX_LEVELS
+) -> FeatureTable:
     """Build the feature table of all homes in ``output`` and open it."""
-    stored = build_features(enrich(read_table(spark, data_dir, "homes")), f"{output}/features")
+    gold = enrich(read_table(spark, data_dir, "homes"))
+    stored = build_features(gold, f"{output}/features", max_levels)
     return FeatureTable.load(spark, stored.path)
 
 
@@ -47,13 +50,15 @@ def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "valuation_requests").distinct()
 
 
-def feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feature_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """Store the feature table, and return it with each group of indicators folded to a position.
 
     The stored table keeps the gold columns and has one 0/1 column for each type, state and cluster.
-    Types and states are numbered in code point order.
+    Types and states are numbered in code point order; over ``max_levels`` of either is an error.
     """
-    features = stored_features(spark, data_dir, output_folder(spark, output))
+    features = stored_features(spark, data_dir, output_folder(spark, output), max_levels)
     return features.table.select(
         "property_id",
         "price",
@@ -89,7 +94,7 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     ``actual_price`` is the price capped at the 95th percentile, and ``log_price`` is the label.
     """
     matrix = ModelMatrix.of(labelled_homes(spark, data_dir))
-    return matrix.table.select("property_id", "split", "actual_price", LABEL, *NUMERIC_FEATURES)
+    return matrix.table.select(*MATRIX_COLUMNS)
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,14 +141,18 @@ def price_cap_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def one_hot_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def one_hot_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """Encode requests with type and state levels that were learned from the homes and saved.
 
-    Every request gets lists of the same length. A null or unseen value gives all zeros.
+    Every request gets lists of the same length. A null or unseen value gives all zeros. Over
+    ``max_levels`` types or states are an error.
     """
     path = f"{output_folder(spark, output)}/levels.json"
     outputs = {"property_type": "type_indicators", "state": "state_indicators"}
-    files.write_json(spark, path, learn_levels(read_table(spark, data_dir, "homes"), list(outputs)))
+    homes = read_table(spark, data_dir, "homes")
+    files.write_json(spark, path, learn_levels(homes, list(outputs), max_levels))
     requests = distinct_requests(spark, data_dir)
     for column, levels in files.read_json(spark, path).items():
         indicators = indicator_array(F.col(column), len(levels))

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lintel.plans.features import with_label, with_size_features
+from lintel.plans.matrix import MATRIX_COLUMNS, ModelMatrix
 from lintel.plans.refresh import Refresh
 from lintel.plans.training import TrainingSettings
 from lintel.sources.exports import CSV_OPTIONS, restored_export
+from lintel.sources.tables import read_report, write_table
 from lintel.workspace import output_folder, summary_table
 
 
@@ -17,6 +20,32 @@ def csv_to_gold_refresh(spark: SparkSession, data_dir: str, output: str | None =
     return refresh.table("gold")
 
 
+def stage_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build bronze, silver, gold and the model matrix, and return the reports stored with them.
+
+    There is one row for each column of each stage, with its type and nulls, the stage's shape and
+    the rows that went into it.
+    """
+    output = output_folder(spark, output)
+    gold = csv_to_gold_refresh(spark, data_dir, output)
+    matrix = ModelMatrix.of(with_size_features(with_label(gold))).table.select(*MATRIX_COLUMNS)
+    gold_rows = read_report(spark, f"{output}/gold")["row_count"]
+    write_table(matrix, f"{output}/matrix").store_report(gold_rows)
+
+    rows = []
+    for stage in ("bronze", "silver", "gold", "matrix"):
+        report = read_report(spark, f"{output}/{stage}")
+        shape = report["rows_in"], report["row_count"], len(report["columns"])
+        for number, each in enumerate(report["columns"], start=1):
+            rows.append((stage, each["name"], number, each["type"], *shape, each["null_count"]))
+    return summary_table(
+        spark,
+        rows,
+        "stage string, column_name string, column_no int, data_type string, "
+        "rows_in long, row_count long, column_count int, null_count long",
+    )
+
+
 def csv_to_models_run(
     spark: SparkSession,
     data_dir: str,

@@ -1,8 +1,11 @@
 """Parquet tables: read with a declared schema, replaced in full, and verified after writing."""
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,8 @@ log = logging.getLogger(__name__)
 
 SAMPLE_ROWS = 5
 
+_REPORT_FILE = "_report.json"
+
 
 class WriteMismatch(RuntimeError):
     """A table that was read back differs in shape from the one written."""
@@ -30,12 +35,35 @@ class StoredTable:
     null_counts: dict[str, int]
 
     def report(self) -> None:
-        """Log the table's shape, schema, nulls and a few of its rows."""
+        """Log the table's shape, schema, nulls and a few of its rows, and store them beside it."""
         log.info("%s: %d rows, %d columns", self.path, self.row_count, len(self.table.columns))
         log.info("schema: %s", self.table.schema.simpleString())
         log.info("nulls: %s", self.null_counts)
-        if log.isEnabledFor(logging.INFO):
-            log.info("sample rows: %s", self.table.take(SAMPLE_ROWS))
+        log.info("sample rows: %s", self._sample)
+        self.store_report()
+
+    def store_report(self, rows_in: int | None = None) -> None:
+        """Store those figures for :func:`read_report`, with the size of the stage's input."""
+        report = {
+            "rows_in": rows_in,
+            "row_count": self.row_count,
+            "columns": [
+                {"name": name, "type": kind, "null_count": self.null_counts[name]}
+                for name, kind in self.table.dtypes
+            ],
+            "sample": self._sample,
+        }
+        files.write_json(self.table.sparkSession, f"{self.path}/{_REPORT_FILE}", report)
+
+    @cached_property
+    def _sample(self) -> list[dict[str, Any]]:
+        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        return [json.loads(row) for (row,) in self.table.select(as_json).take(SAMPLE_ROWS)]
+
+
+def read_report(spark: SparkSession, path: str) -> dict[str, Any]:
+    """What :meth:`StoredTable.report` stored for the table at ``path``; it goes with the table."""
+    return files.read_json(spark, f"{path}/{_REPORT_FILE}")
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -9,7 +9,7 @@ from lintel import cli
 from lintel.plans import refresh as stages
 from lintel.plans.refresh import Refresh
 from lintel.plans.rules import CleaningRules
-from lintel.queries.refresh import csv_to_gold_refresh, csv_to_models_run
+from lintel.queries.refresh import csv_to_gold_refresh, csv_to_models_run, stage_reports
 from lintel.queries.refresh_sql import CSV_TO_GOLD_REFRESH
 from lintel.sources.exports import CSV_OPTIONS, restored_export
 from tests.support import QUICK, assert_matches_sql, rows_of
@@ -67,6 +67,23 @@ def test_a_new_file_a_damaged_table_and_a_torn_record_each_cause_a_rebuild(spark
         assert refresh.run(through="bronze") != repaired
 
 
+def test_stored_reports_agree_with_the_stored_tables(spark, refresh, odd_dir):
+    found, expected, rows_in = stage_reports(spark, odd_dir, refresh.output).collect(), [], None
+    for stage in ("bronze", "silver", "gold", "matrix"):
+        stored = refresh.table(stage)
+        rows = stored.collect()
+        shape = rows_in or len(rows), len(rows), len(stored.columns)
+        for number, (name, kind) in enumerate(stored.dtypes, start=1):
+            expected.append(
+                (stage, name, number, kind, *shape, sum(row[name] is None for row in rows))
+            )
+        rows_in = len(rows)
+        sample = refresh.report(stage)["sample"]
+        assert [tuple(row.values()) in rows for row in sample] == [True] * 5
+    assert found == expected and len(found) == 71
+    assert {row.data_type for row in found} == {"string", "int", "double"}
+
+
 def test_a_stage_needs_the_one_before_it(refresh):
     with pytest.raises(ValueError, match="finished silver"):
         refresh.run_stage("gold")

@@ -1,15 +1,16 @@
 """Verified writes, versioned tables and the shared folder."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from lintel.layouts import INT, TEXT, layout
-from lintel.sources.tables import WriteMismatch, verify_shape, write_table
+from lintel.sources.tables import WriteMismatch, read_report, verify_shape, write_table
 from lintel.sources.versioned import VersionedTable
 from lintel.workspace import Measured, checkpoint, output_folder, shared_folder
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, plan_of, rows_of, settings_of, table
 
 PAIRS = "id int, text string"
 
@@ -63,6 +64,52 @@ def test_later_batches_win_across_snapshots(spark, versioned):
     assert len({path.rsplit("/", 1)[0] for path in versioned.read().inputFiles()}) == 2
 
 
+def operators_above(plan, scan):
+    """The operators that the rows of one scan pass through, in a printed plan."""
+    lines = [(re.search(r"[\w*]", line).start(), line) for line in plan.splitlines()]
+    (at,) = [index for index, (_, line) in enumerate(lines) if scan in line]
+    path = [lines[at]]
+    for line in reversed(lines[:at]):
+        if line[0] < path[-1][0]:
+            path.append(line)
+    return "\n".join(line for _, line in path)
+
+
+def test_a_snapshot_is_neither_sorted_nor_shuffled_for_small_changes(spark, versioned):
+    versioned.upsert(0, spark.range(5000).withColumn("text", F.lit("old")))
+    versioned.upsert(1, table(spark, PAIRS, [(7, "new")]))
+    unaided = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"
+    }
+    with settings_of(spark, unaided):
+        some = versioned.read(matching=table(spark, "id int", [7, 9]))
+        assert "LessThanOrEqual(id,9)" in operators_above(plan_of(some), "00000000_snapshot")
+        for rows in (versioned.read(), some):
+            assert not re.search(
+                "Sort|Exchange", operators_above(plan_of(rows), "00000000_snapshot")
+            )
+    assert rows_of(some) == [(7, "new"), (9, "old")]
+
+
+def test_superseded_folders_are_not_read(spark, versioned):
+    for batch in range(5):
+        versioned.upsert(batch, table(spark, PAIRS, [(batch, "kept")]))
+    superseded = versioned.superseded()
+    assert len(superseded) == 3 and versioned.read().count() == 5
+    assert not any(
+        folder in path for folder in superseded for path in versioned.read().inputFiles()
+    )
+
+
+def test_a_report_is_replaced_with_its_table(spark, tmp_path):
+    for rows in ([(1, "a")] * 9, [(2, None)]):
+        write_table(table(spark, PAIRS, rows), str(tmp_path)).report()
+        report = read_report(spark, str(tmp_path))
+        assert report["row_count"] == len(rows)
+        assert [tuple(row.values()) for row in report["sample"]] == rows[:5]
+    assert report["columns"][1] == {"name": "text", "type": "string", "null_count": 1}
+
+
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, versioned):
     versioned.upsert(0, table(spark, PAIRS, [(1, "old")]))
     text = F.when(F.col("id") == 99, F.raise_error(F.lit("lost"))).otherwise("torn")
