@@ -1,6 +1,8 @@
 """Training: fit three price models, tune one, blend two, and measure all four on held-out homes."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,30 +14,38 @@ from lintel.models.boosting import (
     TUNING_GRID,
     Booster,
     BoostingSettings,
+    Progress,
     Trial,
     best_settings,
     cross_validate,
     fit_booster,
+    fit_until_no_better,
 )
 from lintel.models.forest import Forest, ForestSettings, fit_forest
 from lintel.models.inputs import Inputs
+from lintel.models.registry import Registry
+from lintel.operators.encoding import MAX_LEVELS
+from lintel.operators.splitting import key_hash
 from lintel.plans.features import LABEL, FeatureTable
 from lintel.plans.matrix import ModelMatrix, Preparation
 from lintel.workspace import checkpoint, side_by_side
 
 log = logging.getLogger(__name__)
 
-# The folder that each model is saved in.
+# The name that each model is saved under.
 HIST_BOOSTING, RANDOM_FOREST, TUNED_BOOSTING = "hist_boosting", "random_forest", "tuned_boosting"
 
+HOLD_BACK_ONE_IN = 10
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The sizes of the three models."""
+    """The sizes of the three models, and the most types or states that they are given."""
 
     hist_boosting: BoostingSettings = HISTOGRAM_BOOSTING
     forest: ForestSettings = ForestSettings()
     grid: tuple[BoostingSettings, ...] = TUNING_GRID
+    max_levels: int = MAX_LEVELS
 
 
 @dataclass(frozen=True)
@@ -56,21 +66,32 @@ class Trainer:
         spark, inputs = features.table.sparkSession, features.encoder.inputs
         needed = features.table.select("property_id", "price", LABEL, *inputs.columns)
         matrix = ModelMatrix.of(checkpoint(needed))
-        return cls(spark, matrix, Preparation(features.encoder, matrix.caps), folder, settings)
+        preparation = Preparation(features.encoder, matrix.caps, matrix.train_count)
+        return cls(spark, matrix, preparation, folder, settings)
 
     @property
     def inputs(self) -> Inputs:
         """What the models read."""
         return self.preparation.encoder.inputs
 
-    def hist_boosting(self) -> Booster:
-        """Fit and save boosted trees with fixed settings."""
-        return self._booster(self.settings.hist_boosting, HIST_BOOSTING)
+    def hist_boosting(self, name: str = HIST_BOOSTING) -> Booster:
+        """Fit boosted trees with fixed settings, and save them under ``name``."""
+        return self._booster(self.settings.hist_boosting, name)
+
+    def early_stopped_boosting(self) -> tuple[Booster, list[Progress]]:
+        """Like :meth:`hist_boosting`, but stop when a held-back tenth gains no more."""
+        held_back = key_hash(F.col("property_id")) % HOLD_BACK_ONE_IN == 0
+        booster, history = fit_until_no_better(
+            self.matrix.train, self.inputs, LABEL, self.settings.hist_boosting, held_back
+        )
+        with self._saving(HIST_BOOSTING) as path:
+            booster.save(self.spark, path)
+        return booster, history
 
     def random_forest(self) -> Forest:
         """Fit and save the random forest."""
-        path = self._model_folder(RANDOM_FOREST)
-        return fit_forest(self.matrix.train, self.inputs, LABEL, path, self.settings.forest)
+        with self._saving(RANDOM_FOREST) as path:
+            return fit_forest(self.matrix.train, self.inputs, LABEL, path, self.settings.forest)
 
     def grid_search(self) -> list[Trial]:
         """Cross-validate every boosting setting of the grid on the training rows."""
@@ -84,14 +105,18 @@ class Trainer:
 
     def _booster(self, settings: BoostingSettings, name: str) -> Booster:
         booster = fit_booster(self.matrix.train, self.inputs, LABEL, settings)
-        booster.save(self.spark, self._model_folder(name))
+        with self._saving(name) as path:
+            booster.save(self.spark, path)
         return booster
 
-    def _model_folder(self, name: str) -> str:
-        """Each model gets its own copy of the preparation, so retraining one spoils no other."""
-        path = f"{self.folder}/{name}"
+    @contextmanager
+    def _saving(self, name: str) -> Iterator[str]:
+        """A new folder with the preparation, which gets ``name`` once its model is written too."""
+        registry = Registry(self.spark, self.folder)
+        path = registry.new_fit()
         self.preparation.save(self.spark, path)
-        return path
+        yield path
+        registry.publish(name, path)
 
 
 @dataclass(frozen=True)
@@ -123,7 +148,7 @@ def train_models(
     metrics = checkpoint(
         evaluation.model_metrics(predictions).select(
             "model",
-            F.lit(trainer.matrix.train.count()).cast("long").alias("train_rows"),
+            F.lit(trainer.matrix.train_count).cast("long").alias("train_rows"),
             F.col("score_count").alias("test_rows"),
             "rmse",
             "r2",

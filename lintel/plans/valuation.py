@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from lintel.models.boosting import Booster
 from lintel.models.forest import Forest
+from lintel.models.registry import Registry
 from lintel.plans.matrix import Preparation
 from lintel.plans.training import HIST_BOOSTING, RANDOM_FOREST, TUNED_BOOSTING
-from lintel.sources import files
 
-MODEL_KINDS = {HIST_BOOSTING: Booster, RANDOM_FOREST: Forest, TUNED_BOOSTING: Booster}
+# The boosted model in service, and the latest one that was trained to replace it.
+SERVING, CANDIDATE = "serving", "candidate"
+
+MODEL_KINDS = {
+    HIST_BOOSTING: Booster,
+    RANDOM_FOREST: Forest,
+    TUNED_BOOSTING: Booster,
+    SERVING: Booster,
+    CANDIDATE: Booster,
+}
 
 
 @dataclass(frozen=True)
@@ -23,24 +32,35 @@ class Valuer:
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str, model: str = HIST_BOOSTING) -> bool:
-        """Whether ``folder`` holds the whole model; its description is the last part written."""
-        return files.exists(spark, f"{folder}/{model}/model.json")
+        """Whether ``folder`` holds a finished model of this name."""
+        return Registry(spark, folder).fit_of(model) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, model: str = HIST_BOOSTING) -> "Valuer":
         """Open one of the models saved in ``folder``. Nothing is fitted again."""
-        path = f"{folder}/{model}"
+        if (path := Registry(spark, folder).fit_of(model)) is None:
+            raise FileNotFoundError(f"{folder} holds no finished model named {model}")
         return cls(Preparation.load(spark, path), MODEL_KINDS[model].load(spark, path))
 
+    def with_price(self, homes: DataFrame) -> DataFrame:
+        """The homes with their model inputs and a ``predicted_price``, null if an input is."""
+        estimated = self.model.estimate(self.preparation.apply(homes), "predicted_price")
+        return estimated.withColumn("predicted_price", F.expm1("predicted_price"))
+
     def value(self, requests: DataFrame) -> DataFrame:
         """Price each request, or mark it 'incomplete' if it lacks a measure that the model needs.
 
-        A price never depends on other requests. With boosted trees, ``requests`` may be a stream.
+        A price never depends on other requests, and ``requests`` may be a stream.
         """
-        features = self.preparation.apply(requests)
-        estimate = F.col("estimate")
-        return self.model.estimate(features, "estimate").select(
+        status = F.when(F.isnull("predicted_price"), "incomplete").otherwise("scored")
+        priced = self.with_price(requests)
+        return priced.select("request_id", status.alias("status"), "predicted_price")
+
+    def explain(self, requests: DataFrame) -> DataFrame:
+        """For each request that boosted trees can price, what each input adds to the log price."""
+        return self.model.explain(self.with_price(requests), "contributions").select(
             "request_id",
-            F.when(estimate.isNull(), "incomplete").otherwise("scored").alias("status"),
-            F.expm1(estimate).alias("predicted_price"),
+            F.explode("contributions").alias("feature", "contribution"),
+            F.lit(self.model.mean_estimate).alias("base_log_price"),
+            "predicted_price",
         )
