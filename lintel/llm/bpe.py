@@ -26,7 +26,8 @@ from lintel.llm.encoders import Encoder, WordMemo
 from lintel.llm.tasks import SLICE_BYTES, PerWorker, as_lists, over_texts, slices
 
 # Cuts a text into the pieces that are encoded separately: English contractions, then letters,
-# digits or other marks with one leading space, then white space.
+# digits or other marks with one leading space, then white space. What counts as a letter or digit
+# follows the Unicode version of the installed ``regex``.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_REMEMBERED_PAIRS = 200_000

@@ -1,7 +1,7 @@
 """Count n-grams with Spark and smooth them by modified Kneser-Ney (Chen and Goodman, 1998).
 
 The symbols are the bytes of the text. That needs no tokenizer, suits scripts without spaces and
-leaves no symbol unknown, and it keeps the model small enough that nothing has to be pruned.
+leaves no symbol unknown, and it keeps the model small enough to hold every n-gram.
 
 An n-gram is packed into a long: a 1 bit, then its bytes. Shifting out the last byte gives its
 context. Each language has its own model and is identified by the XXH64 of its name.
@@ -110,28 +110,27 @@ def _count_until_full(parts: Iterator[pa.RecordBatch], order: int) -> pa.RecordB
     return pa.record_batch([*grams.unpack(keys), counts], ["language", "gram", "count"])
 
 
-def smooth(counts: DataFrame, order: int) -> DataFrame:
+def smooth(counts: DataFrame, order: int, min_occurrences: int) -> DataFrame:
     """The interpolated model of :func:`count_grams`, one row per seen n-gram of any ``length``.
 
     Each has its ``count``, the ``probability`` of its last byte after the others, and the
-    ``backoff`` weight that its context leaves for bytes never seen after it. A context has at most
-    256 continuations and an n-gram at most 256 extensions, so no step here can be skewed.
+    ``backoff`` weight that its context leaves to shorter n-grams. One with under
+    ``min_occurrences`` is discounted in full. A context has at most 256 continuations and an n-gram
+    at most 256 extensions, so no step here can be skewed.
     """
     adjusted = checkpoint(_adjusted_counts(checkpoint(counts), order))
-    discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    siblings = Window.partitionBy("language", "context")
-    total = F.sum("count").over(siblings)
+    kept, count = ["language", "gram", "length", "count"], F.col("count")
+    usual = F.element_at("discounts", F.least(count, F.lit(3)).cast("int"))
+    discount = F.when(F.col("occurrences") < min_occurrences, count).otherwise(usual)
+    siblings = Window.partitionBy("language", context_of(F.col("gram")))
+    total = F.sum(count).over(siblings)
     discounted = checkpoint(
         Lookup.of(_discounts(adjusted), ["language", "length"])
         .attach(adjusted)
+        .select(*kept, discount.alias("discount"))
         .select(
-            *adjusted.columns,
-            context_of(F.col("gram")).alias("context"),
-            discount.alias("discount"),
-        )
-        .select(
-            *adjusted.columns,
-            ((F.col("count") - F.col("discount")) / total).alias("own"),
+            *kept,
+            ((count - F.col("discount")) / total).alias("own"),
             (F.sum("discount").over(siblings) / total).alias("backoff"),
         )
     )
@@ -148,7 +147,7 @@ def smooth(counts: DataFrame, order: int) -> DataFrame:
         else:
             level = level.withColumn("lower", F.lit(1 / ALPHABET_SIZE))
         probability = F.col("own") + F.col("backoff") * F.col("lower")
-        levels.append(level.select(*adjusted.columns, probability.alias("probability"), "backoff"))
+        levels.append(level.select(*kept, probability.alias("probability"), "backoff"))
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -157,14 +156,17 @@ def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
 
     Nothing can come before the start of a text, so n-grams there keep their plain counts.
     """
-    levels = [counts.withColumn("length", F.lit(order))]
+    levels = [counts.withColumns({"occurrences": F.col("count"), "length": F.lit(order)})]
     for length in range(order - 1, 0, -1):
         opens_text = F.shiftright("gram", 8 * (length - 1)) == ALPHABET_SIZE + BEGIN
         levels.append(
             levels[-1]
             .withColumn("gram", last_bytes(F.col("gram"), length))
             .groupBy("language", "gram")
-            .agg(F.when(opens_text, F.sum("count")).otherwise(F.count("*")).alias("count"))
+            .agg(
+                F.when(opens_text, F.sum("count")).otherwise(F.count("*")).alias("count"),
+                F.sum("occurrences").alias("occurrences"),
+            )
             .withColumn("length", F.lit(length))
         )
     return reduce(DataFrame.unionByName, levels)

@@ -45,11 +45,16 @@ _SPARK_SEED = 42
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The n-gram ``order``, and the sizes of the arrays, which affect only speed and memory."""
+    """The n-gram ``order``, and the sizes of the arrays, which affect only speed and memory.
+
+    An n-gram with under ``min_occurrences`` is no likelier than an unseen one. Otherwise a garbled
+    text would be predicted well by the model that it was itself counted into.
+    """
 
     order: int = 5
     head_entries: int = 2**21
     shard_entries: int = 2**20
+    min_occurrences: int = 2
 
 
 @dataclass(frozen=True)
@@ -189,14 +194,15 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count every n-gram of every whole ``text``, by ``lang``, and store the smoothed model.
 
-    Nothing is sampled or pruned, and repeated rows count each time. A null text is empty. An empty
+    Nothing is sampled or left out, and repeated rows count each time. A null text is empty. An empty
     table gives a model without languages.
     """
     folder = shards.unused_folder(documents.sparkSession, output)
     texts = documents.select(F.xxhash64("lang").alias("language"), or_empty("text").alias("text"))
     commonness = F.when(F.col("length") == settings.order, F.floor(8 * F.log2("count")))
+    counts = count_grams(texts, settings.order)
     model, measured = measured_checkpoint(
-        smooth(count_grams(texts, settings.order), settings.order).select(
+        smooth(counts, settings.order, settings.min_occurrences).select(
             _gram_hash(F.col("gram")).alias("hash"),
             _cost(F.col("probability")).alias("cost"),
             _context_hash(F.col("gram")).alias("context"),

@@ -38,7 +38,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     max_symbol_percent: int = 2
     fence: float = 3.0
-    min_margin: float = 0.3
+    min_margin: float = 0.4
     bands: Mapping[str | None, tuple[float, float]] = field(default_factory=dict)
 
 

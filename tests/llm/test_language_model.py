@@ -34,13 +34,16 @@ def grams_of(text):
 class PlainModel:
     def __init__(self, texts):
         counts = Counter(gram for text in texts for gram in grams_of(text))
-        self.following, self.discounts = defaultdict(dict), {}
+        self.following, self.occurrences = defaultdict(dict), Counter()
+        for gram, count in counts.items():
+            self.occurrences.update({gram[start:]: count for start in range(ORDER)})
         for length in range(ORDER, 0, -1):
             seen, shorter = Counter(counts.values()), Counter()
             for gram, count in counts.items():
-                self.following[gram[:-1]][gram[-1]] = count
+                is_rare = self.occurrences[gram] < 2
+                spared = count if is_rare else self.discount(seen, min(count, 3))
+                self.following[gram[:-1]][gram[-1]] = count - spared, spared
                 shorter[gram[1:]] += count if gram[1:2] == b"\xfe" else 1
-            self.discounts[length] = [0, *[self.discount(seen, times) for times in (1, 2, 3)]]
             counts = shorter
 
     @staticmethod
@@ -55,9 +58,8 @@ class PlainModel:
         lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / 256
         if not (counts := self.following.get(gram[:-1])):
             return lower
-        discounts, own = self.discounts[len(gram)], counts.get(gram[-1], 0)
-        spared = sum(discounts[min(count, 3)] for count in counts.values())
-        return (own - discounts[min(own, 3)] + spared * lower) / sum(counts.values())
+        kept, spared = map(sum, zip(*counts.values(), strict=True))
+        return (counts.get(gram[-1], [0])[0] + spared * lower) / (kept + spared)
 
     def perplexity(self, text):
         return math.exp(-np.mean([math.log(self.probability(gram)) for gram in grams_of(text)]))

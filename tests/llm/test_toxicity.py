@@ -1,5 +1,6 @@
 """Ordinal regression against a known model, and toxicity on held-out, made-up documents."""
 
+import os
 import random
 
 import numpy as np
@@ -81,14 +82,15 @@ def test_without_both_kinds_of_example_nothing_is_toxic(spark, labels):
     assert rows_of(scored.select("severity", "toxic")) == [(0.0, False)] * 4
 
 
-def test_flags_are_graded_and_held_out_documents_are_caught(spark, data_dir):
+def test_flags_are_graded_and_held_out_documents_are_caught(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     corpus = read_corpus_table(spark, data_dir, "documents")
     labels = queries.toxicity_labels(spark, data_dir)
     model = fit_toxicity(corpus, labels.where("doc_id % 4 > 0"))
     held_out = labels.where("doc_id % 4 = 0").withColumnRenamed("grade", "flag")
     found = model.score(corpus.join(held_out, "doc_id")).toPandas()
     assert len(model.thresholds) == 3
-    assert found.toxic[found.flag == 1].mean() > 0.6 and found.toxic[found.flag == 0].mean() < 0.03
+    assert found.toxic[found.flag == 1].mean() > 0.85 and found.toxic[found.flag == 0].mean() < 0.01
 
 
 def test_the_job_grades_every_document(spark, data_dir):
