@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lintel.models.inputs import Inputs
-from lintel.operators.quantiles import observed_quantiles
+from lintel.operators.quantiles import equal_part_edges
 
 # The feature of a node that is not split.
 LEAF = -1
@@ -46,9 +46,7 @@ def learn_bins(train: DataFrame, inputs: Inputs, count: int) -> Bins:
     """
     if max([count - 1, *inputs.categories.values()]) >= _MAX_BINS:
         raise ValueError(f"an input can have {_MAX_BINS} bins at most")
-    shares = [round((position + 1) / count, 6) for position in range(count)]
-    quantiles = observed_quantiles(train, inputs.numeric, shares)
-    numbers = [np.unique(quantiles[name]) for name in inputs.numeric]
+    numbers = [np.array(edges) for edges in equal_part_edges(train, inputs.numeric, count)]
     levels = [np.arange(-1.0, size) for size in inputs.categories.values()]
     return Bins([*numbers, *levels], len(numbers))
 

@@ -5,11 +5,13 @@ each would cost more than the pass, so this is the one place where the library u
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
 
 from lintel.models.binning import Bins, in_blocks, value_matrix
@@ -25,6 +27,34 @@ ROUNDS_PER_CHECKPOINT = 10
 _Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+class _Steps:
+    """What tasks do to a block. Trees arrive as plain tuples, which carry no code with them."""
+
+    def __init__(self, bins: Bins) -> None:
+        self._bins = bins
+
+    def histograms(self, block: _Block, requests: Sequence[tuple]) -> np.ndarray:
+        asked = [Request(run, fold, Tree(*tree), nodes) for run, fold, tree, nodes in requests]
+        return np.hstack([sum_histograms(self._bins, request, *block) for request in asked])
+
+    def subtract(self, block: _Block, trees: Mapping[int, tuple]) -> _Block:
+        codes, folds, residuals = *block[:2], block[2].copy()
+        for run, arrays in trees.items():
+            tree = Tree(*arrays)
+            residuals[run] -= tree.value.take(tree.leaves(codes, self._bins.numeric))
+        return codes, folds, residuals
+
+
+class _WithItsCode:
+    """Makes a broadcast carry an object's code too, so that it is not sent again for every pass."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 class BoostingRows:
     """``count`` rows of the inputs, a fold and a label, with one residual for each of ``bases``."""
 
@@ -44,15 +74,14 @@ class BoostingRows:
             return bins.codes(matrix[:-2]), matrix[-2].astype(np.int8), matrix[-1] - np.c_[bases]
 
         blocks = rows.repartition(tasks).mapInArrow(pack, "matrix binary").rdd.map(begin)
-        self._bins, self._rounds = bins, 0
+        self._steps = blocks.context.broadcast(_WithItsCode(_Steps(bins)))
+        self._rounds = 0
         self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
 
     def histograms(self, requests: Sequence[Request]) -> list[np.ndarray]:
         """Answer the requests of all models in one pass."""
-        bins = self._bins
-        summed = self._total(
-            lambda block: np.hstack([sum_histograms(bins, each, *block) for each in requests])
-        )
+        steps, plain = self._steps, [astuple(request) for request in requests]
+        summed = self._total(lambda block: steps.value.histograms(block, plain))
         return np.hsplit(summed, np.cumsum([len(each.nodes) for each in requests[:-1]], dtype=int))
 
     def squared_errors(self, folds: int) -> np.ndarray:
@@ -66,15 +95,9 @@ class BoostingRows:
 
         A reliable checkpoint every few rounds bounds what the loss of an executor can cost.
         """
-        numeric = self._bins.numeric
-
-        def update(block: _Block) -> _Block:
-            codes, folds, residuals = *block[:2], block[2].copy()
-            for run, tree in trees.items():
-                residuals[run] -= tree.value.take(tree.leaves(codes, numeric))
-            return codes, folds, residuals
-
-        self._cached.append(self._cached[-1].map(update).persist(StorageLevel.MEMORY_AND_DISK))
+        steps, plain = self._steps, {run: astuple(tree) for run, tree in trees.items()}
+        updated = self._cached[-1].map(lambda block: steps.value.subtract(block, plain))
+        self._cached.append(updated.persist(StorageLevel.MEMORY_AND_DISK))
         self._rounds += 1
         if self._rounds % ROUNDS_PER_CHECKPOINT == 0:
             self._cached[-1].checkpoint()
@@ -84,7 +107,7 @@ class BoostingRows:
         while self._cached:
             self._cached.pop().unpersist()
 
-    def _total(self, of_block) -> np.ndarray:
+    def _total(self, of_block: Callable[[_Block], np.ndarray]) -> np.ndarray:
         total = self._cached[-1].map(of_block).treeReduce(np.add)
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()

@@ -57,10 +57,9 @@ def exact_quantiles(
     shares = [_share(p) for p in probabilities]
 
     def ranks(count: Column) -> Column:
-        listed = F.expr(f"array({', '.join(f'{share:f}BD' for share in shares)})")
-        below = F.transform(listed, lambda share: F.floor(share * (count - 1)).cast("long"))
         # The observed quantile is always one of the two values around the interpolated one.
-        return F.flatten(F.transform(below, lambda position: F.array(position + 1, position + 2)))
+        below = [F.floor(F.lit(share) * (count - 1)).cast("long") for share in shares]
+        return F.array(*[position + step for position in below for step in (1, 2)])
 
     found = _values_at_ranks(_stack(table, columns, [], weight), ["_column"], ranks).collect()
     counts = {row["_column"]: row["_count"] for row in found}
@@ -96,6 +95,24 @@ def observed_quantiles(
     return {name: found or missing for name, found in zip(columns, row, strict=True)}
 
 
+def equal_part_edges(table: DataFrame, columns: Sequence[str], parts: int) -> list[list[float]]:
+    """Each column's distinct exact observed quantiles at ``1 / parts``, ``2 / parts`` and so on."""
+
+    def ranks(count: Column) -> Column:
+        # There are many ranks, so each bucket lists only those that can lie in it.
+        def part_of(rank: Column) -> Column:
+            return F.call_function("div", rank * parts, count)
+
+        own = F.sequence(part_of(F.col("_before")), part_of(F.col("_before") + F.col("_rows")))
+        return F.transform(
+            own, lambda n: F.call_function("div", n * count + parts - 1, F.lit(parts))
+        )
+
+    found = _values_at_ranks(_stack(table, columns, [], None), ["_column"], ranks)
+    edges = sorted(set(found.select("_column", "_low").collect()))
+    return [[edge for column, edge in edges if column == index] for index in range(len(columns))]
+
+
 def group_quantiles(
     table: DataFrame, by: Sequence[str], wanted: Mapping[str, tuple[str, float]]
 ) -> DataFrame:

@@ -68,3 +68,11 @@ def test_a_column_without_values_has_no_quantiles(spark, rank_error):
 def test_a_probability_out_of_range_is_refused(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
         quantiles.exact_quantiles(spark.range(3), ["id"], [95])
+
+
+@pytest.mark.parametrize("parts", [1, 7, 1024])
+def test_edges_of_equal_parts(spark, parts):
+    values = sorted([*[2.5] * 300, *[(n * 37 % 601) / 9e4 for n in range(600)]])
+    expected = sorted({values[-(-part * 900 // parts) - 1] for part in range(1, parts + 1)})
+    rows = table(spark, "a double, b double", [(value, None) for value in values])
+    assert quantiles.equal_part_edges(rows, ["a", "b"], parts) == [expected, []]
