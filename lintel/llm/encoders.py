@@ -1,6 +1,7 @@
-"""Tokenizers that Spark tasks can call, sped up by remembering the ids of recent words."""
+"""Tokenizers that Spark tasks can call, sped up by remembering the ids of words."""
 
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -11,19 +12,24 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lintel.llm.tasks import PerWorker, joined_bytes, slices
+from lintel.llm.tasks import PerWorker, as_binaries, as_lists, is_among, joined_bytes, slices
 from lintel.llm.words import WHITE_SPACE
 
-MEMO_BYTES = 40 * 2**20
+MEMO_BYTES = 112 * 2**20
+
+# What Python needs for an entry of the memo, besides the bytes of the word and its ids.
+_ENTRY_BYTES = 125
 
 # The text that is turned into Python objects at a time.
-_CALL_BYTES = 2**16
+_CALL_BYTES = 2**14
 
 _IDS = pa.list_(pa.int32())
-_IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
+_SPACES = WHITE_SPACE.encode()
+_LETTERS = string.ascii_letters.encode()
+_MARKS = b'!"#$%&()*,.:;?'
 
-# In UTF-8, every other white space character starts with one of these bytes.
-_MAY_START_SPACE = _IS_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+# In UTF-8, every white space character starts with one of these bytes.
+_SPACE_STARTS = _SPACES + b"\xc2\xe1\xe2\xe3"
 
 EncodeStrings = Callable[[list[str]], list[list[int]]]
 
@@ -40,7 +46,8 @@ def library_encoder(spark: SparkSession, path: str, by_word: bool = False) -> En
     """The tokenizer in a JSON file of the ``tokenizers`` library, adding no special tokens.
 
     ``by_word`` encodes each distinct word once, which is several times faster. It gives the same
-    ids if the tokenizer drops white space or only ever joins it to the following word.
+    ids if the tokenizer keeps letters and punctuation apart, and either drops white space or only
+    ever joins it to the following word.
     """
     definition = Path(path).read_text(encoding="utf-8")
     size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
@@ -63,46 +70,49 @@ def _load_tokenizer(definition: str, by_word: bool) -> Callable[[pa.Array], pa.L
 
 def _encode_all(encode: EncodeStrings, strings: pa.Array) -> pa.ListArray:
     parts = slices(pc.binary_length(strings), _CALL_BYTES)
-    encoded = [pa.array(encode(strings[part].to_pylist()), _IDS) for part in parts]
+    encoded = [pa.array(encode(np.asarray(strings[part]).tolist()), _IDS) for part in parts]
     return pa.chunked_array(encoded, _IDS).combine_chunks()
 
 
 class WordMemo:
-    """Encodes texts word by word, asking ``encode`` only about words it has not met lately.
+    """Encodes texts word by word, asking ``encode`` only about words that it does not remember.
 
     A text is cut before the last character of a run of white space, so that each word keeps the
-    space in front of it. Words and ids stay in Arrow arrays, the most recently used first.
+    space in front of it, and between a letter and a punctuation mark. A full memo forgets its
+    newest quarter, as the common words are met first.
     """
 
     def __init__(self, encode: EncodeStrings, capacity_bytes: int = MEMO_BYTES) -> None:
         self._encode = encode
         self._capacity_bytes = capacity_bytes
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], _IDS)
+        self._packed_ids: dict[bytes, bytes] = {}
+        self._bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         data, offsets = joined_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = _IS_SPACE[data[:-1]] & ~_MAY_START_SPACE[data[1:]]
+        is_cut[:-2] = is_among(data[:-1], _SPACES) & ~is_among(data[1:], _SPACE_STARTS)
+        is_cut[1:-1] |= is_among(data[:-1], _LETTERS) & is_among(data[1:], _MARKS)
         is_cut[offsets - 1] = False
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        words = words.dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(offsets)), ids.values)
-
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        places = pc.index_in(self._words, distinct)
-        known = np.asarray(places.drop_null())
-        new = np.delete(np.arange(len(distinct)), known)
-        found = [self._ids.filter(places.is_valid()), _encode_all(self._encode, distinct.take(new))]
-        ids = pa.concat_arrays(found).take(np.argsort(np.r_[known, new]))
-
-        self._words = pa.concat_arrays([distinct, self._words.filter(places.is_null())])
-        self._ids = pa.concat_arrays([ids, self._ids.filter(places.is_null())])
-        while self._words.nbytes + self._ids.nbytes > self._capacity_bytes:
-            kept = len(self._words) * 7 // 8
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-        return ids
+        cuts = np.flatnonzero(is_cut)
+        words = as_binaries(data, np.diff(cuts)).dictionary_encode()
+        packed, ends = joined_bytes(self._look_up(words.dictionary).take(words.indices))
+        return as_lists(packed.view(np.int32), np.diff(ends[cuts.searchsorted(offsets)]) // 4)
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word, as the bytes of 32-bit integers."""
+        memo, words = self._packed_ids, distinct.to_numpy(zero_copy_only=False)
+        remembered = pa.array(list(map(memo.get, words)), pa.binary())
+        is_new = remembered.is_null()
+        new = distinct.filter(is_new)
+        lists = _encode_all(self._encode, new.view(pa.string()))
+        packed = as_binaries(np.asarray(lists.flatten()), lists.value_lengths())
+
+        memo.update(zip(words[np.asarray(is_new)], np.asarray(packed), strict=True))
+        self._bytes += len(joined_bytes(new)[0]) + 4 * len(lists.values) + _ENTRY_BYTES * len(new)
+        if self._bytes > self._capacity_bytes:
+            while self._bytes > self._capacity_bytes * 3 // 4:
+                self._bytes -= sum(map(len, memo.popitem())) + _ENTRY_BYTES
+        return pc.replace_with_mask(remembered, is_new, packed)

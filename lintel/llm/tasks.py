@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are tens of times the size of the text, so a batch is taken a slice at a time.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 
 class PerWorker:
@@ -66,6 +66,12 @@ def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    """Whether each byte is one of those ``wanted``. Translating is faster than NumPy's indexing."""
+    table = bytes(byte in wanted for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
 def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as an Arrow list array."""
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), values)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lintel.llm.tasks import joined_bytes
+from lintel.llm.tasks import is_among, joined_bytes
 
 # A word is a run of anything but these characters.
 WHITE_SPACE = " \t\n\v\f\r"
@@ -65,8 +65,7 @@ def line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def character_counts(texts: pa.Array, characters: str) -> np.ndarray:
     """How often each text holds any of some ASCII ``characters``."""
     data, offsets = joined_bytes(texts)
-    wanted = np.isin(np.arange(256), list(characters.encode("ascii")))
-    return np.diff(np.searchsorted(np.flatnonzero(wanted[data]), offsets))
+    return np.diff(np.flatnonzero(is_among(data, characters.encode("ascii"))).searchsorted(offsets))
 
 
 def _number_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
