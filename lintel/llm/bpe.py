@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.llm.encoders import Encoder, WordMemo
+from lintel.llm.tables import restore, set_aside
 from lintel.llm.tasks import SLICE_BYTES, PerWorker, as_lists, over_texts, slices
 
 # Cuts a text into the pieces that are encoded separately: English contractions, then letters,
@@ -30,7 +31,7 @@ from lintel.llm.tasks import SLICE_BYTES, PerWorker, as_lists, over_texts, slice
 # follows the Unicode version of the installed ``regex``.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MAX_REMEMBERED_PAIRS = 200_000
+MAX_REMEMBERED_PAIRS = 150_000
 
 # Before each merge that builds a token: its first part, its last part and the merge's rank.
 _History = list[tuple[str, str, float]]
@@ -70,18 +71,24 @@ class BytePairCodec:
 
         return F.arrow_udf(decode_ids, "binary")(ids)
 
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """Append each ``text``'s ``token_ids``, ``n_tokens`` and the bytes ``decoded`` from them.
 
-def encode_and_decode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Append each ``text``'s ``token_ids``, ``n_tokens`` and the bytes ``decoded`` from the ids.
+        Both ways run in one Python worker. Nothing is shuffled, and rows keep their order. A null
+        text counts as empty, long texts are encoded whole, repeated rows stay repeated and an empty
+        table stays empty. Columns of the three names are replaced, and all others pass through.
+        """
+        encode, tokens = self.encoder.encode, self._tokens
+        names = ["token_ids", "n_tokens", "decoded"]
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            columns = [ids, ids.value_lengths().cast(pa.int64()), _join_tokens(tokens.get(), ids)]
+            return pa.StructArray.from_arrays(columns, names)
 
-    Nothing is shuffled, and rows keep their order. A null text counts as empty, long texts are
-    encoded whole, repeated rows stay repeated and an empty table stays empty. Columns of the three
-    names are replaced, and all others pass through.
-    """
-    encoded = documents.withColumn("token_ids", codec.encode("text"))
-    return encoded.withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "decoded": codec.decode("token_ids")}
-    )
+        result = "token_ids array<int>, n_tokens long, decoded binary"
+        coded = set_aside(documents, coded=over_texts(there_and_back, "text", result))
+        return restore(coded.select("row", "coded.*"), *names)
 
 
 class Backtracker:

@@ -8,7 +8,7 @@ ridge regression has in closed form, so that it is not misled by examples the mo
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lintel.llm.tasks import as_matrix, matrix_rows, over_texts
 from lintel.llm.words import SYMBOLS, Words, character_counts, line_counts
+from lintel.operators.lookup import Lookup
 from lintel.workspace import measured_checkpoint
 
 STATISTICS = (
@@ -45,6 +46,7 @@ _CALIBRATION_STEPS = 200
 
 # Rows are expanded into features this many at a time.
 _ROWS_AT_ONCE = 2048
+_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -92,45 +94,42 @@ class QualityModel:
     knots: np.ndarray
     probabilities: np.ndarray
 
-    def score(self, described: DataFrame) -> DataFrame:
-        """Replace the ``statistics`` of :func:`with_statistics` by a ``score`` and ``predicted``.
+    def score(self, documents: DataFrame) -> DataFrame:
+        """Append the ``score`` of each whole ``text``, and ``predicted``: 1 from 0.5 up, else 0.
 
-        The score is the probability of good quality, and ``predicted`` is 1 from 0.5 up, else 0.
-        Every row gets both, an empty table stays empty, and columns of these names are replaced.
+        The score is the probability of good quality, and depends on the text alone. A null text
+        scores as an empty one, whose statistics are all 0. Repeated rows stay repeated, an empty
+        table stays empty, and columns of the two names are replaced.
         """
 
-        def calibrated(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for statistics in _in_pieces(batches):
-                raw = self.expand(statistics) @ self.weights
-                yield pa.array(np.interp(raw, self.knots, self.probabilities).round(9))
+        def calibrated(texts: pa.Array) -> pa.Array:
+            raw = [self.expand(some) @ self.weights for some in _in_pieces([describe(texts)])]
+            return pa.array(np.interp(np.concatenate(raw), self.knots, self.probabilities).round(9))
 
-        score = F.arrow_udf(calibrated, "double").asNondeterministic()("statistics")
-        scored = described.withColumn("score", score).drop("statistics")
+        scored = documents.withColumn("score", over_texts(calibrated, "text", "double"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def with_statistics(documents: DataFrame) -> DataFrame:
-    """Append the :data:`STATISTICS` of each whole ``text``, replacing any column ``statistics``.
-
-    They depend on the text alone. Those of a null or empty text are all 0.
-    """
-    return documents.withColumn("statistics", over_texts(_describe, "text", "array<double>"))
-
-
 def fit_quality(
-    described: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
+    documents: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> QualityModel:
-    """Learn from every row of ``described`` whose ``doc_id`` has a ``label``: 1 if good, else 0.
+    """Learn from every document whose ``doc_id`` has a ``label``: 1 if good, else 0.
 
     Null ids and labels are ignored. Several labels of one id count as their mean, and repeated
     documents count each time. If nothing is labelled, every document scores 0.5 and so passes.
     """
-    known = labels.where(F.col("label").between(0, 1)).groupBy("doc_id").agg(
-        F.avg("label").alias("label")
-    )
+    usable = labels.where(F.col("label").between(0, 1))
+    known = Lookup.of(usable.groupBy("doc_id").agg(F.avg("label").alias("label")), ["doc_id"])
+    labelled = known.attach(documents.select("doc_id", "text"), "inner")
+    statistics = over_texts(describe, "text", "array<double>").alias("statistics")
+    return fit_to_statistics(labelled.select(statistics, "label"), settings)
+
+
+def fit_to_statistics(examples: DataFrame, settings: QualitySettings) -> QualityModel:
+    """The model for rows of ``statistics`` and a ``label``."""
     columns = [F.col("statistics")[index] for index in range(len(STATISTICS))]
     examples, measured = measured_checkpoint(
-        described.select("doc_id", "statistics").join(known, "doc_id").drop("doc_id"),
+        examples,
         count=F.count("*"),
         centre=F.array(*[F.coalesce(F.avg(column), F.lit(0.0)) for column in columns]),
         spread=F.array(*[F.coalesce(F.stddev_pop(column), F.lit(0.0)) for column in columns]),
@@ -139,6 +138,9 @@ def fit_quality(
     if not measured["count"]:
         return QualityModel(expand, np.zeros(settings.features + 1), np.zeros(1), np.full(1, 0.5))
 
+    # Each partition sends a whole matrix, so it should have many rows to show for it.
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    examples = examples.coalesce(max(cores, measured["count"] // _ROWS_PER_TASK))
     gram, moments = _normal_equations(examples, expand)
     # OpenBLAS's threaded LU, which a plain inverse uses, can deadlock once the JVM has been forked.
     inverse = np.linalg.pinv(gram + settings.ridge * np.eye(len(gram)), hermitian=True)
@@ -208,13 +210,14 @@ def _held_out_steps(
     return [step[1:] for step in sorted(steps.collect())]
 
 
-def _in_pieces[Rows: (pa.Array, pa.RecordBatch)](batches: Iterator[Rows]) -> Iterator[Rows]:
+def _in_pieces[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows]) -> Iterator[Rows]:
     for batch in batches:
         for first in range(0, len(batch), _ROWS_AT_ONCE):
             yield batch[first : first + _ROWS_AT_ONCE]
 
 
-def _describe(texts: pa.Array) -> pa.Array:
+def describe(texts: pa.Array) -> pa.Array:
+    """The :data:`STATISTICS` of each text."""
     words = Words(texts)
     lengths, word = words.lengths(), words.within_text
     count, characters = words.count(), words.count(lengths)

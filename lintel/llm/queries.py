@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.llm import curriculum
-from lintel.llm.bpe import BytePairCodec, encode_and_decode
+from lintel.llm.bpe import BytePairCodec
 from lintel.llm.encoders import library_encoder
 from lintel.llm.neighbours import nearest_neighbours
-from lintel.llm.quality import fit_quality, with_statistics
+from lintel.llm.quality import fit_quality
 from lintel.llm.quality_rules import apply_quality_rules
 from lintel.llm.simhash import near_duplicate_groups
 from lintel.llm.tables import over_all_cores, read_corpus_table
@@ -107,7 +107,7 @@ def byte_pair_round_trip(
     """Each document's number of BPE tokens, and digests of its ids and of what they decode to."""
     codec = BytePairCodec.load(spark, tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir))
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return encode_and_decode(_documents(spark, data_dir), codec).select(
+    return codec.round_trip(_documents(spark, data_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2(listed, 256).alias("ids_sha256"),
@@ -157,11 +157,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is good, by a model that saw no held-out label."""
-    described = checkpoint(
-        with_statistics(_documents(spark, data_dir)).select("doc_id", "statistics")
-    )
-    model = fit_quality(described, quality_labels(spark, data_dir))
-    return model.score(described).select(
+    documents = _documents(spark, data_dir)
+    model = fit_quality(documents, quality_labels(spark, data_dir))
+    return model.score(documents).select(
         "doc_id", is_held_out().alias("held_out"), "score", "predicted"
     )
 

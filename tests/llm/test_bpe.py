@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lintel.llm import bpe, queries
-from lintel.llm.bpe import Backtracker, BytePairCodec, encode_and_decode
+from lintel.llm.bpe import Backtracker, BytePairCodec
 from lintel.llm.encoders import WordMemo
 from tests.llm.corpus import assert_untouched, documents, odd_rows, with_clashes
 from tests.support import plan_of, table, values_of
@@ -93,9 +93,7 @@ def test_the_work_grows_in_proportion_to_a_piece(ranks):
 
 def test_odd_documents_round_trip_without_a_shuffle(spark, ranks):
     codec, expected = BytePairCodec(spark, ranks), merging(ranks)
-    coded = encode_and_decode(
-        with_clashes(documents(spark, odd_rows()), "N_TOKENS", "decoded"), codec
-    )
+    coded = codec.round_trip(with_clashes(documents(spark, odd_rows()), "N_TOKENS", "decoded"))
     found = coded.collect()
     assert [tuple(row[:4]) for row in found] == odd_rows()
     for row in found:
@@ -105,7 +103,8 @@ def test_odd_documents_round_trip_without_a_shuffle(spark, ranks):
         )
         assert_untouched(row)
     assert "Exchange" not in plan_of(coded)
-    assert encode_and_decode(documents(spark, []), codec).collect() == []
+    assert values_of(coded, codec.decode(codec.encode("text"))) == [row.decoded for row in found]
+    assert codec.round_trip(documents(spark, [])).collect() == []
 
 
 def test_unknown_ids_decode_to_null(spark):

@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lintel.llm import quality, queries
@@ -10,9 +11,10 @@ from lintel.llm.quality import (
     STATISTICS,
     FourierMap,
     QualitySettings,
+    describe,
     fit_quality,
+    fit_to_statistics,
     isotonic_knots,
-    with_statistics,
 )
 from lintel.llm.tasks import matrix_rows
 from tests.llm.corpus import (
@@ -40,13 +42,10 @@ def test_features_approximate_the_gaussian_kernel():
 def test_summed_equations_and_held_out_scores_equal_direct_fits(spark):
     points = np.random.default_rng(1).normal(size=(60, len(STATISTICS)))
     labels = (np.abs(points[:, 0]) < 0.7).astype(int)
-    described = table(
-        spark, "doc_id long, statistics array<double>", list(enumerate(points.tolist()))
-    )
+    rows = list(zip(points.tolist(), labels, strict=True))
+    examples = table(spark, "statistics array<double>, label double", rows)
     settings = QualitySettings(features=16)
-    model = fit_quality(
-        described.repartition(5), table(spark, LABELS, list(enumerate(labels))), settings
-    )
+    model = fit_to_statistics(examples.repartition(5), settings)
     features = model.expand(matrix_rows(points))
 
     def ridge(rows):
@@ -70,11 +69,9 @@ def test_adjacent_violators_are_pooled():
     assert (list(knots), list(probabilities)) == (pytest.approx([0, 0.35, 0.9]), [0, 0.25, 1])
 
 
-def test_statistics_worked_out_by_hand(spark):
-    rows = documents(
-        spark, [(1, "BUY BUY now 4$!\nBUY BUY now 4$!\n\nsplendid"), (2, None), (3, " \n")]
-    )
-    spam, *empty = [row.statistics for row in with_statistics(rows).collect()]
+def test_statistics_worked_out_by_hand():
+    texts = pa.array(["BUY BUY now 4$!\nBUY BUY now 4$!\n\nsplendid", "", " \n"])
+    spam, *empty = describe(texts).to_pylist()
     of_words = np.array([8, 4, 4, 2, 8]) / 9
     expected = [*np.log1p([9, 32 / 9, 3]), *of_words, 1 / 3, 4 / 9, 2 / 32, 2 / 32, 2 / 32, 4 / 32]
     assert spam == pytest.approx(expected)
@@ -90,22 +87,20 @@ def test_odd_documents_are_scored_and_junk_is_found(spark):
     labels = [
         *[(n, int(n % 4 < 2)) for n in range(1000, 1120)] * 2, (None, 0), (1000, None), (-5, 1)
     ]
-    described = with_statistics(
-        with_clashes(documents(spark, rows), "label", "Score", "statistics")
-    )
-    model = fit_quality(described, table(spark, LABELS, labels))
-    found = model.score(described).collect()
+    corpus = with_clashes(documents(spark, rows), "label", "Score", "statistics")
+    model = fit_quality(corpus, table(spark, LABELS, labels))
+    found = model.score(corpus).collect()
     assert [tuple(row[:4]) for row in found] == rows
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in found)
     assert [row.predicted for row in found[120:160]] == [1, 1, 0, 0] * 10
     assert found[160].score == found[161].score
-    assert_untouched(found[0], "label")
-    assert model.score(with_statistics(documents(spark, []))).collect() == []
+    assert_untouched(found[0], "label", "statistics")
+    assert model.score(documents(spark, [])).collect() == []
 
 
 def test_without_labels_every_document_passes(spark):
-    model = fit_quality(with_statistics(documents(spark, [])), table(spark, LABELS, []))
-    scored = model.score(with_statistics(documents(spark, [(1, "text")])))
+    model = fit_quality(documents(spark, []), table(spark, LABELS, []))
+    scored = model.score(documents(spark, [(1, "text")]))
     assert rows_of(scored.select("score", "predicted")) == [(0.5, 1)]
 
 
