@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.llm import curriculum, queries
-from lintel.llm.bpe import BytePairCodec, encode_and_decode
-from lintel.llm.quality import fit_quality, with_statistics
+from lintel.llm.bpe import BytePairCodec
+from lintel.llm.quality import fit_quality
 from lintel.llm.simhash import drop_near_duplicates
 from lintel.llm.tables import over_all_cores, read_corpus_table, restore, set_aside
 from lintel.llm.tasks import or_empty
@@ -28,9 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier finds at least as likely good as bad."""
-    described = with_statistics(set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    model = fit_quality(described, queries.quality_labels(spark, sf_dir))
-    return restore(model.score(described).where(F.col("predicted") == 1))
+    model = fit_quality(docs, queries.quality_labels(spark, sf_dir))
+    return restore(model.score(set_aside(docs, text=F.col("text"))).where(F.col("predicted") == 1))
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     codec = BytePairCodec.load(spark, queries.tokenizer_file(queries.BYTE_RANKS_FILE))
     is_exact = F.col("decoded") == or_empty("text").cast("binary")
-    coded = encode_and_decode(ordered, codec)
+    coded = codec.round_trip(ordered)
     return coded.withColumn("round_trip", is_exact).drop("text", "decoded")
 
 
