@@ -33,10 +33,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
         if not measured["unsettled"]:
             return downward.withColumnRenamed("other", "root")
 
-        large_star = upward.join(neighbourhoods, "node").select(
-            other.alias("node"), lowest.alias("other")
-        )
-        lowest_of = large_star.groupBy("node").agg(F.min(other).alias("lowest"))
+        # Adaptive execution splits a join only if neither side is aggregated in the same stage.
+        raised = upward.join(neighbourhoods, "node")
+        large_star = checkpoint(raised.select(other.alias("node"), lowest.alias("other")))
+        lowest_of = checkpoint(large_star.groupBy("node").agg(F.min(other).alias("lowest")))
         downward = large_star.join(lowest_of, "node").select(
             F.when(other == lowest, node).otherwise(other).alias("node"), lowest.alias("other")
         )

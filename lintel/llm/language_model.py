@@ -116,10 +116,10 @@ class LanguageModel:
         if measured["misses"]:
             stored = stored.withColumn("number", F.monotonically_increasing_id())
             missed = stored.select("number", "language", F.inline("missed"))
+            # With the costs stored, adaptive execution can split the rows of a much missed n-gram.
+            costs = checkpoint(self.costs(missed.select("language", "gram").distinct()))
             rest = (
-                missed.join(
-                    self.costs(missed.select("language", "gram").distinct()), ["language", "gram"]
-                )
+                missed.join(costs, ["language", "gram"])
                 .groupBy("number")
                 .agg(F.sum(F.col("times") * F.col("cost")).alias("rest"))
             )
@@ -194,8 +194,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count every n-gram of every whole ``text``, by ``lang``, and store the smoothed model.
 
-    Nothing is sampled or left out, and repeated rows count each time. A null text is empty. An empty
-    table gives a model without languages.
+    Nothing is sampled or left out, and repeated rows count each time. A null text is empty. An
+    empty table gives a model without languages.
     """
     folder = shards.unused_folder(documents.sparkSession, output)
     texts = documents.select(F.xxhash64("lang").alias("language"), or_empty("text").alias("text"))

@@ -100,7 +100,7 @@ def drop_near_duplicates(
 def group_fingerprints(prints: DataFrame, identity: str, settings: SimHashSettings) -> DataFrame:
     """Append to each ``fingerprint`` the smallest ``identity`` in its component, as ``first``."""
     rooted = _rooted(prints, identity, settings)
-    firsts = rooted.drop("first").join(_first_of_groups(rooted), "root").drop("root")
+    firsts = rooted.drop("first").join(checkpoint(_first_of_groups(rooted)), "root").drop("root")
     return salted_join(prints, firsts, ["fingerprint"], "inner").select(*prints.columns, "first")
 
 
