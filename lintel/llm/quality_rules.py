@@ -8,11 +8,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.llm.language_model import LanguageModel, fit_language_model
-from lintel.llm.tasks import or_empty, over_texts
+from lintel.llm.tasks import over_texts
 from lintel.llm.words import SYMBOLS, Words, character_counts, line_counts
 from lintel.operators.lookup import lookup_join
 from lintel.operators.quantiles import group_quantiles
@@ -30,8 +30,9 @@ class QualityRules:
     percentiles, this rejects nothing from a corpus that is clean. ``bands`` sets the lowest and
     highest perplexity of some languages by hand.
 
-    A model that had learnt a corpus's markup and spam would find them ordinary. So it is counted
-    over every document in which symbols are at most ``max_symbol_percent`` of the bytes.
+    A model that had learnt a corpus's markup and spam would find them ordinary. So a document in
+    which symbols are over ``max_symbol_percent`` of the bytes is counted without them, though it is
+    scored with them.
     """
 
     min_words: int = 50
@@ -60,10 +61,7 @@ def apply_quality_rules(
     language has its own band, and a language without a passing document has none. Repeated rows
     stay repeated and count each time, other columns are ignored, and an empty table gives no rows.
     """
-    text = or_empty("text")
-    symbols = F.regexp_count(text, F.lit(f"[{SYMBOLS}]"))
-    is_prose = symbols <= rules.max_symbol_percent / 100 * F.octet_length(text)
-    model = model or fit_language_model(documents.where(is_prose))
+    model = model or fit_language_model(documents.select("lang", _prose(rules).alias("text")))
     counts = over_texts(_count, "text", ", ".join(f"{name} long" for name in COUNTS))
     words, perplexity = F.col("n_words"), F.col("perplexity")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
@@ -85,6 +83,13 @@ def apply_quality_rules(
     )
 
 
+def _prose(rules: QualityRules) -> Column:
+    text = F.col("text")
+    symbols = F.regexp_count(text, F.lit(f"[{SYMBOLS}]"))
+    is_markup = symbols > rules.max_symbol_percent / 100 * F.octet_length(text)
+    return F.when(is_markup, F.regexp_replace(text, f" ?[{SYMBOLS}]+", "")).otherwise(text)
+
+
 def _bands(passing: DataFrame, rules: QualityRules) -> DataFrame:
     wanted = {"low": ("perplexity", 0.25), "high": ("perplexity", 0.75)}
     quartiles = group_quantiles(passing, ["language"], wanted)
