@@ -31,6 +31,7 @@ COST_UNIT = 2.0**-20
 
 _HEAD = -1
 _ABSENT = -1
+_TASKS_PER_SHARD = 32
 
 # The five primes of XXH64, and the seed that Spark uses with it.
 _PRIMES = (
@@ -142,9 +143,8 @@ class LanguageModel:
 
         cost = _cost(F.lit(1 / ALPHABET_SIZE))
         for probe in range(len(lengths)):
-            cost = F.coalesce(
-                answer(probe), F.coalesce(answer(len(lengths) + probe), F.lit(0)) + cost
-            )
+            backoff = F.coalesce(answer(len(lengths) + probe), F.lit(0))
+            cost = F.coalesce(answer(probe), backoff + cost)
         return self._search_shards(probes).groupBy("language", "gram").agg(cost.alias("cost"))
 
     def _entries(self) -> dict[int, dict[str, Any]]:
@@ -179,8 +179,7 @@ class LanguageModel:
                     yield own.select(["language", "gram", "probe"]).append_column("cost", found)
 
         # Short suffixes are asked for very often, so each shard's probes go to several tasks.
-        cores = probes.sparkSession.sparkContext.defaultParallelism
-        copy = F.pmod(F.xxhash64("gram"), F.lit(min(4 * cores, 64)))
+        copy = F.pmod(F.xxhash64("gram"), F.lit(_TASKS_PER_SHARD))
         return (
             probes.withColumn("shard", _shard(F.col("hash"), self.manifest["shards"]))
             .repartition("shard", copy)
@@ -230,7 +229,9 @@ def fit_language_model(
         .applyInArrow(write, f"{shards.FILE_COLUMNS}, shard long")
     )
     manifest = {
-        "order": settings.order, "shards": shard_count, "files": shards.file_entries(written)
+        "order": settings.order,
+        "shards": shard_count,
+        "files": shards.file_entries(written),
     }
     shards.commit_manifest(folder, manifest)
     return LanguageModel(folder, manifest)

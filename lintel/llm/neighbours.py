@@ -122,9 +122,8 @@ def nearest_neighbours(
     if not measured["rows"]:
         return found
     one_bucket = HashTables.draw(dimension, tables=1, hashes=0, width=1.0, seed=settings.seed)
-    return _best(
-        found.union(_search(lonely, indexed, one_bucket, 1, count, settings.tile_rows)), count
-    )
+    exhaustive = _search(lonely, indexed, one_bucket, 1, count, settings.tile_rows)
+    return _best(found.union(exhaustive), count)
 
 
 def _search(
@@ -163,9 +162,8 @@ def _fit_index(
     width = _SLOT_WIDTH * max(np.quantile(distances, 0.9), _MIN_DISTANCE)
 
     # How much one more hash shrinks a bucket: the chance that two unrelated rows share a slot.
-    slots = np.floor(
-        HashTables.draw(dimension, 1, _MAX_HASHES, width, settings.seed).places(0, sample.units())
-    )
+    trial = HashTables.draw(dimension, 1, _MAX_HASHES, width, settings.seed)
+    slots = np.floor(trial.places(0, sample.units()))
     shrink = np.clip(np.mean(slots == np.roll(slots, 1, 0)), 0.01, 0.95)
 
     def hashes_for(group_rows: int) -> int:
@@ -248,30 +246,25 @@ def _tiles(
     visitors: DataFrame, residents: DataFrame, tile_rows: int
 ) -> tuple[GroupedData, GroupedData]:
     """Both sides grouped by tile: each block of a cell's queries with each block of its vectors."""
-    cell, tile = ["table", "cell"], ["table", "cell", "visitor_block", "resident_block"]
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*cell).agg(F.ceil(F.count("*") / tile_rows).alias(name))
-
-    def own(name: str) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "embedding"), F.col(name))
-
-    def every(name: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(name) - 1))
-
-    def group(rows: DataFrame, split: str, copied: str) -> GroupedData:
-        placed = sizes.attach(rows, "inner").withColumn(split, own(split)).withColumn(
-            copied, every(copied)
+    cell, sides = ["table", "cell"], {"visitor_block": visitors, "resident_block": residents}
+    visitor_blocks, resident_blocks = (
+        rows.groupBy(*cell).agg(F.ceil(F.count("*") / tile_rows).alias(block))
+        for block, rows in sides.items()
+    )
+    blocks = Lookup.of(visitor_blocks.join(resident_blocks, cell), cell)
+    tasks, tile = shuffle_partitions(visitors.sparkSession), [*cell, *sides]
+
+    def group(own: str, other: str) -> GroupedData:
+        return (
+            blocks.attach(sides[own], "inner")
+            .withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            # A tile's work is the product of its sides, so tasks must not be merged by their bytes.
+            .repartition(tasks, *tile)
+            .groupBy(*tile)
         )
-        # A tile's work is the product of its sides, so tasks must not be merged by their bytes.
-        return placed.repartition(shuffle_partitions(rows.sparkSession), *tile).groupBy(*tile)
 
-    sizes = Lookup.of(
-        blocks(visitors, "visitor_block").join(blocks(residents, "resident_block"), cell), cell
-    )
-    return group(visitors, "visitor_block", "resident_block"), group(
-        residents, "resident_block", "visitor_block"
-    )
+    return group("visitor_block", "resident_block"), group("resident_block", "visitor_block")
 
 
 def _rank_buckets(

@@ -17,7 +17,7 @@ from lintel.llm.token_store import write_tokens
 from lintel.llm.toxicity import fit_toxicity
 from lintel.llm.url_filter import ALLOW, BLOCK, judge_urls
 from lintel.llm.warc import write_warc
-from lintel.workspace import checkpoint, summary_table
+from lintel.workspace import checkpoint
 
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -97,8 +97,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which of the :data:`URL_RULES`."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    rules = summary_table(spark, URL_RULES, "pattern string, action string")
-    return judge_urls(pages, rules).drop("url")
+    listed = F.array(*[F.struct(F.lit(pattern), F.lit(action)) for pattern, action in URL_RULES])
+    return judge_urls(pages, spark.tvf.inline(listed).toDF("pattern", "action")).drop("url")
 
 
 def byte_pair_round_trip(
@@ -130,7 +130,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of each document, and where it first takes them."""
     sized = checkpoint(
-        _documents(spark, data_dir).select(
+        read_corpus_table(spark, data_dir, "documents").select(
             "doc_id",
             "source",
             curriculum.word_count("text").alias("size"),
@@ -138,7 +138,8 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     size = F.col("size")
-    return curriculum.plan_curriculum(sized, mix_targets(sized, size), size, F.col("draw")).select(
+    planned = curriculum.plan_curriculum(sized, mix_targets(sized, size), size, F.col("draw"))
+    return planned.select(
         "doc_id",
         "size",
         "source_size",

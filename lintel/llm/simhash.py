@@ -87,9 +87,8 @@ def drop_near_duplicates(
             identity.alias("identity"), fingerprint("text", settings).alias("fingerprint")
         )
     )
-    keepers = _first_of_groups(_rooted(prints, "identity", settings)).select(
-        F.col("first").alias("identity")
-    )
+    firsts = _first_of_groups(_rooted(prints, "identity", settings))
+    keepers = firsts.select(F.col("first").alias("identity"))
 
     others = F.to_json(F.col("row").dropFields("text"))
     among_repeats = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(others)))
@@ -115,9 +114,8 @@ def _rooted(prints: DataFrame, identity: str, settings: SimHashSettings) -> Data
         distinct, measured["count"], Ring(settings.max_distance), settings.block_rows
     )
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
-    return distinct.join(roots, "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
+    rooted = distinct.join(roots, "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _first_of_groups(rooted: DataFrame) -> DataFrame:

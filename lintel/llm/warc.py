@@ -136,10 +136,9 @@ def _sorted_records(pages: DataFrame, min_revisit_bytes: int, shard_bytes: int |
         .agg(F.min(itself).alias("original"), F.count("*").alias("pages"))
         .where(F.col("pages") > 1)
     )
-    notes = salted_join(digests, originals, ["sha1"], "inner").select(
-        "key", "url", "sha1", "original"
-    )
+    notes = salted_join(digests.select("key", "url", "sha1"), originals, ["sha1"], "inner")
 
+    # A note has no payload size, so it sorts before the pages that it is about.
     is_page = F.col("payload").isNotNull()
     beside = Window.partitionBy("shard", "key", "url", "sha1").orderBy(F.col("payload_bytes"))
     so_far = beside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
