@@ -23,9 +23,8 @@ def deliveries(listings: DataFrame, updates: DataFrame) -> list[Delivery]:
     merged only part of it can tell. There is one delivery a week, so the list is short. A
     delivery's filter reaches the scan, which skips the files and row groups of the others.
     """
-    ids = updates.select("delivery_no", "update_id").union(
-        listings.select(F.lit(FIRST_CRAWL), "property_id")
-    )
+    first_ids = listings.select(F.lit(FIRST_CRAWL), "property_id")
+    ids = updates.select("delivery_no", "update_id").union(first_ids)
     digest = F.xxhash64(F.sum(F.xxhash64("update_id").cast("decimal(38, 0)")))
     editions = dict(ids.groupBy("delivery_no").agg(digest).collect())
 
