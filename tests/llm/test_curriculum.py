@@ -4,7 +4,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from lintel.llm import curriculum, queries
 from tests.llm.corpus import (
