@@ -1,9 +1,11 @@
 """Tokenizers that Spark tasks can call, sped up by remembering the ids of words."""
 
 import os
+import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +28,7 @@ _CALL_BYTES = 2**14
 _IDS = pa.list_(pa.int32())
 _SPACES = WHITE_SPACE.encode()
 _LETTERS = string.ascii_letters.encode()
+_LATIN = range(0x250)
 _MARKS = b'!"#$%&()*,.:;?'
 
 # In UTF-8, every white space character starts with one of these bytes.
@@ -65,7 +68,43 @@ def _load_tokenizer(definition: str, by_word: bool) -> Callable[[pa.Array], pa.L
     def encode(strings: list[str]) -> list[list[int]]:
         return [each.ids for each in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
-    return WordMemo(encode).encode if by_word else lambda texts: _encode_all(encode, texts)
+    return WordMemo(word_encoder(tokenizer)).encode if by_word else partial(_encode_all, encode)
+
+
+def word_encoder(tokenizer: Tokenizer) -> EncodeStrings:
+    """Encodes single words, handing those of plain letters straight to the tokenizer's model.
+
+    The steps before the model cost several times as much, and only respell such a word.
+    """
+    spellings = _spellings(tokenizer)
+    is_plain = re.compile(f"[{WHITE_SPACE}]?[{''.join(spellings)}]+" if spellings else "(?!)")
+    respell = str.maketrans(spellings | dict.fromkeys(WHITE_SPACE))
+    tokenize = tokenizer.model.tokenize
+
+    def encode(word: str) -> list[int]:
+        if is_plain.fullmatch(word):
+            return [token.id for token in tokenize(word.translate(respell))]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return lambda words: list(map(encode, words))
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the model is given for each Latin letter, if the tokenizer treats them one by one."""
+    normalizer = tokenizer.normalizer
+
+    def pieces(text: str) -> list[str]:
+        text = normalizer.normalize_str(text) if normalizer is not None else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if tokenizer.pre_tokenizer is None or any(token.strip().isalpha() for token in added):
+        return {}
+    found = {letter: pieces(letter) for letter in map(chr, _LATIN) if letter.isalpha()}
+    spellings = {letter: own[0] for letter, own in found.items() if len(own) == 1}
+    word, spelled = "".join(spellings), "".join(spellings.values())
+    is_simple = all(pieces(space + word) == [spelled] for space in ["", *WHITE_SPACE])
+    return spellings if is_simple else {}
 
 
 def _encode_all(encode: EncodeStrings, strings: pa.Array) -> pa.ListArray:

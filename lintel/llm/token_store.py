@@ -37,6 +37,9 @@ from lintel.workspace import shared_folder, summary_table
 
 BLOCK_TOKENS = 2**20
 
+# The more text is tokenized at once, the fewer of its words need a look-up of their own.
+_TEXT_BYTES_AT_ONCE = 2**22
+
 _MAGIC = b"LNTRANS1"
 
 # Documents, tokens, lanes and the CRC-32 of the ids.
@@ -161,7 +164,7 @@ def _tokenize(documents: DataFrame, encoder: Encoder, end_id: int, id_type: np.d
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(pc.binary_length(batch["text"])):
+            for rows in slices(pc.binary_length(batch["text"]), _TEXT_BYTES_AT_ONCE):
                 lists = encoder.encode(batch["text"][rows])
                 lengths = np.asarray(lists.value_lengths())
                 ids = np.insert(np.asarray(lists.flatten()), np.cumsum(lengths), end_id)

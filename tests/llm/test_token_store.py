@@ -1,5 +1,6 @@
 """The entropy coder by round trips, and the token store against the tokenizers library."""
 
+import random
 import zlib
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from lintel.llm import queries, rans, shards
-from lintel.llm.encoders import WordMemo, library_encoder
+from lintel.llm.encoders import WordMemo, library_encoder, word_encoder
 from lintel.llm.shards import CorruptFile
 from lintel.llm.token_store import TokenStore, write_tokens
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, with_clashes
@@ -73,8 +74,10 @@ def test_remembering_words_changes_no_id(file, capacity_bytes):
     def encode(texts):
         return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
-    memo = WordMemo(encode, capacity_bytes)
-    for texts in (ODD_TEXTS[1:], ["", ""], [" "], ODD_TEXTS[:0:-1]):
+    memo = WordMemo(word_encoder(tokenizer), capacity_bytes)
+    letters = [*map(chr, range(0x260)), *" \n" * 60]
+    jumble = "".join(random.Random(0).choices(letters, k=30_000))
+    for texts in (ODD_TEXTS[1:], ["", ""], [jumble], [" "], ODD_TEXTS[:0:-1]):
         assert memo.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == encode(texts)
 
 
