@@ -126,10 +126,16 @@ def plan_curriculum(
     return restore(planned, "size", "source_size", "target", "taken", "positions")
 
 
-def in_training_order(planned: DataFrame) -> DataFrame:
-    """One row for each ``position`` of a planned document, range-sorted by it and then by id."""
-    placed = planned.withColumn("position", F.explode("positions")).drop("positions")
-    return placed.orderBy("position", "doc_id", "source")
+def in_training_order(planned: DataFrame, with_untaken: bool = False) -> DataFrame:
+    """One row for each ``epoch`` and ``position`` of a planned document, range-sorted by position.
+
+    Ties go by id. ``with_untaken`` adds the documents that have no position, at the end.
+    """
+    placings = F.posexplode_outer if with_untaken else F.posexplode
+    listed = set_aside(planned, positions=F.col("positions"))
+    placed = listed.select("row", placings("positions").alias("epoch", "position"))
+    rows = restore(placed, "epoch", "position").drop("positions")
+    return rows.orderBy(F.asc_nulls_last("position"), "doc_id", "source")
 
 
 def _usable(size: Column) -> Column:

@@ -128,7 +128,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the training mix takes of each document, and where it first takes them."""
+    """The words that the training mix takes of each document, in the order it first takes them."""
     sized = checkpoint(
         read_corpus_table(spark, data_dir, "documents").select(
             "doc_id",
@@ -139,14 +139,9 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     size = F.col("size")
     planned = curriculum.plan_curriculum(sized, mix_targets(sized, size), size, F.col("draw"))
-    return planned.select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        "taken",
-        F.array_min("positions").alias("first_position"),
-    )
+    ordered = curriculum.in_training_order(planned, with_untaken=True)
+    first_placings = ordered.where(F.coalesce("epoch", F.lit(0)) == 0)
+    return first_placings.select("doc_id", "size", "source_size", "target", "taken", "position")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,6 +117,8 @@ def test_the_job_meets_each_sources_target(spark, data_dir):
     corpus = corpus_database(data_dir).sql("FROM documents").df()
     found = queries.curriculum_mix(spark, data_dir).toPandas().merge(corpus)
     assert len(found) == len(corpus) and (found.taken <= 2 * found["size"]).all()
+    assert found.position.fillna(1).is_monotonic_increasing
+    assert list(found.position.isna()) == list(found.taken == 0)
     assert list(found["size"]) == [len(words_of(text)) for text in found.text]
     sources = found.groupby("source")
     sizes = sources["size"].sum().to_numpy()
