@@ -29,9 +29,6 @@ MAX_TERM_CHARACTERS = 40
 _MIN_TOXIC_EXAMPLES = 3
 _MIN_LIFT = 4
 
-# When flags are graded, a term counts as abusive from this weight up.
-_ABUSIVE_WEIGHT = 1.0
-
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -39,15 +36,15 @@ class ToxicitySettings:
 
     ``max_examples`` bounds the labelled documents that are learnt from; beyond it they are sampled
     by a hash of their id. ``max_terms`` bounds the lexicon. Labels that only flag documents as 0 or
-    1 say nothing about degree, so a flagged example moves up one grade for each number in
-    ``flag_grade_hits`` that its abusive terms reach. An empty tuple keeps the two grades.
+    1 say nothing about degree, so a first fit ranks the flagged examples by how much abuse they
+    hold, and they are divided into ``flag_grades`` equally large grades for the final one.
     """
 
     max_examples: int = 50_000
     max_terms: int = 4096
     lasso: float = 0.2
     ridge: float = 0.01
-    flag_grade_hits: tuple[int, ...] = (4, 10)
+    flag_grades: int = 3
 
 
 @dataclass(frozen=True)
@@ -103,9 +100,10 @@ def fit_toxicity(
         return fit_cumulative_link(_damped(counts), targets, settings.lasso, settings.ridge)
 
     weights, thresholds = fit(labels)
-    if labels.max() == 1 and settings.flag_grade_hits:
-        hits = counts.scores(weights >= _ABUSIVE_WEIGHT, len(labels))
-        weights, thresholds = fit(labels * (1 + np.digitize(hits, settings.flag_grade_hits)))
+    if labels.max() == 1 and settings.flag_grades > 1:
+        abuse = _damped(counts).scores(weights, len(labels))
+        cuts = np.quantile(abuse[labels > 0], np.linspace(0, 1, settings.flag_grades + 1)[1:-1])
+        weights, thresholds = fit(labels * (1 + cuts.searchsorted(abuse)))
     lexicon = {term: weight for term, weight in zip(terms, weights.tolist(), strict=True) if weight}
     return ToxicityModel(lexicon, thresholds.tolist())
 
@@ -137,19 +135,7 @@ def _telling_terms(examples: DataFrame, toxic: int, harmless: int, limit: int) -
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(pc.binary_length(batch["text"])):
-                words = Words(batch["text"][rows])
-                sources, terms = _terms_of(words.distinct)
-                terms = terms.dictionary_encode()
-                held = _count_terms(
-                    words, sources, np.asarray(terms.indices), len(terms.dictionary)
-                )
-                held = replace(held, values=np.ones(len(held.values)))
-                is_toxic = np.asarray(batch["grade"][rows]) > 0
-                sums = {
-                    "toxic": held.column_sums(is_toxic), "harmless": held.column_sums(~is_toxic)
-                }
-                totals = {name: column.astype(np.int32) for name, column in sums.items()}
-                yield pa.record_batch({"term": terms.dictionary, **totals})
+                yield _examples_holding(batch["text"][rows], np.asarray(batch["grade"][rows]) > 0)
 
     if not toxic or not harmless:
         return []
@@ -164,6 +150,19 @@ def _telling_terms(examples: DataFrame, toxic: int, harmless: int, limit: int) -
     return [row["term"] for row in ranked.take(limit)]
 
 
+def _examples_holding(texts: pa.Array, is_toxic: np.ndarray) -> pa.RecordBatch:
+    """Each ``term`` of some texts, with the number of ``toxic`` and ``harmless`` ones it is in."""
+    words = Words(texts)
+    sources, terms = _terms_of(words.distinct)
+    terms = terms.dictionary_encode()
+    held = _count_terms(words, sources, np.asarray(terms.indices), len(terms.dictionary))
+    toxic, harmless = (
+        np.bincount(held.columns[kind[held.rows]], minlength=held.width).astype(np.int32)
+        for kind in (is_toxic, ~is_toxic)
+    )
+    return pa.record_batch({"term": terms.dictionary, "toxic": toxic, "harmless": harmless})
+
+
 def _gather(examples: DataFrame, terms: list[str]) -> tuple[SparseFeatures, np.ndarray]:
     """The examples' counts of ``terms`` and their grades, in an order that every run repeats."""
 

@@ -89,7 +89,7 @@ def test_flags_are_graded_and_held_out_documents_are_caught(spark):
     model = fit_toxicity(corpus, labels.where("doc_id % 4 > 0"))
     held_out = labels.where("doc_id % 4 = 0").withColumnRenamed("grade", "flag")
     found = model.score(corpus.join(held_out, "doc_id")).toPandas()
-    assert len(model.thresholds) == 3
+    assert len(model.thresholds) == 3 and set(found.grade) == {0, 1, 2, 3}
     assert found.toxic[found.flag == 1].mean() > 0.85 and found.toxic[found.flag == 0].mean() < 0.01
 
 
