@@ -92,11 +92,12 @@ def passed(step: int = Step.OUTLIERS) -> Column:
 
 
 def learn_stats(listings: DataFrame, rules: CleaningRules = CleaningRules()) -> CleaningStats:
-    """Measure raw listings for :func:`screen`."""
-    typed = _parse(listings)
-    (price_cut,) = observed_quantiles(
-        typed.where(is_single_home()), ["price"], [rules.price_quantile], rules.rank_error
-    )["price"]
+    """Measure raw listings for :func:`screen`. Their text is parsed once, into a narrow copy."""
+    measured = ["property_type", "price", *REGION_LEVELS, *COORDINATES, *SIZES]
+    homes = _parse(listings.where(is_single_home()))
+    typed = checkpoint(homes.select(*measured, "has_postcode_number", "failed_step"))
+    quantile = [rules.price_quantile]
+    (price_cut,) = observed_quantiles(typed, ["price"], quantile, rules.rank_error)["price"]
     offers = _check_offer(typed, rules, price_cut)
     coordinates = learn_means(offers.where(passed()), COORDINATES, ["postcode"])
 
