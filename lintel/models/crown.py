@@ -91,9 +91,8 @@ class _Sampler:
             labels = np.rint((block["label"].to_numpy() - rule.lowest_label) / rule.label_step)
             bootstrap = Bootstrap(block["fingerprint"].to_numpy(), block["count"].to_numpy())
             for tree, (nodes, feature, code, is_open) in self._crowns.value.items():
-                weights, place = bootstrap.weights(tree), walk(
-                    codes, nodes, feature, code, rule.bins.numeric
-                )
+                weights = bootstrap.weights(tree)
+                place = walk(codes, nodes, feature, code, rule.bins.numeric)
                 (rows,) = (weights * is_open[place]).nonzero()
                 draws = np.empty(len(rows), rule.draw_type)
                 draws["codes"], draws["weight"] = codes.T[rows], weights[rows]

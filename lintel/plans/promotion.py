@@ -43,9 +43,8 @@ def challenge(homes: DataFrame, folder: str, settings: TrainingSettings) -> list
     def measure(role: str, name: str, is_fitted: bool) -> Contender:
         if not is_fitted:
             return Contender(role, 0, counted["rows"])
-        valuer, prices = Valuer.load(spark, folder, name), (
-            F.col("actual_price"), F.col("predicted_price")
-        )
+        valuer = Valuer.load(spark, folder, name)
+        prices = F.col("actual_price"), F.col("predicted_price")
         accuracy = valuer.with_price(held_out).agg(rmse(*prices), r2(*prices)).first()
         return Contender(role, valuer.preparation.train_rows, counted["rows"], *accuracy)
 
