@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lintel.llm.tasks import joined_bytes, slices
 from lintel.operators.lookup import Lookup
-from lintel.workspace import checkpoint
+from lintel.workspace import checkpoint, measured_checkpoint
 
 MAX_ORDER = 5
 ALPHABET_SIZE = 256
@@ -32,6 +32,8 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # A task adds up its counts until it holds this many different n-grams.
 _MAX_HELD_GRAMS = 1_000_000
 
+_GRAMS_PER_TASK = 1_000_000
+
 # Within a task, the bits above an n-gram hold a small number for its language.
 _LANGUAGE_SHIFT = 8 * MAX_ORDER + 1
 
@@ -118,7 +120,11 @@ def smooth(counts: DataFrame, order: int, min_occurrences: int) -> DataFrame:
     ``min_occurrences`` is discounted in full. A context has at most 256 continuations and an n-gram
     at most 256 extensions, so no step here can be skewed.
     """
-    adjusted = checkpoint(_adjusted_counts(checkpoint(counts), order))
+    counts, measured = measured_checkpoint(counts, grams=F.count("*"))
+    # The session's shuffles are sized for the corpus, and the model is far smaller.
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(measured["grams"] // _GRAMS_PER_TASK, cores)
+    adjusted = checkpoint(_adjusted_counts(counts.coalesce(tasks), order, tasks))
     kept, count = ["language", "gram", "length", "count"], F.col("count")
     usual = F.element_at("discounts", F.least(count, F.lit(3)).cast("int"))
     discount = F.when(F.col("occurrences") < min_occurrences, count).otherwise(usual)
@@ -133,6 +139,7 @@ def smooth(counts: DataFrame, order: int, min_occurrences: int) -> DataFrame:
             ((count - F.col("discount")) / total).alias("own"),
             (F.sum("discount").over(siblings) / total).alias("backoff"),
         )
+        .coalesce(tasks)
     )
 
     levels = []
@@ -143,7 +150,7 @@ def smooth(counts: DataFrame, order: int, min_occurrences: int) -> DataFrame:
                 "language", F.col("gram").alias("suffix"), F.col("probability").alias("lower")
             )
             level = level.withColumn("suffix", last_bytes(F.col("gram"), length - 1))
-            level = level.join(shorter, ["language", "suffix"])
+            level = level.join(shorter, ["language", "suffix"]).coalesce(tasks)
         else:
             level = level.withColumn("lower", F.lit(1 / ALPHABET_SIZE))
         probability = F.col("own") + F.col("backoff") * F.col("lower")
@@ -151,7 +158,7 @@ def smooth(counts: DataFrame, order: int, min_occurrences: int) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
+def _adjusted_counts(counts: DataFrame, order: int, tasks: int) -> DataFrame:
     """The longest n-grams with their counts, and shorter ones with the bytes seen before them.
 
     Nothing can come before the start of a text, so n-grams there keep their plain counts.
@@ -168,6 +175,7 @@ def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
                 F.sum("occurrences").alias("occurrences"),
             )
             .withColumn("length", F.lit(length))
+            .coalesce(tasks)
         )
     return reduce(DataFrame.unionByName, levels)
 
