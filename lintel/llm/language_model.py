@@ -22,7 +22,7 @@ from lintel.llm import shards
 from lintel.llm.kneser_ney import ALPHABET_SIZE, Grams, context_of, count_grams, last_bytes, smooth
 from lintel.llm.shards import read_file, write_file
 from lintel.llm.tables import restore, set_aside
-from lintel.llm.tasks import PerWorker, as_lists, or_empty, slices
+from lintel.llm.tasks import PerWorker, as_lists, or_empty, summary_of_texts
 from lintel.sources import files
 from lintel.workspace import checkpoint, measured_checkpoint
 
@@ -97,21 +97,19 @@ class LanguageModel:
         folder = files.full_uri(spark, path)
         return cls(folder, shards.read_manifest(folder))
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, **also: Column) -> DataFrame:
         """Replace each whole ``text`` by its ``perplexity`` per byte in its ``lang``.
 
         The end of a text counts as a byte, so a null or empty text has a perplexity too. The null
         language is a language like any other; in one that the model lacks, all 256 bytes are
         equally likely. Repeated rows stay repeated, an empty table stays empty, and other columns
-        pass through.
+        pass through. ``also`` names further columns to compute in the same pass over the texts.
         """
         language = F.xxhash64("lang")
-        from_head = set_aside(
-            documents, language=language, head=self._search_head(documents.sparkSession, language)
-        )
-        narrow = from_head.select(
-            F.col("row").dropFields("text").alias("row"), "language", "head.*"
-        )
+        head = self._search_head(documents.sparkSession, language)
+        from_head = set_aside(documents, language=language, head=head, **also)
+        without_text = F.col("row").dropFields("text").alias("row")
+        narrow = from_head.select(without_text, "language", "head.*", *also)
         stored, measured = measured_checkpoint(narrow, misses=F.sum(F.size("missed")))
         cost = F.col("cost")
         if measured["misses"]:
@@ -127,7 +125,7 @@ class LanguageModel:
             stored = stored.drop("missed").join(rest, "number", "left")
             cost += F.coalesce("rest", F.lit(0))
         perplexity = F.exp(cost * COST_UNIT / F.col("symbols"))
-        return restore(stored.withColumn("perplexity", perplexity), "perplexity")
+        return restore(stored.withColumn("perplexity", perplexity), "perplexity", *also)
 
     def costs(self, grams: DataFrame) -> DataFrame:
         """The ``cost`` of the last byte of each distinct ``language`` and full-length ``gram``."""
@@ -155,13 +153,11 @@ class LanguageModel:
         order = self.manifest["order"]
         head = PerWorker(spark, HashArray.read, self.folder, self._entries().get(_HEAD))
 
-        def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            for texts, languages in batches:
-                for rows in slices(pc.binary_length(texts)):
-                    yield _search_texts(head.get(), Grams(order), texts[rows], languages[rows])
+        def search(texts: pa.Array, languages: pa.Array) -> pa.Array:
+            return _search_texts(head.get(), Grams(order), texts, languages)
 
         result = "symbols long, cost long, missed array<struct<gram: long, times: long>>"
-        return F.arrow_udf(search, result).asNondeterministic()(or_empty("text"), language)
+        return summary_of_texts(search, "text", result, language)
 
     def _search_shards(self, probes: DataFrame) -> DataFrame:
         """Append the ``cost`` of each ``hash``, or null. A task holds one shard at a time."""

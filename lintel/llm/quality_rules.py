@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.llm.language_model import LanguageModel, fit_language_model
-from lintel.llm.tasks import over_texts
+from lintel.llm.tasks import summary_of_texts
 from lintel.llm.words import SYMBOLS, Words, character_counts, line_counts
 from lintel.operators.lookup import lookup_join
 from lintel.operators.quantiles import group_quantiles
@@ -62,11 +62,11 @@ def apply_quality_rules(
     stay repeated and count each time, other columns are ignored, and an empty table gives no rows.
     """
     model = model or fit_language_model(documents.select("lang", _prose(rules).alias("text")))
-    counts = over_texts(_count, "text", ", ".join(f"{name} long" for name in COUNTS))
+    counts = summary_of_texts(_count, "text", ", ".join(f"{name} long" for name in COUNTS))
     words, perplexity = F.col("n_words"), F.col("perplexity")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     scored = checkpoint(
-        model.score(documents.select("doc_id", "lang", "text", counts.alias("counts")))
+        model.score(documents.select("doc_id", "lang", "text"), counts=counts)
         .select("doc_id", F.struct("lang").alias("language"), "counts.*", "perplexity")
         .withColumn("base_failed", (words < rules.min_words) | is_repetitive)
     )

@@ -58,6 +58,21 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, resu
     return F.arrow_udf(by_slices, result).asNondeterministic()(or_empty(text))
 
 
+def summary_of_texts(
+    compute: Callable[..., pa.Array], text: Column | str, result: str, *others: Column
+) -> Column:
+    """Like :func:`over_texts`, for small results that may also depend on ``others``.
+
+    A whole batch is answered at once, which lets all such columns of a projection share a worker.
+    """
+
+    def by_slices(*columns: pa.Array) -> pa.Array:
+        parts = slices(pc.binary_length(columns[0]))
+        return pa.concat_arrays([compute(*[column[rows] for column in columns]) for rows in parts])
+
+    return F.arrow_udf(by_slices, result).asNondeterministic()(or_empty(text), *others)
+
+
 def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries end to end, and the offsets that separate them."""
     values = values.cast(pa.large_binary())
