@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.llm.language_model import LanguageModel, fit_language_model
-from lintel.llm.tasks import summary_of_texts
+from lintel.llm.tasks import or_empty, summary_of_texts
 from lintel.llm.words import SYMBOLS, Words, character_counts, line_counts
-from lintel.operators.lookup import lookup_join
+from lintel.operators.lookup import Lookup, lookup_join
 from lintel.operators.quantiles import group_quantiles
 from lintel.workspace import checkpoint
 
@@ -26,7 +26,7 @@ class QualityRules:
     """The base rules, and how the perplexity bands are set.
 
     A band reaches ``fence`` interquartile ranges beyond the quartiles of log perplexity, but at
-    least ``min_margin``, among all documents of the language that pass the base rules. Unlike fixed
+    least ``min_margin``, among the language's distinct texts that pass the base rules. Unlike fixed
     percentiles, this rejects nothing from a corpus that is clean. ``bands`` sets the lowest and
     highest perplexity of some languages by hand.
 
@@ -58,16 +58,19 @@ def apply_quality_rules(
     * ``kept``, if not, and ``perplexity`` is from ``min_perplexity`` through ``max_perplexity``.
 
     Whole texts are read. A null or empty text counts 0 of everything and so fails. The null
-    language has its own band, and a language without a passing document has none. Repeated rows
-    stay repeated and count each time, other columns are ignored, and an empty table gives no rows.
+    language has its own band, and a language without a passing document has none. Every copy of a
+    text gets its verdict, but the text counts once in its language's model and band. Other columns
+    are ignored, and an empty table gives no rows.
     """
-    model = model or fit_language_model(documents.select("lang", _prose(rules).alias("text")))
+    documents = documents.select("doc_id", "lang", or_empty("text").alias("text"))
+    documents = documents.withColumn("digest", F.xxhash64("lang", "text"))
+    model = model or fit_language_model(_distinct(documents).withColumn("text", _prose(rules)))
     counts = summary_of_texts(_count, "text", ", ".join(f"{name} long" for name in COUNTS))
     words, perplexity = F.col("n_words"), F.col("perplexity")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     scored = checkpoint(
-        model.score(documents.select("doc_id", "lang", "text"), counts=counts)
-        .select("doc_id", F.struct("lang").alias("language"), "counts.*", "perplexity")
+        model.score(documents, counts=counts)
+        .select("doc_id", "digest", F.struct("lang").alias("language"), "counts.*", "perplexity")
         .withColumn("base_failed", (words < rules.min_words) | is_repetitive)
     )
     passed = ~F.col("base_failed")
@@ -83,6 +86,20 @@ def apply_quality_rules(
     )
 
 
+def _distinct(documents: DataFrame) -> DataFrame:
+    """Each ``lang`` and ``text`` once. Texts with a digest of their own need no shuffle."""
+    texts = documents.select("digest", "lang", "text")
+    shared = texts.groupBy("digest").count().where(F.col("count") > 1)
+    repeated = Lookup.of(shared.select("digest"), ["digest"])
+    if not repeated.is_small:
+        return texts.drop("digest").distinct()
+    single, copied = (
+        texts.join(F.broadcast(repeated.table), "digest", how).drop("digest")
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(copied.distinct())
+
+
 def _prose(rules: QualityRules) -> Column:
     text = F.col("text")
     symbols = F.regexp_count(text, F.lit(f"[{SYMBOLS}]"))
@@ -92,7 +109,8 @@ def _prose(rules: QualityRules) -> Column:
 
 def _bands(passing: DataFrame, rules: QualityRules) -> DataFrame:
     wanted = {"low": ("perplexity", 0.25), "high": ("perplexity", 0.75)}
-    quartiles = group_quantiles(passing, ["language"], wanted)
+    distinct = passing.select("language", "digest", "perplexity").distinct()
+    quartiles = group_quantiles(distinct, ["language"], wanted)
     spread = F.log(F.col("high") / F.col("low"))
     margin = F.exp(F.greatest(rules.fence * spread, F.lit(rules.min_margin)))
     lowest, highest = F.col("low") / margin, F.col("high") * margin

@@ -7,6 +7,7 @@ import pytest
 
 from lintel.llm import queries
 from lintel.llm.quality_rules import QualityRules, apply_quality_rules
+from lintel.operators import lookup
 from tests.llm.corpus import corpus_database, documents, odd_rows, prose, with_clashes, words_of
 from tests.support import assert_same_rows
 
@@ -68,6 +69,18 @@ def test_both_edges_of_each_languages_band_reject(verdicts):
     assert (by_id[1200].min_perplexity, by_id[1200].max_perplexity) == (100, 200)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [lookup.MAX_BROADCAST_BYTES, 0])
+def test_copies_that_hold_a_third_of_the_rows_change_no_verdict(
+    spark, verdicts, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    copies = len(ROWS) // 2
+    rows = documents(spark, ROWS + ROWS[:1] * copies)
+    found = apply_quality_rules(rows, QualityRules(bands={"fr": (100, 200)})).collect()
+    original = [row for row in verdicts if row.doc_id == ROWS[0][0]]
+    assert_same_rows(found, verdicts + original * copies)
+
+
 def test_an_empty_table_gives_no_verdicts(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []
 
@@ -82,6 +95,7 @@ def test_the_job_keeps_good_documents_and_rejects_bad_ones(spark, data_dir):
     assert passing.kept[passing.quality == 1].mean() > 0.98
     assert passing.kept[passing.quality == 0].mean() < 0.2
     for _, language in passing.groupby("lang"):
-        low, high = np.quantile(language.perplexity, [0.25, 0.75], method="inverted_cdf")
+        distinct = language.drop_duplicates("text")
+        low, high = np.quantile(distinct.perplexity, [0.25, 0.75], method="inverted_cdf")
         margin = max((high / low) ** rules.fence, np.exp(rules.min_margin))
         assert list(language.max_perplexity.unique()) == pytest.approx([high * margin])
