@@ -131,7 +131,7 @@ def smooth(counts: DataFrame, order: int, min_occurrences: int) -> DataFrame:
     siblings = Window.partitionBy("language", context_of(F.col("gram")))
     total = F.sum(count).over(siblings)
     discounted = checkpoint(
-        Lookup.of(_discounts(adjusted), ["language", "length"])
+        Lookup.of(estimate_discounts(adjusted), ["language", "length"])
         .attach(adjusted)
         .select(*kept, discount.alias("discount"))
         .select(
@@ -180,7 +180,7 @@ def _adjusted_counts(counts: DataFrame, order: int, tasks: int) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def _discounts(adjusted: DataFrame) -> DataFrame:
+def estimate_discounts(adjusted: DataFrame) -> DataFrame:
     """The three ``discounts`` of each language and length, from its counts of counts."""
     seen = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
     ratio = F.try_divide(seen[1], seen[1] + 2 * seen[2])

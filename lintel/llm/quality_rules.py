@@ -1,7 +1,8 @@
 """Reject documents that are too short, too repetitive, or of unusual perplexity for their language.
 
 Garbled text is far less predictable than prose, and templates and spam are far more so. Each
-language therefore has a band of perplexities, with an upper and a lower edge.
+language therefore has a band of perplexities, with an upper and a lower edge. Those are per byte
+and hardly change when valid words are shuffled, so a model of word pairs judges the order.
 """
 
 from collections.abc import Mapping
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lintel.llm.language_model import LanguageModel, fit_language_model
 from lintel.llm.tasks import or_empty, summary_of_texts
+from lintel.llm.word_model import word_perplexities
 from lintel.llm.words import SYMBOLS, Words, character_counts, line_counts
 from lintel.operators.lookup import Lookup, lookup_join
 from lintel.operators.quantiles import group_quantiles
@@ -33,6 +35,10 @@ class QualityRules:
     A model that had learnt a corpus's markup and spam would find them ordinary. So a document in
     which symbols are over ``max_symbol_percent`` of the bytes is counted without them, though it is
     scored with them.
+
+    A text is scrambled if its words are predicted worse from the word before than alone, by over
+    ``scramble_errors`` standard errors. That is judged in languages where the word before helps in
+    three quarters of the passing texts; in any other the corpus shows no order to depart from.
     """
 
     min_words: int = 50
@@ -41,6 +47,7 @@ class QualityRules:
     fence: float = 3.0
     min_margin: float = 0.4
     bands: Mapping[str | None, tuple[float, float]] = field(default_factory=dict)
+    scramble_errors: float = 3.0
 
 
 def apply_quality_rules(
@@ -55,7 +62,9 @@ def apply_quality_rules(
     * ``n_dup_lines``, the lines with a word that equal an earlier line;
     * ``n_repeat_words``, the words in three-word windows that occur more than once;
     * ``base_failed``, if the words are too few or too many of them are repeats;
-    * ``kept``, if not, and ``perplexity`` is from ``min_perplexity`` through ``max_perplexity``.
+    * ``kept``, if not, and ``perplexity`` is from ``min_perplexity`` through ``max_perplexity``,
+      and the text is not ``scrambled``;
+    * ``word_perplexity`` and ``unordered_perplexity``, always by the corpus's own word pairs.
 
     Whole texts are read. A null or empty text counts 0 of everything and so fails. The null
     language has its own band, and a language without a passing document has none. Every copy of a
@@ -64,7 +73,9 @@ def apply_quality_rules(
     """
     documents = documents.select("doc_id", "lang", or_empty("text").alias("text"))
     documents = documents.withColumn("digest", F.xxhash64("lang", "text"))
-    model = model or fit_language_model(_distinct(documents).withColumn("text", _prose(rules)))
+    texts = _distinct(documents)
+    by_words = checkpoint(word_perplexities(texts))
+    model = model or fit_language_model(texts.withColumn("text", _prose(rules)))
     counts = summary_of_texts(_count, "text", ", ".join(f"{name} long" for name in COUNTS))
     words, perplexity = F.col("n_words"), F.col("perplexity")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
@@ -72,17 +83,23 @@ def apply_quality_rules(
         model.score(documents, counts=counts)
         .select("doc_id", "digest", F.struct("lang").alias("language"), "counts.*", "perplexity")
         .withColumn("base_failed", (words < rules.min_words) | is_repetitive)
+        .join(by_words, "digest")
     )
     passed = ~F.col("base_failed")
     in_band = perplexity.between(F.col("min_perplexity"), F.col("max_perplexity"))
+    lacks_order = _disorder() > rules.scramble_errors * F.col("error")
+    scrambled = F.col("has_order").eqNullSafe(True) & lacks_order
     return lookup_join(scored, _bands(scored.where(passed), rules), ["language"]).select(
         "doc_id",
         *COUNTS,
         "base_failed",
-        (passed & in_band).alias("kept"),
+        (passed & in_band & ~scrambled).alias("kept"),
         "perplexity",
         "min_perplexity",
         "max_perplexity",
+        scrambled.alias("scrambled"),
+        "word_perplexity",
+        "unordered_perplexity",
     )
 
 
@@ -92,10 +109,9 @@ def _distinct(documents: DataFrame) -> DataFrame:
     shared = texts.groupBy("digest").count().where(F.col("count") > 1)
     repeated = Lookup.of(shared.select("digest"), ["digest"])
     if not repeated.is_small:
-        return texts.drop("digest").distinct()
+        return texts.distinct()
     single, copied = (
-        texts.join(F.broadcast(repeated.table), "digest", how).drop("digest")
-        for how in ("left_anti", "left_semi")
+        texts.join(F.broadcast(repeated.table), "digest", how) for how in ("left_anti", "left_semi")
     )
     return single.unionByName(copied.distinct())
 
@@ -107,10 +123,16 @@ def _prose(rules: QualityRules) -> Column:
     return F.when(is_markup, F.regexp_replace(text, f" ?[{SYMBOLS}]+", "")).otherwise(text)
 
 
+def _disorder() -> Column:
+    """How much more a word costs after the one before it than alone; negative in prose."""
+    return F.log(F.col("word_perplexity") / F.col("unordered_perplexity"))
+
+
 def _bands(passing: DataFrame, rules: QualityRules) -> DataFrame:
     wanted = {"low": ("perplexity", 0.25), "high": ("perplexity", 0.75)}
-    distinct = passing.select("language", "digest", "perplexity").distinct()
-    quartiles = group_quantiles(distinct, ["language"], wanted)
+    wanted["disorder"] = ("disorder", 0.75)
+    scores = passing.select("language", "digest", "perplexity", _disorder().alias("disorder"))
+    quartiles = group_quantiles(scores.distinct(), ["language"], wanted)
     spread = F.log(F.col("high") / F.col("low"))
     margin = F.exp(F.greatest(rules.fence * spread, F.lit(rules.min_margin)))
     lowest, highest = F.col("low") / margin, F.col("high") * margin
@@ -119,7 +141,10 @@ def _bands(passing: DataFrame, rules: QualityRules) -> DataFrame:
         lowest = F.when(is_meant, float(low)).otherwise(lowest)
         highest = F.when(is_meant, float(high)).otherwise(highest)
     return quartiles.select(
-        "language", lowest.alias("min_perplexity"), highest.alias("max_perplexity")
+        "language",
+        lowest.alias("min_perplexity"),
+        highest.alias("max_perplexity"),
+        (F.col("disorder") < 0).alias("has_order"),
     )
 
 

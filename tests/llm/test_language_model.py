@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -15,7 +16,8 @@ from lintel.llm.language_model import (
     fit_language_model,
     hash_longs,
 )
-from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, prose, with_clashes
+from lintel.llm.word_model import word_perplexities
+from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, prose, with_clashes, words_of
 from tests.support import table, values_of
 
 ORDER = 4
@@ -104,6 +106,29 @@ def test_perplexities_of_seen_and_unseen_texts(spark, model):
         assert_untouched(row, "cost", "number", "language")
 
 
+def test_word_perplexities_leave_the_predicted_pair_out(spark):
+    texts = [*map(prose, range(10)), *ODD_TEXTS[:-1]]
+    rows = [*[(n, None, text) for n, text in enumerate(texts)], (-1, "en", prose(0))]
+    scored = word_perplexities(table(spark, "digest long, lang string, text string", rows))
+    found = {row.digest: row[1:] for row in scored.collect()}
+
+    pairs = [list(pairwise(["", *words_of(text), ""])) for text in texts]
+    counts = Counter(pair for own in pairs for pair in own)
+    seen, contexts = Counter(counts.values()), Counter(word for _, word in counts)
+
+    def probabilities(context, word):
+        alone = contexts[word] / len(counts)
+        rest = Counter({b: n for (a, b), n in counts.items() if a == context}) - Counter([word])
+        spared = Counter({b: PlainModel.discount(seen, min(n, 3)) for b, n in rest.items()})
+        mass = rest[word] - spared[word] + spared.total() * alone
+        return mass / rest.total() if rest else alone, alone
+
+    for number, own in enumerate(pairs):
+        costs = -np.log([probabilities(*pair) for pair in own])
+        error = np.diff(costs).std() / math.sqrt(len(own))
+        assert found[number] == pytest.approx((*np.exp(costs.mean(0)), error))
+
+
 def test_all_bytes_after_a_context_add_up_to_one(spark, model):
     contexts = (b"\xfe\xfe\xfe", b" ka", b"zka", b"\x01\x02\x03")
     packed = [

@@ -1,5 +1,6 @@
 """The base counts against plain Python, and the perplexity bands on planted documents."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -81,6 +82,18 @@ def test_copies_that_hold_a_third_of_the_rows_change_no_verdict(
     assert_same_rows(found, verdicts + original * copies)
 
 
+def test_valid_words_in_scrambled_order_are_rejected(spark):
+    # Made up for the test: texts of stock phrases, and the first again with its words shuffled.
+    draw = random.Random(0)
+    phrases = [prose(f"phrase {n}", 4) for n in range(200)]
+    rows = [(n, "".join(draw.sample(phrases, 30))) for n in range(60)]
+    salad = " ".join(draw.sample(words_of(rows[0][1]), 120))
+    found = apply_quality_rules(documents(spark, [*rows, (-1, salad)])).collect()
+    (rejected,) = [row for row in found if not row.kept]
+    assert rejected.doc_id == -1 and rejected.scrambled
+    assert rejected.min_perplexity < rejected.perplexity < rejected.max_perplexity
+
+
 def test_an_empty_table_gives_no_verdicts(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []
 
