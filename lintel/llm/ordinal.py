@@ -66,7 +66,7 @@ def fit_cumulative_link(
         )
         by_threshold = by_edge[1:-1] + _THRESHOLD_RIDGE * thresholds
         by_weight = lasso + ridge * weights - features.column_sums(by_above + by_below)
-        loss += lasso * weights.sum() + ridge / 2 * weights @ weights
+        loss += lasso * weights.sum() + ridge / 2 * _dot(weights, weights)
         loss += _THRESHOLD_RIDGE / 2 * thresholds @ thresholds
         return loss, np.r_[np.cumsum(by_threshold[::-1])[::-1], by_weight]
 
@@ -83,6 +83,11 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _dot(first: np.ndarray, second: np.ndarray) -> float:
+    """On long vectors ``@`` starts BLAS threads, which spin on every core between the calls."""
+    return (first * second).sum()
+
+
 def _minimise(
     loss_and_gradient: Callable[[np.ndarray], tuple[float, np.ndarray]],
     point: np.ndarray,
@@ -97,10 +102,10 @@ def _minimise(
             break
         step = np.maximum(point - rate * gradient / curvature, lowest) - point
         loss, following = loss_and_gradient(point + step)
-        while loss > max(recent) + 1e-4 * gradient @ step and np.abs(step).max() > 1e-12:
+        while loss > max(recent) + 1e-4 * _dot(gradient, step) and np.abs(step).max() > 1e-12:
             step /= 4
             loss, following = loss_and_gradient(point + step)
-        bend = step @ (following - gradient)
-        rate = min(step @ (curvature * step) / bend, 1e6) if bend > 0 else 1.0
+        bend = _dot(step, following - gradient)
+        rate = min(_dot(step, curvature * step) / bend, 1e6) if bend > 0 else 1.0
         point, gradient, recent = point + step, following, [*recent[-9:], loss]
     return point

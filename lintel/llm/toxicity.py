@@ -1,9 +1,9 @@
 """Grade how toxic documents are, by ordinal regression on the terms they hold.
 
 A term is a lower-case run of letters and digits, or the first few characters of one, which lets
-rare inflections share a weight. Spark counts the terms of the labelled examples and keeps those
+rare inflections share a weight. Spark counts the terms of the labelled examples and keeps all
 that are markedly commoner in toxic ones. Only the examples' counts of these terms are gathered for
-the fit. The model is a short lexicon, and scoring with it shuffles nothing.
+the fit. The model is the terms that earn a weight, and scoring with it shuffles nothing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,16 +17,14 @@ from pyspark.sql import functions as F
 
 from lintel.llm.ordinal import SparseFeatures, exceedance, fit_cumulative_link
 from lintel.llm.tables import restore, set_aside
-from lintel.llm.tasks import as_lists, or_empty, over_texts, slices
+from lintel.llm.tasks import PerWorker, as_lists, or_empty, over_texts, slices
 from lintel.llm.words import Words
 from lintel.workspace import measured_checkpoint
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 MAX_TERM_CHARACTERS = 40
 
-# A term is considered if this many toxic examples hold it, and it is this many times as common
-# among them as among the others.
-_MIN_TOXIC_EXAMPLES = 3
+# A term is considered if it is this many times as common among toxic examples as among the others.
 _MIN_LIFT = 4
 
 
@@ -35,13 +33,12 @@ class ToxicitySettings:
     """The bounds and penalties of the fit.
 
     ``max_examples`` bounds the labelled documents that are learnt from; beyond it they are sampled
-    by a hash of their id. ``max_terms`` bounds the lexicon. Labels that only flag documents as 0 or
-    1 say nothing about degree, so a first fit ranks the flagged examples by how much abuse they
-    hold, and they are divided into ``flag_grades`` equally large grades for the final one.
+    by a hash of their id. Labels that only flag documents as 0 or 1 say nothing about degree, so a
+    first fit ranks the flagged examples by how much abuse they hold, and they are divided into
+    ``flag_grades`` equally large grades for the final one.
     """
 
     max_examples: int = 50_000
-    max_terms: int = 4096
     lasso: float = 0.2
     ridge: float = 0.01
     flag_grades: int = 3
@@ -91,7 +88,7 @@ def fit_toxicity(
         toxic=F.count_if(F.col("grade") > 0),
         harmless=F.count_if(F.col("grade") == 0),
     )
-    terms = _telling_terms(examples, counted["toxic"], counted["harmless"], settings.max_terms)
+    terms = _telling_terms(examples, counted["toxic"], counted["harmless"])
     if not terms:
         return ToxicityModel({}, [np.inf])
     counts, labels = _gather(examples, terms)
@@ -129,8 +126,8 @@ def _examples(documents: DataFrame, grades: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _telling_terms(examples: DataFrame, toxic: int, harmless: int, limit: int) -> list[str]:
-    """The terms that say most about an example being toxic."""
+def _telling_terms(examples: DataFrame, toxic: int, harmless: int) -> list[str]:
+    """Every term that speaks for an example being toxic, in order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,14 +137,13 @@ def _telling_terms(examples: DataFrame, toxic: int, harmless: int, limit: int) -
     if not toxic or not harmless:
         return []
     lift = (F.col("toxic") / toxic) / ((F.col("harmless") + 0.5) / harmless)
-    ranked = (
+    telling = (
         examples.mapInArrow(count, "term string, toxic int, harmless int")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
-        .where((F.col("toxic") >= _MIN_TOXIC_EXAMPLES) & (lift >= _MIN_LIFT))
-        .orderBy(F.desc(F.col("toxic") * F.log(lift)), "term")
+        .where(lift >= _MIN_LIFT)
     )
-    return [row["term"] for row in ranked.take(limit)]
+    return telling.select("term").toArrow()["term"].sort().to_pylist()
 
 
 def _examples_holding(texts: pa.Array, is_toxic: np.ndarray) -> pa.RecordBatch:
@@ -165,9 +161,10 @@ def _examples_holding(texts: pa.Array, is_toxic: np.ndarray) -> pa.RecordBatch:
 
 def _gather(examples: DataFrame, terms: list[str]) -> tuple[SparseFeatures, np.ndarray]:
     """The examples' counts of ``terms`` and their grades, in an order that every run repeats."""
+    known = PerWorker(examples.sparkSession, pa.array, terms, pa.string())
 
     def cells(texts: pa.Array) -> pa.Array:
-        counts = _count_known_terms(texts, pa.array(terms, pa.string()))
+        counts = _count_known_terms(texts, known.get())
         pairs = np.column_stack([counts.columns, counts.values]).astype(np.int32)
         return as_lists(pairs.ravel(), 2 * np.bincount(counts.rows, minlength=len(texts)))
 

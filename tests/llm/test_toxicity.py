@@ -75,6 +75,18 @@ def test_examples_are_bounded_and_copies_count_once(spark):
     assert toxicity._examples(rows, labels, 1).count() == 1
 
 
+@pytest.mark.parametrize(("insults", "uses"), [(20, 1), (4200, 3)])
+def test_every_insult_is_learnt_however_rare_or_many(spark, insults, uses):
+    # Made up for the test: each insult is one ideograph, which is too short to have stems.
+    words = [chr(0x4E00 + n) for n in range(insults)]
+    toxic = [word + "!" * use for word in words for use in range(uses)]
+    texts = [*toxic, *[f"fine {n}" for n in range(3 * len(toxic))]]
+    labels = table(spark, GRADES, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    model = fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+    unseen = documents(spark, list(enumerate(f"so {word}" for word in ["fine", *words])))
+    assert rows_of(model.score(unseen).where("NOT toxic").select("text")) == [("so fine",)]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_without_both_kinds_of_example_nothing_is_toxic(spark, labels):
     rows = documents(spark, graded(range(4)))
