@@ -180,9 +180,14 @@ def _adjusted_counts(counts: DataFrame, order: int, tasks: int) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def estimate_discounts(adjusted: DataFrame) -> DataFrame:
-    """The three ``discounts`` of each language and length, from its counts of counts."""
-    seen = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
+def estimate_discounts(adjusted: DataFrame, grams: Column | int = 1) -> DataFrame:
+    """The three ``discounts`` of each language and length, from its counts of counts.
+
+    A row stands for this many ``grams`` of its ``count``.
+    """
+    seen = {
+        times: F.sum(F.when(F.col("count") == times, grams).otherwise(0)) for times in (1, 2, 3, 4)
+    }
     ratio = F.try_divide(seen[1], seen[1] + 2 * seen[2])
     discounts = []
     for times, fallback in enumerate(_FALLBACK_DISCOUNTS, 1):

@@ -23,8 +23,9 @@ from lintel.llm.kneser_ney import ALPHABET_SIZE, Grams, context_of, count_grams,
 from lintel.llm.shards import read_file, write_file
 from lintel.llm.tables import restore, set_aside
 from lintel.llm.tasks import PerWorker, as_lists, or_empty, summary_of_texts
+from lintel.operators.lookup import Lookup
 from lintel.sources import files
-from lintel.workspace import checkpoint, measured_checkpoint
+from lintel.workspace import measured_checkpoint
 
 # A cost is a negative natural logarithm, in steps of this size.
 COST_UNIT = 2.0**-20
@@ -115,10 +116,10 @@ class LanguageModel:
         if measured["misses"]:
             stored = stored.withColumn("number", F.monotonically_increasing_id())
             missed = stored.select("number", "language", F.inline("missed"))
-            # With the costs stored, adaptive execution can split the rows of a much missed n-gram.
-            costs = checkpoint(self.costs(missed.select("language", "gram").distinct()))
+            keys = ["language", "gram"]
             rest = (
-                missed.join(costs, ["language", "gram"])
+                Lookup.of(self.costs(missed.select(*keys).distinct()), keys)
+                .attach(missed, "inner")
                 .groupBy("number")
                 .agg(F.sum(F.col("times") * F.col("cost")).alias("rest"))
             )

@@ -7,6 +7,7 @@ and hardly change when valid words are shuffled, so a model of word pairs judges
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -74,7 +75,7 @@ def apply_quality_rules(
     documents = documents.select("doc_id", "lang", or_empty("text").alias("text"))
     documents = documents.withColumn("digest", F.xxhash64("lang", "text"))
     texts = _distinct(documents)
-    by_words = checkpoint(word_perplexities(texts))
+    by_words = word_perplexities(texts)
     model = model or fit_language_model(texts.withColumn("text", _prose(rules)))
     counts = summary_of_texts(_count, "text", ", ".join(f"{name} long" for name in COUNTS))
     words, perplexity = F.col("n_words"), F.col("perplexity")
@@ -118,7 +119,8 @@ def _distinct(documents: DataFrame) -> DataFrame:
 
 def _prose(rules: QualityRules) -> Column:
     text = F.col("text")
-    symbols = F.regexp_count(text, F.lit(f"[{SYMBOLS}]"))
+    plain = reduce(F.replace, map(F.lit, SYMBOLS), text)
+    symbols = F.octet_length(text) - F.octet_length(plain)
     is_markup = symbols > rules.max_symbol_percent / 100 * F.octet_length(text)
     return F.when(is_markup, F.regexp_replace(text, f" ?[{SYMBOLS}]+", "")).otherwise(text)
 

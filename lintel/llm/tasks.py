@@ -99,6 +99,25 @@ def as_binaries(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
+def pack_numbers(*columns: np.ndarray | int) -> bytes:
+    """Columns of whole numbers, compressed. Bytes of equal rank go together, as most are zero."""
+    matrix = np.array(np.broadcast_arrays(*columns), "<i8")
+    width = max(-(-int(matrix.view("<u8").max(initial=0)).bit_length() // 8), 1)
+    planes = matrix.view(np.uint8).reshape(*matrix.shape, 8).transpose(2, 0, 1)[:width]
+    shape = np.array(planes.shape, "<u4").tobytes()
+    return shape + pa.compress(planes.copy().ravel(), "zstd", asbytes=True)
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    """The columns given to :func:`pack_numbers`, as the rows of a matrix."""
+    width, columns, length = np.frombuffer(packed, "<u4", 3).tolist()
+    planes = np.frombuffer(pa.decompress(packed[12:], width * columns * length, "zstd"), np.uint8)
+    matrix = np.zeros((columns, length, 8), np.uint8)
+    for rank, plane in enumerate(planes.reshape(width, columns, length)):
+        matrix[..., rank] = plane
+    return matrix.view("<i8")[..., 0]
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists of ``width`` numbers each as a matrix of doubles."""
     return np.asarray(pc.list_flatten(lists), np.float64).reshape(len(lists), width)

@@ -2,22 +2,44 @@
 
 A word is the XXH64 of its bytes, seeded by its language. The empty word opens and ends each text.
 Every pair is counted, and the counts stay in tables, so the vocabulary may be of any size.
+
+Most pairs occur once, so a row for each would take many times the room of the corpus. Instead the
+texts are stored in blocks, and a row carries all the numbers that one block has for one group. A
+language's words fall into shards by hash, and its pairs into cells by the shards of both words, so
+the pairs of a very common word are spread over many cells.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lintel.llm.kneser_ney import estimate_discounts
-from lintel.llm.tasks import as_lists, or_empty, slices
+from lintel.llm.shards import open_file, write_file
+from lintel.llm.tasks import as_lists, or_empty, pack_numbers, slices, unpack_numbers
 from lintel.llm.words import Words
 from lintel.operators.lookup import lookup_join
-from lintel.workspace import checkpoint, output_folder
+from lintel.sources import files
+from lintel.workspace import checkpoint, shared_folder, short_lived_shuffles
+
+# These decide only how the work is divided: the text that a task holds, and the pairs in a cell.
+HELD_TEXT_BYTES = 12 * 2**20
+CELL_PAIRS = 2_000_000
+
+# Discounts are estimated from the pairs seen up to four times; commoner ones are tallied together.
+_COMMON = 5
+
+_WORDS = "language long, block long, shard long, data binary"
+_PAIRS = "language long, block long, word_shard long, context_shard long, data binary"
+_COUNTED = f"{_PAIRS}, shard long, tally array<long>"
+_SCORED = "digest long, pairs long, ordered double, unordered double, squares double"
 
 
 def word_perplexities(texts: DataFrame) -> DataFrame:
@@ -27,80 +49,283 @@ def word_perplexities(texts: DataFrame) -> DataFrame:
     its ``unordered_perplexity``, with every word predicted alone. The pair being predicted is taken
     out of its context's counts, so it cannot vouch for itself. ``error`` is the standard error of
     the logarithm of their ratio. A null text is empty.
+
+    The result is computed at once, and the working tables are removed.
     """
-    spark, count = texts.sparkSession, F.col("count")
-    found = texts.select(
+    spark = texts.sparkSession
+    texts = texts.select(
         "digest", F.xxhash64("lang").alias("language"), or_empty("text").alias("text")
-    ).mapInArrow(_list_pairs, "language long, context long, word long, digests array<long>")
-    folder = output_folder(spark)
-    found.groupBy("language", "context", "word").agg(
-        F.sum(F.size("digests")).alias("count")
-    ).write.parquet(folder)
-    pairs = spark.read.parquet(folder).withColumn("length", F.lit(2))
-
-    sizes = pairs.groupBy("language").agg(F.count("*").alias("pairs"))
-    languages = estimate_discounts(pairs).join(sizes, "language")
-    pairs = lookup_join(pairs, languages, ["language", "length"])
-    # With these stored, adaptive execution can split the pairs of a very common word.
-    contexts = checkpoint(
-        pairs.groupBy("context").agg(
-            (F.sum(count) - 1).alias("others"), F.sum(_discount(count)).alias("spared")
-        )
     )
-    words = checkpoint(pairs.groupBy("word").agg((F.count("*") / F.max("pairs")).alias("alone")))
-
-    own = F.try_divide(count - 1 - _discount(count - 1), "others")
-    backoff = F.try_divide(F.col("spared") - _discount(count) + _discount(count - 1), "others")
-    pair, alone = F.xxhash64("context", "word").alias("pair"), F.col("alone")
-    model = (
-        pairs.join(contexts, "context")
-        .select(pair, "word", own.alias("own"), backoff.alias("backoff"))
-        .join(words, "word")
-        .select("pair", alone, F.coalesce(F.col("own") + F.col("backoff") * alone, alone))
-        .toDF("pair", "alone", "probability")
+    with short_lived_shuffles(spark), files.scratch_folder(spark, shared_folder(spark)) as scratch:
+        folder = files.full_uri(spark, scratch)
+        words, tasks = _numbered_words(texts, folder)
+        counted = _counted_pairs(words, folder, tasks)
+        totals = (
+            words.unionByName(counted.where(F.col("shard").isNotNull()).select(*words.columns))
+            .repartition(tasks, "language", "shard")
+            .groupBy("language", "shard")
+            .applyInArrow(_total_shard, _WORDS)
+        )
+        scored = _scored_texts(_stored(totals, f"{folder}/totals"), counted, folder, tasks)
+        pairs = F.sum("pairs")
+        return checkpoint(
+            scored.groupBy("digest").agg(
+                F.exp(-F.sum("ordered") / pairs).alias("word_perplexity"),
+                F.exp(-F.sum("unordered") / pairs).alias("unordered_perplexity"),
+                (F.sqrt(F.sum("squares")) / pairs).alias("error"),
+            )
+        )
+
+
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    """``table`` by way of Parquet. Its rows are wide, so a row group holds only a few."""
+    options = {"parquet.block.size": 2**23, "parquet.page.size.row.check.min": 1}
+    table.write.options(**options).option("parquet.enable.dictionary", False).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _numbered_words(texts: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Store the blocks. Gives their words' numbers in each shard, and the tasks for a shuffle."""
+    spark = texts.sparkSession
+    blocks = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        partial(_store_blocks, folder), "language long, block long, pairs long, hashes binary"
     )
-    return (
-        found.select(pair, "digests")
-        .join(model, "pair")
-        .select(F.explode("digests").alias("digest"), "probability", "alone")
-        .groupBy("digest")
-        .agg(
-            F.exp(-F.avg(F.log("probability"))).alias("word_perplexity"),
-            F.exp(-F.avg(F.log("alone"))).alias("unordered_perplexity"),
-            F.sqrt(F.var_pop(F.log(alone / F.col("probability"))) / F.count("*")).alias("error"),
+    with files.scratch_folder(spark, shared_folder(spark)) as scratch:
+        blocks = _stored(blocks, f"{scratch}/hashes")
+        cells = F.sum("pairs") / CELL_PAIRS
+        tasks = max(int(blocks.agg(cells).first()[0] or 0), spark.sparkContext.defaultParallelism)
+        sizes = blocks.groupBy("language").agg(F.ceil(F.sqrt(cells)).alias("shards"))
+        numbered = (
+            lookup_join(blocks, sizes, ["language"])
+            .mapInArrow(_deal_hashes, _WORDS)
+            .repartition(tasks, "language", "shard")
+            .groupBy("language", "shard")
+            .applyInArrow(_number_shard, _WORDS)
         )
+        return _stored(numbered, f"{folder}/words"), tasks
+
+
+def _counted_pairs(words: DataFrame, folder: str, tasks: int) -> DataFrame:
+    """The rows of :func:`_count_cell` for all cells."""
+    counted = (
+        words.repartition(tasks, "block")
+        .groupBy("block")
+        .applyInArrow(lambda rows: _deal_pairs(folder, rows), _PAIRS)
+        .repartition(tasks, "language", "word_shard", "context_shard")
+        .groupBy("language", "word_shard", "context_shard")
+        .applyInArrow(_count_cell, _COUNTED)
     )
+    return _stored(counted, f"{folder}/counted")
 
 
-def _discount(count: Column) -> Column:
-    usual = F.element_at("discounts", F.least(count, F.lit(3)).cast("int"))
-    return F.when(count > 0, usual).otherwise(0.0)
+def _scored_texts(totals: DataFrame, counted: DataFrame, folder: str, tasks: int) -> DataFrame:
+    """Bring each block the totals of its words and the counts of its pairs, and score its texts."""
+    tallies = counted.select("language", F.posexplode("tally").alias("count", "pairs"))
+    discounts = estimate_discounts(tallies.withColumn("length", F.lit(2)), F.col("pairs"))
+    sizes = tallies.groupBy("language").agg(F.sum("pairs").alias("pairs"))
+    counts = counted.where(F.col("block").isNotNull()).drop("tally")
+    answers = totals.unionByName(counts, allowMissingColumns=True)
+    return (
+        lookup_join(answers, discounts.drop("length").join(sizes, "language"), ["language"])
+        .repartition(tasks, "block")
+        .groupBy("block")
+        .applyInArrow(lambda rows: _score_block(folder, rows), _SCORED)
+    )
 
 
-def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _store_blocks(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather texts by language; whenever too many are held, the largest share becomes a block."""
+    held, sizes = defaultdict(list), Counter()
     for batch in batches:
-        for language in pc.unique(batch["language"]).to_pylist():
-            own = batch.filter(pc.equal(batch["language"], language))
-            for rows in slices(pc.binary_length(own["text"])):
-                yield _pairs_of(own[rows], language)
+        for part in (batch[rows] for rows in slices(pc.binary_length(batch["text"]))):
+            for language in pc.unique(part["language"]).to_pylist():
+                held[language].append(part.filter(pc.equal(part["language"], language)))
+                sizes[language] += held[language][-1].nbytes
+            while sizes.total() > HELD_TEXT_BYTES:
+                largest = max(sizes, key=sizes.get)
+                del sizes[largest]
+                yield _store_block(folder, pa.concat_batches(held.pop(largest)))
+    for parts in held.values():
+        yield _store_block(folder, pa.concat_batches(parts))
 
 
-def _pairs_of(texts: pa.RecordBatch, language: int) -> pa.RecordBatch:
-    """Each distinct pair in some texts, with the digest of the text of each occurrence."""
-    words = Words(texts["text"])
-    spelt = [*words.distinct.cast(pa.large_binary()).to_pylist(), b""]
+def _store_block(folder: str, texts: pa.RecordBatch) -> pa.RecordBatch:
+    """Write texts of one language as places in the rising ``hashes`` of their words."""
+    words, language = Words(texts["text"]), texts["language"][0].as_py()
+    spelt = [*np.asarray(words.distinct.cast(pa.large_binary())), b""]
     seed = language % 2**64
-    hashes = np.array([xxh64_intdigest(word, seed) for word in spelt], np.uint64).view(np.int64)
+    hashes = np.array([xxh64_intdigest(word, seed) for word in spelt], np.uint64)
+    hashes, places = np.unique(hashes, return_inverse=True)
     lengths = words.count()
-    following = np.insert(words.index, np.cumsum(lengths), len(spelt) - 1)
-    keys = np.roll(following, 1) << 32 | following
-    pairs, times = np.unique(keys, return_counts=True)
-    digests = np.repeat(np.asarray(texts["digest"]), lengths + 1)[keys.argsort()]
-    return pa.record_batch(
+    places = places.astype(np.int32)[np.insert(words.index, np.cumsum(lengths), len(spelt) - 1)]
+
+    stream = pa.BufferOutputStream()
+    pq.write_table(
+        pa.table({"digest": texts["digest"], "places": as_lists(places, lengths + 1)}),
+        stream,
+        compression="zstd",
+        use_dictionary=False,
+        column_encoding="BYTE_STREAM_SPLIT",
+    )
+    # A block is named after its content, so a repeated task never puts another one in its place.
+    content = stream.getvalue().to_pybytes()
+    block = xxh64_intdigest(content, texts["row"][0].as_py()) >> 1
+    write_file(f"{folder}/blocks", f"{block}.parquet", content)
+    row = {"language": language, "block": block, "pairs": len(places), "hashes": hashes.tobytes()}
+    return pa.RecordBatch.from_pylist([row])
+
+
+def _deal_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            hashes = np.frombuffer(row["hashes"], np.uint64)
+            origin = {"language": row["language"], "block": row["block"]}
+            runs = _runs((hashes >> 32) * row["shards"] >> 32)
+            yield pa.RecordBatch.from_pylist(
+                [origin | {"shard": shard, "data": hashes[run].tobytes()} for shard, run in runs]
+            )
+
+
+def _number_shard(rows: pa.Table) -> pa.Table:
+    """Replace hashes by numbers. The words found in most blocks get the smallest."""
+    parts = [np.frombuffer(data.as_buffer(), np.uint64) for data in rows["data"]]
+    index = np.asarray(pa.array(np.concatenate(parts)).dictionary_encode().indices)
+    numbers = (-np.bincount(index)).argsort().argsort()
+    return _with_data(rows, [pack_numbers(numbers[own]) for own in _cut_like(index, parts)])
+
+
+class _Block:
+    """A stored block, given the ``numbers`` of its words in each of some rising ``shards``.
+
+    ``keys`` holds every occurrence of a pair. Sorted, they run through one cell after another.
+    """
+
+    def __init__(
+        self, folder: str, block: int, shards: pa.ChunkedArray, numbers: list[np.ndarray]
+    ) -> None:
+        with open_file(f"{folder}/blocks", f"{block}.parquet") as stream:
+            self.texts = pq.ParquetFile(stream).read(use_threads=False)
+        self.shard = np.repeat(np.asarray(shards), [len(part) for part in numbers])
+        self.number = np.concatenate(numbers)
+        self._order = np.lexsort([self.number, self.shard])
+        self._shape = self.shard[-1] + 1, len(self.shard), len(self.shard)
+        word = self._order.argsort()[np.asarray(pc.list_flatten(self.texts["places"]))]
+        self.keys = np.ravel_multi_index([self.shard[word], np.roll(word, 1), word], self._shape)
+
+    def places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each key's context and word stand among the block's words."""
+        size = len(self._order)
+        return self._order[keys // size % size], self._order[keys % size]
+
+
+def _deal_pairs(folder: str, words: pa.Table) -> pa.Table:
+    """A block's distinct pairs in each cell: the step to each context, the word and the times."""
+    words = words.sort_by("shard")
+    (origin,) = words.select(["language", "block"])[:1].to_pylist()
+    numbers = [part[0] for part in _unpacked(words)]
+    block = _Block(folder, origin["block"], words["shard"], numbers)
+    keys, times = np.unique(block.keys, return_counts=True)
+    context, word = block.places(keys)
+    rows = []
+    for cell, run in _runs(block.shard[word] << 32 | block.shard[context]):
+        steps = np.diff(block.number[context[run]], prepend=0)
+        data = pack_numbers(steps, block.number[word[run]], times[run])
+        shards = {"word_shard": cell >> 32, "context_shard": cell & 0xFFFFFFFF}
+        rows.append(origin | shards | {"data": data})
+    return pa.Table.from_pylist(rows)
+
+
+def _count_cell(rows: pa.Table) -> pa.Table:
+    """Count one cell's pairs, which gives three kinds of row.
+
+    Each ``block`` gets the counts of its pairs. Both words' ``shard`` get what the cell adds to the
+    totals of :func:`_total_shard`. The ``tally`` tells how many pairs have each count.
+    """
+    keys, times = [], []
+    for steps, words, own_times in _unpacked(rows):
+        keys.append(steps.cumsum() << 32 | words)
+        times.append(own_times.astype(float))
+    pairs, index = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.bincount(index, np.concatenate(times)).astype(np.int64)
+    answers = _with_data(rows, [pack_numbers(counts[own]) for own in _cut_like(index, keys)])
+
+    contexts, firsts = np.unique(pairs >> 32, return_index=True)
+    amounts = counts, counts == 1, counts == 2, counts > 2
+    sums = [np.add.reduceat(amount, firsts, dtype=np.int64) for amount in amounts]
+    as_context = pack_numbers(np.diff(contexts, prepend=0), *sums, 0)
+    words, preceded = np.unique(pairs & 0xFFFFFFFF, return_counts=True)
+    as_word = pack_numbers(np.diff(words, prepend=0), 0, 0, 0, 0, preceded)
+    summaries = {
+        "language": [rows["language"][0].as_py()] * 3,
+        "shard": [rows["context_shard"][0].as_py(), rows["word_shard"][0].as_py(), None],
+        "data": [as_context, as_word, None],
+        "tally": [None, None, np.bincount(np.minimum(counts, _COMMON))],
+    }
+    return pa.concat_tables([answers, pa.table(summaries)], promote_options="default")
+
+
+def _total_shard(rows: pa.Table) -> pa.Table:
+    """Add five totals to the number of each word of each block.
+
+    They are the word's occurrences, the different words that follow it once, twice and more often,
+    and the different words that come before it.
+    """
+    blocks, cells = (rows.filter(test(rows["block"])) for test in (pc.is_valid, pc.is_null))
+    totals = np.zeros((5, max(part.max() for part in _unpacked(blocks)) + 1), np.int64)
+    for part in _unpacked(cells):
+        totals[:, part[0].cumsum()] += part[1:]
+    return _with_data(blocks, [pack_numbers(own, *totals[:, own]) for (own,) in _unpacked(blocks)])
+
+
+def _score_block(folder: str, rows: pa.Table) -> pa.Table:
+    """Each text's summed log probabilities, and the squared deviations of their differences."""
+    words = rows.filter(pc.is_valid(rows["shard"])).sort_by("shard")
+    cells = rows.filter(pc.is_null(rows["shard"]))
+    cells = cells.sort_by([("word_shard", "ascending"), ("context_shard", "ascending")])
+    totals = list(_unpacked(words))
+    block = _Block(folder, rows["block"][0].as_py(), words["shard"], [part[0] for part in totals])
+    _, occurrences, *followers, preceded = np.hstack(totals)
+    keys, index = np.unique(block.keys, return_inverse=True)
+    context, word = block.places(keys)
+    (count,) = np.hstack(list(_unpacked(cells)))
+
+    discounts = np.array([0.0, *rows["discounts"][0].as_py()])
+    alone, others = preceded[word] / rows["pairs"][0].as_py(), occurrences[context] - 1
+    lessened = discounts.take(count - 1, mode="clip")
+    spared = sum(discount * seen for discount, seen in zip(discounts[1:], followers, strict=True))
+    backoff = spared[context] - discounts.take(count, mode="clip") + lessened
+    mass = count - 1 - lessened + backoff * alone
+    probability = np.divide(mass, others, out=alone.copy(), where=others > 0)
+
+    lengths = np.asarray(pc.list_value_length(block.texts["places"]), np.int64)
+    by_text = partial(np.add.reduceat, indices=np.cumsum(lengths) - lengths)
+    ordered, unordered = np.log(probability)[index], np.log(alone)[index]
+    deviations = unordered - ordered
+    deviations -= np.repeat(by_text(deviations) / lengths, lengths)
+    return pa.table(
         {
-            "language": np.full(len(pairs), language),
-            "context": hashes[pairs >> 32],
-            "word": hashes[pairs & 0xFFFFFFFF],
-            "digests": as_lists(digests, times),
+            "digest": block.texts["digest"],
+            "pairs": lengths,
+            "ordered": by_text(ordered),
+            "unordered": by_text(unordered),
+            "squares": by_text(deviations**2),
         }
     )
+
+
+def _runs(rising: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each distinct value, and where it stands."""
+    firsts = [0, *(np.flatnonzero(np.diff(rising)) + 1)]
+    return zip(rising[firsts].tolist(), map(slice, firsts, [*firsts[1:], None]), strict=True)
+
+
+def _cut_like(values: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray]:
+    return np.split(values, np.cumsum([len(part) for part in parts])[:-1])
+
+
+def _unpacked(rows: pa.Table) -> Iterator[np.ndarray]:
+    return (unpack_numbers(data.as_py()) for data in rows["data"])
+
+
+def _with_data(rows: pa.Table, data: list[bytes]) -> pa.Table:
+    return rows.drop_columns("data").append_column("data", pa.array(data))

@@ -43,10 +43,15 @@ class Words:
 
     def repeated(self) -> np.ndarray:
         """Whether each word lies in a three-word window that its text holds more than once."""
-        word = self.within_text
-        window = _number_pairs(_number_pairs(word[:-2], word[1:-1]), word[2:])
-        # A window across two texts holds numbers of both, and so occurs only once.
-        starts = np.flatnonzero(np.bincount(window)[window] > 1)
+        word, owner, size = self.index, self.owner, len(self.distinct)
+        if len(self.texts) * size**3 < 2**63:
+            window = ((owner[:-2] * size + word[:-2]) * size + word[1:-1]) * size + word[2:]
+        else:
+            window = _number_pairs(_number_pairs(self.within_text[:-2], word[1:-1]), word[2:])
+        is_whole = owner[:-2] == owner[2:]
+        rising = np.sort(window[is_whole])
+        is_again = pc.is_in(window, pa.array(rising[1:][rising[1:] == rising[:-1]]))
+        starts = np.flatnonzero(np.asarray(is_again) & is_whole)
         covered = np.zeros(len(word), bool)
         covered[starts] = covered[starts + 1] = covered[starts + 2] = True
         return covered

@@ -6,8 +6,9 @@ therefore costs only its running tasks, never a result that later steps depend o
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from threading import Thread
 from typing import Any
 
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 
 OBSERVATION_WAIT_SECONDS = 30
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; only a local session may do without naming one."""
@@ -44,6 +47,17 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 class Measured:
     """A ``table`` whose first action also computes the named aggregates, at no extra pass."""
 

@@ -3,12 +3,14 @@
 import math
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lintel.llm import kneser_ney
+from lintel.llm import kneser_ney, word_model
 from lintel.llm.language_model import (
     HashArray,
     LanguageModel,
@@ -16,9 +18,11 @@ from lintel.llm.language_model import (
     fit_language_model,
     hash_longs,
 )
+from lintel.llm.tasks import pack_numbers, unpack_numbers
 from lintel.llm.word_model import word_perplexities
+from lintel.workspace import shared_folder
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, prose, with_clashes, words_of
-from tests.support import table, values_of
+from tests.support import assert_same_rows, table, values_of
 
 ORDER = 4
 ROWS = [
@@ -129,6 +133,33 @@ def test_word_perplexities_leave_the_predicted_pair_out(spark):
         assert found[number] == pytest.approx((*np.exp(costs.mean(0)), error))
 
 
+def test_word_perplexities_do_not_depend_on_blocks_and_cells(spark, monkeypatch):
+    texts = [*map(prose, range(30)), *ODD_TEXTS[:-1]]
+    rows = [(n, "en" if n % 3 else None, text) for n, text in enumerate(texts)]
+    corpus = table(spark, "digest long, lang string, text string", rows)
+    whole = word_perplexities(corpus.coalesce(1)).collect()
+    monkeypatch.setattr(word_model, "CELL_PAIRS", 200)
+    assert_same_rows(word_perplexities(corpus.repartition(5)).collect(), whole)
+
+
+def test_word_perplexities_leave_less_on_disk_than_the_texts_take(spark):
+    # Made up for the test: random numbers as words, so that nearly every pair is new.
+    words = np.random.default_rng(0).integers(5000, size=(50, 2000)).astype(str)
+    rows = [(n, "en", " ".join(own)) for n, own in enumerate(words)]
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.rglob("*"))
+    scored = word_perplexities(table(spark, "digest long, lang string, text string", rows))
+    assert scored.count() == len(rows)
+    left = sum(path.stat().st_size for path in set(folder.rglob("*")) - before if path.is_file())
+    assert left < sum(len(text) for *_, text in rows) / 10
+
+
+def test_packed_numbers_keep_their_values():
+    columns = [[0, 255, 256], [2**40, -1, 2**63 - 1]]
+    for given in (columns, columns[:1], [[0]]):
+        assert unpack_numbers(pack_numbers(*np.array(given))).tolist() == given
+
+
 def test_all_bytes_after_a_context_add_up_to_one(spark, model):
     contexts = (b"\xfe\xfe\xfe", b" ka", b"zka", b"\x01\x02\x03")
     packed = [
