@@ -4,7 +4,7 @@ A number sends a row left if it is at most the threshold. A category sends it le
 threshold, which is a split on that level's indicator.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,6 +58,31 @@ def goes_left(
     return (value == threshold) | (value < threshold) & (feature < numeric)
 
 
+def members(
+    values: np.ndarray,
+    splits: Mapping[int, tuple[int, float]],
+    ends: Iterable[int],
+    numeric: int,
+    among: np.ndarray,
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of a tree's ``ends``, and which of the columns of ``values`` marked ``among`` reach it.
+
+    ``splits`` gives the feature and threshold by node. In a small tree, comparing all rows at every
+    node is far quicker than looking up each row's own split.
+    """
+    ends, waiting = set(ends), [(1, among)]
+    on_the_way = {end >> up for end in ends for up in range(end.bit_length())}
+    while waiting:
+        node, reached = waiting.pop()
+        if node in ends:
+            yield node, reached
+        elif node in on_the_way:
+            feature, threshold = splits[node]
+            left = (np.less_equal if feature < numeric else np.equal)(values[feature], threshold)
+            left &= reached
+            waiting += [(2 * node + 1, reached ^ left), (2 * node, left)]
+
+
 def value_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
     """Arrow columns as the rows of a matrix of doubles, with NaN for null."""
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], np.float64)

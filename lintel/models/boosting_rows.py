@@ -23,6 +23,9 @@ MAX_BLOCK_RESIDUALS = 4_000_000
 
 ROUNDS_PER_CHECKPOINT = 10
 
+# The sums of more tasks than this are added up in stages, at the price of a shuffle in every pass.
+MAX_GATHERED_SUMS = 48
+
 # A block's bin codes, folds, and the residuals of each model.
 _Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -35,7 +38,7 @@ class _Steps:
 
     def histograms(self, block: _Block, requests: Sequence[tuple]) -> np.ndarray:
         asked = [Request(run, fold, Tree(*tree), nodes) for run, fold, tree, nodes in requests]
-        return np.hstack([sum_histograms(self._bins, request, *block) for request in asked])
+        return sum_histograms(self._bins, asked, *block)
 
     def subtract(self, block: _Block, trees: Mapping[int, tuple]) -> _Block:
         codes, folds, residuals = *block[:2], block[2].copy()
@@ -108,7 +111,9 @@ class BoostingRows:
             self._cached.pop().unpersist()
 
     def _total(self, of_block: Callable[[_Block], np.ndarray]) -> np.ndarray:
-        total = self._cached[-1].map(of_block).treeReduce(np.add)
+        sums = self._cached[-1].map(of_block)
+        is_few = sums.getNumPartitions() <= MAX_GATHERED_SUMS
+        total = sums.reduce(np.add) if is_few else sums.treeReduce(np.add)
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
         return total

@@ -4,11 +4,13 @@ A tree is three arrays, numbered like a heap: the root is 1 and the children of
 ``2n + 1``.
 """
 
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-from lintel.models.binning import LEAF, Bins, goes_left
+from lintel.models.binning import LEAF, Bins, goes_left, members
 
 # Residuals are rounded to this step when they are summed. The sums are then exact, so that the
 # order in which partitions are added decides no split.
@@ -33,11 +35,19 @@ class Tree:
         left = goes_left(value, feature, self.threshold.take(nodes), numeric)
         return np.where(feature == LEAF, nodes, 2 * nodes + ~left)
 
+    def splits(self) -> dict[int, tuple[int, float]]:
+        """The feature and threshold of each node that is split."""
+        nodes = np.flatnonzero(self.feature != LEAF)
+        rules = zip(self.feature[nodes].tolist(), self.threshold[nodes].tolist(), strict=True)
+        return dict(zip(nodes.tolist(), rules, strict=True))
+
     def leaves(self, values: np.ndarray, numeric: int) -> np.ndarray:
         """The leaf of each column of ``values``."""
-        nodes = np.ones(values.shape[1], int)
-        for _ in range(int(np.flatnonzero(self.feature != LEAF).max(initial=0)).bit_length()):
-            nodes = self.step(values, nodes, numeric)
+        splits, everyone = self.splits(), np.ones(values.shape[1], bool)
+        ends = {1, *(2 * node + side for node in splits for side in (0, 1))} - splits.keys()
+        nodes = np.zeros(len(everyone), np.min_scalar_type(len(self.feature)))
+        for leaf, reached in members(values, splits, ends, numeric, everyone):
+            nodes += reached.view(np.uint8) * nodes.dtype.type(leaf)
         return nodes
 
 
@@ -57,24 +67,40 @@ def first_slots(bins: Bins) -> np.ndarray:
 
 
 def sum_histograms(
-    bins: Bins, request: Request, codes: np.ndarray, folds: np.ndarray, residuals: np.ndarray
+    bins: Bins,
+    requests: Sequence[Request],
+    codes: np.ndarray,
+    folds: np.ndarray,
+    residuals: np.ndarray,
 ) -> np.ndarray:
-    """The rows and their residuals' total, for each requested node and each feature's bins."""
-    slots, count = first_slots(bins), len(request.nodes)
-    place = np.full(len(request.tree.feature), -1)
-    place[request.nodes] = np.arange(count)
-    place = place.take(request.tree.leaves(codes, bins.numeric))
-    if request.held_fold is not None:
-        place[folds == request.held_fold] = -1
-    (rows,) = (place >= 0).nonzero()
-
-    cells = (codes.take(rows, axis=1) + slots[:-1, None] + place[rows] * slots[-1]).ravel()
-    rounded = np.rint(residuals[request.run, rows] / _RESIDUAL_STEP) * _RESIDUAL_STEP
-    sums = [
-        np.bincount(cells, weights, count * slots[-1])
-        for weights in (None, np.tile(rounded, len(codes)))
-    ]
-    return np.array(sums, float).reshape(2, count, -1)
+    """The rows and their residuals' total, for each requested node and each feature's bins.
+
+    Requests for the same rows, such as the roots of one fold, find and count them only once.
+    """
+    slots, ends = first_slots(bins), np.cumsum([len(request.nodes) for request in requests])
+    summed, alike = np.empty((2, ends[-1], slots[-1])), defaultdict(list)
+    for request, own in zip(requests, np.hsplit(summed, ends[:-1]), strict=True):
+        splits, nodes = tuple(request.tree.splits().items()), tuple(request.nodes.tolist())
+        alike[request.held_fold, splits, nodes].append((residuals[request.run], own))
+
+    width = np.diff(slots).max()
+    for (held_fold, splits, nodes), runs in alike.items():
+        used = np.ones(len(folds), bool) if held_fold is None else folds != held_fold
+        found = members(codes, dict(splits), nodes, bins.numeric, used)
+        by_node = {node: reached.nonzero()[0] for node, reached in found}
+        rows = np.concatenate([by_node[node] for node in nodes])
+        firsts = np.repeat(np.arange(len(nodes)) * width, [len(by_node[node]) for node in nodes])
+        amounts = [(None, [own[0] for _, own in runs])]
+        for left_over, own in runs:
+            rounded = np.rint(left_over.take(rows) / _RESIDUAL_STEP) * _RESIDUAL_STEP
+            amounts.append((rounded, [own[1]]))
+        for feature, first, end in zip(codes, slots[:-1], slots[1:], strict=True):
+            cells = firsts + feature.take(rows)
+            for weights, targets in amounts:
+                sums = np.bincount(cells, weights, len(nodes) * width).reshape(-1, width)
+                for target in targets:
+                    target[:, first:end] = sums[:, : end - first]
+    return summed
 
 
 class Grower:

@@ -142,3 +142,12 @@ def test_ties_go_to_the_lower_rate_then_depth_then_length():
     trials = [Trial(BoostingSettings(*setting), [0.5, 0.7, 0.6]) for setting in tied]
     worse = Trial(BoostingSettings(100, 3, 0.01), [0.5, 0.5, 0.5])
     assert best_settings([worse, *trials]) == BoostingSettings(200, 3, 0.01)
+
+
+def test_a_pass_over_several_tasks_shuffles_nothing_and_grows_the_same_trees(homes, monkeypatch):
+    settings = BoostingSettings(2, 3, 0.5)
+    expected = rows_of(fit_booster(homes, INPUTS, "y", settings).estimate(homes, "estimate"))
+    monkeypatch.setattr(boosting_rows, "MAX_BLOCK_RESIDUALS", 4)
+    monkeypatch.setattr("pyspark.RDD.partitionBy", lambda *_, **__: pytest.fail("a pass shuffled"))
+    divided = fit_booster(homes, INPUTS, "y", settings)
+    assert rows_of(divided.estimate(homes, "estimate")) == expected
