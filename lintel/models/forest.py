@@ -38,6 +38,9 @@ TASKS_PER_CORE = 50
 # Walking this many rows down a tree costs more than reading even the largest tree does.
 SCORING_BLOCK_ROWS = 1_000_000
 
+# Reading a forest of more nodes than this in every task costs more than dealing out the rows anew.
+MAX_NODES_IN_PLACE = 1_000_000
+
 # Labels are rounded to this many bits of their range, or fewer if their sum could overflow.
 _LABEL_BITS = 36
 _SUM_BITS = 60
@@ -81,9 +84,12 @@ class Forest:
     def estimate(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the mean of the trees' estimates as ``output``; it is null if a feature is.
 
-        Each task streams the stored trees past a large block of its own rows. Neither rows nor
-        nodes are shuffled, and ``rows`` may be a stream.
+        Each task streams the stored trees past a large block of its own rows, so nodes are never
+        shuffled. For a large forest the rows are first dealt evenly to one task per core, as few
+        partitions would leave cores idle and many would each read it. ``rows`` may be a stream.
         """
+        if self.node_count > MAX_NODES_IN_PLACE:
+            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
         paths, numeric = sorted(self.nodes.inputFiles()), len(self.inputs.numeric)
 
         def mean_of_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

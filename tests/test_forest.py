@@ -1,5 +1,7 @@
 """The forest against a tree that tries every split of every node."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -172,3 +174,11 @@ def test_a_single_row_is_predicted_by_trees_that_drew_it(spark, tmp_path):
     row = table(spark, SCHEMA, [(1.0, 2.0, 0, 12.5)])
     fitted = fit_forest(row, INPUTS, "y", str(tmp_path), ForestSettings(trees=20))
     assert values_of(fitted.estimate(row, "estimate"), "estimate") == [12.5]
+
+
+@pytest.mark.parametrize("partitions", [1, 50])
+def test_a_large_forest_is_read_by_one_task_per_core(spark, saved, partitions):
+    rows = as_table(spark, *sample(200, seed=1)).repartition(partitions)
+    estimated = replace(saved, node_count=10**8).estimate(rows, "estimate")
+    assert estimated.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert rows_of(estimated) == rows_of(saved.estimate(rows.coalesce(1), "estimate"))
