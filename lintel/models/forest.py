@@ -11,11 +11,10 @@ table, which no single process ever holds.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,11 +95,9 @@ class Forest:
             for block in in_blocks(
                 map(pa.RecordBatch.from_struct_array, batches), SCORING_BLOCK_ROWS
             ):
-                values, total, trees = value_matrix(block.columns), np.zeros(len(block)), 0
-                for nodes, feature, threshold, value in _stored_trees(paths):
-                    total += value[walk(values, nodes, feature, threshold, numeric)]
-                    trees += 1
-                yield pa.array(total / trees, mask=np.isnan(values).any(axis=0))
+                values = value_matrix(block.columns)
+                is_incomplete = np.isnan(values).any(axis=0)
+                yield pa.array(_mean_of_trees(paths, values, numeric), mask=is_incomplete)
 
         # The mark keeps the optimizer from repeating the call in each filter that uses it.
         estimate = F.arrow_udf(mean_of_trees, "double").asNondeterministic()
@@ -165,6 +162,18 @@ def fit_forest(
     return Forest.load(spark, path)
 
 
+def _mean_of_trees(paths: Sequence[str], values: np.ndarray, numeric: int) -> np.ndarray:
+    """Rows are put in the order of their leaves in one tree, so neighbours visit the same nodes."""
+    total, order, trees = np.zeros(values.shape[1]), None, 0
+    for *splits, value in _stored_trees(paths):
+        if order is None:
+            order = walk(values, *splits, numeric).argsort()
+            values = values.T.take(order, axis=0).T
+        total += value.take(walk(values, *splits, numeric))
+        trees += 1
+    return total[order.argsort()] / trees
+
+
 def _stored_trees(paths: Sequence[str]) -> Iterator[list[np.ndarray]]:
     """The nodes, features, thresholds and values of one tree after another."""
     columns = ["node", "feature", "threshold", "value"]
@@ -176,8 +185,9 @@ def _stored_trees(paths: Sequence[str]) -> Iterator[list[np.ndarray]]:
                 for batch in pq.ParquetFile(stream).iter_batches(
                     columns=["tree", *columns], use_threads=False
                 ):
-                    for tree in pc.unique(batch["tree"]):
-                        yield batch.filter(pc.equal(batch["tree"], tree))
+                    firsts = np.flatnonzero(np.diff(batch["tree"].to_numpy(), prepend=-1))
+                    for first, end in pairwise([*firsts, len(batch)]):
+                        yield batch[first:end]
 
     for _, parts in groupby(pieces(), lambda piece: piece["tree"][0].as_py()):
         tree = pa.concat_batches(parts)

@@ -15,6 +15,9 @@ from lintel.models.binning import LEAF, Bins, goes_left
 
 NODE_SCHEMA = "tree int, node int, feature int, threshold double, value double, gain double"
 
+# Rows are worked on in runs of about this many, whose arrays stay in the processor's cache.
+CACHED_ROWS = 8192
+
 
 class Splits(NamedTuple):
     """Some nodes, with the best ``feature`` and ``code`` to split each and its mean label."""
@@ -150,10 +153,18 @@ def walk(
     values: np.ndarray, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray, numeric: int
 ) -> np.ndarray:
     """For each column of ``values``, the place of its leaf among one tree's rising ``nodes``."""
-    left_child = nodes.searchsorted(2 * nodes)
-    at, walking = np.zeros(values.shape[1], int), np.arange(values.shape[1])
-    while len(walking := walking[feature[at[walking]] != LEAF]):
-        here = at[walking]
-        left = goes_left(values[feature[here], walking], feature[here], threshold[here], numeric)
-        at[walking] = left_child[here] + ~left
-    return at
+    # The n-th split has its children at 2n - 1 and 2n. A leaf leads to itself, and never left.
+    is_split = feature != LEAF
+    right_child = np.where(is_split, 2 * is_split.cumsum(), np.arange(len(nodes)))
+    highest = np.where(is_split, threshold, np.nan)
+    lowest = np.where(feature < numeric, -np.inf, highest)
+    feature, places = np.where(is_split, feature, 0).astype(int), np.empty(values.shape[1], int)
+    for first in range(0, len(places), CACHED_ROWS):
+        run = values[:, first : first + CACHED_ROWS].T.ravel()
+        starts = np.arange(0, len(run), len(values))
+        at = np.zeros(len(starts), int)
+        for _ in range(int(nodes[-1]).bit_length() - 1):
+            value = run.take(starts + feature.take(at))
+            at = right_child.take(at) - ((value <= highest.take(at)) & (value >= lowest.take(at)))
+        places[first : first + CACHED_ROWS] = at
+    return places

@@ -5,6 +5,7 @@ import inspect
 import math
 import os
 import pkgutil
+import tracemalloc
 from contextlib import contextmanager
 
 import duckdb
@@ -50,6 +51,15 @@ def values_of(frame, column):
     return [value for (value,) in frame.select(column).collect()]
 
 
+def with_peak_bytes(compute):
+    """What ``compute`` returns, and the most memory that it held at once."""
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -5,13 +5,21 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from lintel.models import crown, forest
+from lintel.models import crown, forest, subtrees
 from lintel.models.binning import LEAF, Bins
 from lintel.models.bootstrap import Bootstrap
 from lintel.models.forest import Forest, ForestSettings, fit_forest
 from lintel.models.inputs import Inputs
 from lintel.models.subtrees import SplitRule
-from tests.support import assert_same_rows, plan_of, rows_of, settings_of, table, values_of
+from tests.support import (
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    settings_of,
+    table,
+    values_of,
+    with_peak_bytes,
+)
 
 INPUTS = Inputs(["a", "b"], {"kind": 4})
 SCHEMA = "a double, b double, kind int, y double"
@@ -182,3 +190,11 @@ def test_a_large_forest_is_read_by_one_task_per_core(spark, saved, partitions):
     estimated = replace(saved, node_count=10**8).estimate(rows, "estimate")
     assert estimated.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert rows_of(estimated) == rows_of(saved.estimate(rows.coalesce(1), "estimate"))
+
+
+def test_walking_many_rows_needs_little_more_memory_than_the_answer():
+    values = np.random.default_rng(0).integers(4, size=(2, 500_000)).astype(float)
+    tree = [[1, 2, 3, 6, 7], [0, LEAF, 1, LEAF, LEAF], [1.0, 0, 2, 0, 0]]
+    places, peak = with_peak_bytes(lambda: subtrees.walk(values, *map(np.array, tree), 1))
+    assert (places == np.select([values[0] <= 1, values[1] == 2], [1, 3], 4)).all()
+    assert peak < 2 * places.nbytes
