@@ -14,14 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.models.binning import LEAF, goes_left, in_blocks, value_matrix
+from lintel.models.binning import LEAF, goes_left, in_blocks, members, value_matrix
 from lintel.models.bootstrap import Bootstrap
-from lintel.models.subtrees import NODE_SCHEMA, SplitRule, walk
+from lintel.models.histograms import first_slots
+from lintel.models.subtrees import NODE_SCHEMA, SplitRule
 
 # This decides only where a node is grown, never how it is split.
 MAX_BRANCH_ROWS = 250_000
 
-BLOCK_ROWS = 500_000
+# A block holds only bin codes, and sends one histogram for each open node.
+BLOCK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -70,80 +72,83 @@ def _opened(crowns: _Crowns, ends: list[tuple[int, int]]) -> _Crowns:
 
 
 class _Sampler:
-    """Runs in the tasks, and yields the draws of each block and tree that reach an open end."""
+    """Runs in the tasks, and yields the draws of each block and tree that reach each open end.
+
+    They come as the tree, the node, and the draws' codes, weights and weighted labels.
+    """
 
     def __init__(self, points: DataFrame, rule: SplitRule, crowns: _Crowns) -> None:
-        arrays = {
-            tree: np.array(
-                [(node, tip.feature, tip.code, tip.is_open) for node, tip in sorted(tips.items())]
-            ).T
+        plain = {
+            tree: (
+                {node: (tip.feature, tip.code) for node, tip in tips.items()},
+                [node for node, tip in tips.items() if tip.is_open],
+            )
             for tree, tips in crowns.items()
         }
-        self._crowns = points.sparkSession.sparkContext.broadcast(arrays)
+        self._crowns = points.sparkSession.sparkContext.broadcast(plain)
         self._rule = rule
 
-    def __call__(
-        self, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        rule = self._rule
-        for block in in_blocks(batches, BLOCK_ROWS):
-            codes = rule.bins.codes(value_matrix(block.columns[: len(rule.bins.thresholds)]))
-            labels = np.rint((block["label"].to_numpy() - rule.lowest_label) / rule.label_step)
-            bootstrap = Bootstrap(block["fingerprint"].to_numpy(), block["count"].to_numpy())
-            for tree, (nodes, feature, code, is_open) in self._crowns.value.items():
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for block in in_blocks(map(self._binned, batches), BLOCK_ROWS):
+            *codes, labels, fingerprints, counts = (column.to_numpy() for column in block.columns)
+            codes, bootstrap = np.array(codes), Bootstrap(fingerprints, counts)
+            for tree, (splits, ends) in self._crowns.value.items():
                 weights = bootstrap.weights(tree)
-                place = walk(codes, nodes, feature, code, rule.bins.numeric)
-                (rows,) = (weights * is_open[place]).nonzero()
-                draws = np.empty(len(rows), rule.draw_type)
-                draws["codes"], draws["weight"] = codes.T[rows], weights[rows]
-                draws["total"] = weights[rows] * labels[rows].astype(np.int64)
-                if len(rows):
-                    yield tree, nodes[place[rows]], draws
+                found = members(codes, splits, ends, self._rule.bins.numeric, weights > 0)
+                for node, reached in found:
+                    if len(rows := reached.nonzero()[0]):
+                        own = weights.take(rows)
+                        yield tree, node, codes.take(rows, axis=1), own, own * labels.take(rows)
+
+    def _binned(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        rule = self._rule
+        codes = rule.bins.codes(value_matrix(batch.columns[: len(rule.bins.thresholds)]))
+        labels = np.rint((batch["label"].to_numpy() - rule.lowest_label) / rule.label_step)
+        columns = [*codes, labels.astype(np.int64), batch["fingerprint"], batch["count"]]
+        # Copies, as a column that is kept would keep its whole batch in memory.
+        return pa.record_batch({str(n): np.array(column) for n, column in enumerate(columns)})
 
 
 def _split_level(points: DataFrame, rule: SplitRule, crowns: _Crowns) -> pa.Table:
     """Each open end as a node, with its split's ``code`` and the rows that go either way."""
-    sampler = _Sampler(points, rule, crowns)
+    sampler, slots = _Sampler(points, rule, crowns), first_slots(rule.bins)
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tree, nodes, draws in sampler(batches):
-            yield _histogram(rule, tree, nodes, draws)
-
-    def choose(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by([("feature", "ascending"), ("code", "ascending")])
-        tree, node, feature, code, rows, weight, total = (
-            column.to_numpy() for column in cells.columns
-        )
-        best = rule.best_splits(int(tree[0]), node[:1], np.bincount(feature), code, weight, total)
+        for tree, node, *draws in sampler(batches):
+            sums = _histogram(slots, *draws).tobytes()
+            yield pa.record_batch({"tree": [tree], "node": [node], "sums": [sums]})
+
+    def choose(parts: pa.Table) -> pa.Table:
+        tree, node = parts["tree"][0].as_py(), parts["node"].to_numpy()[:1]
+        sums = sum(np.frombuffer(part.as_py(), np.int64) for part in parts["sums"]).reshape(3, -1)
+        (occupied,) = sums[0].nonzero()
+        feature = slots.searchsorted(occupied, "right") - 1
+        code, (rows, weight, total) = occupied - slots[feature], sums[:, occupied]
+        best = rule.best_splits(tree, node, np.bincount(feature), code, weight, total)
         left, own = goes_left(code, feature, best.code, rule.bins.numeric), feature == best.feature
-        chosen = rule.node_rows(tree[0], best).append_column("code", [best.code])
+        chosen = rule.node_rows(tree, best).append_column("code", [best.code])
         chosen = chosen.append_column("left_rows", [[rows[own & left].sum()]])
         return chosen.append_column("right_rows", [[rows[own & ~left].sum()]])
 
-    keys, sums = ["tree", "node", "feature", "code"], ["rows", "weight", "total"]
     return (
-        points.mapInArrow(histograms, ", ".join(f"{name} long" for name in keys + sums))
-        .groupBy(*keys)
-        .agg(*[F.sum(name).alias(name) for name in sums])
+        points.mapInArrow(histograms, "tree long, node long, sums binary")
         .groupBy("tree", "node")
         .applyInArrow(choose, f"{NODE_SCHEMA}, code long, left_rows long, right_rows long")
         .toArrow()
     )
 
 
-def _histogram(rule: SplitRule, tree: int, nodes: np.ndarray, draws: np.ndarray) -> pa.RecordBatch:
-    """The rows, weight and label total in each occupied bin of each node."""
-    shape = int(nodes.max()) + 1, len(rule.bins.thresholds), max(map(len, rule.bins.thresholds))
-    cells = (nodes[:, None] * shape[1] + np.arange(shape[1])) * shape[2] + draws["codes"]
-    amounts = {name: draws[name].repeat(shape[1]) for name in ("weight", "total")}
-    by_cell = pa.table({"cell": cells.ravel(), **amounts}).group_by("cell", use_threads=False)
-    summed = by_cell.aggregate([([], "count_all"), ("weight", "sum"), ("total", "sum")])
-    columns = [
-        np.full(len(summed), tree),
-        *np.unravel_index(summed["cell"].to_numpy(), shape),
-        *[summed[name].to_numpy() for name in ("count_all", "weight_sum", "total_sum")],
-    ]
-    return pa.record_batch(columns, ["tree", "node", "feature", "code", "rows", "weight", "total"])
+def _histogram(
+    slots: np.ndarray, codes: np.ndarray, weight: np.ndarray, total: np.ndarray
+) -> np.ndarray:
+    """The rows, weight and label total in each bin of each feature."""
+    sums = np.zeros((3, slots[-1]), np.int64)
+    for feature, (rows, weights, totals) in zip(codes, np.hsplit(sums, slots[1:-1]), strict=True):
+        cells = feature.astype(np.intp)
+        rows += np.bincount(cells, minlength=len(rows))
+        np.add.at(weights, cells, weight)
+        np.add.at(totals, cells, total)
+    return sums
 
 
 def _grow_branches(points: DataFrame, rule: SplitRule, crowns: _Crowns, tasks: int) -> DataFrame:
@@ -151,11 +156,10 @@ def _grow_branches(points: DataFrame, rule: SplitRule, crowns: _Crowns, tasks: i
     sampler = _Sampler(points, rule, crowns)
 
     def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tree, nodes, draws in sampler(batches):
-            order = nodes.argsort()
-            ends, firsts = np.unique(nodes[order], return_index=True)
-            packed = [part.tobytes() for part in np.split(draws.take(order), firsts[1:])]
-            yield pa.record_batch({"tree": np.full(len(ends), tree), "node": ends, "draws": packed})
+        for tree, node, codes, weight, total in sampler(batches):
+            draws = np.empty(len(weight), rule.draw_type)
+            draws["codes"], draws["weight"], draws["total"] = codes.T, weight, total
+            yield pa.record_batch({"tree": [tree], "node": [node], "draws": [draws.tobytes()]})
 
     def grow(parts: pa.Table) -> pa.Table:
         draws = np.frombuffer(b"".join(parts["draws"].to_pylist()), rule.draw_type)

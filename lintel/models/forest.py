@@ -126,9 +126,11 @@ def fit_forest(
     the trees of a large table are grown a few at a time.
     """
     spark = train.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     points, counted = measured_checkpoint(
         train.groupBy(*inputs.columns, F.col(label).cast("double").alias("label"))
         .count()
+        .repartition(cores, *inputs.columns, "label")
         .withColumn("fingerprint", F.xxhash64(*inputs.columns, "label", F.lit(settings.seed))),
         points=F.count("*"),
         rows=F.sum("count"),
@@ -146,7 +148,6 @@ def fit_forest(
         (counted["highest"] - counted["lowest"]) / steps or 1.0,
     )
 
-    cores = spark.sparkContext.defaultParallelism
     at_a_time = max(cores * TASKS_PER_CORE * DRAWS_PER_TASK // counted["points"], 1)
     node_counts = {}
     for first in range(0, settings.trees, at_a_time):

@@ -128,27 +128,44 @@ class SplitRule:
         order = codes.argsort(axis=1, kind="stable")
         offsets = np.arange(len(codes))[:, None] * len(draws)
         side = np.empty(len(draws), np.int8)
-        nodes, sizes, levels = np.array([root]), np.array([len(draws)]), []
-        while len(nodes):
-            runs = map(np.ravel, [codes.take(order + offsets), weight[order], total[order]])
-            level = self.best_splits(tree, nodes, np.tile(sizes, len(codes)), *runs)
+        waiting, levels = [(np.array([root]), np.array([len(draws)]), order)], []
+        while waiting:
+            nodes, sizes, order = waiting.pop()
+            live = order[0]
+            if nodes[0] >= 2**self.max_depth:
+                levels.append(_leaves(nodes, sizes, weight.take(live), total.take(live)))
+                continue
+            runs = codes.take(order + offsets), weight.take(order), total.take(order)
+            level = self.best_splits(tree, nodes, np.tile(sizes, len(codes)), *map(np.ravel, runs))
             levels.append(level)
 
             # All left children come first, then all right ones, so nothing has to be sorted again.
-            live, place = order[0], np.arange(len(nodes)).repeat(sizes)
+            place = np.arange(len(nodes)).repeat(sizes)
             feature, is_split = level.feature[place], level.feature != LEAF
             left = goes_left(codes[feature, live], feature, level.code[place], self.bins.numeric)
             side[live] = np.where(is_split[place], ~left, LEAF)
             sides = side.take(order).ravel()
-            order = np.hstack(
-                [order.compress(sides == way).reshape(len(codes), -1) for way in (0, 1)]
-            )
-            halves = [np.bincount(place, way)[is_split] for way in (left, ~left)]
-            sizes = np.hstack(halves).astype(int)
-            nodes = np.hstack([2 * nodes[is_split], 2 * nodes[is_split] + 1])
+            halves = [
+                (
+                    2 * nodes[is_split] + way,
+                    np.bincount(place, goes)[is_split].astype(int),
+                    order.compress(sides == way).reshape(len(codes), -1),
+                )
+                for way, goes in enumerate([left, ~left])
+            ]
+            if len(live) <= CACHED_ROWS:
+                halves = [tuple(map(np.hstack, zip(*halves, strict=True)))]
+            if is_split.any():
+                waiting += halves
         return self.node_rows(tree, Splits(*map(np.concatenate, zip(*levels, strict=True))))
 
 
+def _leaves(nodes: np.ndarray, sizes: np.ndarray, weight: np.ndarray, total: np.ndarray) -> Splits:
+    firsts, none = sizes.cumsum() - sizes, np.zeros(len(nodes), int)
+    mean = np.add.reduceat(total, firsts) / np.add.reduceat(weight, firsts)
+    return Splits(nodes, none + LEAF, none, mean, none.astype(float))
+
+
 def walk(
     values: np.ndarray, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray, numeric: int
 ) -> np.ndarray:

@@ -198,3 +198,14 @@ def test_walking_many_rows_needs_little_more_memory_than_the_answer():
     places, peak = with_peak_bytes(lambda: subtrees.walk(values, *map(np.array, tree), 1))
     assert (places == np.select([values[0] <= 1, values[1] == 2], [1, 3], 4)).all()
     assert peak < 2 * places.nbytes
+
+
+def test_a_branch_grown_in_small_runs_has_the_same_nodes(monkeypatch):
+    x, y = sample(500)
+    bins = Bins([np.arange(30.0), np.arange(30.0), np.arange(-1.0, 4)], numeric=2)
+    rule = SplitRule(bins, 7, seed=1, lowest_label=y.min(), label_step=2.0**-40)
+    draws = np.ones(500, rule.draw_type)
+    draws["codes"], draws["total"] = bins.codes(x.T).T, np.rint((y - y.min()) * 2**40)
+    whole = rule.grow_branch(0, 1, draws).sort_by("node")
+    monkeypatch.setattr(subtrees, "CACHED_ROWS", 20)
+    assert rule.grow_branch(0, 1, draws).sort_by("node") == whole
