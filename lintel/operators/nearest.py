@@ -3,17 +3,20 @@
 Space is cut into ever finer square cells, each with the count and the bounding box of its points.
 Every asking position descends these levels by joins. At each it keeps only the cells that could
 still hold one of its nearest points, so it never meets more than a few cells' worth of others.
+Only crowded cells are cut further, so a crowd in one place adds no level anywhere else.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.functions.arithmetic import at_least, at_most
-from lintel.operators.lookup import Lookup, table_bytes
+from lintel.operators.lookup import Lookup
 from lintel.operators.ranking import top_per_group
 from lintel.workspace import checkpoint, measured_checkpoint
 
-# The descent ends when no cell holds more points than this.
+# The descent ends in a cell that holds no more points than this.
 MAX_CELL_POINTS = 64
 
 # Cells cover coordinates up to this size; points beyond it fall into the outermost ones.
@@ -21,6 +24,9 @@ _EXTENT = 256.0
 _CELLS_PER_SIDE = 8
 _MAX_LEVELS = 18
 
+# The size in memory of a cell with its count and box.
+_CELL_BYTES = 96
+
 
 def nearest_points(positions: DataFrame, points: DataFrame, count: int) -> DataFrame:
     """For each distinct ``kind, x, y`` of ``positions``, the ``count`` nearest points of its kind.
@@ -32,25 +38,28 @@ def nearest_points(positions: DataFrame, points: DataFrame, count: int) -> DataF
     place = ["kind", "x", "y"]
     # Of the points at one place only the first few can ever be chosen.
     points = checkpoint(top_per_group(points.dropna(subset=place), place, ["item"], count))
-    visits = positions.select(*place).dropna().distinct().withColumn("cell", _cell(0))
+    visits = positions.select(*place).dropna().distinct()
+    visits = visits.withColumns({"cell": _cell(0), "radius": F.lit(None).cast("double")})
+    keys, inside, arrived, located = ["kind", "cell"], points, [], []
     for level in range(1, _MAX_LEVELS + 1):
-        nesting = _cell(level - 1).alias("cell"), _cell(level).alias("inner")
-        cells = points.groupBy("kind", *nesting).agg(
-            F.count("*").alias("points"),
-            *[F.min(axis).alias(f"{axis}_low") for axis in "xy"],
-            *[F.max(axis).alias(f"{axis}_high") for axis in "xy"],
+        is_crowded = (F.col("points") > max(MAX_CELL_POINTS, count)) & F.lit(level < _MAX_LEVELS)
+        cells = _inner_cells(inside, level)
+        crowded = cells.table.select("kind", F.inline("inner")).where(is_crowded)
+        crowded = Lookup.of(crowded.select(*keys, "points"), keys)
+        reached = checkpoint(_promising(cells.attach(visits, "inner"), count))
+        arrived.append(reached.where(~is_crowded).drop("points"))
+        placed = crowded.attach(inside.withColumn("cell", _cell(level)))
+        located.append(
+            placed.where(F.isnull("points")).select(*keys, F.struct("x", "y").alias("at"), "item")
         )
-        cells, found = measured_checkpoint(cells, size=table_bytes(cells), most=F.max("points"))
-        offered = Lookup(cells, ["kind", "cell"], found["size"]).attach(visits, "inner")
-        visits = checkpoint(_promising(offered, count).select(*place, F.col("inner").alias("cell")))
-        if (found["most"] or 0) <= max(MAX_CELL_POINTS, count):
+        visits = reached.where(is_crowded).drop("points")
+        if visits.isEmpty():
             break
+        inside = crowded.attach(points.withColumn("cell", _cell(level)), "inner").drop("points")
 
-    located = points.select(
-        "kind", _cell(level).alias("cell"), F.struct("x", "y").alias("at"), "item"
-    )
+    arrived, located = (reduce(DataFrame.unionByName, parts) for parts in (arrived, located))
     distance = _squares(F.col("x") - F.col("at.x"), F.col("y") - F.col("at.y"))
-    met = Lookup.of(located, ["kind", "cell"]).attach(visits, "inner")
+    met = Lookup.of(located, keys).attach(arrived, "inner").where(_is_in_reach(distance))
     pairs = met.select(*place, F.struct(distance.alias("squared_distance"), "item").alias("pair"))
     best = top_per_group(pairs, place, ["pair"], count)
     return best.groupBy(*place).agg(F.sort_array(F.collect_list("pair")).alias("nearest"))
@@ -64,28 +73,70 @@ def _cell(level: int) -> Column:
         share = at_most(at_least((F.col(axis) + _EXTENT) / (2 * _EXTENT), 0.0), 1.0)
         return F.least(F.floor(share * side), F.lit(side - 1)).alias(axis)
 
-    return F.struct(index("x"), index("y"))
+    return F.struct(F.lit(level).alias("level"), index("x"), index("y"))
+
+
+def _inner_cells(points: DataFrame, level: int) -> Lookup:
+    """Each cell of the level above, with the list of the occupied ``inner`` cells of ``level``."""
+    boxes = points.groupBy("kind", _cell(level - 1).alias("outer"), _cell(level).alias("cell")).agg(
+        F.count("*").alias("points"),
+        *[F.min(axis).alias(f"{axis}_low") for axis in "xy"],
+        *[F.max(axis).alias(f"{axis}_high") for axis in "xy"],
+    )
+    inner = F.collect_list(F.struct(*boxes.drop("kind", "outer").columns)).alias("inner")
+    size = (F.size("inner") + 1).cast("long") * _CELL_BYTES
+    cells, found = measured_checkpoint(
+        boxes.groupBy("kind", F.col("outer").alias("cell")).agg(inner), size=F.sum(size)
+    )
+    return Lookup(cells, ["kind", "cell"], found["size"] or 0)
 
 
 def _promising(offered: DataFrame, count: int) -> DataFrame:
-    """The cells that begin within a radius in which ``count`` points are sure to lie."""
-    gaps = [
-        (F.col(f"{axis}_low") - F.col(axis), F.col(axis) - F.col(f"{axis}_high")) for axis in "xy"
-    ]
-    nearest = _squares(*[F.greatest(*gap, F.lit(0.0)) for gap in gaps])
-    farthest = _squares(*[F.least(*gap) for gap in gaps])
-    bounded = offered.select(
-        "kind", "x", "y", "inner", "points", nearest.alias("nearest"), farthest.alias("farthest")
+    """The inner cells that begin within a ``radius`` in which ``count`` points are sure to lie.
+
+    Each visit first narrows the radius by its own list, which rules out most cells unshuffled.
+    """
+
+    def if_enough(cell: Column) -> Column:
+        return F.when(cell["points"] >= count, _farthest(cell))
+
+    in_one_cell = F.array_min(F.transform("inner", if_enough))
+    one_in_each = F.get(F.sort_array(F.transform("inner", _farthest)), count - 1)
+    box = F.col("box")
+    bounds = _nearest(box).alias("nearest"), _farthest(box).alias("farthest")
+    bounded = (
+        offered.withColumn("radius", F.least("radius", in_one_cell, one_in_each))
+        .select("kind", "x", "y", "radius", F.explode("inner").alias("box"))
+        .select("kind", "x", "y", "radius", "box.cell", "box.points", *bounds)
+        .where(_is_in_reach(F.col("nearest")))
     )
 
     position = Window.partitionBy("kind", "x", "y")
     is_enough = F.sum("points").over(position.orderBy("farthest")) >= count
     return (
-        bounded.withColumn("radius", F.when(is_enough, F.col("farthest")))
+        bounded.withColumn("radius", F.least("radius", F.when(is_enough, F.col("farthest"))))
         .withColumn("radius", F.min("radius").over(position))
-        .where(F.isnull("radius") | (F.col("nearest") <= F.col("radius")))
+        .where(_is_in_reach(F.col("nearest")))
+        .drop("nearest", "farthest")
     )
 
 
+def _is_in_reach(squared_distance: Column) -> Column:
+    """The distance between two infinite coordinates is unknown, and rules nothing out."""
+    return F.isnull("radius") | (F.nanvl(squared_distance, F.lit(0.0)) <= F.col("radius"))
+
+
+def _gaps(box: Column) -> list[tuple[Column, Column]]:
+    return [(box[f"{axis}_low"] - F.col(axis), F.col(axis) - box[f"{axis}_high"]) for axis in "xy"]
+
+
+def _nearest(box: Column) -> Column:
+    return _squares(*[F.greatest(*gap, F.lit(0.0)) for gap in _gaps(box)])
+
+
+def _farthest(box: Column) -> Column:
+    return _squares(*[F.least(*gap) for gap in _gaps(box)])
+
+
 def _squares(first: Column, second: Column) -> Column:
     return first * first + second * second

@@ -41,6 +41,24 @@ def test_nearest_points_among_crowds_ties_and_outliers(spark, monkeypatch):
         assert listed == pairs[:3]
 
 
+def test_a_crowd_adds_no_work_for_positions_elsewhere(spark, monkeypatch):
+    promising, visits = nearest._promising, []
+
+    def count_positions(offered, count):
+        visits.append(offered.select("x", "y").distinct().count())
+        return promising(offered, count)
+
+    monkeypatch.setattr(nearest, "_promising", count_positions)
+    points = [("a", 100 + n / 1000, 100.0, n) for n in range(100)]
+    points += [("a", -100.0 - n, -100.0, -n) for n in range(1, 4)]
+    (found,) = nearest.nearest_points(
+        table(spark, "kind string, x double, y double", [("a", -100.0, -100.0)]),
+        table(spark, "kind string, x double, y double, item int", points),
+        2,
+    ).collect()
+    assert found.nearest == [(1, -1), (4, -2)] and visits == [1]
+
+
 def test_full_size_valuations_are_plausible_and_explained(spark, data_dir, tmp_path):
     parts = valuations.explain_valuations(spark, data_dir, str(tmp_path)).toPandas()
     requests = distinct_requests(spark, data_dir)
