@@ -19,7 +19,10 @@ from lintel.models.histograms import Request, Tree, sum_histograms
 
 # A task is worth starting for this many rows times models, and a block holds this many at most.
 MIN_TASK_RESIDUALS = 100_000
-MAX_BLOCK_RESIDUALS = 4_000_000
+MAX_BLOCK_RESIDUALS = 1_000_000
+
+# A task works through its blocks one at a time, so this bounds only the size of a cached partition.
+MAX_TASK_BLOCKS = 24
 
 ROUNDS_PER_CHECKPOINT = 10
 
@@ -28,6 +31,7 @@ MAX_GATHERED_SUMS = 48
 
 # A block's bin codes, folds, and the residuals of each model.
 _Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+_PACKED = ["codes", "folds", "labels"]
 
 
 class _Steps:
@@ -62,21 +66,29 @@ class BoostingRows:
     """``count`` rows of the inputs, a fold and a label, with one residual for each of ``bases``."""
 
     def __init__(self, rows: DataFrame, count: int, bins: Bins, bases: Sequence[float]) -> None:
-        residuals, cores = count * len(bases), rows.sparkSession.sparkContext.defaultParallelism
-        tasks = math.ceil(
-            max(min(residuals / MIN_TASK_RESIDUALS, cores), residuals / MAX_BLOCK_RESIDUALS)
-        )
-        width = len(rows.columns)
+        block_rows = max(MAX_BLOCK_RESIDUALS // max(len(bases), len(rows.columns)), 1)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(count * len(bases) / MIN_TASK_RESIDUALS, cores)
+        tasks = math.ceil(max(worthwhile, count / block_rows / MAX_TASK_BLOCKS))
+        if tasks > cores:
+            tasks += -tasks % cores
+        code_type = np.min_scalar_type(max(map(len, bins.thresholds)))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in in_blocks(batches, MAX_BLOCK_RESIDUALS // max(len(bases), width)):
-                yield pa.record_batch({"matrix": [value_matrix(block.columns).tobytes()]})
+            for joined in in_blocks(batches, block_rows * 3 // 4):
+                for first in range(0, len(joined), block_rows):
+                    matrix = value_matrix(joined.slice(first, block_rows).columns)
+                    codes, folds = bins.codes(matrix[:-2]), matrix[-2].astype(np.int8)
+                    parts = codes.astype(code_type), folds, matrix[-1]
+                    yield pa.record_batch([[part.tobytes()] for part in parts], _PACKED)
 
         def begin(packed: Row) -> _Block:
-            matrix = np.frombuffer(packed.matrix).reshape(width, -1)
-            return bins.codes(matrix[:-2]), matrix[-2].astype(np.int8), matrix[-1] - np.c_[bases]
+            folds, labels = np.frombuffer(packed.folds, np.int8), np.frombuffer(packed.labels)
+            codes = np.frombuffer(packed.codes, code_type).reshape(-1, len(folds))
+            return codes, folds, labels - np.c_[bases]
 
-        blocks = rows.repartition(tasks).mapInArrow(pack, "matrix binary").rdd.map(begin)
+        schema = ", ".join(f"{name} binary" for name in _PACKED)
+        blocks = rows.repartition(tasks).mapInArrow(pack, schema).rdd.map(begin)
         self._steps = blocks.context.broadcast(_WithItsCode(_Steps(bins)))
         self._rounds = 0
         self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]

@@ -1,5 +1,6 @@
 """Boosting and its tuning against hand-worked cases, exhaustive trees and separate fits."""
 
+from contextlib import closing
 from dataclasses import astuple, replace
 from itertools import product
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lintel.models import boosting_rows
+from lintel.models.binning import learn_bins
 from lintel.models.boosting import (
     TUNING_GRID,
     Booster,
@@ -151,3 +153,11 @@ def test_a_pass_over_several_tasks_shuffles_nothing_and_grows_the_same_trees(hom
     monkeypatch.setattr("pyspark.RDD.partitionBy", lambda *_, **__: pytest.fail("a pass shuffled"))
     divided = fit_booster(homes, INPUTS, "y", settings)
     assert rows_of(divided.estimate(homes, "estimate")) == expected
+
+
+def test_a_block_of_rows_never_outgrows_its_bound(homes, monkeypatch):
+    monkeypatch.setattr(boosting_rows, "MAX_BLOCK_RESIDUALS", 100)
+    columns, bins = homes.select("size", "kind", "fold", "y"), learn_bins(homes, INPUTS, 255)
+    with closing(boosting_rows.BoostingRows(columns, 240, bins, [0.0])) as rows:
+        sizes = rows._total(lambda block: np.bincount([len(block[1])], minlength=241))
+    assert sizes @ np.arange(241) == 240 and sizes.nonzero()[0].max() <= 100 // 4
