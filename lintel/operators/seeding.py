@@ -5,10 +5,17 @@ import numpy as np
 RESTARTS = 3
 MAX_STEPS = 100
 
+# Distances to all centres are held for this many cells at a time.
+RUN_CELLS = 4096
+
 
 def _nearest(cells: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distances = (cells[:, :1] - centres[:, 0]) ** 2 + (cells[:, 1:] - centres[:, 1]) ** 2
-    return distances.argmin(axis=1), distances.min(axis=1)
+    nearest, least = np.empty(len(cells), int), np.empty(len(cells))
+    for first in range(0, len(cells), RUN_CELLS):
+        run = slice(first, first + RUN_CELLS)
+        distances = (cells[run, :1] - centres[:, 0]) ** 2 + (cells[run, 1:] - centres[:, 1]) ** 2
+        nearest[run], least[run] = distances.argmin(axis=1), distances.min(axis=1)
+    return nearest, least
 
 
 def _spread_out(
