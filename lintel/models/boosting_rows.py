@@ -4,14 +4,16 @@ Boosting makes a short pass over the same rows for every level of every tree. Pl
 each would cost more than the pass, so this is the one place where the library uses an RDD.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import astuple
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
 
 from lintel.models.binning import Bins, in_blocks, value_matrix
@@ -29,8 +31,8 @@ ROUNDS_PER_CHECKPOINT = 10
 # The sums of more tasks than this are added up in stages, at the price of a shuffle in every pass.
 MAX_GATHERED_SUMS = 48
 
-# A block's bin codes, folds, and the residuals of each model.
-_Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+# A block's bin codes, its folds, and then the residuals of each model.
+_Block = tuple[np.ndarray, ...]
 _PACKED = ["codes", "folds", "labels"]
 
 
@@ -40,16 +42,32 @@ class _Steps:
     def __init__(self, bins: Bins) -> None:
         self._bins = bins
 
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state)
+        _settle_worker()
+
     def histograms(self, block: _Block, requests: Sequence[tuple]) -> np.ndarray:
         asked = [Request(run, fold, Tree(*tree), nodes) for run, fold, tree, nodes in requests]
-        return sum_histograms(self._bins, asked, *block)
+        return sum_histograms(self._bins, asked, *block[:2], block[2:])
 
     def subtract(self, block: _Block, trees: Mapping[int, tuple]) -> _Block:
-        codes, folds, residuals = *block[:2], block[2].copy()
+        codes, folds, *residuals = block
         for run, arrays in trees.items():
             tree = Tree(*arrays)
-            residuals[run] -= tree.value.take(tree.leaves(codes, self._bins.numeric))
-        return codes, folds, residuals
+            leaves = tree.leaves(codes, self._bins.numeric)
+            residuals[run] = residuals[run] - tree.value.take(leaves)
+        return codes, folds, *residuals
+
+
+def _settle_worker() -> None:
+    """Once in a worker's life, exempt what it has loaded from the search for reference cycles.
+
+    A worker collects garbage after every task, and going through all its imported modules can take
+    longer than a pass does. Exempt objects are still freed when nothing refers to them.
+    """
+    if not gc.get_freeze_count():
+        gc.collect()
+        gc.freeze()
 
 
 class _WithItsCode:
@@ -85,13 +103,14 @@ class BoostingRows:
         def begin(packed: Row) -> _Block:
             folds, labels = np.frombuffer(packed.folds, np.int8), np.frombuffer(packed.labels)
             codes = np.frombuffer(packed.codes, code_type).reshape(-1, len(folds))
-            return codes, folds, labels - np.c_[bases]
+            return codes, folds, *(labels - base for base in bases)
 
         schema = ", ".join(f"{name} binary" for name in _PACKED)
         blocks = rows.repartition(tasks).mapInArrow(pack, schema).rdd.map(begin)
         self._steps = blocks.context.broadcast(_WithItsCode(_Steps(bins)))
-        self._rounds = 0
-        self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+        self._rounds, self._block_arrays = 0, 2 + len(bases)
+        self._cached: list[RDD] = []
+        self._cache(blocks)
 
     def histograms(self, requests: Sequence[Request]) -> list[np.ndarray]:
         """Answer the requests of all models in one pass."""
@@ -102,7 +121,7 @@ class BoostingRows:
     def squared_errors(self, folds: int) -> np.ndarray:
         """The sum of squared residuals for each model and fold."""
         return self._total(
-            lambda block: np.array([np.bincount(block[1], own**2, folds) for own in block[2]])
+            lambda block: np.array([np.bincount(block[1], own**2, folds) for own in block[2:]])
         )
 
     def subtract(self, trees: Mapping[int, Tree]) -> None:
@@ -111,8 +130,7 @@ class BoostingRows:
         A reliable checkpoint every few rounds bounds what the loss of an executor can cost.
         """
         steps, plain = self._steps, {run: astuple(tree) for run, tree in trees.items()}
-        updated = self._cached[-1].map(lambda block: steps.value.subtract(block, plain))
-        self._cached.append(updated.persist(StorageLevel.MEMORY_AND_DISK))
+        self._cache(self._blocks().map(lambda block: steps.value.subtract(block, plain)))
         self._rounds += 1
         if self._rounds % ROUNDS_PER_CHECKPOINT == 0:
             self._cached[-1].checkpoint()
@@ -122,8 +140,16 @@ class BoostingRows:
         while self._cached:
             self._cached.pop().unpersist()
 
+    def _cache(self, blocks: RDD) -> None:
+        """Each array is a record of its own, as small records reach a task much faster."""
+        self._cached.append(blocks.flatMap(tuple).persist(StorageLevel.MEMORY_AND_DISK))
+
+    def _blocks(self) -> RDD:
+        size = self._block_arrays
+        return self._cached[-1].mapPartitions(lambda arrays: batched(arrays, size))
+
     def _total(self, of_block: Callable[[_Block], np.ndarray]) -> np.ndarray:
-        sums = self._cached[-1].map(of_block)
+        sums = self._blocks().map(of_block)
         is_few = sums.getNumPartitions() <= MAX_GATHERED_SUMS
         total = sums.reduce(np.add) if is_few else sums.treeReduce(np.add)
         while len(self._cached) > 1:

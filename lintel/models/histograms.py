@@ -71,11 +71,12 @@ def sum_histograms(
     requests: Sequence[Request],
     codes: np.ndarray,
     folds: np.ndarray,
-    residuals: np.ndarray,
+    residuals: Sequence[np.ndarray],
 ) -> np.ndarray:
     """The rows and their residuals' total, for each requested node and each feature's bins.
 
     Requests for the same rows, such as the roots of one fold, find and count them only once.
+    Amounts are added two at a time, as the parts of a complex number, which costs as much as one.
     """
     slots, ends = first_slots(bins), np.cumsum([len(request.nodes) for request in requests])
     summed, alike = np.empty((2, ends[-1], slots[-1])), defaultdict(list)
@@ -83,26 +84,34 @@ def sum_histograms(
         splits, nodes = tuple(request.tree.splits().items()), tuple(request.nodes.tolist())
         alike[request.held_fold, splits, nodes].append((residuals[request.run], own))
 
-    width = np.diff(slots).max()
     for (held_fold, splits, nodes), runs in alike.items():
         used = np.ones(len(folds), bool) if held_fold is None else folds != held_fold
-        found = members(codes, dict(splits), nodes, bins.numeric, used)
-        by_node = {node: reached.nonzero()[0] for node, reached in found}
-        rows = np.concatenate([by_node[node] for node in nodes])
-        firsts = np.repeat(np.arange(len(nodes)) * width, [len(by_node[node]) for node in nodes])
-        amounts = [(None, [own[0] for _, own in runs])]
-        for left_over, own in runs:
-            rounded = np.rint(left_over.take(rows) / _RESIDUAL_STEP) * _RESIDUAL_STEP
-            amounts.append((rounded, [own[1]]))
-        for feature, first, end in zip(codes, slots[:-1], slots[1:], strict=True):
-            cells = firsts + feature.take(rows)
-            for weights, targets in amounts:
-                sums = np.bincount(cells, weights, len(nodes) * width).reshape(-1, width)
-                for target in targets:
-                    target[:, first:end] = sums[:, : end - first]
+        # Marking all nodes' rows first takes one search for them instead of one for each node.
+        marks = np.zeros(len(folds), np.min_scalar_type(len(nodes)))
+        for node, reached in members(codes, dict(splits), nodes, bins.numeric, used):
+            marks += reached.view(np.uint8) * marks.dtype.type(nodes.index(node) + 1)
+        (rows,) = (marks > 0).nonzero()
+        firsts = (marks[rows] - 1).astype(np.intp) * slots[-1]
+
+        amounts = np.ones((len(runs) // 2 + 1, len(rows)), complex)
+        sums = np.zeros((len(amounts), len(nodes), slots[-1]), complex)
+        for steps, (left_over, _) in zip(_parts(amounts)[1:], runs):
+            steps[:] = np.rint(left_over[rows] / _RESIDUAL_STEP)
+        pairs = list(zip(sums.reshape(len(sums), -1), amounts, strict=True))
+        for feature in np.flatnonzero(np.diff(slots)):
+            cells = firsts + codes[feature].take(rows, mode="wrap")
+            for target, pair in pairs:
+                np.add.at(target[slots[feature] :], cells, pair)
+        counts, *totals = _parts(sums)
+        for steps, (_, own) in zip(totals, runs):
+            own[0], own[1] = counts, steps * _RESIDUAL_STEP
     return summed
 
 
+def _parts(pairs: np.ndarray) -> list[np.ndarray]:
+    return [part for pair in pairs for part in (pair.real, pair.imag)]
+
+
 class Grower:
     """Grows one tree a level at a time from summed histograms.
 

@@ -1,5 +1,7 @@
 """Boosting and its tuning against hand-worked cases, exhaustive trees and separate fits."""
 
+import gc
+import pickle
 from contextlib import closing
 from dataclasses import astuple, replace
 from itertools import product
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lintel.models import boosting_rows
-from lintel.models.binning import learn_bins
+from lintel.models.binning import Bins, learn_bins
 from lintel.models.boosting import (
     TUNING_GRID,
     Booster,
@@ -20,6 +22,7 @@ from lintel.models.boosting import (
     fit_booster,
     fit_until_no_better,
 )
+from lintel.models.histograms import Grower, Request, sum_histograms
 from lintel.models.inputs import Inputs
 from lintel.plans.training import TrainingSettings
 from tests.support import rows_of, table, values_of
@@ -161,3 +164,37 @@ def test_a_block_of_rows_never_outgrows_its_bound(homes, monkeypatch):
     with closing(boosting_rows.BoostingRows(columns, 240, bins, [0.0])) as rows:
         sizes = rows._total(lambda block: np.bincount([len(block[1])], minlength=241))
     assert sizes @ np.arange(241) == 240 and sizes.nonzero()[0].max() <= 100 // 4
+
+
+def test_cached_records_do_not_grow_with_the_number_of_models(homes):
+    columns, bins = homes.select("size", "kind", "fold", "y"), learn_bins(homes, INPUTS, 255)
+    with closing(boosting_rows.BoostingRows(columns, 240, bins, [0.0] * 12)) as rows:
+        largest = rows._cached[-1].map(lambda record: len(pickle.dumps(record))).max()
+        assert rows.squared_errors(3).shape == (12, 3)
+    assert largest < 2 * np.zeros(240).nbytes
+
+
+def test_workers_do_not_search_their_modules_for_garbage_after_every_pass(homes):
+    columns, bins = homes.select("size", "kind", "fold", "y"), learn_bins(homes, INPUTS, 255)
+    with closing(boosting_rows.BoostingRows(columns, 240, bins, [0.0])) as rows:
+        steps = rows._steps
+
+        def exempt_objects(block):
+            steps.value.subtract(block, {})
+            return gc.get_freeze_count()
+
+        assert rows._total(exempt_objects) > 10_000
+    assert gc.get_freeze_count() < 10_000
+
+
+@pytest.mark.parametrize("models", [1, 2, 3, 4])
+def test_models_that_share_their_rows_each_get_their_own_totals(models):
+    random = np.random.default_rng(0)
+    bins = Bins([np.arange(5.0), np.array([]), np.arange(3.0)], numeric=3)
+    codes = random.integers([[5], [1], [3]], size=(3, 90)).astype(np.uint8)
+    folds, residuals = np.arange(90) % 3, random.integers(-40, 40, (models, 90)) / 8
+    root = Grower(bins, 2, 1, 0.1)
+    requests = [Request(run, 1, root.tree, root.wanted) for run in range(models)]
+    counts, totals = sum_histograms(bins, requests, codes, folds, residuals)
+    in_bin = np.vstack([codes[0] == np.c_[:5], codes[2] == np.c_[:3]]) & (folds != 1)
+    assert (counts == in_bin.sum(axis=1)).all() and (totals == residuals @ in_bin.T).all()
