@@ -7,7 +7,7 @@ import pytest
 
 from lintel.models import crown, forest, subtrees
 from lintel.models.binning import LEAF, Bins
-from lintel.models.bootstrap import Bootstrap
+from lintel.models.bootstrap import Bootstrap, _poisson
 from lintel.models.forest import Forest, ForestSettings, fit_forest
 from lintel.models.inputs import Inputs
 from lintel.models.subtrees import SplitRule
@@ -209,3 +209,34 @@ def test_a_branch_grown_in_small_runs_has_the_same_nodes(monkeypatch):
     whole = rule.grow_branch(0, 1, draws).sort_by("node")
     monkeypatch.setattr(subtrees, "CACHED_ROWS", 20)
     assert rule.grow_branch(0, 1, draws).sort_by("node") == whole
+
+
+def test_large_nodes_of_a_branch_are_split_by_bins_as_they_would_be_by_rows(monkeypatch):
+    x, y = sample(20_000)
+    bins = Bins([np.arange(30.0), np.arange(30.0), np.arange(-1.0, 4)], numeric=2)
+    rule = SplitRule(bins, 9, seed=1, lowest_label=y.min(), label_step=2.0**-40)
+    draws = np.ones(len(y), rule.draw_type)
+    draws["codes"], draws["total"] = bins.codes(x.T).T, np.rint((y - y.min()) * 2**40)
+    best_splits, searched = SplitRule.best_splits, []
+
+    def count(rule, tree, nodes, sizes, *runs):
+        searched.append(sizes.sum())
+        return best_splits(rule, tree, nodes, sizes, *runs)
+
+    monkeypatch.setattr(SplitRule, "best_splits", count)
+    by_bins = rule.grow_branch(0, 1, draws).sort_by("node")
+    assert sum(searched) < x.size
+    monkeypatch.setattr(subtrees, "SORTED_VALUES_PER_BIN", len(y))
+    assert rule.grow_branch(0, 1, draws).sort_by("node") == by_bins
+
+
+def test_draws_follow_their_distribution_exactly_and_need_little_more_memory_than_the_answer():
+    fingerprints = np.arange(-200_000, 200_000)
+    counts = np.where(fingerprints % 50, 1, 700)
+    bootstrap = Bootstrap(fingerprints, counts)
+    weights, peak = with_peak_bytes(lambda: bootstrap.weights(3))
+    uniform = subtrees.scramble(fingerprints, 3) / 2.0**64
+    for count in (1, 700):
+        (outcomes, cumulative), rows = _poisson(count), counts == count
+        assert (weights[rows] == outcomes[cumulative.searchsorted(uniform[rows])]).all()
+    assert peak < 2 * weights.nbytes

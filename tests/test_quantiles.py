@@ -76,3 +76,19 @@ def test_edges_of_equal_parts(spark, parts):
     expected = sorted({values[-(-part * 900 // parts) - 1] for part in range(1, parts + 1)})
     rows = table(spark, "a double, b double", [(value, None) for value in values])
     assert quantiles.equal_part_edges(rows, ["a", "b"], parts) == [expected, []]
+
+
+@pytest.mark.usefixtures("either_bucket_size")
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["broadcast", "shuffled"])
+def test_a_value_that_holds_many_edges_is_counted_once(spark, monkeypatch, broadcast_bytes):
+    histogram, counted = quantiles._histogram, []
+
+    def count(values, *rest):
+        counted.append(values.count())
+        return histogram(values, *rest)
+
+    monkeypatch.setattr(quantiles, "_histogram", count)
+    monkeypatch.setattr("lintel.operators.lookup.MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = table(spark, "a double", [2.5] * 90 + [2.5 + 1e-9] * 10)
+    assert quantiles.equal_part_edges(rows, ["a"], 50) == [[2.5, 2.5 + 1e-9]]
+    assert counted == [100, 100]
