@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from lintel.functions.parsing import valid_date_text
 from lintel.incremental.deliveries import Delivery
 from lintel.layouts import LISTING_COLUMNS, LONG, TABLES, TEXT, layout
-from lintel.operators.ranking import first_per_group
+from lintel.operators.ranking import first_per_group, first_per_key
 from lintel.sources.versioned import VersionedTable
 
 DETAILS = ("price", "property_status", "state", "city", "postcode")
@@ -25,14 +25,16 @@ def open_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, SCHEMA, ["property_id"])
 
 
-def newest_versions(listings: DataFrame) -> DataFrame:
+def newest_versions(listings: DataFrame, in_place: bool = False) -> DataFrame:
     """Each property's newest row, with null for an invalid ``run_date``.
 
-    Between rows of equal precedence, the greater text in the other columns decides.
+    Between rows of equal precedence, the greater text in the other columns decides. With
+    ``in_place``, the properties that have a single row are not shuffled.
     """
     dated = listings.withColumn("run_date", valid_date_text(F.col("run_date")))
     deciding = dict.fromkeys([*PRECEDENCE.names, *listings.columns])
-    return first_per_group(dated, ["property_id"], [F.desc_nulls_last(name) for name in deciding])
+    first = first_per_key if in_place else first_per_group
+    return first(dated, ["property_id"], [F.desc_nulls_last(name) for name in deciding])
 
 
 def merge_delivery(table: VersionedTable, delivery: Delivery) -> None:
@@ -42,7 +44,9 @@ def merge_delivery(table: VersionedTable, delivery: Delivery) -> None:
     """
     if table.holds(delivery.number, delivery.edition):
         return
-    offered = newest_versions(delivery.rows.select("update_id", *LISTING_COLUMNS))
+    # Later deliveries are shuffled anyway, to meet the stored versions.
+    is_first = not table.commits()
+    offered = newest_versions(delivery.rows.select("update_id", *LISTING_COLUMNS), is_first)
     version = F.struct(*PRECEDENCE.names)
     held = table.read(matching=delivery.rows.select("property_id"))
     held = held.select("property_id", version.alias("replaced"))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lintel.operators.lookup import Lookup
+
 
 def top_per_group(
     table: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int
@@ -23,3 +25,21 @@ def first_per_group(
 ) -> DataFrame:
     """The first row of each group."""
     return top_per_group(table, by, order, 1).drop("place")
+
+
+def first_per_key(
+    table: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Like :func:`first_per_group`, for a wide stored table in which most keys occur only once.
+
+    The keys' hashes are counted first. While the repeated ones fit a broadcast, only their rows are
+    shuffled and ranked, and all others just stream by.
+    """
+    hashed = table.withColumn("_key_hash", F.xxhash64(*keys))
+    counts = hashed.groupBy("_key_hash").count()
+    repeated = Lookup.of(counts.where(F.col("count") > 1).drop("count"), ["_key_hash"])
+    if not repeated.is_small:
+        return first_per_group(table, keys, order)
+    single = hashed.join(F.broadcast(repeated.table), "_key_hash", "left_anti")
+    ranked = first_per_group(repeated.attach(hashed, "inner"), keys, order)
+    return single.unionByName(ranked).drop("_key_hash")

@@ -11,7 +11,7 @@ from lintel.operators.scaling import apply_caps, learn_caps
 from lintel.operators.splitting import held_out_rows, train_rows, train_test_split
 from lintel.plans.features import LABEL, NUMERIC_FEATURES, CategoryEncoder, with_size_features
 from lintel.sources import files
-from lintel.workspace import Measured, measured_checkpoint
+from lintel.workspace import Measured, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -33,18 +33,25 @@ class ModelMatrix:
     train_count: int
 
     @classmethod
-    def of(cls, homes: DataFrame) -> "ModelMatrix":
-        """Drop incomplete rows, split the rest and cap each feature at its training quantile."""
+    def of(cls, homes: DataFrame, stored: bool = False) -> "ModelMatrix":
+        """Drop incomplete rows, split the rest and cap each feature at its training quantile.
+
+        A ``stored`` matrix reads a copy of the split rows, so its users hash no key again.
+        """
         before = Measured(homes, rows=F.count("*"))
-        after = Measured(complete_cases(before.table), rows=F.count("*"))
-        # Exact quantiles take several passes, which read this narrow copy.
-        features, train = measured_checkpoint(
-            train_rows(after.table).select(*NUMERIC_FEATURES), rows=F.count("*")
-        )
-        counts = before.figures()["rows"], after.figures()["rows"]
+        after = Measured(complete_cases(before.table), rows=F.count("*"), train=F.count("fold"))
+        # Exact quantiles take several passes, which read a copy.
+        if stored:
+            table = checkpoint(after.table)
+            features = train_rows(table)
+        else:
+            table = complete_cases(homes)
+            features = checkpoint(train_rows(after.table).select(*NUMERIC_FEATURES))
+        complete = after.figures()
+        counts = before.figures()["rows"], complete["rows"]
         log.info("%d rows before and %d after dropping incomplete ones", *counts)
         caps = learn_caps(features, NUMERIC_FEATURES)
-        return cls(apply_caps(complete_cases(homes), caps), caps, train["rows"])
+        return cls(apply_caps(table, caps), caps, complete["train"])
 
     @property
     def train(self) -> DataFrame:

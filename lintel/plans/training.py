@@ -65,7 +65,7 @@ class Trainer:
         """Build the model matrix from a narrow copy of the features, which every fit reads."""
         spark, inputs = features.table.sparkSession, features.encoder.inputs
         needed = features.table.select("property_id", "price", LABEL, *inputs.columns)
-        matrix = ModelMatrix.of(checkpoint(needed))
+        matrix = ModelMatrix.of(needed, stored=True)
         preparation = Preparation(features.encoder, matrix.caps, matrix.train_count)
         return cls(spark, matrix, preparation, folder, settings)
 
